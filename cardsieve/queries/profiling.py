@@ -71,7 +71,8 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the table without identifier and empty columns, and report each column's fate."""
     pruned, report = profile.prune_columns(card_txns(spark, data_dir))
-    save_stage(pruned, output_folder(spark, out_dir))
+    if pruned.columns:
+        save_stage(pruned, output_folder(spark, out_dir))
     return report
 
 
