@@ -17,6 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from cardsieve.functions.once import computed_once, let
+
 _MARK = "="
 _END = "end"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -29,11 +31,11 @@ _STRICT = {
 }
 
 
-def _parse(line: Column, object_type: DataType) -> Column:
+def _generate_object(line: Column, object_type: DataType) -> Column:
     marked = F.regexp_replace(line, _STRING_OR_NUMBER_VALUE, f'"{_MARK}$1$2"')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END}":true}}]}}'))
     schema = StructType().add("items", ArrayType(object_type)).add("error", StringType())
-    return F.from_json(wrapped, schema, _STRICT)
+    return computed_once(let(F.from_json(wrapped, schema, _STRICT), _sole_object))
 
 
 def _sole_object(parsed: Column) -> Column:
@@ -41,12 +43,6 @@ def _sole_object(parsed: Column) -> Column:
     return F.when(parsed["error"].isNull() & F.get(items, 1)[_END].isNotNull(), F.get(items, 0))
 
 
-def _generate_object(line: Column, object_type: DataType) -> Column:
-    # The optimizer copies a plain expression into every filter that uses it, but never looks
-    # through a generator. This one yields exactly one row, so each line is parsed once.
-    return F.explode_outer(F.transform(F.array(_parse(line, object_type)), _sole_object))
-
-
 def object_with_fields(line: Column, names: Iterable[str]) -> Column:
     """Generator: the line's object, read by `field`; null unless the line is one JSON object."""
     fields = [_MARK + name for name in names] + [_END]

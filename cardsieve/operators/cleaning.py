@@ -18,6 +18,7 @@ from cardsieve.functions.values import money_subtotal, money_sum
 from cardsieve.operators.columns import nans_to_nulls
 from cardsieve.operators.gaps import GAP, can_repeat, instants, with_short_gap
 from cardsieve.operators.parsing import is_malformed, parse_transaction_time
+from cardsieve.operators.profile import preview
 from cardsieve.runtime import small_table
 from cardsieve.schema import ACCOUNT, AMOUNT, LABEL, MERCHANT, REPEAT_KEY, TXN_ID
 
@@ -82,6 +83,15 @@ def deduplicate(df: DataFrame, rule: SwipeRule = STANDARD_RULE) -> DataFrame:
     return to_clean_layout(drop_reversals(drop_multi_swipes(df, rule)))
 
 
+def preview_clean(df: DataFrame, clean: DataFrame, n: int = 5) -> DataFrame:
+    """The `n` clean rows with the lowest `txn_id`, given any table of the clean rows' ids.
+
+    The ids are found first, so that whole rows are read only from the parts of `df` that hold them.
+    """
+    ids = [txn_id for (txn_id,) in preview(clean.select(TXN_ID), n).collect()]
+    return preview(to_clean_layout(df.where(F.col(TXN_ID).isin(ids))), n)
+
+
 def with_outcome(df: DataFrame, rule: SwipeRule = STANDARD_RULE) -> DataFrame:
     """Add `outcome`: the first of `malformed_time`, `reversal`, `multi_swipe`, `kept` to apply."""
     outcome = (

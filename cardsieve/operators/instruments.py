@@ -36,7 +36,7 @@ def shared_instrument_rings(df: DataFrame) -> DataFrame:
     `n_shared_instruments` its number of cards with several accounts. Rows that lack the account or
     part of the card's details link nothing.
     """
-    usage = df.select(*INSTRUMENT_COLUMNS, ACCOUNT).dropna().distinct()
+    usage = checkpoint(df.select(*INSTRUMENT_COLUMNS, ACCOUNT).dropna().distinct())
     # Each account is tied to its card's lowest account, so a card adds edges, not pairs.
     shared = checkpoint(
         with_group_totals(

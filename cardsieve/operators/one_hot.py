@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.columns import categorical_columns
 from cardsieve.operators.profile import MAX_ONE_HOT_LEVELS
-from cardsieve.operators.sketches import estimated_distinct
 from cardsieve.runtime import small_table
 from cardsieve.schema import TXN_ID
 
 # The screen only has to tell a handful of values from many, so a tiny sketch will do.
-_SCREEN_BITS = 10
+_SCREEN_ERROR = 0.1
 
 
 class Level(NamedTuple):
@@ -37,7 +36,7 @@ Vocabulary = Sequence[Level]
 def level_estimates(df: DataFrame) -> Column:
     """Aggregate: a map from each text column to about how many values it has."""
     pairs = (
-        (F.lit(name), estimated_distinct(F.col(name), _SCREEN_BITS))
+        (F.lit(name), F.approx_count_distinct(name, _SCREEN_ERROR))
         for name in categorical_columns(df)
     )
     return F.create_map(*(part for pair in pairs for part in pair))

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.runtime import checkpoint, small_table
+from cardsieve.runtime import checkpoint, shuffle_partitions, small_table
 
 _RANGE = "_range"
 _GROUP = "_group"
@@ -38,8 +38,11 @@ def with_running(
     The rows are checkpointed, because the cuts are sampled and must not move between the passes.
     """
     sums, lasts = sums or {}, lasts or {}
+    # The number is explicit because adaptive execution merges partitions by compressed size, and a hot
+    # key's rows compress so well that it would put them all back into one task.
+    n_ranges = shuffle_partitions(df.sparkSession)
     ranged = checkpoint(
-        df.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
+        df.repartitionByRange(n_ranges, *keys, *order).withColumn(_RANGE, F.spark_partition_id())
     )
     # Packed in a struct, null keys match each other in a join.
     group = F.struct(*keys) if keys else F.lit(0)
@@ -62,7 +65,8 @@ def with_running(
     # At most two rows per range, however large the table is.
     across_cuts = _carried_across_cuts(ranged.withColumn(_GROUP, group), order, sums, lasts)
     return (
-        ranged.withColumns(local)
+        ranged.repartitionById(n_ranges, _RANGE)
+        .withColumns(local)
         .withColumn(_GROUP, group)
         .join(F.broadcast(across_cuts), [_GROUP, _RANGE], "left")
         .withColumns(final)

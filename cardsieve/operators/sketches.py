@@ -23,22 +23,22 @@ def one_task_per_core(df: DataFrame) -> DataFrame:
     return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
 
 
-def estimated_distinct(value: Column, bits: int = _HLL_BITS) -> Column:
-    """Aggregate: about how many distinct non-null values there are.
-
-    A small count is never overstated, because the sketch lists hashes until it has seen many.
-    """
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, bits))
-
-
 def approx_column_cardinality(df: DataFrame, max_levels: int = MAX_ONE_HOT_LEVELS) -> DataFrame:
     """Distinct values per column to within 5%, and exactly whether they are none, few or many.
 
-    Columns that the sketch takes for small are recounted exactly, which is cheap as they are small.
+    The sketch lists hashes until it has seen many, so it never overstates a small count. Columns that
+    it takes for small are recounted exactly, which is cheap because they are small.
     """
-    estimates = (estimated_distinct(present(df, name)).alias(name) for name in df.columns)
-    distinct = one_task_per_core(df).agg(*estimates).first().asDict()
+    hashes = (F.when(present(df, name).isNotNull(), F.xxhash64(name)) for name in df.columns)
+    estimates = (
+        one_task_per_core(df)
+        .select(F.posexplode(F.array(*hashes)).alias("place", "hash"))
+        .where(F.col("hash").isNotNull())
+        .groupBy("place")
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("hash", _HLL_BITS)))
+        .collect()
+    )
+    distinct = dict.fromkeys(df.columns, 0) | {df.columns[place]: n for place, n in estimates}
     if small := [name for name, count in distinct.items() if 0 < count <= max_levels]:
         distinct.update(column_cardinality(df, small).select("column_name", "n_distinct").collect())
     rows = [

@@ -10,18 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-from cardsieve.runtime import shuffle_partitions
+from cardsieve.runtime import checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 _SALT = "_salt"
+_SHARES = "_shares"
+_SAMPLE_FRACTION = 0.002
+_SAMPLED_ROWS_PER_SHARE = 4
 _WORD_BYTES = 8
 
 
-def _salted(df: DataFrame, spread_by: str) -> DataFrame:
-    return df.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), shuffle_partitions(df.sparkSession)))
-
-
 def with_group_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -38,7 +37,8 @@ def with_group_totals(
     totals = {name: (F.sum, value) for name, value in (sums or {}).items()}
     totals |= {name: (F.min, value) for name, value in (mins or {}).items()}
     group = Window.partitionBy(*keys)
-    salted = _salted(df, spread_by)
+    salt = F.pmod(F.xxhash64(spread_by), shuffle_partitions(df.sparkSession))
+    salted = df.withColumn(_SALT, salt)
     shares = (
         salted.groupBy(*keys, _SALT)
         .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
@@ -58,6 +58,11 @@ def measure_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a saved or checkpointed table for broadcast if a scan shows it to be small enough."""
+    return F.broadcast(df) if measure_bytes(df) <= BROADCAST_LIMIT_BYTES else df
+
+
 def look_up(
     df: DataFrame,
     lookup: DataFrame,
@@ -67,13 +72,40 @@ def look_up(
 ) -> DataFrame:
     """Left-join a saved or checkpointed table that has one row per key.
 
-    The table is measured, and broadcast if it is small. Otherwise each of its rows is copied once
-    per share of `df` that asks for it (see `with_group_totals`), and the shares are joined.
+    The table is measured, and broadcast if it is small. Otherwise a sample of `df` finds its hot
+    keys. Their rows are cut into shares by the hash of `spread_by`, and each share is joined to its
+    own copy of the key's row. The sample affects only the balance, never the result.
     """
     keys = list(keys)
     columns = df.columns + [name for name in lookup.columns if name not in keys]
     if measure_bytes(lookup) <= broadcast_limit_bytes:
         return df.join(F.broadcast(lookup), keys, "left").select(columns)
-    salted = _salted(df, spread_by)
-    wanted = salted.select(*keys, _SALT).distinct().join(lookup, keys)
-    return salted.join(wanted, [*keys, _SALT], "left").select(columns)
+
+    hot = F.broadcast(_hot_keys(df, keys))
+    shares = F.coalesce(_SHARES, F.lit(1))
+    # Rows with a null key match nothing, but must not pile up in one task either.
+    has_null = F.array_contains(F.array(*(F.col(key).isNull() for key in keys)), True)
+    salt = F.when(has_null, F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), shares))
+    salted = df.join(hot, keys, "left").withColumn(_SALT, salt)
+    copies = lookup.join(hot, keys, "left").withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0), shares - 1))
+    )
+    return salted.join(copies, [*keys, _SALT], "left").select(columns)
+
+
+def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The most frequent keys, at most one per shuffle task, with the shares that each needs.
+
+    Any other key has fewer rows than a task gets anyway.
+    """
+    n_tasks = shuffle_partitions(df.sparkSession)
+    shares = F.least(F.floor(F.count("*") / _SAMPLED_ROWS_PER_SHARE), F.lit(n_tasks))
+    return checkpoint(
+        df.sample(_SAMPLE_FRACTION, seed=0)
+        .groupBy(keys)
+        .agg(shares.alias(_SHARES), F.count("*").alias("_sampled"))
+        .where(F.col(_SHARES) > 1)
+        .orderBy(F.desc("_sampled"))
+        .limit(n_tasks)
+        .drop("_sampled")
+    )

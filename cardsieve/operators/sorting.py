@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardsieve.operators.columns import present
 from cardsieve.operators.parsing import transaction_time
+from cardsieve.runtime import shuffle_partitions
 from cardsieve.schema import REPEAT_KEY, TXN_ID
 
 _PARSED_TIME = "_parsed_time"
@@ -18,5 +19,6 @@ def sort_transactions(df: DataFrame, keys: Sequence[str] = REPEAT_KEY) -> DataFr
     """
     # Parsed ahead of the sort, which would otherwise parse anew in every comparison.
     timed = df.withColumn(_PARSED_TIME, transaction_time(df))
-    order = (present(timed, name).asc_nulls_last() for name in (*keys, _PARSED_TIME, TXN_ID))
-    return timed.orderBy(*order).drop(_PARSED_TIME)
+    order = [present(timed, name).asc_nulls_last() for name in (*keys, _PARSED_TIME, TXN_ID)]
+    ranges = timed.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
+    return ranges.sortWithinPartitions(*order).drop(_PARSED_TIME)

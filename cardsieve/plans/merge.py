@@ -27,7 +27,7 @@ from cardsieve.operators.cleaning import (
 from cardsieve.operators.deliveries import distinct_deliveries, receipt_batch
 from cardsieve.operators.gaps import can_repeat, transaction_second
 from cardsieve.operators.parsing import malformed_rows
-from cardsieve.operators.skew import look_up
+from cardsieve.operators.skew import broadcast_if_small, look_up
 from cardsieve.plans.workspace import QUARANTINE
 from cardsieve.runtime import checkpoint
 from cardsieve.schema import RECEIVED_AT, REPEAT_KEY, TIME, TXN_ID, TYPE
@@ -54,11 +54,18 @@ def start_clean_table(loaded: DataFrame, store: Store) -> None:
         update.append(QUARANTINE, malformed_rows(loaded, TIME_FORMATS))
 
 
-def _all_rows(version: Version) -> DataFrame:
-    """The current copy of every row with its current outcome, removed rows included."""
+def _saved_copies(version: Version) -> DataFrame:
+    """The base and the upserts as they were written, replaced rows included."""
     base = version.read(BASE)
-    if VERDICTS not in version.tables:
+    if UPSERTS not in version.tables:
         return base
+    return base.unionByName(version.read(UPSERTS), allowMissingColumns=True)
+
+
+def _current(copies: DataFrame, version: Version) -> DataFrame:
+    """Those of the given saved copies that were not replaced, each with its latest outcome."""
+    if VERDICTS not in version.tables:
+        return copies
     # An id has at most one verdict per batch.
     latest = (
         version.read(VERDICTS)
@@ -66,14 +73,17 @@ def _all_rows(version: Version) -> DataFrame:
         .agg(F.max_by(OUTCOME, "version").alias("verdict"), F.bool_or(FROM_FEED).alias("replaced"))
     )
     return (
-        base.unionByName(version.read(UPSERTS), allowMissingColumns=True)
-        .join(latest, TXN_ID, "left")
+        copies.join(latest, TXN_ID, "left")
         .where(F.col(FROM_FEED) | ~F.col("replaced").eqNullSafe(True))
         .withColumn(OUTCOME, F.coalesce("verdict", OUTCOME))
-        .select(base.columns)
+        .select(copies.columns)
     )
 
 
+def _all_rows(version: Version) -> DataFrame:
+    return _current(_saved_copies(version), version)
+
+
 def read_clean(version: Version) -> DataFrame:
     """The clean table as of a version, with `from_feed` and, for the feed's rows, `received_at`."""
     return _all_rows(version).where(F.col(OUTCOME) == KEPT).drop(OUTCOME)
@@ -97,42 +107,41 @@ def apply_batch(batch: DataFrame, store: Store) -> None:
     incoming = checkpoint(_not_yet_applied(distinct_deliveries(batch), version))
     if incoming.isEmpty():
         return
-    stored = _all_rows(version)
     upserts = to_clean_layout(incoming).withColumn(FROM_FEED, F.lit(True))
     malformed = malformed_rows(incoming, TIME_FORMATS).drop(RECEIVED_AT)
-    verdicts = _verdicts(stored, incoming.select(TXN_ID), upserts).union(
+    verdicts = _verdicts(version, broadcast_if_small(incoming.select(TXN_ID)), upserts).union(
         malformed.select(TXN_ID, F.lit(True), F.lit(MALFORMED_TIME))
     )
     with store.update() as update:
-        update.append(UPSERTS, upserts.select(stored.drop(OUTCOME).columns))
+        update.append(UPSERTS, upserts)
         update.append(VERDICTS, verdicts.withColumn("version", F.lit(update.number)))
         update.append(QUARANTINE, malformed)
 
 
-def _verdicts(stored: DataFrame, incoming_ids: DataFrame, upserts: DataFrame) -> DataFrame:
+def _verdicts(version: Version, incoming_ids: DataFrame, upserts: DataFrame) -> DataFrame:
     """(`txn_id`, `from_feed`, `outcome`) for the upserts and each stored row that they affect.
 
     Time is cut into cells as long as the multi-swipe limit. A row that comes or goes can only change
     rows of its key in its own cell and the next, and judging those needs the cell before as well.
     Only such neighbours are judged anew, and only a few columns of the stored table are read.
     """
-    cell = time_slice(transaction_second(stored), MULTI_SWIPE_LIMIT_S)
     added = upserts.select(*_JUDGED_BY)
-    changed = added.union(stored.join(incoming_ids, TXN_ID, "left_semi").select(*_JUDGED_BY))
+    replaced = version.read(BASE).join(incoming_ids, TXN_ID, "left_semi")
+    changed = added.union(replaced.select(*_JUDGED_BY))
+    cell = time_slice(transaction_second(changed), MULTI_SWIPE_LIMIT_S)
     cells = checkpoint(
         changed.where(can_repeat(changed))
         .withColumn("step", F.explode(F.lit([-1, 0, 1])))
         .groupBy(*REPEAT_KEY, (cell + F.col("step")).alias("cell"))
         .agg(F.bool_or(F.col("step") >= 0).alias("in_doubt"))
     )
-    placed = stored.select(*_JUDGED_BY, F.col(OUTCOME).alias("old_outcome"), cell.alias("cell"))
-    neighbours = (
-        look_up(placed, cells, [*REPEAT_KEY, "cell"], spread_by=TXN_ID)
-        .where(F.col("in_doubt").isNotNull())
-        .join(incoming_ids, TXN_ID, "left_anti")
-    )
+    placed = _saved_copies(version).select(*_JUDGED_BY, OUTCOME, cell.alias("cell"))
+    nearby = look_up(placed, cells, [*REPEAT_KEY, "cell"], TXN_ID).where("in_doubt IS NOT NULL")
+    neighbours = _current(nearby, version).join(incoming_ids, TXN_ID, "left_anti")
     pool = checkpoint(
-        neighbours.unionByName(added.withColumn("in_doubt", F.lit(True)), allowMissingColumns=True)
+        neighbours.withColumnRenamed(OUTCOME, "old_outcome").unionByName(
+            added.withColumn("in_doubt", F.lit(True)), allowMissingColumns=True
+        )
     )
     return (
         with_outcome(pool)

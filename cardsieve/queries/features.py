@@ -9,8 +9,7 @@ from cardsieve.learning import inputs
 from cardsieve.learning.embeddings import fit_embeddings
 from cardsieve.operators import features, one_hot, splits
 from cardsieve.operators.calendar import CALENDAR_COLUMNS, TRUE_PERIODS, with_cyclical_encoding
-from cardsieve.operators.cleaning import deduplicate
-from cardsieve.operators.profile import preview
+from cardsieve.operators.cleaning import deduplicate, preview_clean
 from cardsieve.plans.clean import run_clean
 from cardsieve.plans.features import encode_incoming, run_features, save_encoding, saved_encoding
 from cardsieve.plans.models import VECTORS, publish_target_codes, with_saved_target_codes
@@ -127,10 +126,11 @@ ENCODE_NEW_TRANSACTIONS_SQL = _encoded_sql(
 
 def cyclical_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode each clean row's day, weekday and month on a circle. Saves a five-row `preview`."""
-    clean = deduplicate(card_txns(spark, data_dir))
+    transactions = card_txns(spark, data_dir)
+    times = checkpoint(deduplicate(transactions).select(TXN_ID, TIME))
     with output_store(spark, out_dir).update() as update:
-        update.replace("preview", preview(clean))
-    return with_cyclical_encoding(checkpoint(clean.select(TXN_ID, TIME))).drop(TIME)
+        update.replace("preview", preview_clean(transactions, times))
+    return with_cyclical_encoding(times).drop(TIME)
 
 
 CYCLICAL_ENCODING_SQL = f"WITH {sql.CLEANING} SELECT txn_id, {_calendar_sql('clean')} FROM clean"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import histograms, profile, sketches
-from cardsieve.operators.cleaning import deduplicate
+from cardsieve.operators.cleaning import deduplicate, preview_clean
 from cardsieve.queries import sql_parts as sql
 from cardsieve.queries.tables import card_txns, output_folder
 from cardsieve.schema import LEAKAGE_COLUMNS, RECORD_TYPES, TRANSACTION_TYPES
@@ -23,7 +23,8 @@ TABLE_SHAPE_SQL = f"SELECT count(*) AS n_rows, {len(TRANSACTION_TYPES)} AS n_col
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the five clean rows with the lowest `txn_id`."""
-    return profile.preview(deduplicate(card_txns(spark, data_dir)))
+    transactions = card_txns(spark, data_dir)
+    return preview_clean(transactions, deduplicate(transactions))
 
 
 PREVIEW_SQL = f"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions import json_text
 from cardsieve.functions.values import is_blank
 from cardsieve.operators.skew import with_group_totals
-from cardsieve.runtime import small_table
+from cardsieve.runtime import shuffle_partitions, small_table
 from cardsieve.schema import RECORD_TYPES
 from cardsieve.sources.json_lines import parse_json_lines
 from cardsieve.sources.records import RAW_TEXT, REASON
@@ -56,7 +56,8 @@ def parse_archives(archives: DataFrame, types: Mapping[str, str] = RECORD_TYPES)
     The result is partitioned into even ranges of (`archive_id`, `line_number`).
     """
     lines = _unzip(archives).where((F.col(LINE_NUMBER) > 0) | F.col(REASON).isNotNull())
-    return parse_json_lines(lines.drop("n_files").repartitionByRange(ARCHIVE_ID, LINE_NUMBER), types)
+    spread = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), ARCHIVE_ID, LINE_NUMBER)
+    return parse_json_lines(spread.drop("n_files"), types)
 
 
 def read_zipped_json_lines(

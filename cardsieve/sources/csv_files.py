@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.functions import csv_text
+from cardsieve.functions.once import computed_once
 from cardsieve.operators.columns import normalize_missing
 from cardsieve.schema import RECORD_TYPES
 from cardsieve.sources.csv_pieces import CSV_TEXT, read_csv_texts
@@ -42,19 +43,17 @@ def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str)
     return reader.csv(folder, schema)
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """One row per record, with its `values` and its file's `header`; `place` 0 is the header."""
-    # Generators keep the optimizer from cutting up a text anew for every expression that uses it.
+def _with_header(files: DataFrame) -> DataFrame:
     text = F.regexp_replace(CSV_TEXT, _BYTE_ORDER_MARK, "")
-    return (
-        files.select(
-            FILE,
-            CSV_TEXT,
-            F.explode_outer(F.array(csv_text.fields(csv_text.first_record(text)))).alias("header"),
-        )
-        .select(FILE, "header", F.posexplode(csv_text.records(text)).alias("place", RAW_TEXT))
-        .withColumn("values", F.explode_outer(F.array(csv_text.fields(F.col(RAW_TEXT)))))
-    )
+    header = csv_text.fields(csv_text.first_record(F.col(CSV_TEXT)))
+    return files.withColumn(CSV_TEXT, text).withColumn("header", computed_once(header))
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """One row per record, with its `values` and its file's columns; `place` 0 is the header."""
+    records = F.posexplode(csv_text.records(F.col(CSV_TEXT))).alias("place", RAW_TEXT)
+    values = computed_once(csv_text.fields(F.col(RAW_TEXT)))
+    return files.select("*", records).drop(CSV_TEXT).withColumn("values", values)
 
 
 def _fault() -> Column:
@@ -71,10 +70,11 @@ def parse_csv(files: DataFrame, types: Mapping[str, str] = RECORD_TYPES) -> Data
 
     Header names match columns exactly, in any order. Unknown ones are ignored, absent ones are null.
     """
-    texts = {
-        name: F.get("values", F.array_position("header", name).cast("int") - 1) for name in types
-    }
-    return type_records(_records(files).where(F.col("place") > 0), [FILE], texts, types, _fault())
+    names = F.lit(list(types))
+    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+    records = _records(_with_header(files).withColumn("places", computed_once(places)))
+    texts = F.transform("places", lambda place: F.get("values", place))
+    return type_records(records.where(F.col("place") > 0), [FILE], texts, types, _fault())
 
 
 def read_csv(spark: SparkSession, folder: str, types: Mapping[str, str] = RECORD_TYPES) -> DataFrame:
@@ -86,7 +86,7 @@ def infer_csv_schema(files: DataFrame) -> DataFrame:
     """Every column of any header, with the type it would load as, from all well-formed records."""
     is_record = F.col("place") > 0
     cells = (
-        _records(files)
+        _records(_with_header(files))
         .where(~is_record | _fault().isNull())
         .select("place", F.inline(F.arrays_zip("header", "values")).alias("column_name", "text"))
     )

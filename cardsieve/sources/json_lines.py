@@ -12,14 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from cardsieve.functions import json_text
 from cardsieve.functions.values import MISSING_TOKENS, is_blank
 from cardsieve.schema import RECORD_TYPES
-from cardsieve.sources.records import (
-    FILE,
-    RAW_TEXT,
-    REASON,
-    infer_types,
-    naming_fields,
-    type_records,
-)
+from cardsieve.sources.records import FILE, RAW_TEXT, REASON, infer_types, type_records
 
 BLANK_LINE = "blank line"
 NOT_AN_OBJECT = "not one JSON object"
@@ -41,18 +34,16 @@ def parse_json_lines(lines: DataFrame, types: Mapping[str, str] = RECORD_TYPES)
     passed on; a `reason` among them rejects its row.
     """
     parsed = lines.withColumn("object", json_text.object_with_fields(F.col(RAW_TEXT), types))
-    values = {name: json_text.field(F.col("object"), name) for name in types}
-    nested = (F.when(json_text.is_nested(value), name) for name, value in values.items())
+    values = F.array(*(json_text.field(F.col("object"), name) for name in types))
     fault = (
         F.when(is_blank(F.col(RAW_TEXT)), BLANK_LINE)
         .when(F.col("object").isNull(), NOT_AN_OBJECT)
-        .otherwise(naming_fields("list or object in", *nested))
+        .when(F.exists(values, json_text.is_nested), "list or object in place of a value")
     )
     if REASON in lines.columns:
         fault = F.coalesce(REASON, fault)
     origin = [name for name in lines.columns if name not in (RAW_TEXT, REASON)]
-    texts = {name: json_text.text_of(value) for name, value in values.items()}
-    return type_records(parsed, origin, texts, types, fault)
+    return type_records(parsed, origin, F.transform(values, json_text.text_of), types, fault)
 
 
 def read_json_lines(

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.once import let
 from cardsieve.functions.values import convert_text, token_to_null
 
 FILE = "file"
@@ -13,40 +14,34 @@ REASON = "reason"
 
 
 def type_records(
-    df: DataFrame,
-    origin: Sequence[str],
-    texts: Mapping[str, Column],
-    types: Mapping[str, str],
-    fault: Column,
+    df: DataFrame, origin: Sequence[str], texts: Column, types: Mapping[str, str], fault: Column
 ) -> DataFrame:
-    """Convert each record's field texts to their declared types.
+    """Convert each record's `texts`, an array in the order of `types`, to their declared types.
 
     Returns the `origin` columns, the typed columns, and `reason`, which is null for an accepted
     record. Otherwise it is `fault` or names the fields that do not fit, and `raw_text` is kept.
     """
-    plain = df.select(
-        *origin,
-        RAW_TEXT,
-        fault.alias(REASON),
-        *(token_to_null(texts[name]).alias(f"{name} text") for name in types),
-    )
-    typed = plain.withColumns(
-        {name: convert_text(F.col(f"{name} text"), type_name) for name, type_name in types.items()}
-    )
-    unfit = (
-        F.when(F.col(f"{name} text").isNotNull() & F.col(name).isNull(), name)
-        for name, type_name in types.items()
-        if type_name != "string"
-    )
-    reason = F.coalesce(REASON, naming_fields("unfit", *unfit))
-    return typed.withColumn(REASON, reason).select(
-        *origin, *types, REASON, F.when(F.col(REASON).isNotNull(), F.col(RAW_TEXT)).alias(RAW_TEXT)
-    )
 
+    def convert(given: Column) -> Column:
+        values = (convert_text(given[i], types[name]).alias(name) for i, name in enumerate(types))
+        return let(F.struct(*values), lambda record: F.struct(record, check(given, record)))
 
-def naming_fields(complaint: str, *names: Column) -> Column:
-    """The complaint followed by those of the names that are not null; null if all of them are."""
-    return F.concat(F.lit(f"{complaint} "), F.nullif(F.concat_ws(", ", *names), F.lit("")))
+    def check(given: Column, record: Column) -> Column:
+        unfit = (
+            F.when(given[i].isNotNull() & record[name].isNull(), name)
+            for i, name in enumerate(types)
+            if types[name] != "string"
+        )
+        return F.concat_ws(", ", *unfit)
+
+    converted = let(F.transform(texts, lambda text: token_to_null(text)), convert)
+    misfit = F.when(F.col("unfit") != "", F.concat(F.lit("unfit "), "unfit"))
+    kept_text = F.when(F.col(REASON).isNotNull(), F.col(RAW_TEXT))
+    return (
+        df.select("*", F.inline_outer(F.array(converted)).alias("record", "unfit"))
+        .withColumn(REASON, F.coalesce(fault, misfit))
+        .select(*origin, "record.*", REASON, kept_text.alias(RAW_TEXT))
+    )
 
 
 def accepted(records: DataFrame) -> DataFrame:

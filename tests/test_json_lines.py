@@ -48,6 +48,7 @@ ODD_LINES = [
     '{"n": 1} trailing',
     '{"n": 1}{"n": 2}',
     '{"n": 1},{"end":true}]}',
+    '{"s": "\\u005b1]", "[": "{", "=": "="}',
     '{"n": 1}]}',
     '{"n": 1,}',
     "{'n': 1}",
@@ -120,7 +121,7 @@ def test_rejected_lines_keep_their_file_text_and_reason(spark, tmp_path):
         [
             (path, "not one JSON object", "oops"),
             (path, "unfit n, b", '{"n": "x", "b": 2}'),
-            (path, "list or object in s", '{"s": []}'),
+            (path, "list or object in place of a value", '{"s": []}'),
         ],
     )
 

@@ -67,11 +67,13 @@ def test_look_up_is_a_left_join_and_broadcasts_only_below_its_limit(spark, table
     lookup = small_table(spark, list(codes.items()), "key string, code int")
     joined = look_up(table, lookup, ["key"], "place", broadcast_limit_bytes=limit)
     assert_rows(joined, [(*row, codes.get(row[0])) for row in rows])
-    assert ("strategy=broadcast" in str(joined._jdf.queryExecution().analyzed())) == (limit > 0)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    outermost_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert ("strategy=broadcast" in outermost_join) == (limit > 0)
 
 
 def test_no_task_gets_a_whole_hot_group(spark):
-    hot = spark.range(20_000).select(F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"), "id")
+    hot = spark.range(90_000).select(F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"), "id")
     lookup = small_table(spark, [(0, 1)], "key bigint, code int")
     with (
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
@@ -80,7 +82,9 @@ def test_no_task_gets_a_whole_hot_group(spark):
     ):
         assert largest_task_share(with_running(hot, ["key"], ["id"], sums={"n": F.lit(1)})) < 0.15
         assert largest_task_share(with_group_totals(hot, ["key"], "id", sums={"n": F.lit(1)})) < 0.15
-        assert largest_task_share(look_up(hot, lookup, ["key"], "id", broadcast_limit_bytes=0)) < 0.15
+        joined = look_up(hot, lookup, ["key"], "id", broadcast_limit_bytes=0)
+        assert largest_task_share(joined) < 0.15
+        assert_rows(joined.groupBy("code").count(), [(1, 60_001), (None, 29_999)])
 
 
 def test_positions_follow_the_written_order(table, rows, tmp_path):
