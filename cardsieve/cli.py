@@ -165,6 +165,11 @@ def _stream_score(spark: SparkSession, args: Args) -> None:
     _follow(scoring.score_stream(feed, Store(spark, args.store), saved), args)
 
 
+def _consolidate(spark: SparkSession, args: Args) -> None:
+    """Rewrite a stopped stream's output table, which has one part per batch, as one part."""
+    Store(spark, args.store).consolidate(args.table)
+
+
 def _query(spark: SparkSession, args: Args) -> None:
     """Run a ready-made query over a folder of tables, and save its rows as the table `result`."""
     query = all_queries()[args.name]
@@ -221,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     stream("stream-confusion", _stream_confusion)
     stream("stream-cards", _stream_cards, "workspace")
     stream("stream-score", _stream_score, "workspace")
+    command("consolidate", _consolidate, "table", "store")
 
     querying = command("query", _query)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")

@@ -62,13 +62,12 @@ class Classifier:
 
 def feature_vector(features: DataFrame, names: Sequence[str]) -> Column:
     """The named features as the finite MLlib vector that the trees take."""
-    bounded = (
-        F.when(value.isNull(), _MISSING).otherwise(
-            F.greatest(F.least(value, F.lit(_LARGEST)), F.lit(-_LARGEST))
-        )
-        for value in feature_values(features, names)
-    )
-    return array_to_vector(F.array(*bounded))
+
+    def bounded(value: Column) -> Column:
+        clamped = F.greatest(F.least(value, F.lit(_LARGEST)), F.lit(-_LARGEST))
+        return F.when(value.isNull(), _MISSING).otherwise(clamped)
+
+    return array_to_vector(F.transform(F.array(*feature_values(features, names)), bounded))
 
 
 def training_set(features: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -81,8 +80,8 @@ def training_set(features: DataFrame, names: Sequence[str]) -> DataFrame:
     n_tasks = max(
         min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK)
     )
-    spread = rows.repartition(n_tasks, TXN_ID).sortWithinPartitions(TXN_ID)
-    return checkpoint(spread.select(label_number(), feature_vector(rows, names).alias("features")))
+    even = rows.repartition(n_tasks, TXN_ID).sortWithinPartitions(TXN_ID)
+    return checkpoint(even.select(label_number(), feature_vector(rows, names).alias("features")))
 
 
 def grow_trees(training: DataFrame, boosting: Boosting) -> GBTClassificationModel:

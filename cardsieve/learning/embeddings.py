@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.once import computed_once
 from cardsieve.functions.values import finite
 from cardsieve.learning.inputs import feature_names, feature_values, leftover_text_columns
 from cardsieve.operators.calendar import ANGLE_COLUMNS, PLAIN_COLUMNS
@@ -64,16 +65,19 @@ def _profiles(
 ) -> DataFrame:
     """Per value, the smoothed mean of each standardized feature."""
     # The inverse hyperbolic sine tames long tails as a logarithm does, but takes any sign.
-    tamed = (F.asinh(finite(value)) for value in feature_values(features, names))
-    context = features.select(*columns, *tamed).toDF(*columns, *names)
-    means, spreads = context.agg(F.array(*map(F.avg, names)), F.array(*map(F.stddev, names))).first()
+    tamed = F.transform(F.array(*feature_values(features, names)), lambda x: F.asinh(finite(x)))
+    rows = features.select(*columns, computed_once(tamed).alias("context"))
+    context = [F.get("context", place) for place in range(len(names))]
+    means, spreads = rows.agg(
+        F.array(*map(F.avg, context)), F.array(*map(F.stddev, context))
+    ).first()
     deviations = (
-        F.zeroifnull(F.sum(F.col(name) - mean) / spread) if spread else F.lit(0.0)
-        for name, mean, spread in zip(names, means, spreads)
+        F.zeroifnull(F.sum(value - mean) / spread) if spread else F.lit(0.0)
+        for value, mean, spread in zip(context, means, spreads)
     )
     profile = F.array(*(total / (F.count("*") + smoothing) for total in deviations))
     return (
-        context.unpivot(names, columns, "column_name", "value")
+        rows.unpivot("context", columns, "column_name", "value")
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("n_rows"), profile.alias("profile"))

@@ -70,6 +70,28 @@ def hard_prediction_report(df: DataFrame, label: str = LABEL, score: str = RISK_
     )
 
 
+def score_calibration(
+    df: DataFrame, label: str = LABEL, score: str = RISK_SCORE, bins: int = 20
+) -> DataFrame:
+    """The mean score beside the observed fraud rate, in each occupied band of scores from 0 to 1.
+
+    Cutting at one half only makes sense where the two agree. Scores outside the range count toward
+    the nearest band.
+    """
+    clamped = F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))
+    band = F.least(F.floor(clamped * bins), F.lit(bins - 1)).cast("int")
+    return (
+        df.where(is_judged(label, score))
+        .groupBy(band.alias("band"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col(label).cast("boolean")).alias("n_fraud"),
+            F.avg(score).alias("mean_score"),
+        )
+        .withColumn("fraud_rate", F.col("n_fraud") / F.col("n_rows"))
+    )
+
+
 def _class_counts(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
     is_fraud = F.col(label).cast("boolean")
     return (

@@ -7,6 +7,8 @@ from cardsieve.operators.cleaning import STANDARD_RULE, SwipeRule, deduplicate
 from cardsieve.operators.instruments import accounts_per_instrument
 from cardsieve.operators.parsing import malformed_rows
 from cardsieve.plans.workspace import QUARANTINE, SOURCE_VERSION, TRANSACTIONS, Workspace
+from cardsieve.runtime import spread
+from cardsieve.schema import TXN_ID
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +24,7 @@ def run_clean(workspace: Workspace, rule: SwipeRule = STANDARD_RULE) -> None:
     source = workspace.loaded.latest()
     loaded = source.read(TRANSACTIONS)
     with workspace.clean.update() as update:
-        update.replace(TRANSACTIONS, deduplicate(loaded, rule))
+        update.replace(TRANSACTIONS, deduplicate(spread(loaded, TXN_ID), rule))
         update.replace(QUARANTINE, malformed_rows(loaded, TIME_FORMATS))
         clean = update.read(TRANSACTIONS)
         update.replace(INSTRUMENTS, accounts_per_instrument(clean))

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators import histograms, profile, sketches
+from cardsieve.operators import columns, drift, histograms, profile, sketches
 from cardsieve.operators.cleaning import deduplicate, preview_clean
 from cardsieve.queries import sql_parts as sql
-from cardsieve.queries.tables import card_txns, output_folder
-from cardsieve.schema import LEAKAGE_COLUMNS, RECORD_TYPES, TRANSACTION_TYPES
+from cardsieve.queries.tables import card_txns, incoming, output_folder, scan_card_txns
+from cardsieve.schema import LEAKAGE_COLUMNS, TRANSACTION_TYPES, TXN_ID
 from cardsieve.sources.store import save_stage
 
 _WITHOUT_NANS = f"WITH rows AS (SELECT * REPLACE ({sql.NANS_AS_NULLS}) FROM card_txns)\n"
@@ -15,7 +15,7 @@ _KINDS = {"bigint": "numeric", "double": "numeric", "boolean": "boolean", "strin
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the loaded table's rows and columns."""
-    return profile.table_shape(card_txns(spark, data_dir))
+    return profile.table_shape(scan_card_txns(spark, data_dir))
 
 
 TABLE_SHAPE_SQL = f"SELECT count(*) AS n_rows, {len(TRANSACTION_TYPES)} AS n_cols FROM card_txns"
@@ -34,7 +34,7 @@ WITH {sql.CLEANING} SELECT txn_id, {sql.RECORD_COLUMNS} FROM clean ORDER BY txn_
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the loaded transactions in 100 equal-width bins of amount."""
-    return histograms.amount_histogram(card_txns(spark, data_dir))
+    return histograms.amount_histogram(scan_card_txns(spark, data_dir))
 
 
 AMOUNT_HISTOGRAM_SQL = """
@@ -66,7 +66,7 @@ COLUMN_CARDINALITY_SQL = _WITHOUT_NANS + sql.union_all(
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct values per column, and decide exactly which are empty or small."""
-    return sketches.approx_column_cardinality(card_txns(spark, data_dir))
+    return sketches.approx_column_cardinality(scan_card_txns(spark, data_dir))
 
 
 def prune_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,6 +87,20 @@ PRUNE_COLUMNS_SQL = _WITHOUT_NANS + sql.union_all(
 )
 
 
+def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded table without the columns that hold only nulls and NaN."""
+    return columns.drop_empty_columns(scan_card_txns(spark, data_dir))
+
+
+def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded table's numeric columns."""
+    return columns.select_by_type(scan_card_txns(spark, data_dir), "numeric")
+
+
+_NUMERIC = [name for name, kind in TRANSACTION_TYPES.items() if _KINDS[kind] == "numeric"]
+SELECT_BY_TYPE_SQL = f"SELECT {', '.join(_NUMERIC)} FROM card_txns"
+
+
 def classify_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which text columns of the clean table get one-hot columns, and which are too varied."""
     return profile.classify_categoricals(deduplicate(card_txns(spark, data_dir)))
@@ -104,7 +118,7 @@ CLASSIFY_CATEGORICALS_SQL = f"WITH {sql.CLEANING}\n" + sql.union_all(
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each numeric feature for fraudulent, honest and unlabelled transactions."""
-    return profile.numeric_profile(card_txns(spark, data_dir))
+    return profile.numeric_profile(scan_card_txns(spark, data_dir))
 
 
 NUMERIC_PROFILE_SQL = sql.union_all(
@@ -115,14 +129,14 @@ NUMERIC_PROFILE_SQL = sql.union_all(
         LEFT JOIN (SELECT *, CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE END AS x
                    FROM card_txns) ON label IS NOT DISTINCT FROM is_fraud
         GROUP BY label_class"""
-    for name, kind in RECORD_TYPES.items()
-    if _KINDS[kind] == "numeric" and name not in LEAKAGE_COLUMNS
+    for name in _NUMERIC
+    if name not in (TXN_ID, *LEAKAGE_COLUMNS)
 )
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cuts of 256 equally filled bins for the skewed numeric features."""
-    return sketches.approx_numeric_quantiles(card_txns(spark, data_dir))
+    return sketches.approx_numeric_quantiles(scan_card_txns(spark, data_dir))
 
 
 def fraud_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,3 +159,32 @@ FRAUD_RATE_BY_FEATURE_SQL = f"WITH {sql.CLEANING}\n" + sql.union_all(
         "acquirer_region": "acquirer_region",
     }.items()
 )
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which columns the feed differs from the stored rows, to tell when to refit."""
+    return drift.column_drift(card_txns(spark, data_dir), incoming(spark, data_dir))
+
+
+def _level_sql(name: str) -> str:
+    if name not in _NUMERIC:
+        return name
+    return f"CASE WHEN isfinite({name}::DOUBLE) THEN floor(4 * asinh({name}::DOUBLE * 100)) END"
+
+
+FEED_DRIFT_SQL = """
+WITH both_sides AS (
+    SELECT *, false AS is_new FROM card_txns
+    UNION ALL SELECT DISTINCT * EXCLUDE (received_at), true FROM txn_feed
+)
+""" + sql.union_all(
+    f"""SELECT '{name}' AS column_name, sum(abs(shift)) / 2 AS distance,
+               count(*) FILTER (n_old = 0) AS n_unseen_levels,
+               sum(if(n_old = 0, n_new, 0))::BIGINT AS n_unseen_rows
+        FROM (SELECT *, n_old / nullif(sum(n_old) OVER (), 0)
+                        - n_new / nullif(sum(n_new) OVER (), 0) AS shift
+              FROM (SELECT count(*) FILTER (NOT is_new) AS n_old, count(*) FILTER (is_new) AS n_new
+                    FROM both_sides GROUP BY {_level_sql(name)}))
+        HAVING count(*) > 0"""
+    for name in drift.WATCHED_COLUMNS
+)

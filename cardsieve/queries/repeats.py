@@ -6,14 +6,14 @@ from cardsieve.operators import gaps, histograms, instruments, repeats, sketches
 from cardsieve.operators.cleaning import deduplicate
 from cardsieve.operators.ordered import with_position, write_in_order
 from cardsieve.queries import sql_parts as sql
-from cardsieve.queries.tables import card_txns, output_store
+from cardsieve.queries.tables import card_txns, output_store, scan_card_txns
 from cardsieve.schema import REPEAT_KEY, TIME, TXN_ID
 
 
 def sort_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all rows in order of account, merchant, amount and time; return each one's position."""
     with output_store(spark, out_dir).update() as update:
-        ordered = sorting.sort_transactions(card_txns(spark, data_dir))
+        ordered = sorting.sort_transactions(scan_card_txns(spark, data_dir))
         written = write_in_order(ordered, update.new_folder("sorted"))
     return with_position(written, "sort_position").select(TXN_ID, "sort_position")
 
@@ -28,7 +28,7 @@ FROM ({sql.timed("card_txns")})
 
 def recurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each account was charged the same amount by the same merchant."""
-    return gaps.recurrence_counts(card_txns(spark, data_dir))
+    return gaps.recurrence_counts(scan_card_txns(spark, data_dir))
 
 
 RECURRENCE_COUNTS_SQL = f"""
@@ -37,9 +37,20 @@ FROM ({sql.timed("card_txns")}) WHERE keyed GROUP BY ALL
 """
 
 
+def with_recurrence_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded transaction, whole, with the number of charges that share its key."""
+    return gaps.with_recurrence_count(scan_card_txns(spark, data_dir))
+
+
+WITH_RECURRENCE_COUNT_SQL = f"""
+SELECT card_txns.*, merchant_recurrence_count
+FROM card_txns LEFT JOIN ({RECURRENCE_COUNTS_SQL}) USING ({sql.KEY})
+"""
+
+
 def frequent_repeat_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the account, merchant and amount combinations that recur most, from a sketch."""
-    return sketches.frequent_repeat_keys(card_txns(spark, data_dir))
+    return sketches.frequent_repeat_keys(scan_card_txns(spark, data_dir))
 
 
 def swipe_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

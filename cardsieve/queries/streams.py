@@ -9,11 +9,11 @@ from cardsieve.learning.classifier import PREDICTION, PROBABILITY, QUICK
 from cardsieve.plans.models import SCORES, publish_model
 from cardsieve.queries import sql_parts as sql
 from cardsieve.queries.tables import (
-    card_txns,
     featurable_rows,
     output_folder,
     output_store,
     read_table,
+    scan_card_txns,
     txn_feed,
 )
 from cardsieve.schema import TXN_ID
@@ -98,7 +98,7 @@ def stream_shared_instruments(
 ) -> DataFrame:
     """Raise an alert when a known payment card turns up on a further account."""
     store = output_store(spark, out_dir)
-    instruments.seed_known_pairs(card_txns(spark, data_dir), store)
+    instruments.seed_known_pairs(scan_card_txns(spark, data_dir), store)
     replay(txn_feed(spark, data_dir), instruments.shared_instruments_stream, store)
     return store.read(instruments.ALERTS)
 

@@ -12,7 +12,8 @@ from cardsieve.operators.deliveries import distinct_deliveries
 from cardsieve.operators.parsing import parse_dates
 from cardsieve.plans.load import link_table
 from cardsieve.plans.workspace import Workspace
-from cardsieve.runtime import materialize, scratch_folder
+from cardsieve.runtime import materialize, scratch_folder, spread
+from cardsieve.schema import TXN_ID
 from cardsieve.sources.store import Store
 
 
@@ -24,10 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded transactions, for queries that do little with a row before aggregating it."""
     return read_table(spark, data_dir, "card_txns")
 
 
+def card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded transactions, in enough partitions to keep the cores busy."""
+    return spread(scan_card_txns(spark, data_dir), TXN_ID)
+
+
 def txn_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_feed")
 

@@ -59,6 +59,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Repartition a file scan that would leave most cores idle; return a large one as it is."""
+    n_tasks = scan.select(by).rdd.getNumPartitions()
+    is_starved = 2 * n_tasks <= scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(by) if is_starved else scan
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data, which outlives any executor.
 

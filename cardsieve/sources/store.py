@@ -166,6 +166,11 @@ class Store:
         self.root.make(_VERSIONS)
         self.root.rename(draft, _version_file(update.number))
 
+    def consolidate(self, table: str) -> None:
+        """Rewrite a table that a stream has appended many small parts to as one part."""
+        with self.update() as update:
+            update.replace(table, update.read(table))
+
 
 def save_stage(df: DataFrame, path: str, table: str = "transactions") -> None:
     """Save one table in the store at `path`, in place of its earlier content."""

@@ -7,6 +7,10 @@ late a day after its time, which means that all timely rows before the *horizon*
 latest receipt, have arrived.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +38,27 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     """
     receipt = F.timestamp_seconds(clock_seconds(F.col(RECEIVED_AT)))
     return (
-        feed.withColumn("receipt", receipt)
+        _thin_copies(feed)
+        .withColumn("receipt", receipt)
         .withWatermark("receipt", f"{ALLOWED_DELAY_S} seconds")
         .dropDuplicates([TXN_ID, "receipt"])
         .drop("receipt")
     )
 
 
+def _thin_copies(feed: DataFrame) -> DataFrame:
+    """Drop copies that lie close together, so that a storm of retries is not sent to one task.
+
+    On a stream, `dropDuplicates` has no step before its shuffle, and no built-in can add one.
+    """
+
+    def first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch.column(TXN_ID), return_index=True)[1])
+
+    return feed.mapInArrow(first_of_each_id, feed.schema)
+
+
 def is_late(df: DataFrame) -> Column:
     """Whether a row was received more than a day after its time. False without a usable time."""
     delay = F.col(RECEIVED_AT) - transaction_time(df)

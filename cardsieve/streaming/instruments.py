@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardsieve.operators.instruments import INSTRUMENT, with_instrument_id
 from cardsieve.operators.ordered import with_running
-from cardsieve.runtime import cached
+from cardsieve.operators.skew import look_up
+from cardsieve.runtime import cached, checkpoint
 from cardsieve.schema import ACCOUNT, RECEIVED_AT, TXN_ID
 from cardsieve.sources.store import Store, Update
 from cardsieve.streaming.sink import store_writer
@@ -37,22 +38,22 @@ def shared_instruments_stream(feed: DataFrame, store: Store) -> DataStreamWriter
 
 
 def _apply(batch: DataFrame, update: Update) -> None:
-    known = update.read(PAIRS)
-    first_uses = batch.groupBy(_PAIR).agg(F.min(F.struct(RECEIVED_AT, TXN_ID)).alias("first"))
-    with cached(first_uses.join(known, _PAIR, "left_anti").select(*_PAIR, "first.*")) as new:
-        # Each card's known accounts enter as one row that has no receipt, and so sorts first.
-        head_starts = (
-            known.groupBy(INSTRUMENT)
-            .agg(F.count("*").alias("accounts"))
-            .join(new.select(INSTRUMENT).distinct(), INSTRUMENT)
-        )
-        arrivals = head_starts.unionByName(
-            new.withColumn("accounts", F.lit(1)), allowMissingColumns=True
-        )
-        counted = with_running(
-            arrivals, [INSTRUMENT], [RECEIVED_AT, TXN_ID], sums={"n_accounts": F.col("accounts")}
-        )
-        alerts = counted.where(F.col("n_accounts_before") > 0)
+    # The known pairs are scanned once, and only those of the batch's cards go any further.
+    cards = checkpoint(batch.select(INSTRUMENT, F.lit(True).alias("in_batch")).distinct())
+    known = look_up(update.read(PAIRS), cards, [INSTRUMENT], spread_by=ACCOUNT).where("in_batch")
+    # A known pair has no receipt, so it sorts before every use in the batch.
+    first_uses = (
+        known.select(_PAIR)
+        .unionByName(batch, allowMissingColumns=True)
+        .groupBy(_PAIR)
+        .agg(F.min(F.struct(RECEIVED_AT, TXN_ID)).alias("first"))
+        .select(*_PAIR, "first.*")
+    )
+    counted = with_running(
+        first_uses, [INSTRUMENT], [RECEIVED_AT, TXN_ID, ACCOUNT], sums={"n_accounts": F.lit(1)}
+    )
+    with cached(counted.where(F.col(RECEIVED_AT).isNotNull())) as new_pairs:
+        alerts = new_pairs.where(F.col("n_accounts_before") > 0)
         update.append(ALERTS, alerts.select(TXN_ID, *_PAIR, RECEIVED_AT, "n_accounts_before"))
-        update.append(PAIRS, new.select(_PAIR))
+        update.append(PAIRS, new_pairs.select(_PAIR))
         update.flush()

@@ -64,6 +64,13 @@ def test_estimated_cardinality_is_close_and_its_class_exact(spark, tables):
             assert abs(estimate - true_count) <= max(0.05 * true_count, 2)
 
 
+def test_drop_empty_columns_query(spark, tables):
+    exact = database(tables, ["card_txns"]).sql(profiling.COLUMN_CARDINALITY_SQL).fetchall()
+    kept = profiling.drop_empty_columns(spark, tables)
+    assert set(kept.columns) == {name for name, *_, n_distinct in exact if n_distinct}
+    assert kept.count() == exact[0][1]
+
+
 def test_quantile_cuts_lie_near_their_ranks(spark, tables):
     cuts = sorted(profiling.approx_numeric_quantiles(spark, tables).collect())
     for name in sketches.SKEWED_FEATURES:

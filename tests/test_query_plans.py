@@ -9,7 +9,7 @@ from cardsieve.operators.deliveries import distinct_deliveries
 from cardsieve.operators.features import FeatureEncoding
 from cardsieve.operators.splits import train_test_split
 from cardsieve.plans import months
-from cardsieve.queries.tables import card_txns, read_table, txn_feed
+from cardsieve.queries.tables import read_table, scan_card_txns, txn_feed
 from cardsieve.runtime import session_setting
 from cardsieve.sources.csv_files import parse_csv
 from cardsieve.sources.json_lines import parse_json_lines
@@ -28,7 +28,7 @@ def as_if_large(spark):
 
 @pytest.fixture
 def transactions(spark, tiny_tables):
-    return card_txns(spark, tiny_tables)
+    return scan_card_txns(spark, tiny_tables)
 
 
 def plan(df) -> str:

@@ -58,6 +58,14 @@ def test_a_replaced_part_may_become_empty(spark, store):
         assert store.read("numbers").dtypes == numbers.dtypes
 
 
+def test_consolidation_keeps_every_row(spark, store):
+    for number in range(3):
+        with store.update() as update:
+            update.append("numbers", spark.range(number, number + 1))
+    store.consolidate("numbers")
+    assert (len(store.latest().parts("numbers")), ids(store.read("numbers"))) == (1, [0, 1, 2])
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert runtime.scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
