@@ -27,8 +27,8 @@ _MISSING = -2 * _LARGEST
 # Rows with equal residuals show gains this small from floating-point error alone.
 _ROUNDING_NOISE = 1e-12
 
-# Each level of each tree is a Spark job. With fewer rows per task than the first number the jobs are
-# all overhead; with more than the second, a task's cached rows outgrow its share of memory.
+# Each level of each tree is a Spark job. With fewer rows per task than the first number the jobs
+# are all overhead; with more than the second, a task's cached rows outgrow its share of memory.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
 

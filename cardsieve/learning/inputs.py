@@ -48,6 +48,6 @@ def feature_values(features: DataFrame, names: Sequence[str]) -> list[Column]:
 
 
 def model_inputs(features: DataFrame) -> DataFrame:
-    """(`txn_id`, `label`, `features`) per labelled row, with the list ordered as `feature_names`."""
+    """(`txn_id`, `label`, `features`) per labelled row, in the order of `feature_names`."""
     values = F.array(*feature_values(features, feature_names(features)))
     return labelled(features).select(TXN_ID, label_number(), values.alias("features"))

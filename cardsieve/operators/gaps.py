@@ -56,13 +56,14 @@ def instants(
     width_s = max(SECONDS_PER_DAY, reach_s)
     second = F.col(SECOND)
     own_slice = time_slice(second, width_s)
+    last_slice_in_reach = time_slice(second + reach_s, width_s)
     timeline = Window.partitionBy(*keys, "slice").orderBy(SECOND)
     instant = F.struct(SECOND, "first_id", "last_id")
     return (
         df.where(has_key(df, keys))
         .groupBy(*keys, transaction_second(df).alias(SECOND))
         .agg(F.min(TXN_ID).alias("first_id"), F.max(TXN_ID).alias("last_id"))
-        .withColumn("slice", F.explode(F.sequence(own_slice, time_slice(second + reach_s, width_s))))
+        .withColumn("slice", F.explode(F.sequence(own_slice, last_slice_in_reach)))
         .withColumns({f"before_{i}": F.lag(instant, i).over(timeline) for i in range(1, depth + 1)})
         .where(F.col("slice") == own_slice)
         .withColumn(GAP, second - F.col("before_1")[SECOND])
@@ -101,7 +102,8 @@ def recurrence_counts(df: DataFrame, keys: Sequence[str] = REPEAT_KEY) -> DataFr
 
 def with_recurrence_count(df: DataFrame, keys: Sequence[str] = REPEAT_KEY) -> DataFrame:
     """Add `merchant_recurrence_count`: the rows that share the key; null without a full key."""
-    return with_group_totals(df, keys, TXN_ID, sums={RECURRENCE_COUNT: F.when(has_key(df, keys), 1)})
+    one_if_keyed = F.when(has_key(df, keys), 1)
+    return with_group_totals(df, keys, TXN_ID, sums={RECURRENCE_COUNT: one_if_keyed})
 
 
 def with_swipe_gap(df: DataFrame, keys: Sequence[str] = REPEAT_KEY) -> DataFrame:

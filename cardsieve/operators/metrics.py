@@ -38,7 +38,9 @@ def confusion_counts(label: str = LABEL, score: str = RISK_SCORE) -> list[Column
     """Aggregates: `tn`, `fp`, `fn` and `tp` over the judged rows."""
     actual = F.when(is_judged(label, score), F.col(label).cast("int"))
     predicted = is_flagged(F.col(score)).cast("int")
-    return [F.count_if((actual == a) & (predicted == p)).alias(cell) for cell, (a, p) in CELLS.items()]
+    return [
+        F.count_if((actual == a) & (predicted == p)).alias(cell) for cell, (a, p) in CELLS.items()
+    ]
 
 
 def confusion_matrix(df: DataFrame, label: str = LABEL, score: str = RISK_SCORE) -> DataFrame:
@@ -228,9 +230,9 @@ def approx_curve_areas(
 ) -> DataFrame:
     """Both areas from two scans and no large shuffle, however many distinct scores there are.
 
-    Scores are bucketed at `steps` quantiles of the frauds' scores, and each cut value is a bucket of
-    its own, so heavy ties stay exact. Every other bucket then adds about `1 / steps` to recall at
-    most. That bounds the error of the ROC area by about `1 / steps`, and that of the
+    Scores are bucketed at `steps` quantiles of the frauds' scores, and each cut value is a bucket
+    of its own, so heavy ties stay exact. Every other bucket then adds about `1 / steps` to recall
+    at most. That bounds the error of the ROC area by about `1 / steps`, and that of the
     precision-recall area by about `ln(steps) / steps`, however rare fraud is.
     """
     judged = df.where(is_judged(label, score)).select(
@@ -239,11 +241,12 @@ def approx_curve_areas(
     frauds = one_task_per_core(judged.where("label"))
     cuts = frauds.agg(quantile_cuts(F.col("score"), steps, 4 * steps)).first()[0] or [0.0]
     edges = {-math.inf, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)}
-    bucketed = Bucketizer(splits=sorted(edges), inputCol="score", outputCol="bucket").transform(judged)
+    bucketizer = Bucketizer(splits=sorted(edges), inputCol="score", outputCol="bucket")
+    bucketed = bucketizer.transform(judged)
 
     # One row per bucket, so this window sees at most `2 * steps` rows.
     above = Window.orderBy(F.desc("threshold"))
-    before = {f"{name}_before": F.sum(name).over(above) - F.col(name) for name in ("fraud", "honest")}
+    before = {f"{n}_before": F.sum(n).over(above) - F.col(n) for n in ("fraud", "honest")}
     return (
         _class_counts(bucketed, "label", "bucket", ())
         .withColumns(before)

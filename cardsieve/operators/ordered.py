@@ -38,8 +38,8 @@ def with_running(
     The rows are checkpointed, because the cuts are sampled and must not move between the passes.
     """
     sums, lasts = sums or {}, lasts or {}
-    # The number is explicit because adaptive execution merges partitions by compressed size, and a hot
-    # key's rows compress so well that it would put them all back into one task.
+    # The number is explicit because adaptive execution merges partitions by compressed size, and a
+    # hot key's rows compress so well that it would put them all back into one task.
     n_ranges = shuffle_partitions(df.sparkSession)
     ranged = checkpoint(
         df.repartitionByRange(n_ranges, *keys, *order).withColumn(_RANGE, F.spark_partition_id())

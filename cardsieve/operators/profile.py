@@ -119,7 +119,8 @@ def numeric_profile(df: DataFrame) -> DataFrame:
             F.stddev_samp(value).alias("stddev_value"),
         )
 
-    label_class = F.when(F.col(LABEL), "fraud").when(~F.col(LABEL), "honest").otherwise("unlabelled")
+    is_fraud = F.col(LABEL)
+    label_class = F.when(is_fraud, "fraud").when(~is_fraud, "honest").otherwise("unlabelled")
     summaries = (
         df.groupBy(label_class.alias("label_class"))
         .agg(F.array(*map(summary, features)).alias("summaries"))

@@ -26,8 +26,8 @@ def one_task_per_core(df: DataFrame) -> DataFrame:
 def approx_column_cardinality(df: DataFrame, max_levels: int = MAX_ONE_HOT_LEVELS) -> DataFrame:
     """Distinct values per column to within 5%, and exactly whether they are none, few or many.
 
-    The sketch lists hashes until it has seen many, so it never overstates a small count. Columns that
-    it takes for small are recounted exactly, which is cheap because they are small.
+    The sketch lists hashes until it has seen many, so it never overstates a small count. Columns
+    that it takes for small are recounted exactly, which is cheap because they are small.
     """
     hashes = (F.when(present(df, name).isNotNull(), F.xxhash64(name)) for name in df.columns)
     estimates = (

@@ -1,4 +1,4 @@
-"""Smoothed fraud rates as a number for each value of a text column that is too varied to one-hot."""
+"""A smoothed fraud rate for each value of a text column that is too varied to one-hot encode."""
 
 from collections.abc import Mapping, Sequence
 

@@ -1,8 +1,9 @@
 """Keeping a saved clean table up to date with new, late and corrected transactions.
 
-A late swipe can turn a stored row into a multi-swipe, and a correction can bring a removed row back,
-so the store keeps removed rows as well. Corrections land anywhere in the past; rewriting every
-partition that they touch would rewrite the table for each batch. A batch therefore only appends:
+A late swipe can turn a stored row into a multi-swipe, and a correction can bring a removed row
+back, so the store keeps removed rows as well. Corrections land anywhere in the past; rewriting
+every partition that they touch would rewrite the table for each batch. A batch therefore only
+appends:
 
 * `base`: the starting rows, in one part per outcome. The `kept` part is the starting clean table.
 * `upserts`: the feed's rows.
@@ -121,9 +122,9 @@ def apply_batch(batch: DataFrame, store: Store) -> None:
 def _verdicts(version: Version, incoming_ids: DataFrame, upserts: DataFrame) -> DataFrame:
     """(`txn_id`, `from_feed`, `outcome`) for the upserts and each stored row that they affect.
 
-    Time is cut into cells as long as the multi-swipe limit. A row that comes or goes can only change
-    rows of its key in its own cell and the next, and judging those needs the cell before as well.
-    Only such neighbours are judged anew, and only a few columns of the stored table are read.
+    Time is cut into cells as long as the multi-swipe limit. A row that comes or goes can only
+    change rows of its key in its own cell and the next, and judging those needs the cell before as
+    well. Only such neighbours are judged anew, and only a few columns of the stored table are read.
     """
     added = upserts.select(*_JUDGED_BY)
     replaced = version.read(BASE).join(incoming_ids, TXN_ID, "left_semi")

@@ -87,9 +87,9 @@ def retrain_after_merge(
 ) -> None:
     """Fit a model before and after a merge, and compare the two on the newest transactions.
 
-    `clean` and `merged` are `merge.read_clean` before and after the feed, and `loaded` the rows that
-    the merge started from. The test rows are the last-received 30% of the labelled rows whose ids are
-    new. Saves the models `stored` and `retrained` side by side, with their `comparison`.
+    `clean` and `merged` are `merge.read_clean` before and after the feed, and `loaded` the rows
+    that the merge started from. The test rows are the last-received 30% of the labelled rows whose
+    ids are new. Saves the models `stored` and `retrained` side by side, with their `comparison`.
     """
     known_ids = loaded.select(TXN_ID, F.lit(True).alias("was_loaded"))
     rows = materialize(labelled(parse_columns(merged)).join(known_ids, TXN_ID, "left"))

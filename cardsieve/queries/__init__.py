@@ -1,6 +1,7 @@
 """Ready-made queries over a folder of Parquet tables.
 
-Each takes `(spark, data_dir)` and returns a DataFrame. Those that also save tables take an `out_dir`,
-and use a new folder in the scratch space without one. Beside a query stands, where SQL can state its
-result, an independent statement of it in DuckDB's dialect, which the tests compare it with.
+Each takes `(spark, data_dir)` and returns a DataFrame. Those that also save tables take an
+`out_dir`, and use a new folder in the scratch space without one. Beside a query stands, where SQL
+can state its result, an independent statement of it in DuckDB's dialect, which the tests compare it
+with.
 """

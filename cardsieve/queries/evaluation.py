@@ -12,7 +12,8 @@ from cardsieve.schema import CATEGORY
 
 _JUDGED = f"""
 judged AS (
-    SELECT * FROM ({sql.timed("card_txns")}) WHERE is_fraud IS NOT NULL AND isfinite(auth_risk_score)
+    SELECT * FROM ({sql.timed("card_txns")})
+    WHERE is_fraud IS NOT NULL AND isfinite(auth_risk_score)
 )"""
 
 

@@ -36,7 +36,8 @@ def _calendar_sql(fitted_on: str) -> str:
         for tag, part in _PARTS.items()
     }
     values = [f"{part}::INTEGER" for part in _PARTS.values()]
-    values += [f"round({f}({angle}), 9) + 0" for f in ("", "cos", "sin") for angle in angles.values()]
+    for function in ("", "cos", "sin"):
+        values += [f"round({function}({angle}), 9) + 0" for angle in angles.values()]
     return ",\n".join(f"{value} AS {name}" for value, name in zip(values, CALENDAR_COLUMNS))
 
 
@@ -137,7 +138,7 @@ CYCLICAL_ENCODING_SQL = f"WITH {sql.CLEANING} SELECT txn_id, {_calendar_sql('cle
 
 
 def cyclical_encoding_true_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode hour, day, weekday and month on their true periods, so Monday and Sunday stay apart."""
+    """Encode hour, day, weekday and month on their true periods: Monday and Sunday stay apart."""
     points = (f"{axis}_{cycle.tag}" for cycle in ALL_CYCLES for axis in ("cos", "sin"))
     return with_cyclical_encoding(card_txns(spark, data_dir), TRUE_PERIODS).select(TXN_ID, *points)
 
@@ -147,7 +148,9 @@ _TRUE_POINTS = ", ".join(
     for tag, part in {"thod": "hour(ts)", **_PARTS}.items()
     for axis in ("cos", "sin")
 )
-CYCLICAL_ENCODING_TRUE_PERIODS_SQL = f"SELECT txn_id, {_TRUE_POINTS} FROM ({sql.timed('card_txns')})"
+CYCLICAL_ENCODING_TRUE_PERIODS_SQL = f"""
+SELECT txn_id, {_TRUE_POINTS} FROM ({sql.timed("card_txns")})
+"""
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -193,7 +196,8 @@ merchants AS (
     FROM fitted GROUP BY ALL
 ),
 categories AS (
-    SELECT merchant_category_code, (sum(is_fraud::INTEGER) + 20 * max(share)) / (count(*) + 20) AS code
+    SELECT merchant_category_code,
+           (sum(is_fraud::INTEGER) + 20 * max(share)) / (count(*) + 20) AS code
     FROM fitted GROUP BY ALL
 )
 SELECT DISTINCT txn_id,

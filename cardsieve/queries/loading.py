@@ -22,7 +22,8 @@ from cardsieve.sources.records import RAW_TEXT, rejected
 
 def _archive_folder(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "archives")
-    land_files(read_table(spark, data_dir, "txn_archives"), "archive_id", "zip_bytes", ".zip", folder)
+    stored = read_table(spark, data_dir, "txn_archives")
+    land_files(stored, "archive_id", "zip_bytes", ".zip", folder)
     return folder
 
 
@@ -143,7 +144,7 @@ CSV_ROUND_TRIP_SQL = NORMALIZE_MISSING_SQL
 def validate_times_and_dates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """List every malformed time or date. Saves the passing rows parsed, and quarantines the rest."""
+    """List every malformed time or date. Saves the passing rows parsed; quarantines the rest."""
     transactions, store = card_txns(spark, data_dir), output_store(spark, out_dir)
     with store.update() as update:
         update.replace(TRANSACTIONS, parsing.parse_columns(transactions))

@@ -102,7 +102,7 @@ SELECT_BY_TYPE_SQL = f"SELECT {', '.join(_NUMERIC)} FROM card_txns"
 
 
 def classify_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which text columns of the clean table get one-hot columns, and which are too varied."""
+    """Decide which text columns of the clean table get one-hot columns and which are too varied."""
     return profile.classify_categoricals(deduplicate(card_txns(spark, data_dir)))
 
 

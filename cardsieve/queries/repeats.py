@@ -94,7 +94,8 @@ ranged AS (
     FROM gapped WHERE gap BETWEEN 1 AND 1799
 ),
 binned AS (
-    SELECT gap, if(low = high, 150, least(300 * (gap - low) // (high - low), 299)) AS bin FROM ranged
+    SELECT gap, if(low = high, 150, least(300 * (gap - low) // (high - low), 299)) AS bin
+    FROM ranged
 ),
 bins AS (
     SELECT unnest(range(300)) AS bin, low - if(low = high, 0.5, 0)::DOUBLE AS start,
@@ -196,7 +197,8 @@ reach AS (
     SELECT account_number, account_number AS other FROM shared
     UNION
     SELECT reach.account_number, far.account_number
-    FROM reach JOIN shared AS near ON near.account_number = reach.other JOIN shared AS far USING (card)
+    FROM reach
+    JOIN shared AS near ON near.account_number = reach.other JOIN shared AS far USING (card)
 ),
 members AS (SELECT account_number, min(other) AS ring_id FROM reach GROUP BY ALL),
 rings AS (

@@ -80,7 +80,7 @@ timed AS ({timed(table)}),
 gapped AS (
     SELECT *,
            lag(txn_id) OVER same_key AS previous_txn_id,
-           coalesce(CASE WHEN keyed THEN date_diff('second', lag(ts) OVER same_key, ts) END, 0) AS gap
+           if(keyed, coalesce(date_diff('second', lag(ts) OVER same_key, ts), 0), 0) AS gap
     FROM timed
     WINDOW same_key AS (PARTITION BY {KEY} ORDER BY ts NULLS LAST, txn_id)
 ),

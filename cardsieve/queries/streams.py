@@ -40,8 +40,8 @@ def stream_load_json_lines(
     writer = ingest.load_json_lines_stream(store.root.path("inbox"), store)
     writer.trigger(availableNow=True).start().awaitTermination()
     report = ingest.load_report(store, export_key_of_path(F.col(FILE)).alias("export"))
-    names = lines.select("file_name").distinct().withColumn("export", export_key(F.col("file_name")))
-    return names.join(report, "export").drop("export")
+    names = lines.select("file_name").distinct()
+    return names.join(report, export_key(F.col("file_name")) == F.col("export")).drop("export")
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -56,7 +56,8 @@ def parse_archives(archives: DataFrame, types: Mapping[str, str] = RECORD_TYPES)
     The result is partitioned into even ranges of (`archive_id`, `line_number`).
     """
     lines = _unzip(archives).where((F.col(LINE_NUMBER) > 0) | F.col(REASON).isNotNull())
-    spread = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), ARCHIVE_ID, LINE_NUMBER)
+    n_ranges = shuffle_partitions(archives.sparkSession)
+    spread = lines.repartitionByRange(n_ranges, ARCHIVE_ID, LINE_NUMBER)
     return parse_json_lines(spread.drop("n_files"), types)
 
 

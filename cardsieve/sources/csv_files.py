@@ -68,7 +68,8 @@ def _fault() -> Column:
 def parse_csv(files: DataFrame, types: Mapping[str, str] = RECORD_TYPES) -> DataFrame:
     """One row of `records.type_records` for each record.
 
-    Header names match columns exactly, in any order. Unknown ones are ignored, absent ones are null.
+    Header names match columns exactly, in any order. Unknown ones are ignored, absent ones are
+    null.
     """
     names = F.lit(list(types))
     places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
@@ -77,7 +78,9 @@ def parse_csv(files: DataFrame, types: Mapping[str, str] = RECORD_TYPES) -> Data
     return type_records(records.where(F.col("place") > 0), [FILE], texts, types, _fault())
 
 
-def read_csv(spark: SparkSession, folder: str, types: Mapping[str, str] = RECORD_TYPES) -> DataFrame:
+def read_csv(
+    spark: SparkSession, folder: str, types: Mapping[str, str] = RECORD_TYPES
+) -> DataFrame:
     """`parse_csv` for the files in and below a folder."""
     return parse_csv(read_csv_texts(spark, folder), types)
 

@@ -77,7 +77,7 @@ def _cut_at_records(chunks: DataFrame) -> DataFrame:
     head = F.col("head")
     cuts = (
         verdicts.withColumn("flips", F.zeroifnull(F.sum("opens").over(earlier)))
-        .withColumn("head", F.when(starts_inside, F.coalesce("rest_of_record", "length")).otherwise(0))
+        .withColumn("head", F.when(~starts_inside, 0).otherwise(F.nvl("rest_of_record", "length")))
         .withColumn("owner", F.max(F.when(head < F.col("length"), F.col("chunk"))).over(earlier))
         .select(FILE, "chunk", "head", "owner")
     )

@@ -44,7 +44,8 @@ def land_files(files: DataFrame, number: str, content: str, suffix: str, folder:
     target.make(".")
     # With the sign bit flipped, signed numbers sort like their hexadecimal digits.
     digits = F.lpad(F.hex(F.col(number).bitwiseXOR(-(2**63))), 16, "0")
-    named = files.select(F.concat(digits, F.lit(suffix)).alias("name"), F.col(content).cast("binary"))
+    name = F.concat(digits, F.lit(suffix))
+    named = files.select(name.alias("name"), F.col(content).cast("binary"))
     written = named.mapInArrow(partial(_write_files, target.uri()), "name string")
     written.write.format("noop").mode("append").save()
 

@@ -4,8 +4,8 @@ A row cannot be judged on arrival, since an earlier swipe may still be on its wa
 table until the horizon passes its time, and is then judged by the batch operator, which copes with
 hot keys where per-key streaming state would not. Each row is written to that table at most once.
 
-The store has `transactions` (the kept rows), `quarantine` (malformed and late rows), `outcomes` (one
-row per transaction) and `waiting`.
+The store has `transactions` (the kept rows), `quarantine` (malformed and late rows), `outcomes`
+(one row per transaction) and `waiting`.
 """
 
 from pyspark.sql import DataFrame
@@ -74,7 +74,9 @@ def _waiting(update: Update) -> DataFrame:
     return rows.withColumn("is_open", F.col(SECOND) >= horizon)
 
 
-def _settle(update: Update, pool: DataFrame, horizon: int, refused: DataFrame | None = None) -> None:
+def _settle(
+    update: Update, pool: DataFrame, horizon: int, refused: DataFrame | None = None
+) -> None:
     """Judge the pool's open rows that lie before the horizon, and move the horizon there."""
     due = pool.where(F.col(SECOND).isNull() | (F.col(SECOND) < horizon))
     outcome = F.when(is_reversal(), REVERSAL).when(F.col(GAP) > 0, MULTI_SWIPE).otherwise(KEPT)
@@ -87,6 +89,7 @@ def _settle(update: Update, pool: DataFrame, horizon: int, refused: DataFrame |
         update.flush()
 
     last_seconds = update.notes[_LAST_SECONDS]
-    live = {part: last for part, last in last_seconds.items() if last >= horizon - MULTI_SWIPE_LIMIT_S}
+    oldest_needed = horizon - MULTI_SWIPE_LIMIT_S
+    live = {part: last for part, last in last_seconds.items() if last >= oldest_needed}
     update.forget(WAITING, last_seconds.keys() - live.keys())
     update.notes.update({HORIZON: horizon, _LAST_SECONDS: live})

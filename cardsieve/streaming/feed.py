@@ -1,10 +1,10 @@
 """The live transaction feed: reading it, its redeliveries, and its clock.
 
 Transactions first arrive in order of `received_at`; their own times are out of order, and a till
-with a wrong clock can send times far in the future. One such time would push an event-time watermark
-ahead and make Spark drop good rows. So progress is measured on the receipt clock: a row counts as
-late a day after its time, which means that all timely rows before the *horizon*, a day behind the
-latest receipt, have arrived.
+with a wrong clock can send times far in the future. One such time would push an event-time
+watermark ahead and make Spark drop good rows. So progress is measured on the receipt clock: a row
+counts as late a day after its time, which means that all timely rows before the *horizon*, a day
+behind the latest receipt, have arrived.
 """
 
 from collections.abc import Iterator

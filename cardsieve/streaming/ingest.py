@@ -43,7 +43,7 @@ def _apply(lines: DataFrame, update: Update) -> None:
 
 
 def load_report(store: Store, by: Column | str = FILE) -> DataFrame:
-    """Blank, loaded and rejected lines and loaded dollars, per file or per expression over `file`."""
+    """Blank, loaded and rejected lines and loaded dollars, per `file` or an expression of it."""
     return (
         store.read(FILES)
         .groupBy(by)

@@ -1,8 +1,8 @@
 """Alerts for known payment cards that turn up on a further account.
 
 The store has `pairs`, every known (card, account), and `alerts`. The pairs never expire and start
-from the whole stored history, so they are kept as a table that batches append to. A redelivery finds
-its pair known, and so needs no state of its own.
+from the whole stored history, so they are kept as a table that batches append to. A redelivery
+finds its pair known, and so needs no state of its own.
 """
 
 from pyspark.sql import DataFrame

@@ -19,9 +19,9 @@ _INBOX = "inbox"
 def replay(feed: DataFrame, job: FeedJob, store: Store, n_batches: int = 3) -> None:
     """Stream a stored feed through a job in order of receipt, and wait for it.
 
-    The feed is queued beside the job's store as one folder per batch. The folders are moved into the
-    stream's inbox one at a time, so each batch is read by many tasks and none overtakes another.
-    Call this again with the same store to resume after a stop.
+    The feed is queued beside the job's store as one folder per batch. The folders are moved into
+    the stream's inbox one at a time, so each batch is read by many tasks and none overtakes
+    another. Call this again with the same store to resume after a stop.
     """
     spark = store.spark
     queue = Store(spark, store.root.path("replay"))

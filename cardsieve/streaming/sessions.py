@@ -2,7 +2,8 @@
 
 The store has `sessions`, the finished runs of at least two charges, and `open`, one summary row for
 each run that a row still on its way could lengthen or join to another. Spark's `session_window` is
-not used because it closes sessions by event time (see `streaming.feed`), and never at the input's end.
+not used because it closes sessions by event time (see `streaming.feed`), and never at the input's
+end.
 """
 
 from pyspark.sql import Column, DataFrame, Window

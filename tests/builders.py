@@ -90,7 +90,7 @@ _TRICKY_MOMENTS = (
     datetime(2024, 3, 10, 3),
     datetime(2024, 11, 3, 2),
 )
-_OFFSETS = (-90_000, -1800, -361, -360, -181, -180, -179, -60, -1, 0, 1, 120, 180, 1799, 3599, 86_400)
+_OFFSETS = (-90000, -1800, -361, -360, -181, -180, -179, -60, -1, 0, 1, 120, 180, 1799, 3599, 86400)
 
 # Deliberately broken times and dates, made up for the tests.
 _ODD_TIMES = (
@@ -138,15 +138,19 @@ def _awkward_txn(rng: random.Random, txn_id: int) -> dict:
         entry_mode=mostly(rng.choice(("chip", "Chip", "tap", "", "it's")), None),
         terminal_kind=rng.choice("uvwxyz"),
         card_present=mostly(True, False, None),
-        auth_risk_score=mostly(round(rng.random(), 2), None, math.nan, math.inf, 0.5, -0.0, 7.0, -3.0),
-        memo=mostly(None, 'a "b", c', "x\r\ny", "x\ry\n", " \t", "\\", '\\"', '"', "#", "null", "\0"),
+        auth_risk_score=mostly(
+            round(rng.random(), 2), None, math.nan, math.inf, 0.5, -0.0, 7.0, -3.0
+        ),
+        memo=mostly(
+            None, 'a "b", c', "x\r\ny", "x\ry\n", " \t", "\\", '\\"', '"', "#", "null", "\0"
+        ),
         reserved_number=mostly(None, math.nan),
         is_fraud=rng.choice((True, False, False, False, None)),
     )
 
 
 def awkward_rows(seed: int = 1, n_rows: int = 900) -> tuple[list[dict], list[dict]]:
-    """Stored rows and a feed, packed with ties, edge values and one key that holds a third of them."""
+    """Stored rows and a feed, packed with ties, edge values and one very frequent key."""
     rng = random.Random(seed)
     ids = rng.sample(range(-50, 5 * n_rows), 2 * n_rows)
     stored = [_awkward_txn(rng, txn_id) for txn_id in ids[:n_rows]]

@@ -1,4 +1,4 @@
-"""Slow, obvious readers built on Python's own `json`, `csv` and `zipfile`, to check ours against."""
+"""Slow, obvious readers built on Python's `json`, `csv` and `zipfile`, to check ours against."""
 
 import csv
 import io
@@ -73,7 +73,10 @@ def inferred_schema(records: Iterable[dict | None], names: Iterable[str] = ()) -
     schema = []
     for name, texts in values.items():
         given = [text for text in texts if convert(text, "string") is not None]
-        suits = {kind: UNFIT not in [convert(text, kind) for text in given] for kind in ("boolean", "bigint", "double")}
+        suits = {
+            kind: UNFIT not in [convert(text, kind) for text in given]
+            for kind in ("boolean", "bigint", "double")
+        }
         suits["bigint"] = suits["bigint"] and not any("." in text for text in given)
         kind = next((kind for kind, does in suits.items() if does), "string") if given else "empty"
         schema.append((name, len(texts), len(texts) - len(given), kind))

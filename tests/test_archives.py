@@ -45,7 +45,9 @@ ARCHIVES = [
 
 def expected_table(archives):
     contents = filter(None, (plain.archive_contents(content) for _, content in sorted(archives)))
-    records = plain.typed_records(plain.json_object(line) for _, lines in contents for line in lines)
+    records = plain.typed_records(
+        plain.json_object(line) for _, lines in contents for line in lines
+    )
     return [(txn_id, *record) for txn_id, record in enumerate(records, 1)]
 
 
@@ -124,7 +126,7 @@ def test_archive_load_report_query(spark, small_tables, exported):
 
 
 def test_load_rejections_account_for_all_that_is_not_loaded(spark, small_tables, exported):
-    counts = {row.reason: row.n_rejected for row in loading.load_rejections(spark, small_tables).collect()}
+    counts = dict(row[:2] for row in loading.load_rejections(spark, small_tables).collect())
     _, readable, _, n_lines, n_objects, _ = zip(*expected_report(exported))
 
     def total(prefix: str) -> int:

@@ -119,5 +119,9 @@ def test_accounts_per_instrument_with_missing_card_details(spark):
     rows += [txn(5, card_cvv=None, account_number=None), txn(6, current_exp_date="6/2027")]
     assert_rows(
         instruments.accounts_per_instrument(frame(spark, rows)),
-        [("42:7:06/2027", 3, 2, True), ("42:nan:06/2027", 1, 0, False), ("42:7:6/2027", 1, 1, False)],
+        [
+            ("42:7:06/2027", 3, 2, True),
+            ("42:nan:06/2027", 1, 0, False),
+            ("42:7:6/2027", 1, 1, False),
+        ],
     )

@@ -117,4 +117,5 @@ def test_read_csv_query(spark, small_tables, exported):
 
 def test_infer_csv_schema_query(spark, small_tables, exported):
     names, records = exported
-    assert_rows(loading.infer_csv_schema(spark, small_tables), plain.inferred_schema(records, names))
+    inferred = loading.infer_csv_schema(spark, small_tables)
+    assert_rows(inferred, plain.inferred_schema(records, names))

@@ -44,7 +44,8 @@ ODD_LINES = [
     '{"\\u006e": 4, "S": "other case"}',
     '{"n": "bad", "n": 2}',
     '{"n": 2, "n": null, "s": [], "s": "last"}',
-    '{"other": {"n": 1, "list": [1, 2.5, {"s": "x"}]}, "end": true, "items": 1, "error": "", "": 0}',
+    '{"other": {"n": 1, "list": [1, 2.5, {"s": "x"}]}}',
+    '{"end": true, "items": 1, "error": "", "": 0}',
     '{"n": 1} trailing',
     '{"n": 1}{"n": 2}',
     '{"n": 1},{"end":true}]}',

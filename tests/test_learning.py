@@ -96,6 +96,7 @@ def test_similar_merchants_get_similar_vectors_whatever_the_labels(features):
 
 
 def test_null_and_unseen_values_get_the_zero_vector(spark, features):
-    new = frame(spark, [txn(i, merchant_name=name) for i, name in enumerate([None, "new", "cafe 1"])])
+    names = [None, "new", "cafe 1"]
+    new = frame(spark, [txn(i, merchant_name=name) for i, name in enumerate(names)])
     embedded = with_embeddings(new, materialize(fit_embeddings(features)), ["merchant_name"])
     assert [any(row[-8:]) for row in embedded.orderBy("txn_id").collect()] == [False, False, True]

@@ -10,6 +10,8 @@ from cardsieve.queries import evaluation
 from cardsieve.runtime import small_table
 from tests.comparing import assert_rows, database
 
+AREA_REPORTS = (metrics.curve_areas, metrics.approx_curve_areas)
+
 
 def scored(spark, rows):
     return small_table(spark, rows, "is_fraud boolean, auth_risk_score double")
@@ -30,7 +32,7 @@ def test_hard_areas_when_nothing_is_flagged_or_a_class_is_absent(spark):
     assert_rows(metrics.hard_prediction_report(unflagged), [(3, 0, 1, 0, 0.5, 0.625)])
     for label in (True, False):
         one_class = scored(spark, [(label, 0.2), (label, 0.9)])
-        for report in (metrics.hard_prediction_report, metrics.curve_areas, metrics.approx_curve_areas):
+        for report in (metrics.hard_prediction_report, *AREA_REPORTS):
             assert report(one_class).first()[-2:] == (None, None)
 
 
@@ -64,6 +66,6 @@ def test_approximate_areas_on_crowded_and_tied_scores(spark, fraud_share):
     rng = random.Random(6)
     labels = [rng.random() < fraud_share for _ in range(50_000)]
     rows = [(y, 1.0 if rng.random() < 0.3 else math.exp(9 * rng.gauss(2 * y, 1))) for y in labels]
-    exact, estimate = (f(scored(spark, rows)).first() for f in (metrics.curve_areas, metrics.approx_curve_areas))
+    exact, estimate = (report(scored(spark, rows)).first() for report in AREA_REPORTS)
     assert estimate.approx_roc_auc == pytest.approx(exact.roc_auc, abs=0.002)
     assert estimate.approx_pr_auc == pytest.approx(exact.pr_auc, abs=0.01)

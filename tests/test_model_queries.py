@@ -36,7 +36,8 @@ def ask(small_tables):
     connection.sql(f"""
         CREATE VIEW model_rows AS WITH {sql.CLEANING}
         FROM clean WHERE is_fraud IS NOT NULL AND {sql.well_formed(*sql.DATES)};
-        CREATE VIEW scorable AS SELECT DISTINCT * FROM txn_feed WHERE {sql.well_formed(*sql.FORMATS)}
+        CREATE VIEW scorable AS
+        SELECT DISTINCT * FROM txn_feed WHERE {sql.well_formed(*sql.FORMATS)}
     """)
     return lambda statement: connection.sql(statement).fetchall()
 
@@ -157,8 +158,10 @@ def test_flag_incoming_accounts(result, ask):
         FROM scorable WHERE account_number IS NOT NULL GROUP BY ALL ORDER BY ALL""")
     result.sort()
     assert [row[:2] for row in result] == [account[:2] for account in accounts]
-    assert all(row.is_flagged == (row.n_flagged > 0) == (row.max_probability > 0.5) for row in result)
-    assert roc_area([(known[2], row.max_probability) for known, row in zip(accounts, result)]) >= 0.8
+    for row in result:
+        assert row.is_flagged == (row.n_flagged > 0) == (row.max_probability > 0.5)
+    judged = [(known[2], row.max_probability) for known, row in zip(accounts, result)]
+    assert roc_area(judged) >= 0.8
 
 
 def test_stream_score_transactions(result, ask):

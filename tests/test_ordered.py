@@ -23,7 +23,7 @@ def rows():
     """(key, place, value): half of the rows on one key, and values that are nearly all null."""
     rng = random.Random(2)
     keys = ["hot"] * 10 + [None] * 3 + list("abcdefg")
-    return [(rng.choice(keys), place, place if rng.random() < 0.01 else None) for place in range(2000)]
+    return [(rng.choice(keys), i, i if rng.random() < 0.01 else None) for i in range(2000)]
 
 
 @pytest.fixture
@@ -57,7 +57,9 @@ def test_running_values_cross_the_cuts(table, rows, keys):
 def test_group_totals_match_a_plain_count(table, rows):
     sizes = Counter(key for key, _, _ in rows if key)
     firsts = {key: place for key, place, _ in reversed(rows) if key}
-    totals = with_group_totals(table, ["key"], "place", sums={"n": F.lit(1)}, mins={"first": F.col("place")})
+    totals = with_group_totals(
+        table, ["key"], "place", sums={"n": F.lit(1)}, mins={"first": F.col("place")}
+    )
     assert_rows(totals, [(*row, sizes.get(row[0]), firsts.get(row[0])) for row in rows])
 
 
@@ -73,7 +75,7 @@ def test_look_up_is_a_left_join_and_broadcasts_only_below_its_limit(spark, table
 
 
 def test_no_task_gets_a_whole_hot_group(spark):
-    hot = spark.range(90_000).select(F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"), "id")
+    hot = spark.range(90_000).selectExpr("if(id % 3 > 0, 0, id) AS key", "id")
     lookup = small_table(spark, [(0, 1)], "key bigint, code int")
     with (
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
@@ -81,7 +83,8 @@ def test_no_task_gets_a_whole_hot_group(spark):
         session_setting(spark, "spark.sql.shuffle.partitions", "32"),
     ):
         assert largest_task_share(with_running(hot, ["key"], ["id"], sums={"n": F.lit(1)})) < 0.15
-        assert largest_task_share(with_group_totals(hot, ["key"], "id", sums={"n": F.lit(1)})) < 0.15
+        totals = with_group_totals(hot, ["key"], "id", sums={"n": F.lit(1)})
+        assert largest_task_share(totals) < 0.15
         joined = look_up(hot, lookup, ["key"], "id", broadcast_limit_bytes=0)
         assert largest_task_share(joined) < 0.15
         assert_rows(joined.groupBy("code").count(), [(1, 60_001), (None, 29_999)])

@@ -3,7 +3,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardsieve.operators import columns, profile, sketches
 from cardsieve.operators.histograms import histogram
@@ -19,7 +18,8 @@ def bin_counts(spark, values, type_name, bins):
 
 
 def test_histogram_bins(spark):
-    assert bin_counts(spark, [0.0, 2.0, 10.0, None, math.nan, math.inf], "double", 5) == [1, 1, 0, 0, 1]
+    values = [0.0, 2.0, 10.0, None, math.nan, math.inf]
+    assert bin_counts(spark, values, "double", 5) == [1, 1, 0, 0, 1]
     assert bin_counts(spark, [3.0, 3.0], "double", 4) == [0, 0, 2, 0]
     assert bin_counts(spark, [None], "double", 4) == []
     assert bin_counts(spark, range(301), "bigint", 300) == [1] * 299 + [2]
@@ -53,7 +53,8 @@ def tables(request, small_tables, tmp_path_factory):
 
 def test_estimated_cardinality_is_close_and_its_class_exact(spark, tables):
     exact = database(tables, ["card_txns"]).sql(profiling.COLUMN_CARDINALITY_SQL).fetchall()
-    estimates = {name: rest for name, *rest in profiling.approx_column_cardinality(spark, tables).collect()}
+    found = profiling.approx_column_cardinality(spark, tables).collect()
+    estimates = {name: rest for name, *rest in found}
     assert len(estimates) == len(exact) == 26
     for name, *_, true_count in exact:
         estimate, size_class = estimates[name]
@@ -106,12 +107,13 @@ def test_frequent_keys_when_the_sketch_overflows(spark):
     true_counts |= {(account, "Cafe", 1.0): 40 * account for account in range(1, 40)}
     rows = [key for key, n in true_counts.items() for _ in range(n)]
     random.Random(1).shuffle(rows)
-    table = small_table(spark, rows, "account_number bigint, merchant_name string, transaction_amount double")
+    schema = "account_number bigint, merchant_name string, transaction_amount double"
+    table = small_table(spark, rows, schema)
     found = sketches.frequent_repeat_keys(table, one_in=100).collect()
     assert len(found) > 15
     assert_frequent_keys_within_bounds(found, true_counts, 100)
 
 
 def test_cardinality_of_a_table_with_parsed_times(spark):
-    table = spark.range(10).select(F.make_date(F.lit(2024), F.lit(1), F.col("id") % 3 + 1).alias("day"))
+    table = spark.range(10).selectExpr("make_date(2024, 1, id % 3 + 1) AS day")
     assert_rows(profile.column_cardinality(table), [("day", 10, 1, 0, 3)])

@@ -31,7 +31,8 @@ def comparisons(request, spark, tiny_tables, tmp_path_factory):
         connection = database(folder, ("card_txns", "txn_feed"))
         assert_matches_sql(query(spark, folder), connection, restating_sql(query))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

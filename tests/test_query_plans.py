@@ -64,7 +64,8 @@ def test_encoding_and_splitting_need_no_shuffle_and_no_python(transactions):
 
 
 def test_redeliveries_are_thinned_before_their_shuffle(spark, tiny_tables):
-    assert re.search("WindowGroupLimit.*Partial", plan(distinct_deliveries(txn_feed(spark, tiny_tables))))
+    text = plan(distinct_deliveries(txn_feed(spark, tiny_tables)))
+    assert re.search("WindowGroupLimit.*Partial", text)
 
 
 def test_exports_are_parsed_once_and_in_the_jvm(spark, tiny_tables):

@@ -29,7 +29,8 @@ def test_the_choice_depends_on_the_seed_but_not_on_storage(spark):
 def test_latest_split_orders_by_fractions_of_a_second_and_then_id(spark):
     rows = [delivery(1, 0, 5.000002), delivery(2, 0, 5.000001), delivery(3, 0, 5.000001)]
     table = frame(spark, rows + [delivery(i, 0, 5) for i in (4, 5, 6)], FEED_TYPES)
-    assert {row.txn_id for row in latest_split(table, "received_at").test(table).collect()} == {1, 3}
+    latest = latest_split(table, "received_at").test(table)
+    assert {row.txn_id for row in latest.collect()} == {1, 3}
 
 
 def test_split_query_is_even_across_months_labels_and_id_ranges(spark, small_tables, tmp_path):
@@ -39,7 +40,8 @@ def test_split_query_is_even_across_months_labels_and_id_ranges(spark, small_tab
     assert {row.n_test for row in sides} == {sum(is_test.values())} == {n_test}
 
     groups = defaultdict(list)
-    sql = "SELECT txn_id, transaction_date_time[:7], is_fraud, ntile(10) OVER (ORDER BY txn_id) FROM card_txns"
+    sql = """SELECT txn_id, transaction_date_time[:7], is_fraud, ntile(10) OVER (ORDER BY txn_id)
+             FROM card_txns"""
     for txn_id, *memberships in database(small_tables).sql(sql).fetchall():
         for group in enumerate(memberships):
             groups[group].append(is_test[txn_id])
@@ -47,4 +49,5 @@ def test_split_query_is_even_across_months_labels_and_id_ranges(spark, small_tab
         assert len(flags) < 100 or abs(sum(flags) / len(flags) - 0.3) <= 2.5 / math.sqrt(len(flags))
 
     store = Store(spark, str(tmp_path))
-    assert (store.read("train").count(), store.read("test").count()) == (len(sides) - n_test, n_test)
+    assert store.read("train").count() == len(sides) - n_test
+    assert store.read("test").count() == n_test

@@ -33,7 +33,8 @@ def store(spark, tmp_path):
 
 
 def test_a_stopped_run_goes_on_from_its_last_complete_stage(spark, tmp_path, monkeypatch):
-    rows = [txn(1), txn(2, 60), txn(3, transaction_date_time="?"), txn(4, 999, account_open_date="?")]
+    rows = [txn(1), txn(2, 60), txn(3, transaction_date_time="?")]
+    rows.append(txn(4, 999, account_open_date="?"))
     loaded, workspace = frame(spark, rows), Workspace(spark, str(tmp_path))
     run = partial(run_stages, workspace, partial(import_table, transactions=loaded), "features")
 
@@ -103,7 +104,8 @@ def test_a_merge_survives_any_cuts_a_stop_and_compaction(spark, store, monkeypat
 
 def test_any_month_can_be_rebuilt_alone(spark, store):
     times = ["2024-02-29T23:57:00", "2024-03-01T00:00:00", "2024-03-31T23:59:59", None]
-    times += ["2024-04-01T00:00:10", "0001-01-01T00:00:00", "9999-12-31T23:59:59", "2024-03-32T00:00:00"]
+    times += ["2024-04-01T00:00:10", "0001-01-01T00:00:00", "9999-12-31T23:59:59"]
+    times.append("2024-03-32T00:00:00")
     loaded = frame(spark, [txn(i, transaction_date_time=time) for i, time in enumerate(times)])
     months.build_months(loaded, store)
     assert ids(store.read(QUARANTINE)) == {7}

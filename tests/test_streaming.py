@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS
-from cardsieve.queries import streams
+from cardsieve.queries.catalog import all_queries, restating_sql
 from cardsieve.queries.tables import card_txns, txn_feed
 from cardsieve.schema import FEED_TYPES
 from cardsieve.sources.folders import Folder
@@ -35,7 +35,8 @@ def deliver(spark, store, tmp_path):
     def run(job, *rows):
         name = f"{len(list(inbox.iterdir()))}.parquet"
         pq.write_table(arrow_table(rows, FEED_TYPES), inbox / name)
-        job(read_feed(spark, str(inbox)), store).trigger(availableNow=True).start().awaitTermination()
+        writer = job(read_feed(spark, str(inbox)), store)
+        writer.trigger(availableNow=True).start().awaitTermination()
 
     return run
 
@@ -95,19 +96,23 @@ def stop_at_version(patch, number: int, after_publishing: bool) -> None:
 
 
 JOBS = {
-    "deduplicate": (deduplicate.deduplicate_stream, deduplicate.OUTCOMES, streams.STREAM_DEDUPLICATE_SQL),
-    "sessions": (sessions.repeat_sessions_stream, sessions.SESSIONS, streams.STREAM_REPEAT_SESSIONS_SQL),
-    "cards": (instruments.shared_instruments_stream, instruments.ALERTS, streams.STREAM_SHARED_INSTRUMENTS_SQL),
-    "confusion": (confusion.daily_confusion_stream, confusion.DAYS, streams.STREAM_DAILY_CONFUSION_SQL),
+    "deduplicate": (deduplicate.deduplicate_stream, deduplicate.OUTCOMES),
+    "repeat_sessions": (sessions.repeat_sessions_stream, sessions.SESSIONS),
+    "shared_instruments": (instruments.shared_instruments_stream, instruments.ALERTS),
+    "daily_confusion": (confusion.daily_confusion_stream, confusion.DAYS),
+}
+FINISHERS = {
+    "deduplicate": deduplicate.settle_waiting_rows,
+    "repeat_sessions": sessions.close_open_sessions,
 }
-FINISHERS = {"deduplicate": deduplicate.settle_waiting_rows, "sessions": sessions.close_open_sessions}
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_stops_and_other_cuts_do_not_change_the_result(spark, store, tmp_path, monkeypatch, name):
-    job, table, sql = JOBS[name]
+    job, table = JOBS[name]
+    sql = restating_sql(all_queries()[f"stream_{name}"])
     folder = write_tables(tmp_path / "tables", *awkward_rows(seed=3, n_rows=600))
-    if name == "cards":
+    if name == "shared_instruments":
         instruments.seed_known_pairs(card_txns(spark, folder), store)
 
     for version, after_publishing in ((2, False), (4, True)):
@@ -125,7 +130,8 @@ def test_landing_files_are_loaded_once_across_a_stop(store, tmp_path, monkeypatc
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for name in "abc":
-        (inbox / name).write_text('{"transaction_amount": 0.1}\n\n{"transaction_amount": "0.2"}\n{\n')
+        lines = ['{"transaction_amount": 0.1}', "", '{"transaction_amount": "0.2"}', "{"]
+        (inbox / name).write_text("\n".join(lines))
 
     def run():
         writer = ingest.load_json_lines_stream(str(inbox), store, max_files_per_batch=2)
