@@ -108,7 +108,7 @@ def _thresholds(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -
     counts = _class_counts(df, label, score, by).withColumn("descending", -F.col("threshold"))
     sums = {"fraud": F.col("fraud"), "honest": F.col("honest")}
     tp, fp = F.col("fraud_before") + F.col("fraud"), F.col("honest_before") + F.col("honest")
-    return with_running(counts, by, ["descending"], sums=sums).withColumns(
+    return with_running(counts, by, ["descending"], sums=sums, few_groups=True).withColumns(
         {
             "tp": tp,
             "fp": fp,

@@ -1,19 +1,22 @@
 """Running values, row numbers and exact ranks without sending a group or table to one task.
 
-A plain window puts each group in a single task. Here the sorted rows are cut into ranges of even
-size wherever the groups happen to end. Windows run inside the ranges, and a few summary rows per
-range carry what is needed across the cuts.
+A plain window puts each group in a single task. Here the sorted rows of large groups are cut into
+ranges of even size. Windows run inside the ranges, and a few summary rows per range carry what is
+needed across the cuts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardsieve.operators.skew import split_off_hot_keys
 from cardsieve.runtime import checkpoint, shuffle_partitions, small_table
 
+Columns = Mapping[str, Column]
+
 _RANGE = "_range"
 _GROUP = "_group"
 _CARRIED = "_carried"
@@ -25,8 +28,9 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[str],
     *,
-    sums: Mapping[str, Column] | None = None,
-    lasts: Mapping[str, Column] | None = None,
+    sums: Columns | None = None,
+    lasts: Columns | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add running values per group of `keys`, in ascending `order` with nulls first.
 
@@ -35,70 +39,84 @@ def with_running(
     the last non-null value on an earlier row. Null keys form groups like any other value. `order`
     must be unique within a group.
 
-    The rows are checkpointed, because the cuts are sampled and must not move between the passes.
+    Ordinary groups take one shuffle and a plain window, and only hot ones are cut into ranges. That
+    reads `df` several times, so it should be a scan or a checkpoint. With `few_groups`, all groups
+    are taken to be hot.
     """
     sums, lasts = sums or {}, lasts or {}
+    if few_groups or not keys:
+        return _in_ranges(df, keys, order, sums, lasts)
+    ordinary, hot = split_off_hot_keys(df, keys)
+    result = ordinary.withColumns(_over(Window.partitionBy(*keys).orderBy(*order), sums, lasts))
+    return result if hot is None else result.unionByName(_in_ranges(hot, keys, order, sums, lasts))
+
+
+def _over(window: WindowSpec, sums: Columns, lasts: Columns) -> dict[str, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {}
+    for name, value in sums.items():
+        columns[f"{name}_before"] = F.coalesce(F.sum(value).over(earlier), F.lit(0))
+        columns[f"{name}_total"] = F.sum(value).over(whole)
+    for name, value in lasts.items():
+        columns[name] = F.last(value, ignorenulls=True).over(earlier)
+    return columns
+
+
+def _in_ranges(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Columns, lasts: Columns
+) -> DataFrame:
     # The number is explicit because adaptive execution merges partitions by compressed size, and a
     # hot key's rows compress so well that it would put them all back into one task.
     n_ranges = shuffle_partitions(df.sparkSession)
+    # The cuts are sampled. The checkpoint keeps them from moving between the passes below.
     ranged = checkpoint(
         df.repartitionByRange(n_ranges, *keys, *order).withColumn(_RANGE, F.spark_partition_id())
     )
-    # Packed in a struct, null keys match each other in a join.
-    group = F.struct(*keys) if keys else F.lit(0)
+    in_range = _over(Window.partitionBy(_RANGE, *keys).orderBy(*order), sums, lasts)
+    local = _with_group(ranged.repartitionById(n_ranges, _RANGE).withColumns(in_range), keys)
 
-    piece = Window.partitionBy(_RANGE, *keys).orderBy(*order)
-    earlier = piece.rowsBetween(Window.unboundedPreceding, -1)
-    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = F.col(_CARRIED)
-    local, final = {}, {}
-    for name, value in sums.items():
+    corrected = {name: F.coalesce(name, carried[name]) for name in lasts}
+    for name in sums:
         before, total = f"{name}_before", f"{name}_total"
-        local[before] = F.sum(value).over(earlier)
-        local[total] = F.sum(value).over(whole)
-        final[before] = F.coalesce(before, F.lit(0)) + F.coalesce(carried[before], F.lit(0))
-        final[total] = F.coalesce(carried[total], total)
-    for name, value in lasts.items():
-        local[name] = F.last(value, ignorenulls=True).over(earlier)
-        final[name] = F.coalesce(name, carried[name])
-
-    # At most two rows per range, however large the table is.
-    across_cuts = _carried_across_cuts(ranged.withColumn(_GROUP, group), order, sums, lasts)
+        corrected[before] = F.col(before) + F.coalesce(carried[before], F.lit(0))
+        corrected[total] = F.coalesce(carried[total], total)
+    across_cuts = F.broadcast(_carried_across_cuts(ranged, keys, order, sums, lasts))
     return (
-        ranged.repartitionById(n_ranges, _RANGE)
-        .withColumns(local)
-        .withColumn(_GROUP, group)
-        .join(F.broadcast(across_cuts), [_GROUP, _RANGE], "left")
-        .withColumns(final)
-        .select(*df.columns, *final)
+        local.join(across_cuts, [_GROUP, _RANGE], "left")
+        .withColumns(corrected)
+        .select(*df.columns, *in_range)
     )
 
 
+def _with_group(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pack the keys in a struct, where nulls match each other in a join."""
+    return df.withColumn(_GROUP, F.struct(*keys) if keys else F.lit(0))
+
+
 def _carried_across_cuts(
-    ranged: DataFrame, order: Sequence[str], sums: Mapping[str, Column], lasts: Mapping[str, Column]
+    ranged: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Columns, lasts: Columns
 ) -> DataFrame:
-    """For each piece of a group that a cut may have split, what the other pieces add to it."""
-    # A split group is the first group of some range, so this holds one row per range.
-    first_groups = F.broadcast(ranged.groupBy(_RANGE).agg(F.min(_GROUP).alias(_GROUP)).drop(_RANGE))
-    pieces = (
-        ranged.join(first_groups, _GROUP, "left_semi")
-        .groupBy(_GROUP, _RANGE)
-        .agg(
-            *(F.sum(value).alias(name) for name, value in sums.items()),
-            *(
-                F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
-                for name, value in lasts.items()
-            ),
-        )
+    """What the other pieces of a split group add to each piece: at most two rows per range."""
+    rows = _with_group(ranged, keys)
+    if keys:
+        # A split group is the first group of some range, so this holds one row per range.
+        first_groups = rows.groupBy(_RANGE).agg(F.min(_GROUP).alias(_GROUP)).drop(_RANGE)
+        rows = rows.join(F.broadcast(first_groups), _GROUP, "left_semi")
+    pieces = rows.groupBy(_GROUP, _RANGE).agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(
+            F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
+            for name, value in lasts.items()
+        ),
     )
-    group = Window.partitionBy(_GROUP).orderBy(_RANGE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = F.struct(
-        *(F.sum(name).over(earlier).alias(f"{name}_before") for name in sums),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in sums),
-        *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in lasts),
+    over_pieces = _over(
+        Window.partitionBy(_GROUP).orderBy(_RANGE),
+        {name: F.col(name) for name in sums},
+        {name: F.col(name) for name in lasts},
     )
+    carried = F.struct(*(value.alias(name) for name, value in over_pieces.items()))
     return pieces.select(_GROUP, _RANGE, carried.alias(_CARRIED))
 
 

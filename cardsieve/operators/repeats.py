@@ -16,6 +16,7 @@ from cardsieve.operators.gaps import (
     transaction_second,
 )
 from cardsieve.operators.ordered import with_running
+from cardsieve.runtime import checkpoint
 from cardsieve.schema import AMOUNT, REPEAT_KEY, TXN_ID, TYPE
 
 REVIEW_WINDOW_S = 1800
@@ -42,7 +43,7 @@ def multi_swipe_bursts(df: DataFrame, max_gap_s: int = MULTI_SWIPE_LIMIT_S) -> D
     previous_is_swipe = (previous["first_id"] == previous["last_id"]) & (
         previous[SECOND] - earlier[SECOND] <= max_gap_s
     )
-    swipes = (
+    swipes = checkpoint(
         instants(df, 2 * max_gap_s, depth=2)
         .where(F.col(GAP) <= max_gap_s)
         .select(

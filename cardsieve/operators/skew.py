@@ -14,10 +14,13 @@ from cardsieve.runtime import checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# A share is at least 10,000 rows, and a key with two or more shares is hot.
+SAMPLE_FRACTION = 0.001
+_SAMPLED_ROWS_PER_SHARE = 10
+
 _SALT = "_salt"
 _SHARES = "_shares"
-_SAMPLE_FRACTION = 0.002
-_SAMPLED_ROWS_PER_SHARE = 4
+_KEY_HASH = "_key_hash"
 _WORD_BYTES = 8
 
 
@@ -72,40 +75,53 @@ def look_up(
 ) -> DataFrame:
     """Left-join a saved or checkpointed table that has one row per key.
 
-    The table is measured, and broadcast if it is small. Otherwise a sample of `df` finds its hot
-    keys. Their rows are cut into shares by the hash of `spread_by`, and each share is joined to its
-    own copy of the key's row. The sample affects only the balance, never the result.
+    The table is measured, and broadcast if it is small. Otherwise the rows of each hot key of `df`
+    are cut into shares by the hash of `spread_by`, and each share is joined to its own copy of the
+    key's row.
     """
     keys = list(keys)
     columns = df.columns + [name for name in lookup.columns if name not in keys]
     if measure_bytes(lookup) <= broadcast_limit_bytes:
         return df.join(F.broadcast(lookup), keys, "left").select(columns)
 
-    hot = F.broadcast(_hot_keys(df, keys))
+    hot = _hot_keys(df, keys)
     shares = F.coalesce(_SHARES, F.lit(1))
-    # Rows with a null key match nothing, but must not pile up in one task either.
-    has_null = F.array_contains(F.array(*(F.col(key).isNull() for key in keys)), True)
-    salt = F.when(has_null, F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), shares))
-    salted = df.join(hot, keys, "left").withColumn(_SALT, salt)
-    copies = lookup.join(hot, keys, "left").withColumn(
+    salted = _join_hot(df, hot, keys, "left").withColumn(
+        _SALT, F.pmod(F.xxhash64(spread_by), shares)
+    )
+    copies = _join_hot(lookup, hot, keys, "left").withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), shares - 1))
     )
     return salted.join(copies, [*keys, _SALT], "left").select(columns)
 
 
-def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The most frequent keys, at most one per shuffle task, with the shares that each needs.
+def split_off_hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that fit in a task, and those of the hot keys if there are any."""
+    hot = _hot_keys(df, keys)
+    if hot.isEmpty():
+        return df, None
+    return _join_hot(df, hot, keys, "left_anti"), _join_hot(df, hot, keys, "left_semi")
+
 
-    Any other key has fewer rows than a task gets anyway.
+def _hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the most frequent keys, null ones included, with the shares that each needs.
+
+    There is at most one per shuffle task, as any further key has fewer rows than a task gets
+    anyway. They come from a sample, which affects only the balance and never a result.
     """
     n_tasks = shuffle_partitions(df.sparkSession)
-    shares = F.least(F.floor(F.count("*") / _SAMPLED_ROWS_PER_SHARE), F.lit(n_tasks))
     return checkpoint(
-        df.sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy(keys)
-        .agg(shares.alias(_SHARES), F.count("*").alias("_sampled"))
+        df.select(*keys)
+        .sample(SAMPLE_FRACTION, seed=0)
+        .groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
+        .agg(F.floor(F.count("*") / _SAMPLED_ROWS_PER_SHARE).alias(_SHARES))
         .where(F.col(_SHARES) > 1)
-        .orderBy(F.desc("_sampled"))
+        .orderBy(F.desc(_SHARES))
         .limit(n_tasks)
-        .drop("_sampled")
+        .withColumn(_SHARES, F.least(_SHARES, F.lit(n_tasks)))
     )
+
+
+def _join_hot(df: DataFrame, hot: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    hashed = df.withColumn(_KEY_HASH, F.xxhash64(*keys))
+    return hashed.join(F.broadcast(hot), _KEY_HASH, how).drop(_KEY_HASH)

@@ -5,11 +5,11 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import SECONDS_PER_DAY, TIME_FORMATS, clock_time, month_text
+from cardsieve.functions.times import TIME_FORMATS, clock_time, month_text
 from cardsieve.operators.cleaning import MULTI_SWIPE_LIMIT_S, deduplicate
 from cardsieve.operators.columns import column_kind
-from cardsieve.operators.gaps import GAP, SECOND, short_gaps, transaction_second
-from cardsieve.operators.parsing import malformed_rows, parse_transaction_time
+from cardsieve.operators.gaps import GAP, SECOND, short_gaps
+from cardsieve.operators.parsing import malformed_rows, parse_transaction_time, transaction_time
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS
 from cardsieve.schema import TIME
 from cardsieve.sources.store import Store
@@ -63,12 +63,12 @@ def rebuild_month(loaded: DataFrame, store: Store, month: str) -> None:
 
 def month_report(loaded: DataFrame, store: Store) -> DataFrame:
     """Per month: its input rows, its saved rows, and its multi-swipes of the month before."""
-    near_midnight = (transaction_second(loaded) + MULTI_SWIPE_LIMIT_S) % SECONDS_PER_DAY < (
-        2 * MULTI_SWIPE_LIMIT_S
-    )
+    time, limit = transaction_time(loaded), F.expr(f"INTERVAL {MULTI_SWIPE_LIMIT_S} SECONDS")
+    # Both rows of a pair that straddles a month's start lie within the limit of it.
+    near_border = F.month(time - limit) != F.month(time + limit)
     own_month = month_text(clock_time(F.col(SECOND)))
     border_swipes = (
-        short_gaps(loaded.where(near_midnight), MULTI_SWIPE_LIMIT_S)
+        short_gaps(loaded.where(near_border), MULTI_SWIPE_LIMIT_S)
         .where(month_text(clock_time(F.col(SECOND) - F.col(GAP))) != own_month)
         .withColumn(MONTH, own_month)
     )

@@ -7,6 +7,7 @@ from cardsieve.operators.cleaning import deduplicate
 from cardsieve.operators.ordered import with_position, write_in_order
 from cardsieve.queries import sql_parts as sql
 from cardsieve.queries.tables import card_txns, output_store, scan_card_txns
+from cardsieve.runtime import checkpoint
 from cardsieve.schema import REPEAT_KEY, TIME, TXN_ID
 
 
@@ -55,7 +56,7 @@ def frequent_repeat_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def swipe_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every transaction its recurrence count and the time since the last matching charge."""
-    charges = card_txns(spark, data_dir).select(TXN_ID, *REPEAT_KEY, TIME)
+    charges = scan_card_txns(spark, data_dir).select(TXN_ID, *REPEAT_KEY, TIME)
     return gaps.with_swipe_gap(charges).drop(*REPEAT_KEY, TIME)
 
 
@@ -129,7 +130,7 @@ FROM numbered GROUP BY {sql.KEY}, burst HAVING count(*) > 1
 
 def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the charge that each reversal undoes, and reversals that undo nothing or undo twice."""
-    return repeats.match_reversals(card_txns(spark, data_dir))
+    return repeats.match_reversals(scan_card_txns(spark, data_dir))
 
 
 MATCH_REVERSALS_SQL = f"""
@@ -152,7 +153,8 @@ FROM paired WHERE reverses
 
 def recurring_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the rhythm of repeated charges that survive cleaning, such as subscriptions."""
-    return repeats.recurring_charges(deduplicate(card_txns(spark, data_dir)))
+    charges = deduplicate(card_txns(spark, data_dir)).select(TXN_ID, *REPEAT_KEY, TIME)
+    return repeats.recurring_charges(checkpoint(charges))
 
 
 RECURRING_CHARGES_SQL = f"""

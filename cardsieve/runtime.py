@@ -43,15 +43,13 @@ def build_session(
     )
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one of the session's settings for the length of a `with` block."""
-    original = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, original)
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some settings, so that the caller's stay untouched."""
+    derived = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if derived.conf.isModifiable(key):
+            derived.conf.set(key, value)
+    return derived
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -42,7 +42,7 @@ def _apply(batch: DataFrame, update: Update) -> None:
     cards = checkpoint(batch.select(INSTRUMENT, F.lit(True).alias("in_batch")).distinct())
     known = look_up(update.read(PAIRS), cards, [INSTRUMENT], spread_by=ACCOUNT).where("in_batch")
     # A known pair has no receipt, so it sorts before every use in the batch.
-    first_uses = (
+    first_uses = checkpoint(
         known.select(_PAIR)
         .unionByName(batch, allowMissingColumns=True)
         .groupBy(_PAIR)

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardsieve.operators.deliveries import receipt_batch
-from cardsieve.runtime import session_setting
+from cardsieve.runtime import derived_session, shuffle_partitions
 from cardsieve.sources.store import Store
 from cardsieve.streaming.feed import read_feed
 
@@ -14,6 +14,7 @@ FeedJob = Callable[[DataFrame, Store], DataStreamWriter]
 
 _QUEUE = "queue"
 _INBOX = "inbox"
+_MIN_ROWS_PER_TASK = 5000
 
 
 def replay(feed: DataFrame, job: FeedJob, store: Store, n_batches: int = 3) -> None:
@@ -36,9 +37,8 @@ def replay(feed: DataFrame, job: FeedJob, store: Store, n_batches: int = 3) -> N
 
     batches, delivered = queue.latest().parts(_QUEUE), queue.root.names(_INBOX)
     queue.root.make(_INBOX)
-    # The next batch follows at once and evicts old state, so none is needed for that alone.
-    with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-        query = job(read_feed(spark, queue.root.path(_INBOX)), store).start()
+    session = _session_for(spark, feed.count() / n_batches)
+    query = job(read_feed(session, queue.root.path(_INBOX)), store).start()
     try:
         if delivered:
             query.processAllAvailable()
@@ -47,3 +47,14 @@ def replay(feed: DataFrame, job: FeedJob, store: Store, n_batches: int = 3) -> N
             query.processAllAvailable()
     finally:
         query.stop()
+
+
+def _session_for(spark: SparkSession, rows_per_batch: float) -> SparkSession:
+    # A stream's number of state partitions is fixed at its start, and each costs files every batch.
+    n_partitions = min(shuffle_partitions(spark), int(rows_per_batch / _MIN_ROWS_PER_TASK) + 1)
+    settings = {
+        "spark.sql.shuffle.partitions": str(n_partitions),
+        # The next batch follows at once and evicts old state, so none is needed for that alone.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    return derived_session(spark, settings)

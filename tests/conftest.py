@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cardsieve.operators import skew
 from cardsieve.runtime import build_session
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -26,6 +27,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def small_keys_are_hot():
+    """Take every key with twenty rows for hot, so that small tables go down both paths."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+        yield
+
+
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -8,13 +8,14 @@ import pytest
 from cardsieve.functions.values import MISSING_TOKENS
 from cardsieve.plans.exports import EXPORTED_CSV, export_csv
 from cardsieve.queries import loading
-from cardsieve.runtime import session_setting, small_table
+from cardsieve.runtime import small_table
 from cardsieve.sources.csv_files import infer_csv_schema, parse_csv
 from cardsieve.sources.csv_pieces import read_csv_texts
 from cardsieve.sources.records import accepted, rejected
 from cardsieve.sources.store import Store
 from tests import plain_readers as plain
 from tests.comparing import assert_rows, database
+from tests.settings import session_setting
 
 TYPES = {"n": "bigint", "s": "string", "t": "string"}
 

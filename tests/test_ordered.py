@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from cardsieve.operators.components import connected_components
 from cardsieve.operators.ordered import cut_at_rank, with_position, with_running, write_in_order
 from cardsieve.operators.skew import look_up, with_group_totals
-from cardsieve.runtime import session_setting, small_table
+from cardsieve.runtime import small_table
 from tests.comparing import assert_rows
+from tests.settings import session_setting
+
+pytestmark = pytest.mark.usefixtures("small_keys_are_hot")
 
 LONGS = st.integers(-(2**63), 2**63 - 1) | st.integers(-3, 3)
 
@@ -22,7 +25,7 @@ LONGS = st.integers(-(2**63), 2**63 - 1) | st.integers(-3, 3)
 def rows():
     """(key, place, value): half of the rows on one key, and values that are nearly all null."""
     rng = random.Random(2)
-    keys = ["hot"] * 10 + [None] * 3 + list("abcdefg")
+    keys = ["hot"] * 200 + [None] * 60 + list("abcdefg") * 10 + [str(i) for i in range(70)]
     return [(rng.choice(keys), i, i if rng.random() < 0.01 else None) for i in range(2000)]
 
 
@@ -36,8 +39,8 @@ def largest_task_share(df) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_running_values_cross_the_cuts(table, rows, keys):
+@pytest.mark.parametrize(("keys", "few_groups"), [(["key"], False), (["key"], True), ([], False)])
+def test_running_values_cross_the_cuts(table, rows, keys, few_groups):
     def group_of(row):
         return repr(row[0]) if keys else ""
 
@@ -48,9 +51,8 @@ def test_running_values_cross_the_cuts(table, rows, keys):
         for key, place, value in members:
             expected.append((key, place, value, before, total, last))
             before, last = before + place, last if value is None else value
-    scanned = with_running(
-        table, keys, ["place"], sums={"places": F.col("place")}, lasts={"last": F.col("value")}
-    )
+    sums, lasts = {"places": F.col("place")}, {"last": F.col("value")}
+    scanned = with_running(table, keys, ["place"], sums=sums, lasts=lasts, few_groups=few_groups)
     assert_rows(scanned, expected)
 
 

@@ -13,7 +13,7 @@ TABLE_SETS = ("tiny", "awkward", "one_blank_row", "empty")
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, tiny_tables, tmp_path_factory):
+def comparisons(request, spark, tiny_tables, tmp_path_factory, small_keys_are_hot):
     """Run the selected comparisons a few at a time; on such small tables they mostly wait."""
     root = tmp_path_factory.mktemp("tables")
     nothing = dict.fromkeys(txn(0).keys() - {"txn_id"})

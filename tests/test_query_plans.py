@@ -10,10 +10,10 @@ from cardsieve.operators.features import FeatureEncoding
 from cardsieve.operators.splits import train_test_split
 from cardsieve.plans import months
 from cardsieve.queries.tables import read_table, scan_card_txns, txn_feed
-from cardsieve.runtime import session_setting
 from cardsieve.sources.csv_files import parse_csv
 from cardsieve.sources.json_lines import parse_json_lines
 from cardsieve.sources.records import accepted
+from tests.settings import session_setting
 
 
 @pytest.fixture(autouse=True)
