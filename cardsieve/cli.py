@@ -17,6 +17,7 @@ from cardsieve.plans import clean, exports, features, load, merge, models, month
 from cardsieve.plans.workspace import TRANSACTIONS, Workspace
 from cardsieve.queries.catalog import all_queries
 from cardsieve.runtime import build_session
+from cardsieve.schema import RECORD_TYPES
 from cardsieve.sources.csv_files import read_csv
 from cardsieve.sources.json_lines import read_json_lines
 from cardsieve.sources.store import Store
@@ -36,7 +37,7 @@ def _loaded(spark: SparkSession, args: Args) -> DataFrame:
 
 def _load(spark: SparkSession, args: Args) -> None:
     """Stage 1: load a folder of zipped JSON Lines into a workspace."""
-    load.run_load(Workspace(spark, args.workspace), args.archives)
+    load.run_load(Workspace(spark, args.workspace), args.archives, args.infer_schema)
 
 
 def _link(spark: SparkSession, args: Args) -> None:
@@ -69,7 +70,7 @@ def _train(spark: SparkSession, args: Args) -> None:
 def _run(spark: SparkSession, args: Args) -> None:
     """Run all four stages, going on from the last complete one."""
     workspace = Workspace(spark, args.workspace)
-    first = partial(load.run_load, archive_folder=args.archives)
+    first = partial(load.run_load, archive_folder=args.archives, infer_schema=args.infer_schema)
     stages.run_stages(workspace, first, args.until, replace(STANDARD, n_trees=args.trees))
     if args.until == stages.STAGES[-1]:
         _show(stages.model_report(workspace))
@@ -78,7 +79,8 @@ def _run(spark: SparkSession, args: Args) -> None:
 def _read(spark: SparkSession, args: Args) -> None:
     """Read a folder of plain JSON Lines or CSV exports into a store."""
     reader = read_csv if args.format == "csv" else read_json_lines
-    exports.save_records(reader(spark, args.exports), Store(spark, args.store))
+    records = reader(spark, args.exports, None if args.infer_schema else RECORD_TYPES)
+    exports.save_records(records, Store(spark, args.store))
 
 
 def _export_csv(spark: SparkSession, args: Args) -> None:
@@ -198,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
         if holds_rows:
             mode.add_argument("--input-ended", action="store_true", help="settle what still waits")
 
-    command("load", _load, "archives", "workspace")
+    loading = command("load", _load, "archives", "workspace")
     command("link", _link, "table", "workspace")
     cleaning = command("clean", _clean, "workspace")
     cleaning.add_argument("--max-gap-seconds", type=int, default=MULTI_SWIPE_LIMIT_S)
@@ -212,6 +214,10 @@ def _parser() -> argparse.ArgumentParser:
 
     reading = command("read", _read, "exports", "store")
     reading.add_argument("--format", choices=("jsonl", "csv"), required=True)
+    for sub in (loading, running, reading):
+        sub.add_argument(
+            "--infer-schema", action="store_true", help="also load camel-case and unknown fields"
+        )
     command("export-csv", _export_csv, "workspace", "store")
     command("encode", _encode, "workspace", "feed", "store")
     command("score", _score, "workspace", "feed", "store")

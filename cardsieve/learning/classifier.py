@@ -1,5 +1,6 @@
 """Gradient-boosted trees over the feature table."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from cardsieve.operators.splits import SEED
 from cardsieve.runtime import checkpoint, small_table
 from cardsieve.schema import TXN_ID
 
+log = logging.getLogger(__name__)
+
 PROBABILITY = "fraud_probability"
 PREDICTION = "prediction"
 
@@ -54,10 +57,13 @@ QUICK = Boosting(n_trees=20)
 
 @dataclass(frozen=True)
 class Classifier:
-    """Fitted trees, and the feature columns that they take."""
+    """Fitted trees, and the feature columns that they take.
+
+    Without training rows there are no trees, and every row gets a fraud probability of 0.
+    """
 
     feature_names: tuple[str, ...]
-    trees: GBTClassificationModel
+    trees: GBTClassificationModel | None
 
 
 def feature_vector(features: DataFrame, names: Sequence[str]) -> Column:
@@ -73,9 +79,7 @@ def feature_vector(features: DataFrame, names: Sequence[str]) -> Column:
 def training_set(features: DataFrame, names: Sequence[str]) -> DataFrame:
     """The labelled rows as (`label`, `features`), checkpointed in even, repeatable partitions."""
     rows = labelled(features)
-    n_rows = rows.count()
-    if n_rows == 0:
-        raise ValueError("There are no labelled rows to train on.")
+    n_rows = max(rows.count(), 1)
     cores = features.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(
         min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK)
@@ -84,8 +88,11 @@ def training_set(features: DataFrame, names: Sequence[str]) -> DataFrame:
     return checkpoint(even.select(label_number(), feature_vector(rows, names).alias("features")))
 
 
-def grow_trees(training: DataFrame, boosting: Boosting) -> GBTClassificationModel:
-    """Fit trees on a `training_set`."""
+def grow_trees(training: DataFrame, boosting: Boosting) -> GBTClassificationModel | None:
+    """Fit trees on a `training_set`; None if it is empty."""
+    if training.isEmpty():
+        log.warning("There are no labelled rows to train on. The classifier will flag nothing.")
+        return None
     return GBTClassifier(
         maxIter=boosting.n_trees,
         maxDepth=boosting.max_depth,
@@ -108,6 +115,8 @@ def fit_classifier(
 
 def predict(classifier: Classifier, features: DataFrame) -> DataFrame:
     """Add `fraud_probability`, and `prediction`, which is 1 if that is above one half."""
+    if classifier.trees is None:
+        return features.withColumns({PROBABILITY: F.lit(0.0), PREDICTION: F.lit(0)})
     vectors = features.withColumn("features", feature_vector(features, classifier.feature_names))
     probability = vector_to_array(F.col("probability"))[1]
     return (
@@ -119,8 +128,10 @@ def predict(classifier: Classifier, features: DataFrame) -> DataFrame:
 
 def feature_importance(spark: SparkSession, classifier: Classifier) -> DataFrame:
     """Each feature's share of the trees' total gain, ranked from 1, with ties by name."""
-    shares = zip(classifier.feature_names, classifier.trees.featureImportances.toArray().tolist())
-    ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
+    shares = dict.fromkeys(classifier.feature_names, 0.0)
+    if classifier.trees is not None:
+        shares.update(zip(shares, classifier.trees.featureImportances.toArray().tolist()))
+    ranked = sorted(shares.items(), key=lambda pair: (-pair[1], pair[0]))
     rows = [
         (name, name in CALENDAR_COLUMNS, share, rank)
         for rank, (name, share) in enumerate(ranked, 1)

@@ -49,8 +49,11 @@ class FraudModel:
 
     def save(self, update: Update, name: str = DEFAULT_NAME) -> None:
         """Add the model to a store's next version. Trees and encoding are published as one."""
-        self.classifier.trees.save(update.new_folder(name))
+        folder, trees = update.new_folder(name), self.classifier.trees
+        if trees is not None:
+            trees.save(folder)
         update.notes[name] = {
+            "has_trees": trees is not None,
             "encoding": self.encoding.to_dict(),
             "feature_names": self.classifier.feature_names,
         }
@@ -59,8 +62,8 @@ class FraudModel:
     def load(cls, store: Store, name: str = DEFAULT_NAME) -> Self:
         """The model of that name in the store's last complete version."""
         version = store.latest()
-        trees = GBTClassificationModel.read().session(store.spark).load(version.folder(name))
-        notes = version.notes[name]
+        folder, notes = version.folder(name), version.notes[name]
+        trees = GBTClassificationModel.load(folder) if notes["has_trees"] else None
         return cls(
             FeatureEncoding.from_dict(notes["encoding"]),
             Classifier(tuple(notes["feature_names"]), trees),

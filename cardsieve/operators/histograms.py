@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegralType
 
 from cardsieve.functions.values import is_finite
 from cardsieve.operators.gaps import GAP, short_gaps
-from cardsieve.operators.repeats import REVIEW_WINDOW_S
+from cardsieve.operators.repeats import REPEAT_WINDOW_S
 from cardsieve.runtime import checkpoint, small_table
 from cardsieve.schema import AMOUNT
 
@@ -48,7 +48,7 @@ def amount_histogram(df: DataFrame, bins: int = 100) -> DataFrame:
 
 
 def swipe_gap_histogram(
-    df: DataFrame, within_s: int = REVIEW_WINDOW_S, bins: int = 300
+    df: DataFrame, within_s: int = REPEAT_WINDOW_S, bins: int = 300
 ) -> DataFrame:
     """The distribution of gaps of at least 1 and under `within_s` seconds, before any cleaning."""
     per_gap = checkpoint(short_gaps(df, within_s - 1).groupBy(GAP).count())

@@ -19,10 +19,10 @@ from cardsieve.operators.ordered import with_running
 from cardsieve.runtime import checkpoint
 from cardsieve.schema import AMOUNT, REPEAT_KEY, TXN_ID, TYPE
 
-REVIEW_WINDOW_S = 1800
+REPEAT_WINDOW_S = 1800
 
 
-def short_repeats(df: DataFrame, within_s: int = REVIEW_WINDOW_S) -> DataFrame:
+def short_repeats(df: DataFrame, within_s: int = REPEAT_WINDOW_S) -> DataFrame:
     """The charges that repeat an earlier one after at least 1 and under `within_s` seconds."""
     return df.join(short_gaps(df, within_s - 1), TXN_ID).select(
         TXN_ID,

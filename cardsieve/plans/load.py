@@ -9,48 +9,53 @@ from cardsieve.operators.columns import require_columns
 from cardsieve.operators.ordered import with_position, write_in_order
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS, Workspace
 from cardsieve.runtime import scratch_folder
-from cardsieve.schema import TRANSACTION_TYPES, TXN_ID, ddl
+from cardsieve.schema import RECORD_TYPES, TXN_ID, ddl
 from cardsieve.sources.archives import ARCHIVE_ID, LINE_NUMBER, read_zipped_json_lines
 from cardsieve.sources.csv_files import read_written_csv, write_csv
-from cardsieve.sources.records import REASON, rejected
-from cardsieve.sources.store import Update
+from cardsieve.sources.records import REASON, accepted, rejected
+from cardsieve.sources.store import Store, Update
 
 log = logging.getLogger(__name__)
 
 CACHED_CSV = "csv"
 
 
-def run_load(workspace: Workspace, archive_folder: str) -> None:
+def run_load(workspace: Workspace, archive_folder: str, infer_schema: bool = False) -> None:
     """Save the loaded table, always from the cache.
 
     The cache is made only if no complete one exists. It is not compared with the archives, so new
     archives need a new workspace. Rejected archives and lines go to the cache's `quarantine`.
+
+    With `infer_schema`, fields may be named in camel case, and unknown ones are loaded too. The
+    later stages handle such columns by their type.
     """
-    import_table(workspace, load_cached(workspace, archive_folder))
+    import_table(workspace, load_cached(workspace, archive_folder, infer_schema))
 
 
-def load_cached(workspace: Workspace, archive_folder: str) -> DataFrame:
+def load_cached(workspace: Workspace, archive_folder: str, infer_schema: bool = False) -> DataFrame:
     """The rows of the workspace's CSV cache, which is first filled from the archives if need be."""
     if not workspace.cache.latest().number:
-        _fill_cache(workspace, archive_folder)
-    folder = workspace.cache.latest().folder(CACHED_CSV)
-    return read_written_csv(workspace.spark, folder, ddl(TRANSACTION_TYPES))
+        types = None if infer_schema else RECORD_TYPES
+        _fill_cache(workspace.cache, read_zipped_json_lines(workspace.spark, archive_folder, types))
+    cache = workspace.cache.latest()
+    return read_written_csv(workspace.spark, cache.folder(CACHED_CSV), cache.notes["schema"])
 
 
-def _fill_cache(workspace: Workspace, archive_folder: str) -> None:
-    spark = workspace.spark
-    is_rejected = F.col(REASON).isNotNull()
+def _fill_cache(cache: Store, parsed: DataFrame) -> None:
+    if TXN_ID in parsed.columns:
+        raise ValueError("The records have a txn_id of their own; import them as a table instead.")
+    origin, is_rejected = (ARCHIVE_ID, LINE_NUMBER), F.col(REASON).isNotNull()
     # Lines are parsed once. Within each range the accepted ones are put first, so that their places
     # in the written files number them by archive, file and line.
-    parsed = read_zipped_json_lines(spark, archive_folder)
     records = write_in_order(
-        parsed.sortWithinPartitions(is_rejected, ARCHIVE_ID, LINE_NUMBER),
-        scratch_folder(spark, "parsed"),
+        parsed.sortWithinPartitions(is_rejected, *origin), scratch_folder(cache.spark, "parsed")
     )
-    numbered = with_position(records.where(~is_rejected), TXN_ID).select(*TRANSACTION_TYPES)
-    with workspace.cache.update() as update:
-        update.replace(QUARANTINE, rejected(records, (ARCHIVE_ID, LINE_NUMBER)))
+    columns = accepted(records).drop(*origin).columns
+    numbered = with_position(records.where(~is_rejected), TXN_ID).select(TXN_ID, *columns)
+    with cache.update() as update:
+        update.replace(QUARANTINE, rejected(records, origin))
         write_csv(numbered, update.new_folder(CACHED_CSV))
+        update.notes["schema"] = ddl(dict(numbered.dtypes))
 
 
 def import_table(workspace: Workspace, transactions: DataFrame) -> None:

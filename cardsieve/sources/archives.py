@@ -16,7 +16,8 @@ from cardsieve.functions.values import is_blank
 from cardsieve.operators.skew import with_group_totals
 from cardsieve.runtime import shuffle_partitions, small_table
 from cardsieve.schema import RECORD_TYPES
-from cardsieve.sources.json_lines import parse_json_lines
+from cardsieve.sources.inference import field_types
+from cardsieve.sources.json_lines import infer_json_schema, parse_json_lines
 from cardsieve.sources.records import RAW_TEXT, REASON
 from cardsieve.sources.unzip import LINE_COLUMNS, unzip_lines
 
@@ -50,19 +51,23 @@ def _unzip(archives: DataFrame) -> DataFrame:
     return lines.where((F.col(LINE_NUMBER) == 0) | ~is_blank(F.col(RAW_TEXT)))
 
 
-def parse_archives(archives: DataFrame, types: Mapping[str, str] = RECORD_TYPES) -> DataFrame:
+def parse_archives(
+    archives: DataFrame, types: Mapping[str, str] | None = RECORD_TYPES
+) -> DataFrame:
     """One row of `records.type_records` per non-blank line and per unreadable archive.
 
-    The result is partitioned into even ranges of (`archive_id`, `line_number`).
+    The result is partitioned into even ranges of (`archive_id`, `line_number`). `types=None` infers
+    the types in a first pass.
     """
     lines = _unzip(archives).where((F.col(LINE_NUMBER) > 0) | F.col(REASON).isNotNull())
     n_ranges = shuffle_partitions(archives.sparkSession)
     spread = lines.repartitionByRange(n_ranges, ARCHIVE_ID, LINE_NUMBER)
+    types = types or field_types(infer_json_schema(lines.repartition(ARCHIVE_ID, LINE_NUMBER)))
     return parse_json_lines(spread.drop("n_files"), types)
 
 
 def read_zipped_json_lines(
-    spark: SparkSession, folder: str, types: Mapping[str, str] = RECORD_TYPES
+    spark: SparkSession, folder: str, types: Mapping[str, str] | None = RECORD_TYPES
 ) -> DataFrame:
     """`parse_archives` for a folder of zip files."""
     return parse_archives(read_archives(spark, folder), types)

@@ -14,7 +14,8 @@ from cardsieve.functions.once import computed_once
 from cardsieve.operators.columns import normalize_missing
 from cardsieve.schema import RECORD_TYPES
 from cardsieve.sources.csv_pieces import CSV_TEXT, read_csv_texts
-from cardsieve.sources.records import FILE, RAW_TEXT, infer_types, type_records
+from cardsieve.sources.inference import field_types, infer_types
+from cardsieve.sources.records import FILE, RAW_TEXT, type_records
 
 # A file with line breaks inside quotes is read by one task, so written files are kept small.
 ROWS_PER_FILE = 500_000
@@ -43,55 +44,56 @@ def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str)
     return reader.csv(folder, schema)
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace(CSV_TEXT, _BYTE_ORDER_MARK, "")
-    header = csv_text.fields(csv_text.first_record(F.col(CSV_TEXT)))
-    return files.withColumn(CSV_TEXT, text).withColumn("header", computed_once(header))
+def _records(files: DataFrame, names: Column) -> DataFrame:
+    """One row per record: its `texts` for the column `names`, and its `fault` if it has one.
 
-
-def _records(files: DataFrame) -> DataFrame:
-    """One row per record, with its `values` and its file's columns; `place` 0 is the header."""
-    records = F.posexplode(csv_text.records(F.col(CSV_TEXT))).alias("place", RAW_TEXT)
-    values = computed_once(csv_text.fields(F.col(RAW_TEXT)))
-    return files.select("*", records).drop(CSV_TEXT).withColumn("values", values)
-
-
-def _fault() -> Column:
+    `names` may refer to the file's `header`. The header itself is the record at `place` 0.
+    """
+    text = F.col(CSV_TEXT)
+    positions = F.transform("names", lambda name: F.array_position("header", name).cast("int") - 1)
     surplus = F.size("values") - F.size("header")
-    return (
+    fault = (
         F.when(csv_text.has_broken_quotes(F.col(RAW_TEXT)), "broken quotes")
         .when(surplus < 0, "too few fields")
         .when(surplus > 0, "too many fields")
     )
+    return (
+        files.withColumn(CSV_TEXT, F.regexp_replace(text, _BYTE_ORDER_MARK, ""))
+        .withColumn("header", computed_once(csv_text.fields(csv_text.first_record(text))))
+        .withColumn("names", names)
+        .withColumn("positions", computed_once(positions))
+        .select("*", F.posexplode(csv_text.records(text)).alias("place", RAW_TEXT))
+        .withColumn("values", computed_once(csv_text.fields(F.col(RAW_TEXT))))
+        .withColumn("texts", F.transform("positions", lambda position: F.get("values", position)))
+        .select(FILE, "place", RAW_TEXT, "names", "texts", fault.alias("fault"))
+    )
 
 
 def parse_csv(files: DataFrame, types: Mapping[str, str] = RECORD_TYPES) -> DataFrame:
     """One row of `records.type_records` for each record.
 
-    Header names match columns exactly, in any order. Unknown ones are ignored, absent ones are
-    null.
+    Header names match exactly, in any order. Unknown ones are ignored and absent ones are null. Of
+    a name given twice, the first counts.
     """
-    names = F.lit(list(types))
-    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-    records = _records(_with_header(files).withColumn("places", computed_once(places)))
-    texts = F.transform("places", lambda place: F.get("values", place))
-    return type_records(records.where(F.col("place") > 0), [FILE], texts, types, _fault())
+    records = _records(files, F.lit(list(types))).where(F.col("place") > 0)
+    return type_records(records, [FILE], F.col("texts"), types, F.col("fault"))
 
 
 def read_csv(
-    spark: SparkSession, folder: str, types: Mapping[str, str] = RECORD_TYPES
+    spark: SparkSession, folder: str, types: Mapping[str, str] | None = RECORD_TYPES
 ) -> DataFrame:
-    """`parse_csv` for the files in and below a folder."""
-    return parse_csv(read_csv_texts(spark, folder), types)
+    """`parse_csv` for the files in and below a folder. `types=None` infers the types first."""
+    files = read_csv_texts(spark, folder)
+    return parse_csv(files, types or field_types(infer_csv_schema(files)))
 
 
 def infer_csv_schema(files: DataFrame) -> DataFrame:
     """Every column of any header, with the type it would load as, from all well-formed records."""
     is_record = F.col("place") > 0
     cells = (
-        _records(_with_header(files))
-        .where(~is_record | _fault().isNull())
-        .select("place", F.inline(F.arrays_zip("header", "values")).alias("column_name", "text"))
+        _records(files, F.array_distinct("header"))
+        .where(~is_record | F.col("fault").isNull())
+        .select("place", F.inline(F.arrays_zip("names", "texts")).alias("column_name", "text"))
     )
     # A header contributes no value, but makes its columns known even if no record follows it.
     return infer_types(cells, "column_name", F.when(is_record, F.col("text")), is_record)

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamReader
 from cardsieve.functions import json_text
 from cardsieve.functions.values import MISSING_TOKENS, is_blank
 from cardsieve.schema import RECORD_TYPES
-from cardsieve.sources.records import FILE, RAW_TEXT, REASON, infer_types, type_records
+from cardsieve.sources.inference import field_types, infer_types
+from cardsieve.sources.records import FILE, RAW_TEXT, REASON, type_records
 
 BLANK_LINE = "blank line"
 NOT_AN_OBJECT = "not one JSON object"
@@ -47,10 +48,11 @@ def parse_json_lines(lines: DataFrame, types: Mapping[str, str] = RECORD_TYPES)
 
 
 def read_json_lines(
-    spark: SparkSession, folder: str, types: Mapping[str, str] = RECORD_TYPES
+    spark: SparkSession, folder: str, types: Mapping[str, str] | None = RECORD_TYPES
 ) -> DataFrame:
-    """`parse_json_lines` for the non-blank lines of a folder of files."""
-    return parse_json_lines(text_lines(spark.read, folder).where(~is_blank(F.col(RAW_TEXT))), types)
+    """`parse_json_lines` for a folder's non-blank lines. `types=None` infers the types first."""
+    lines = text_lines(spark.read, folder).where(~is_blank(F.col(RAW_TEXT)))
+    return parse_json_lines(lines, types or field_types(infer_json_schema(lines)))
 
 
 def _top_level_values(lines: DataFrame) -> DataFrame:

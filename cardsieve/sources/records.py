@@ -1,4 +1,4 @@
-"""What JSON Lines and CSV exports share: typing a record's texts, and inferring those types."""
+"""What JSON Lines and CSV exports share: typing each record's texts, or rejecting it."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.once import let
 from cardsieve.functions.values import convert_text, token_to_null
+from cardsieve.sources.inference import column_name
 
 FILE = "file"
 RAW_TEXT = "raw_text"
@@ -18,9 +19,13 @@ def type_records(
 ) -> DataFrame:
     """Convert each record's `texts`, an array in the order of `types`, to their declared types.
 
-    Returns the `origin` columns, the typed columns, and `reason`, which is null for an accepted
-    record. Otherwise it is `fault` or names the fields that do not fit, and `raw_text` is kept.
+    Returns the `origin` columns, the typed columns (see `inference.column_name`), and `reason`,
+    which is null for an accepted record. Otherwise it is `fault` or names the columns that do not
+    fit, and `raw_text` is kept.
     """
+    types = {column_name(field): type_name for field, type_name in types.items()}
+    if taken := sorted(types.keys() & {*origin, REASON, RAW_TEXT}):
+        raise ValueError(f"The loader needs these column names for itself: {', '.join(taken)}.")
 
     def convert(given: Column) -> Column:
         values = (convert_text(given[i], types[name]).alias(name) for i, name in enumerate(types))
@@ -52,45 +57,3 @@ def accepted(records: DataFrame) -> DataFrame:
 def rejected(records: DataFrame, origin: Sequence[str] = (FILE,)) -> DataFrame:
     """The records of `type_records` that failed: their origin, the reason and their text."""
     return records.where(F.col(REASON).isNotNull()).select(*origin, REASON, RAW_TEXT)
-
-
-def infer_types(values: DataFrame, name: str, text: Column, is_present: Column) -> DataFrame:
-    """Per field `name`: how often it is present and missing, and the narrowest type for the rest.
-
-    The type is the first of `empty`, `boolean`, `bigint`, `double` and `string` that suits every
-    value. `3000.0` can be loaded into a declared `bigint`, but is inferred as `double`.
-    """
-    value = F.col("value")
-
-    def fits(type_name: str) -> Column:
-        return convert_text(value, type_name).isNotNull()
-
-    kind = (
-        F.when(value.isNull(), F.lit(None))
-        .when(fits("bigint") & ~value.contains("."), "bigint")
-        .when(fits("double"), "double")
-        .when(fits("boolean"), "boolean")
-        .otherwise("string")
-    )
-
-    def all_are(*kinds: str) -> Column:
-        return F.bool_and(F.col("kind").isin(*kinds))
-
-    inferred = (
-        F.when(F.count("kind") == 0, "empty")
-        .when(all_are("boolean"), "boolean")
-        .when(all_are("bigint"), "bigint")
-        .when(all_are("bigint", "double"), "double")
-        .otherwise("string")
-    )
-    return (
-        values.select(name, token_to_null(text).alias("value"), is_present.alias("is_present"))
-        .groupBy(name, kind.alias("kind"))
-        .agg(F.count_if("is_present").alias("n"))
-        .groupBy(name)
-        .agg(
-            F.sum("n").alias("n_present"),
-            F.sum(F.when(F.col("kind").isNull(), F.col("n")).otherwise(0)).alias("n_missing"),
-            inferred.alias("inferred_type"),
-        )
-    )

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardsieve.functions.values import money_subtotal, money_sum
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS
-from cardsieve.schema import AMOUNT
+from cardsieve.runtime import small_table
+from cardsieve.schema import AMOUNT, ddl
 from cardsieve.sources.json_lines import BLANK_LINE, parse_json_lines, text_lines
 from cardsieve.sources.records import FILE, REASON, accepted, rejected
 from cardsieve.sources.store import Store, Update
@@ -19,6 +20,7 @@ from cardsieve.streaming.sink import store_writer
 FILES = "files"
 
 _COUNTS = ("n_blank", "n_loaded", "n_rejected")
+_FILES_SCHEMA = ddl({FILE: "string", **dict.fromkeys(_COUNTS, "bigint"), AMOUNT: "double"})
 
 
 def load_json_lines_stream(
@@ -44,11 +46,9 @@ def _apply(lines: DataFrame, update: Update) -> None:
 
 def load_report(store: Store, by: Column | str = FILE) -> DataFrame:
     """Blank, loaded and rejected lines and loaded dollars, per `file` or an expression of it."""
-    return (
-        store.read(FILES)
-        .groupBy(by)
-        .agg(
-            *(F.sum(name).alias(name) for name in _COUNTS),
-            money_sum(F.col(AMOUNT)).alias("total_amount"),
-        )
+    version = store.latest()
+    files = version.read(FILES) if version.number else small_table(store.spark, [], _FILES_SCHEMA)
+    return files.groupBy(by).agg(
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        money_sum(F.col(AMOUNT)).alias("total_amount"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cardsieve.functions.cards import is_reversal
 from cardsieve.functions.times import clock_time, time_slice
 from cardsieve.operators.gaps import can_repeat, transaction_second
-from cardsieve.operators.repeats import REVIEW_WINDOW_S
+from cardsieve.operators.repeats import REPEAT_WINDOW_S
 from cardsieve.runtime import cached
 from cardsieve.schema import RECEIVED_AT, REPEAT_KEY, TIME, TXN_ID, TYPE
 from cardsieve.sources.store import Store, Update
@@ -77,15 +77,15 @@ def _join_runs(runs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*REPEAT_KEY).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = (
-        _combine(runs, time_slice(F.col("start"), REVIEW_WINDOW_S))
-        .withColumn("is_break", F.col("start") - reached >= REVIEW_WINDOW_S)
+        _combine(runs, time_slice(F.col("start"), REPEAT_WINDOW_S))
+        .withColumn("is_break", F.col("start") - reached >= REPEAT_WINDOW_S)
         .withColumn("session", F.count_if("is_break").over(in_order))
     )
     return _combine(numbered, F.col("session"))
 
 
 def _save(update: Update, sessions: DataFrame, horizon: int) -> None:
-    is_finished = F.col("end") + REVIEW_WINDOW_S <= horizon
+    is_finished = F.col("end") + REPEAT_WINDOW_S <= horizon
     finished = sessions.where(is_finished & (F.col("n_txns") > 1)).select(
         "first_txn_id",
         *REPEAT_KEY,

@@ -1,6 +1,7 @@
 """Shared fixtures. `TEST_DATA_DIR` names the folder that holds `sf0.001` and `sf0.01`."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -35,6 +36,18 @@ def small_keys_are_hot():
         yield
 
 
+@pytest.fixture(scope="module")
+def start_early(request):
+    """Start `work(test)` for all of a module's selected tests, and give the futures by test.
+
+    On small tables Spark jobs mostly wait, so running a few side by side saves minutes.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield lambda work: {test: pool.submit(work, test) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

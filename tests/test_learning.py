@@ -73,13 +73,19 @@ def test_the_planted_signal_is_recovered(features):
     assert validation.train_and_evaluate(features, FEW_TREES).first().roc_auc > 0.95
 
 
-def test_one_class_gives_no_splits_and_no_rows_gives_an_error(spark, features):
+def test_one_class_gives_no_splits(spark, features):
     honest = features.where(~F.col("is_fraud"))
     classifier = fit_classifier(honest, FEW_TREES)
     assert {row.importance for row in feature_importance(spark, classifier).collect()} == {0.0}
     assert predict(classifier, honest).where("prediction = 1").isEmpty()
-    with pytest.raises(ValueError, match="no labelled rows"):
-        fit_classifier(features.where("is_fraud IS NULL"), FEW_TREES)
+
+
+def test_without_labelled_rows_a_model_warns_and_flags_nothing(spark, rows, tmp_path, caplog):
+    store = Store(spark, str(tmp_path))
+    with store.update() as update:
+        FraudModel.fit(rows.where("is_fraud IS NULL"), FEW_TREES).save(update)
+    assert "no labelled rows" in caplog.text
+    assert_rows(FraudModel.load(store).score(rows).select("prediction").distinct(), [(0,)])
 
 
 def test_similar_merchants_get_similar_vectors_whatever_the_labels(features):

@@ -1,7 +1,6 @@
 """The model queries on the sample tables: exact row counts, and accuracy on held-out rows."""
 
 import bisect
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,21 +11,18 @@ from tests.comparing import database
 
 
 @pytest.fixture(scope="module")
-def running(request, spark, small_tables):
-    """Each test is named for a query. The selected ones run side by side, as fits mostly wait."""
-    names = [item.name for item in request.session.items if item.module is request.module]
+def running(spark, small_tables, start_early):
+    """Each test is named for the query whose rows it gets as `result`."""
 
-    def run(test_name: str) -> list:
-        return all_queries()[test_name.removeprefix("test_")](spark, small_tables).collect()
+    def run(test) -> list:
+        return all_queries()[test.name.removeprefix("test_")](spark, small_tables).collect()
 
-    pool = ThreadPoolExecutor(5)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    return start_early(run)
 
 
 @pytest.fixture
 def result(request, running):
-    return running[request.node.name].result()
+    return running[request.node].result()
 
 
 @pytest.fixture(scope="module")

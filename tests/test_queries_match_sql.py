@@ -1,7 +1,5 @@
 """Every query that has a SQL statement beside it returns what that statement returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from cardsieve.queries.catalog import all_queries, restating_sql
@@ -13,8 +11,7 @@ TABLE_SETS = ("tiny", "awkward", "one_blank_row", "empty")
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, tiny_tables, tmp_path_factory, small_keys_are_hot):
-    """Run the selected comparisons a few at a time; on such small tables they mostly wait."""
+def comparisons(spark, tiny_tables, tmp_path_factory, small_keys_are_hot, start_early):
     root = tmp_path_factory.mktemp("tables")
     nothing = dict.fromkeys(txn(0).keys() - {"txn_id"})
     folders = {
@@ -26,19 +23,16 @@ def comparisons(request, spark, tiny_tables, tmp_path_factory, small_keys_are_ho
         "empty": write_tables(root / "empty", []),
     }
 
-    def compare(name: str, tables: str) -> None:
-        query, folder = QUERIES[name], folders[tables]
+    def compare(test) -> None:
+        case = test.callspec.params
+        query, folder = QUERIES[case["name"]], folders[case["tables"]]
         connection = database(folder, ("card_txns", "txn_feed"))
         assert_matches_sql(query(spark, folder), connection, restating_sql(query))
 
-    items = request.session.items
-    selected = [item.callspec.params for item in items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    return start_early(compare)
 
 
 @pytest.mark.parametrize("tables", TABLE_SETS)
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(comparisons, name, tables):
-    comparisons[name, tables].result()
+def test_query_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node].result()
