@@ -9,11 +9,11 @@ from cardsieve.schema import RECEIVED_AT, TXN_ID
 
 
 def distinct_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per `txn_id`. Deliveries of one id are identical, so any of them will do.
+    """One row per `txn_id`: the last received. Redeliveries of that one are identical to it.
 
     Spark drops a task's surplus copies before the shuffle, so a much repeated id does no harm.
     """
-    copy = F.row_number().over(Window.partitionBy(TXN_ID).orderBy(RECEIVED_AT))
+    copy = F.row_number().over(Window.partitionBy(TXN_ID).orderBy(F.desc(RECEIVED_AT)))
     return feed.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
 
 

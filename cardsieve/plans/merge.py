@@ -6,8 +6,9 @@ every partition that they touch would rewrite the table for each batch. A batch
 appends:
 
 * `base`: the starting rows, in one part per outcome. The `kept` part is the starting clean table.
-* `upserts`: the feed's rows.
+* `upserts`: the feed's rows. Copies of a row differ in `received_at`; a starting row has none.
 * `verdicts`: the new outcome of each row that a batch inserted, replaced, removed or brought back.
+* `deliveries`: the id and receipt of everything applied so far.
 * `quarantine`: rows with a malformed time.
 
 `read_clean` lays the latest verdicts over the rows, and `compact` folds them into a new base.
@@ -38,20 +39,18 @@ FROM_FEED = "from_feed"
 BASE = "base"
 UPSERTS = "upserts"
 VERDICTS = "verdicts"
+DELIVERIES = "deliveries"
 
-_FOLDED_IDS = "folded_ids"
-_JUDGED_BY = (TXN_ID, *REPEAT_KEY, TIME, TYPE, FROM_FEED)
+_JUDGED_BY = (TXN_ID, RECEIVED_AT, *REPEAT_KEY, TIME, TYPE)
 
 
 def start_clean_table(loaded: DataFrame, store: Store) -> None:
     """Clean the loaded rows and save them as the starting table, unless the store has one."""
     if store.latest().number:
         return
-    rows = to_clean_layout(with_outcome(loaded)).withColumns(
-        {FROM_FEED: F.lit(False), RECEIVED_AT: F.lit(None).cast("timestamp_ntz")}
-    )
+    loaded = loaded.withColumn(RECEIVED_AT, F.lit(None).cast("timestamp_ntz"))
     with store.update() as update:
-        update.replace_parts(BASE, rows, by=OUTCOME)
+        update.replace_parts(BASE, to_clean_layout(with_outcome(loaded)), by=OUTCOME)
         update.append(QUARANTINE, malformed_rows(loaded, TIME_FORMATS))
 
 
@@ -68,15 +67,12 @@ def _current(copies: DataFrame, version: Version) -> DataFrame:
     if VERDICTS not in version.tables:
         return copies
     # An id has at most one verdict per batch.
-    latest = (
-        version.read(VERDICTS)
-        .groupBy(TXN_ID)
-        .agg(F.max_by(OUTCOME, "version").alias("verdict"), F.bool_or(FROM_FEED).alias("replaced"))
-    )
+    last_verdict = F.max_by(F.struct(RECEIVED_AT, OUTCOME), "version").alias("verdict")
+    verdict = F.col("verdict")
     return (
-        copies.join(latest, TXN_ID, "left")
-        .where(F.col(FROM_FEED) | ~F.col("replaced").eqNullSafe(True))
-        .withColumn(OUTCOME, F.coalesce("verdict", OUTCOME))
+        copies.join(version.read(VERDICTS).groupBy(TXN_ID).agg(last_verdict), TXN_ID, "left")
+        .where(verdict.isNull() | verdict[RECEIVED_AT].eqNullSafe(F.col(RECEIVED_AT)))
+        .withColumn(OUTCOME, F.coalesce(verdict[OUTCOME], OUTCOME))
         .select(copies.columns)
     )
 
@@ -87,47 +83,49 @@ def _all_rows(version: Version) -> DataFrame:
 
 def read_clean(version: Version) -> DataFrame:
     """The clean table as of a version, with `from_feed` and, for the feed's rows, `received_at`."""
-    return _all_rows(version).where(F.col(OUTCOME) == KEPT).drop(OUTCOME)
+    kept = _all_rows(version).where(F.col(OUTCOME) == KEPT).drop(OUTCOME)
+    return kept.withColumn(FROM_FEED, F.col(RECEIVED_AT).isNotNull())
 
 
 def _not_yet_applied(batch: DataFrame, version: Version) -> DataFrame:
-    if VERDICTS in version.tables:
-        batch = batch.join(version.read(VERDICTS).where(FROM_FEED), TXN_ID, "left_anti")
-    if _FOLDED_IDS in version.tables:
-        batch = batch.join(version.read(_FOLDED_IDS), TXN_ID, "left_anti")
-    return batch
+    if DELIVERIES not in version.tables:
+        return batch
+    applied = version.read(DELIVERIES)
+    is_known = (batch[TXN_ID] == applied[TXN_ID]) & (batch[RECEIVED_AT] <= applied[RECEIVED_AT])
+    return batch.join(applied, is_known, "left_anti")
 
 
 def apply_batch(batch: DataFrame, store: Store) -> None:
-    """Apply a batch of deliveries as one version. Ids that were delivered before are skipped.
+    """Apply a batch of deliveries as one version.
 
-    A delivery wholly replaces the starting row with its `txn_id`, or else is added. Afterwards the
-    table is what cleaning all the merged rows afresh would give.
+    A delivery wholly replaces the row with its `txn_id`, or else is added. It is skipped unless it
+    was received after all that were applied for that id, so a repeated batch changes nothing.
+    Afterwards the table is what cleaning all the merged rows afresh would give.
     """
     version = store.latest()
     incoming = checkpoint(_not_yet_applied(distinct_deliveries(batch), version))
     if incoming.isEmpty():
         return
-    upserts = to_clean_layout(incoming).withColumn(FROM_FEED, F.lit(True))
-    malformed = malformed_rows(incoming, TIME_FORMATS).drop(RECEIVED_AT)
+    upserts, malformed = to_clean_layout(incoming), malformed_rows(incoming, TIME_FORMATS)
     verdicts = _verdicts(version, broadcast_if_small(incoming.select(TXN_ID)), upserts).union(
-        malformed.select(TXN_ID, F.lit(True), F.lit(MALFORMED_TIME))
+        malformed.select(TXN_ID, RECEIVED_AT, F.lit(MALFORMED_TIME))
     )
     with store.update() as update:
         update.append(UPSERTS, upserts)
         update.append(VERDICTS, verdicts.withColumn("version", F.lit(update.number)))
+        update.append(DELIVERIES, incoming.select(TXN_ID, RECEIVED_AT))
         update.append(QUARANTINE, malformed)
 
 
 def _verdicts(version: Version, incoming_ids: DataFrame, upserts: DataFrame) -> DataFrame:
-    """(`txn_id`, `from_feed`, `outcome`) for the upserts and each stored row that they affect.
+    """(`txn_id`, `received_at`, `outcome`) for the upserts and each stored row that they affect.
 
     Time is cut into cells as long as the multi-swipe limit. A row that comes or goes can only
     change rows of its key in its own cell and the next, and judging those needs the cell before as
     well. Only such neighbours are judged anew, and only a few columns of the stored table are read.
     """
-    added = upserts.select(*_JUDGED_BY)
-    replaced = version.read(BASE).join(incoming_ids, TXN_ID, "left_semi")
+    copies, added = _saved_copies(version), upserts.select(*_JUDGED_BY)
+    replaced = copies.join(incoming_ids, TXN_ID, "left_semi")
     changed = added.union(replaced.select(*_JUDGED_BY))
     cell = time_slice(transaction_second(changed), MULTI_SWIPE_LIMIT_S)
     cells = checkpoint(
@@ -136,7 +134,7 @@ def _verdicts(version: Version, incoming_ids: DataFrame, upserts: DataFrame) ->
         .groupBy(*REPEAT_KEY, (cell + F.col("step")).alias("cell"))
         .agg(F.bool_or(F.col("step") >= 0).alias("in_doubt"))
     )
-    placed = _saved_copies(version).select(*_JUDGED_BY, OUTCOME, cell.alias("cell"))
+    placed = copies.select(*_JUDGED_BY, OUTCOME, cell.alias("cell"))
     nearby = look_up(placed, cells, [*REPEAT_KEY, "cell"], TXN_ID).where("in_doubt IS NOT NULL")
     neighbours = _current(nearby, version).join(incoming_ids, TXN_ID, "left_anti")
     pool = checkpoint(
@@ -147,7 +145,7 @@ def _verdicts(version: Version, incoming_ids: DataFrame, upserts: DataFrame) ->
     return (
         with_outcome(pool)
         .where(F.col("in_doubt") & ~F.col(OUTCOME).eqNullSafe(F.col("old_outcome")))
-        .select(TXN_ID, FROM_FEED, OUTCOME)
+        .select(TXN_ID, RECEIVED_AT, OUTCOME)
     )
 
 
@@ -165,5 +163,4 @@ def compact(store: Store) -> None:
         return
     with store.update() as update:
         update.replace_parts(BASE, _all_rows(version), by=OUTCOME)
-        update.append(_FOLDED_IDS, version.read(VERDICTS).where(FROM_FEED).select(TXN_ID))
         del update.tables[UPSERTS], update.tables[VERDICTS]

@@ -47,10 +47,9 @@ def dedupe_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     is_removed = F.col(cleaning.OUTCOME) != cleaning.KEPT
     with store.update() as update:
         update.replace("removed", cleaning.with_outcome(transactions).where(is_removed))
-    return cleaning.dedupe_audit(
-        transactions.join(store.read("removed").select(TXN_ID, cleaning.OUTCOME), TXN_ID, "left")
-        .fillna({cleaning.OUTCOME: cleaning.KEPT})
-    )
+    removed = store.read("removed").select(TXN_ID, cleaning.OUTCOME)
+    judged = transactions.join(removed, TXN_ID, "left").fillna({cleaning.OUTCOME: cleaning.KEPT})
+    return cleaning.dedupe_audit(judged)
 
 
 DEDUPE_AUDIT_SQL = f"""

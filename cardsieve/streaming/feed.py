@@ -36,6 +36,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     A redelivery carries the time of the first receipt. It is dropped as a duplicate for a day, and
     as behind the watermark from then on.
     """
+    # A watermark needs a zoned timestamp after 1970. Only its order matters, not its date.
     receipt = F.timestamp_seconds(clock_seconds(F.col(RECEIVED_AT)))
     return (
         _thin_copies(feed)

@@ -38,15 +38,12 @@ def replay(feed: DataFrame, job: FeedJob, store: Store, n_batches: int = 3) -> N
     batches, delivered = queue.latest().parts(_QUEUE), queue.root.names(_INBOX)
     queue.root.make(_INBOX)
     session = _session_for(spark, feed.count() / n_batches)
-    query = job(read_feed(session, queue.root.path(_INBOX)), store).start()
-    try:
-        if delivered:
-            query.processAllAvailable()
-        for label in sorted(batches.keys() - delivered, key=int):
+    writer = job(read_feed(session, queue.root.path(_INBOX)), store).trigger(availableNow=True)
+    for label in sorted(batches, key=int):
+        # The stream rests during a move, which on an object store happens file by file.
+        if label not in delivered:
             queue.root.rename(batches[label], f"{_INBOX}/{label}")
-            query.processAllAvailable()
-    finally:
-        query.stop()
+        writer.start().awaitTermination()
 
 
 def _session_for(spark: SparkSession, rows_per_batch: float) -> SparkSession:

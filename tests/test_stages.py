@@ -81,6 +81,13 @@ def test_a_merge_revises_earlier_decisions(spark, store):
         assert_rows(store.read(QUARANTINE).select("txn_id"), [(4,)])
 
 
+def test_of_several_corrections_the_last_received_counts(spark, store):
+    merge.start_clean_table(frame(spark, [txn(1, 100)]), store)
+    for seconds, received, kept in ((0, 10, {2}), (5000, 30, {1, 2}), (0, 20, {1, 2})):
+        merge.apply_batch(frame(spark, [delivery(2, seconds, received)], FEED_TYPES), store)
+        assert_rows(merge.read_clean(store.latest()).select("txn_id"), [(i,) for i in kept])
+
+
 def test_a_merge_survives_any_cuts_a_stop_and_compaction(spark, store, monkeypatch):
     stored, feed = awkward_rows(seed=8, n_rows=400)
     random.Random(1).shuffle(feed)
