@@ -242,7 +242,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cardsieve").setLevel(logging.INFO)
-    args.run(build_session(f"cardsieve {args.command}"), args)
+    try:
+        args.run(build_session(f"cardsieve {args.command}"), args)
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"cardsieve {args.command}: {error}\n")

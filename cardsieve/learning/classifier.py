@@ -47,6 +47,10 @@ class Boosting:
     min_leaf_rows: int = 10
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.n_trees < 1:
+            raise ValueError(f"There must be at least one tree, not {self.n_trees}.")
+
 
 STANDARD = Boosting()
 

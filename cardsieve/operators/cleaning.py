@@ -45,6 +45,10 @@ class SwipeRule:
     drop_same_instant: bool = False
     keys: Sequence[str] = REPEAT_KEY
 
+    def __post_init__(self) -> None:
+        if self.max_gap_s < 0:
+            raise ValueError(f"The multi-swipe limit cannot be negative: {self.max_gap_s}.")
+
 
 STANDARD_RULE = SwipeRule()
 

@@ -35,13 +35,16 @@ def run_load(workspace: Workspace, archive_folder: str, infer_schema: bool = Fal
 def load_cached(workspace: Workspace, archive_folder: str, infer_schema: bool = False) -> DataFrame:
     """The rows of the workspace's CSV cache, which is first filled from the archives if need be."""
     if not workspace.cache.latest().number:
-        types = None if infer_schema else RECORD_TYPES
-        _fill_cache(workspace.cache, read_zipped_json_lines(workspace.spark, archive_folder, types))
+        _fill_cache(workspace.cache, archive_folder, infer_schema)
     cache = workspace.cache.latest()
+    if (made_from := cache.notes["archives"]) != archive_folder:
+        log.warning("%s is not read: the workspace has a cache of %s.", archive_folder, made_from)
     return read_written_csv(workspace.spark, cache.folder(CACHED_CSV), cache.notes["schema"])
 
 
-def _fill_cache(cache: Store, parsed: DataFrame) -> None:
+def _fill_cache(cache: Store, archive_folder: str, infer_schema: bool) -> None:
+    types = None if infer_schema else RECORD_TYPES
+    parsed = read_zipped_json_lines(cache.spark, archive_folder, types)
     if TXN_ID in parsed.columns:
         raise ValueError("The records have a txn_id of their own; import them as a table instead.")
     origin, is_rejected = (ARCHIVE_ID, LINE_NUMBER), F.col(REASON).isNotNull()
@@ -55,7 +58,7 @@ def _fill_cache(cache: Store, parsed: DataFrame) -> None:
     with cache.update() as update:
         update.replace(QUARANTINE, rejected(records, origin))
         write_csv(numbered, update.new_folder(CACHED_CSV))
-        update.notes["schema"] = ddl(dict(numbered.dtypes))
+        update.notes.update(archives=archive_folder, schema=ddl(dict(numbered.dtypes)))
 
 
 def import_table(workspace: Workspace, transactions: DataFrame) -> None:

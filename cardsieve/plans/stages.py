@@ -1,5 +1,6 @@
 """Running load, clean, features and training in order, and going on after a stop."""
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
@@ -14,6 +15,8 @@ from cardsieve.plans.train import EVALUATION, run_training
 from cardsieve.plans.workspace import SOURCE_VERSION, TRANSACTIONS, Workspace
 from cardsieve.schema import LABEL, TXN_ID
 
+log = logging.getLogger(__name__)
+
 STAGES = ("loaded", "clean", "features", "model")
 
 
@@ -33,7 +36,9 @@ def run_stages(
         store = getattr(workspace, stage)
         saved = store.latest()
         reused[stage] = saved.number > 0 and saved.notes.get(SOURCE_VERSION) == source_version
-        if not reused[stage]:
+        if reused[stage]:
+            log.info("The stage '%s' is complete and is kept.", stage)
+        else:
             job(workspace)
         source_version = store.latest().number
     return reused

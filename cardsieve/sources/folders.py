@@ -57,6 +57,6 @@ class Folder:
     def rename(self, old: str, new: str) -> None:
         """Give an entry a new name; raise if that name is taken."""
         if self._fs.exists(self._child(new)):
-            raise FileExistsError(self.path(new))
+            raise FileExistsError(f"{self.path(new)} already exists.")
         if not self._fs.rename(self._child(old), self._child(new)):
             raise OSError(f"Could not rename {self.path(old)} to {self.path(new)}.")

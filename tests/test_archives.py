@@ -80,7 +80,7 @@ def test_report_on_odd_archives(archives):
     assert_rows(archive_load_report(archives), expected_report(ARCHIVES))
 
 
-def test_load_numbers_records_quarantines_the_rest_and_reuses_its_cache(spark, folder, tmp_path):
+def test_load_numbers_and_quarantines_rows_and_reuses_its_cache(spark, folder, tmp_path, caplog):
     workspace = Workspace(spark, str(tmp_path / "work"))
     load.run_load(workspace, folder)
     assert_rows(workspace.loaded.read(TRANSACTIONS), expected_table(ARCHIVES))
@@ -89,7 +89,7 @@ def test_load_numbers_records_quarantines_the_rest_and_reuses_its_cache(spark, f
     assert sorted(reasons) == ["not one JSON object"] * 2 + ["unreadable archive"] * 6
 
     load.run_load(workspace, str(tmp_path / "no such folder"))
-    assert workspace.cache.latest().number == 1
+    assert workspace.cache.latest().number == 1 and "no such folder is not read" in caplog.text
     assert_rows(workspace.loaded.read(TRANSACTIONS), expected_table(ARCHIVES))
 
 

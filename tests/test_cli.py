@@ -73,3 +73,24 @@ def test_export_prints_its_folder(spark, folders, tmp_path, capsys):
     run("export-csv", folders["work"], tmp_path)
     header = spark.read.text(capsys.readouterr().out.strip()).first().value
     assert header.startswith("txn_id,account_number,")
+
+
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("clean", "holds no complete 'transactions'"),
+        ("clean --max-gap-seconds -5", "cannot be negative"),
+        ("train --trees 0", "at least one tree"),
+    ],
+)
+def test_a_mistake_ends_with_a_short_message(spark, tmp_path, capsys, command, complaint):
+    with pytest.raises(SystemExit, match="1"):
+        run(*command.split(), tmp_path)
+    assert complaint in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", ["stream-clean", "stream-sessions"])
+def test_an_input_may_end_before_anything_came(spark, tmp_path, command):
+    (tmp_path / "inbox").mkdir()
+    run(command, tmp_path / "inbox", tmp_path / "store", "--input-ended")
+    assert Store(spark, str(tmp_path / "store")).latest().number == 0
