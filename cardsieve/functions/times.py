@@ -42,12 +42,12 @@ def _first_of_month(text: Column) -> Column:
     return F.concat_ws("-", year, month, F.lit("1")).try_cast("date")
 
 
+# In Java's patterns `\d` is an ASCII digit. Spelt out, they match faster than with counts in braces.
 ISO_TIME = TextFormat(
-    "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}",
-    lambda text: text.try_cast("timestamp_ntz"),
+    r"\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d", lambda text: text.try_cast("timestamp_ntz")
 )
-ISO_DATE = TextFormat("[0-9]{4}-[0-9]{2}-[0-9]{2}", lambda text: text.try_cast("date"))
-MONTH_AND_YEAR = TextFormat("[0-9]{1,2}/[0-9]{4}", _first_of_month)
+ISO_DATE = TextFormat(r"\d\d\d\d-\d\d-\d\d", lambda text: text.try_cast("date"))
+MONTH_AND_YEAR = TextFormat(r"\d\d?/\d\d\d\d", _first_of_month)
 
 TIME_FORMATS = {TIME: ISO_TIME}
 DATE_FORMATS = {

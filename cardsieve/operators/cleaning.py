@@ -9,18 +9,18 @@ that a reversal undoes stays.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.cards import is_reversal
 from cardsieve.functions.times import TIME_FORMATS
 from cardsieve.functions.values import money_subtotal, money_sum
 from cardsieve.operators.columns import nans_to_nulls
-from cardsieve.operators.gaps import GAP, can_repeat, instants, with_short_gap
-from cardsieve.operators.parsing import is_malformed, parse_transaction_time
+from cardsieve.operators.gaps import GAP, SECOND, with_previous_charge
+from cardsieve.operators.parsing import is_malformed, parse_transaction_time, transaction_time
 from cardsieve.operators.profile import preview
 from cardsieve.runtime import small_table
-from cardsieve.schema import ACCOUNT, AMOUNT, LABEL, MERCHANT, REPEAT_KEY, TXN_ID
+from cardsieve.schema import ACCOUNT, AMOUNT, LABEL, MERCHANT, REPEAT_KEY, TIME, TXN_ID
 
 MULTI_SWIPE_LIMIT_S = 180
 
@@ -31,6 +31,7 @@ MULTI_SWIPE = "multi_swipe"
 KEPT = "kept"
 
 _IS_REPEAT = "is_multi_swipe"
+_HAS_NO_TIME = "_has_no_time"
 
 
 @dataclass(frozen=True)
@@ -49,22 +50,19 @@ class SwipeRule:
         if self.max_gap_s < 0:
             raise ValueError(f"The multi-swipe limit cannot be negative: {self.max_gap_s}.")
 
+    def is_multi_swipe(self) -> Column:
+        """The rule's verdict on a row of `gaps.with_previous_charge`. Never null."""
+        shortest = 0 if self.drop_same_instant else 1
+        return F.col(GAP).between(shortest, self.max_gap_s).eqNullSafe(True)
+
 
 STANDARD_RULE = SwipeRule()
 
 
 def mark_multi_swipes(df: DataFrame, rule: SwipeRule = STANDARD_RULE) -> DataFrame:
-    """Add `is_multi_swipe`. Whole rows are only ever joined on `txn_id`, which has no hot value."""
-    if not rule.drop_same_instant:
-        gapped = with_short_gap(df, rule.max_gap_s, rule.keys)
-        return gapped.select(*df.columns, (F.col(GAP) > 0).alias(_IS_REPEAT))
-    openers = (
-        instants(df, rule.max_gap_s, rule.keys)
-        .where(F.col(GAP).isNull() | (F.col(GAP) > rule.max_gap_s))
-        .select(F.col("first_id").alias(TXN_ID), F.lit(True).alias("opens"))
-    )
-    is_repeat = can_repeat(df, rule.keys) & F.col("opens").isNull()
-    return df.join(openers, TXN_ID, "left").select(*df.columns, is_repeat.alias(_IS_REPEAT))
+    """Add `is_multi_swipe`, which is never null."""
+    gapped = with_previous_charge(df, rule.max_gap_s, rule.keys)
+    return gapped.select(*df.columns, rule.is_multi_swipe().alias(_IS_REPEAT))
 
 
 def drop_multi_swipes(df: DataFrame, rule: SwipeRule = STANDARD_RULE) -> DataFrame:
@@ -84,7 +82,10 @@ def to_clean_layout(df: DataFrame) -> DataFrame:
 
 def deduplicate(df: DataFrame, rule: SwipeRule = STANDARD_RULE) -> DataFrame:
     """The clean table: `df` without multi-swipes, reversals and rows with a malformed time."""
-    return to_clean_layout(drop_reversals(drop_multi_swipes(df, rule)))
+    # Malformed rows are dropped last: a filter ahead of the shuffle would parse each time again.
+    timed = df.withColumns({TIME: transaction_time(df), _HAS_NO_TIME: F.col(TIME).isNull()})
+    kept = drop_reversals(drop_multi_swipes(nans_to_nulls(timed), rule))
+    return kept.where(F.col(_HAS_NO_TIME) | F.col(TIME).isNotNull()).drop(_HAS_NO_TIME)
 
 
 def preview_clean(df: DataFrame, clean: DataFrame, n: int = 5) -> DataFrame:
@@ -96,15 +97,21 @@ def preview_clean(df: DataFrame, clean: DataFrame, n: int = 5) -> DataFrame:
     return preview(to_clean_layout(df.where(F.col(TXN_ID).isin(ids))), n)
 
 
+def _has_malformed_time(gapped: DataFrame) -> Column:
+    """Spares the rows of `with_previous_charge` that have a `clock_second` a second parsing."""
+    return F.col(SECOND).isNull() & is_malformed(gapped, TIME_FORMATS)
+
+
 def with_outcome(df: DataFrame, rule: SwipeRule = STANDARD_RULE) -> DataFrame:
     """Add `outcome`: the first of `malformed_time`, `reversal`, `multi_swipe`, `kept` to apply."""
+    gapped = with_previous_charge(df, rule.max_gap_s, rule.keys)
     outcome = (
-        F.when(is_malformed(df, TIME_FORMATS), MALFORMED_TIME)
+        F.when(_has_malformed_time(gapped), MALFORMED_TIME)
         .when(is_reversal(), REVERSAL)
-        .when(F.col(_IS_REPEAT), MULTI_SWIPE)
+        .when(rule.is_multi_swipe(), MULTI_SWIPE)
         .otherwise(KEPT)
     )
-    return mark_multi_swipes(df, rule).withColumn(OUTCOME, outcome).drop(_IS_REPEAT)
+    return gapped.select(*df.columns, outcome.alias(OUTCOME))
 
 
 def dedupe_audit(judged: DataFrame) -> DataFrame:
@@ -136,10 +143,10 @@ def gap_threshold_sweep(df: DataFrame, step_s: int = 30, n_steps: int = 60) -> D
     remove them, and those few counts are then accumulated.
     """
     limit = "max_gap_seconds"
+    gapped = with_previous_charge(df, step_s * n_steps)
     per_step = (
-        with_short_gap(df, step_s * n_steps)
-        .where(~is_malformed(df, TIME_FORMATS) & ~is_reversal())
-        .groupBy((F.ceil(F.col(GAP) / step_s) * step_s).alias(limit))
+        gapped.where(~_has_malformed_time(gapped) & ~is_reversal())
+        .groupBy((F.ceil(F.zeroifnull(GAP) / step_s) * step_s).alias(limit))
         .agg(
             F.count("*").alias("n"),
             F.count_if(LABEL).alias("n_fraud"),

@@ -81,5 +81,7 @@ def column_variety(df: DataFrame) -> dict[str, int]:
 
 def drop_empty_columns(df: DataFrame, drop_constant: bool = False) -> DataFrame:
     """Remove the columns that hold only nulls and NaN, and on request those with one value."""
-    limit = 1 if drop_constant else 0
-    return df.drop(*(name for name, variety in column_variety(df).items() if variety <= limit))
+    if drop_constant:
+        return df.drop(*(name for name, variety in column_variety(df).items() if variety < 2))
+    n_values = df.agg(*(F.count(present(df, name)) for name in df.columns)).first()
+    return df.drop(*(name for name, count in zip(df.columns, n_values) if not count))

@@ -9,17 +9,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import SECONDS_PER_DAY, clock_seconds, time_slice
+from cardsieve.functions.times import clock_seconds, time_slice
 from cardsieve.operators.columns import present
 from cardsieve.operators.ordered import with_running
 from cardsieve.operators.parsing import transaction_time
-from cardsieve.operators.skew import with_group_totals
+from cardsieve.operators.skew import (
+    SALT,
+    SHARES,
+    HotKeys,
+    balance_sample,
+    every_share,
+    share_of,
+    with_group_totals,
+)
 from cardsieve.schema import REPEAT_KEY, TXN_ID
 
 SECOND = "clock_second"
 GAP = "gap_seconds"
+PREVIOUS_ID = "previous_txn_id"
+PREVIOUS_GAP = "previous_gap_seconds"
 RECURRENCE_COUNT = "merchant_recurrence_count"
 
+_SLICE_WIDTH_S = 4 * 3600
+_SLICE = "_slice"
+_IS_OWN = "_is_own"
+_TWO_GAPS = "_two_gaps"
+
 
 def has_key(df: DataFrame, keys: Sequence[str] = REPEAT_KEY) -> Column:
     """Whether none of the key's values is null or NaN."""
@@ -40,59 +55,86 @@ def can_repeat(df: DataFrame, keys: Sequence[str] = REPEAT_KEY) -> Column:
     return has_key(df, keys) & transaction_time(df).isNotNull()
 
 
-def instants(
-    df: DataFrame, reach_s: int, keys: Sequence[str] = REPEAT_KEY, depth: int = 1
+def with_previous_charge(
+    df: DataFrame, reach_s: int, keys: Sequence[str] = REPEAT_KEY
 ) -> DataFrame:
-    """One row per key and second that has charges, with the instants that precede it.
+    """Add `clock_second`, and what each row sees when it looks back `reach_s` seconds.
 
-    An instant has a `clock_second`, and the `first_id` and `last_id` of its rows. The structs
-    `before_1` to `before_<depth>` describe the key's preceding instants. They are sure to be there
-    if they lie within `reach_s` seconds, and may be null otherwise.
+    `gap_seconds` is null if no row precedes within that reach. Where it is above 0,
+    `previous_txn_id` names the previous row, and `previous_gap_seconds` is that row's own gap if
+    the row before it is within reach as well.
 
-    This is what keeps a hot key harmless. Copies in one second collapse before the first shuffle,
-    and each key is then cut into days, so no window holds much more than 86,400 narrow rows. The
-    last `reach_s` seconds of a day are lent to the next one as context.
+    The rows are shuffled once. A key is cut into slices of four hours, each of which borrows the
+    end of the slice before it, so a busy key is spread over many tasks. A slice that is still hot,
+    as after a storm of copies, is cut further by `_in_shares`. Finding those takes a scan of the
+    key and time columns when this function is called.
     """
-    width_s = max(SECONDS_PER_DAY, reach_s)
-    second = F.col(SECOND)
-    own_slice = time_slice(second, width_s)
-    last_slice_in_reach = time_slice(second + reach_s, width_s)
-    timeline = Window.partitionBy(*keys, "slice").orderBy(SECOND)
-    instant = F.struct(SECOND, "first_id", "last_id")
+    group = [*keys, _SLICE]
+    rows = _in_slices(df, reach_s, keys)
+    sample = _in_slices(balance_sample(df), reach_s, keys).where(F.col(_SLICE).isNotNull())
+    hot = HotKeys.find(sample, group)
+    rows = _in_shares(rows, hot) if hot else rows.withColumn(SALT, F.lit(0))
+    # A row that can match no other is a group of its own.
+    rows = rows.withColumn(SALT, F.nvl2(SECOND, SALT, TXN_ID))
+
+    # With a hash in front, the sort tells nearly all groups apart without comparing their names.
+    timeline = Window.partitionBy(F.xxhash64(*group, SALT), *group, SALT).orderBy(SECOND, TXN_ID)
+    previous = {
+        GAP: F.col(SECOND) - F.lag(SECOND).over(timeline),
+        PREVIOUS_ID: F.lag(TXN_ID).over(timeline),
+        _TWO_GAPS: F.col(SECOND) - F.lag(SECOND, 2).over(timeline),
+    }
+    gap, two_gaps = F.col(GAP), F.col(_TWO_GAPS)
+    within_reach = {
+        GAP: F.when(gap <= reach_s, gap),
+        PREVIOUS_ID: F.when(gap.between(1, reach_s), F.col(PREVIOUS_ID)),
+        PREVIOUS_GAP: F.when((gap > 0) & (two_gaps <= reach_s), two_gaps - gap),
+    }
+    own_rows = rows.withColumns(previous).where(_IS_OWN).withColumns(within_reach)
+    return own_rows.drop(_SLICE, _IS_OWN, _TWO_GAPS, SALT, SHARES)
+
+
+def _in_slices(df: DataFrame, reach_s: int, keys: Sequence[str]) -> DataFrame:
+    """Put each row in its own slice of time, and a copy in the next one if that is within reach."""
+    width_s = max(_SLICE_WIDTH_S, reach_s)
+    own, last = time_slice(F.col(SECOND), width_s), time_slice(F.col(SECOND) + reach_s, width_s)
     return (
-        df.where(has_key(df, keys))
-        .groupBy(*keys, transaction_second(df).alias(SECOND))
-        .agg(F.min(TXN_ID).alias("first_id"), F.max(TXN_ID).alias("last_id"))
-        .withColumn("slice", F.explode(F.sequence(own_slice, last_slice_in_reach)))
-        .withColumns({f"before_{i}": F.lag(instant, i).over(timeline) for i in range(1, depth + 1)})
-        .where(F.col("slice") == own_slice)
-        .withColumn(GAP, second - F.col("before_1")[SECOND])
-        .drop("slice")
+        df.withColumn(SECOND, F.when(has_key(df, keys), transaction_second(df)))
+        .withColumn(_SLICE, F.explode_outer(F.sequence(own, last)))
+        .withColumn(_IS_OWN, F.col(_SLICE).eqNullSafe(own))
     )
 
 
-def short_gaps(df: DataFrame, max_gap_s: int, keys: Sequence[str] = REPEAT_KEY) -> DataFrame:
-    """The rows whose gap is 1 to `max_gap_s` seconds.
+def _in_shares(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Deal the rows of each hot slice into shares, and give each share the rows it looks back on.
 
-    Returns `txn_id`, `previous_txn_id`, `clock_second` and `gap_seconds`. Only the first row of an
-    instant can qualify; the others follow it with a gap of 0.
+    A row follows either the last row of an earlier second or, with a gap of 0, the first row of its
+    own. So a share needs only the first and last id of each second. That is a number of narrow rows
+    which the slice's width bounds, however many rows the slice has.
     """
-    return (
-        instants(df, max_gap_s, keys)
-        .where(F.col(GAP) <= max_gap_s)
-        .select(
-            F.col("first_id").alias(TXN_ID),
-            F.col("before_1.last_id").alias("previous_txn_id"),
-            SECOND,
-            GAP,
-        )
+    ends = F.array_distinct(F.array(F.min(TXN_ID), F.max(TXN_ID)))
+    seconds = hot.hot_rows(rows).groupBy(*hot.keys, SECOND).agg(ends.alias(TXN_ID))
+    borrowed = (
+        hot.with_shares(seconds)
+        .withColumn(TXN_ID, F.explode(TXN_ID))
+        .withColumn(SALT, every_share())
+        .where(F.col(SALT) != share_of(TXN_ID))
+        .withColumn(_IS_OWN, F.lit(False))
     )
+    dealt = hot.with_shares(rows).withColumn(SALT, share_of(TXN_ID))
+    return dealt.unionByName(borrowed, allowMissingColumns=True)
+
+
+def short_gaps(df: DataFrame, max_gap_s: int, keys: Sequence[str] = REPEAT_KEY) -> DataFrame:
+    """(`txn_id`, `previous_txn_id`, `clock_second`, `gap_seconds`) for gaps of 1 to `max_gap_s`."""
+    gapped = with_previous_charge(df.where(has_key(df, keys)), max_gap_s, keys)
+    return gapped.where(F.col(GAP) > 0).select(TXN_ID, PREVIOUS_ID, SECOND, GAP)
 
 
 def with_short_gap(df: DataFrame, max_gap_s: int, keys: Sequence[str] = REPEAT_KEY) -> DataFrame:
     """Add `gap_seconds`: the row's gap if it is at most `max_gap_s`, and otherwise 0."""
-    gaps = short_gaps(df, max_gap_s, keys).select(TXN_ID, GAP)
-    return df.join(gaps, TXN_ID, "left").select(*df.columns, F.coalesce(GAP, F.lit(0)).alias(GAP))
+    gapped = with_previous_charge(df, max_gap_s, keys)
+    return gapped.select(*df.columns, F.coalesce(GAP, F.lit(0)).alias(GAP))
 
 
 def recurrence_counts(df: DataFrame, keys: Sequence[str] = REPEAT_KEY) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardsieve.operators.skew import split_off_hot_keys
+from cardsieve.operators.skew import HotKeys, balance_sample
 from cardsieve.runtime import checkpoint, shuffle_partitions, small_table
 
 Columns = Mapping[str, Column]
@@ -46,9 +46,12 @@ def with_running(
     sums, lasts = sums or {}, lasts or {}
     if few_groups or not keys:
         return _in_ranges(df, keys, order, sums, lasts)
-    ordinary, hot = split_off_hot_keys(df, keys)
-    result = ordinary.withColumns(_over(Window.partitionBy(*keys).orderBy(*order), sums, lasts))
-    return result if hot is None else result.unionByName(_in_ranges(hot, keys, order, sums, lasts))
+    running = _over(Window.partitionBy(*keys).orderBy(*order), sums, lasts)
+    hot = HotKeys.find(balance_sample(df), keys)
+    if hot is None:
+        return df.withColumns(running)
+    ordinary = hot.ordinary_rows(df).withColumns(running)
+    return ordinary.unionByName(_in_ranges(hot.hot_rows(df), keys, order, sums, lasts))
 
 
 def _over(window: WindowSpec, sums: Columns, lasts: Columns) -> dict[str, Column]:

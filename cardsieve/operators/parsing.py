@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.once import computed_once
 from cardsieve.functions.times import (
     DATE_FORMATS,
     ISO_TIME,
@@ -20,6 +21,8 @@ from cardsieve.schema import TIME, TXN_ID
 
 Formats = Mapping[str, TextFormat]
 
+_PARSED = "_parsed"
+
 
 def _unparsed(df: DataFrame, formats: Formats) -> Formats:
     require_columns(df, formats)
@@ -44,8 +47,14 @@ def parse_columns(df: DataFrame, formats: Formats = TIME_AND_DATE_FORMATS) -> Da
 
     `malformed_rows` returns the other rows.
     """
-    parsed = {name: form.parse(F.col(name)) for name, form in _unparsed(df, formats).items()}
-    return df.where(~is_malformed(df, formats)).withColumns(parsed)
+    formats = _unparsed(df, formats)
+    if not formats:
+        return df
+    values = F.struct(*(form.parse(F.col(name)).alias(name) for name, form in formats.items()))
+    rows, parsed = df.withColumn(_PARSED, computed_once(values)), F.col(_PARSED)
+    for name in formats:
+        rows = rows.where(F.col(name).isNull() | parsed[name].isNotNull())
+    return rows.withColumns({name: parsed[name] for name in formats}).drop(_PARSED)
 
 
 def parse_transaction_time(df: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ from cardsieve.functions.times import clock_time
 from cardsieve.operators.cleaning import MULTI_SWIPE_LIMIT_S
 from cardsieve.operators.gaps import (
     GAP,
+    PREVIOUS_GAP,
+    PREVIOUS_ID,
     SECOND,
     can_repeat,
     has_key,
-    instants,
-    short_gaps,
     transaction_second,
+    with_previous_charge,
 )
 from cardsieve.operators.ordered import with_running
 from cardsieve.runtime import checkpoint
@@ -24,9 +25,10 @@ REPEAT_WINDOW_S = 1800
 
 def short_repeats(df: DataFrame, within_s: int = REPEAT_WINDOW_S) -> DataFrame:
     """The charges that repeat an earlier one after at least 1 and under `within_s` seconds."""
-    return df.join(short_gaps(df, within_s - 1), TXN_ID).select(
+    gapped = with_previous_charge(df.where(has_key(df)), within_s - 1)
+    return gapped.where(F.col(GAP) > 0).select(
         TXN_ID,
-        "previous_txn_id",
+        PREVIOUS_ID,
         *REPEAT_KEY,
         TYPE,
         GAP,
@@ -39,26 +41,19 @@ def multi_swipe_bursts(df: DataFrame, max_gap_s: int = MULTI_SWIPE_LIMIT_S) -> D
 
     A repeat in the same second is no multi-swipe, so it ends a burst and may start the next.
     """
-    previous, earlier = F.col("before_1"), F.col("before_2")
-    previous_is_swipe = (previous["first_id"] == previous["last_id"]) & (
-        previous[SECOND] - earlier[SECOND] <= max_gap_s
-    )
+    follows_swipe = F.col(PREVIOUS_GAP).between(1, max_gap_s).eqNullSafe(True)
+    previous = F.struct(PREVIOUS_ID, (F.col(SECOND) - F.col(GAP)).alias(SECOND))
     swipes = checkpoint(
-        instants(df, 2 * max_gap_s, depth=2)
-        .where(F.col(GAP) <= max_gap_s)
-        .select(
-            *REPEAT_KEY,
-            SECOND,
-            "first_id",
-            F.when(~previous_is_swipe.eqNullSafe(True), previous).alias("opener"),
-        )
+        with_previous_charge(df.where(has_key(df)), 2 * max_gap_s)
+        .where(F.col(GAP).between(1, max_gap_s))
+        .select(*REPEAT_KEY, SECOND, TXN_ID, F.when(~follows_swipe, previous).alias("opener"))
     )
     chained = with_running(swipes, REPEAT_KEY, [SECOND], lasts={"last_opener": F.col("opener")})
     opener = F.coalesce("opener", "last_opener")
     bursts = chained.groupBy(
-        opener["last_id"].alias("first_txn_id"), opener[SECOND].alias("start"), *REPEAT_KEY
+        opener[PREVIOUS_ID].alias("first_txn_id"), opener[SECOND].alias("start"), *REPEAT_KEY
     ).agg(
-        F.max_by("first_id", SECOND).alias("last_txn_id"),
+        F.max_by(TXN_ID, SECOND).alias("last_txn_id"),
         F.max(SECOND).alias("end"),
         F.count("*").alias("n_repeats"),
     )

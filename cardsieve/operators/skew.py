@@ -1,29 +1,94 @@
-"""Joins by key that stay balanced when one key holds a large share of the rows.
+"""Finding hot keys, and work by key that stays balanced when one key holds many of the rows.
 
-Adaptive execution splits a skewed join only when neither side comes straight from an aggregate,
-which is exactly what "attach each group's total to its rows" needs. These operators salt instead.
+Adaptive execution never splits a window's group, and splits a skewed join only when neither side
+comes straight from an aggregate. These operators find the hot keys first and salt only those, so
+ordinary keys keep their plain plan.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-from cardsieve.runtime import checkpoint, shuffle_partitions
+from cardsieve.runtime import shuffle_partitions, small_table
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-# A share is at least 10,000 rows, and a key with two or more shares is hot.
+# A share is a sixteenth of a shuffle task's fair load, but at least 10,000 rows. A key that fills
+# two or more shares is hot.
 SAMPLE_FRACTION = 0.001
-_SAMPLED_ROWS_PER_SHARE = 10
+_MIN_SAMPLED_ROWS_PER_SHARE = 10
+_SHARES_PER_TASK = 16
+
+SALT = "_salt"
+SHARES = "_shares"
 
-_SALT = "_salt"
-_SHARES = "_shares"
 _KEY_HASH = "_key_hash"
 _WORD_BYTES = 8
 
 
+def balance_sample(df: DataFrame) -> DataFrame:
+    """The rows from which `HotKeys` are found. They affect only the balance, never a result."""
+    return df.sample(SAMPLE_FRACTION, seed=0)
+
+
+def share_of(spread_by: str) -> Column:
+    """The share, from 0, that a row of `HotKeys.with_shares` falls in."""
+    return F.pmod(F.xxhash64(spread_by), SHARES)
+
+
+def every_share() -> Column:
+    """Generator: one copy of a row of `HotKeys.with_shares` for each share of its key."""
+    return F.explode(F.sequence(F.lit(0), F.col(SHARES) - 1))
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that are too frequent for one task, null ones included.
+
+    `table` holds a hash and a number of shares for each. Since a hot key fills two shares, it has
+    at most eight rows per shuffle task whatever the data, which makes it safe to broadcast.
+    """
+
+    keys: Sequence[str]
+    table: DataFrame
+
+    @classmethod
+    def find(cls, sample: DataFrame, keys: Sequence[str]) -> Self | None:
+        """The hot keys of the table that a `balance_sample` was drawn from; None if it has none."""
+        spark = sample.sparkSession
+        n_shares = _SHARES_PER_TASK * shuffle_partitions(spark)
+        counts = dict(
+            sample.rollup(F.xxhash64(*keys).alias(_KEY_HASH))
+            .count()
+            .where(F.col("count") >= 2 * _MIN_SAMPLED_ROWS_PER_SHARE)
+            .orderBy(F.desc("count"))
+            .take(n_shares // 2 + 1)
+        )
+        share = max(counts.pop(None, 0) / n_shares, _MIN_SAMPLED_ROWS_PER_SHARE)
+        hot = [(key_hash, int(n / share)) for key_hash, n in counts.items() if n >= 2 * share]
+        if not hot:
+            return None
+        return cls(keys, small_table(spark, hot, f"{_KEY_HASH} bigint, {SHARES} bigint"))
+
+    def with_shares(self, df: DataFrame) -> DataFrame:
+        """Add the number of shares to cut each row's key into; 1 for an ordinary key."""
+        return self._join(df, "left").withColumn(SHARES, F.coalesce(SHARES, F.lit(1)))
+
+    def hot_rows(self, df: DataFrame) -> DataFrame:
+        return self._join(df, "left_semi")
+
+    def ordinary_rows(self, df: DataFrame) -> DataFrame:
+        return self._join(df, "left_anti")
+
+    def _join(self, df: DataFrame, how: str) -> DataFrame:
+        hashed = df.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
+        return hashed.join(F.broadcast(self.table), _KEY_HASH, how).drop(_KEY_HASH)
+
+
 def with_group_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -34,20 +99,27 @@ def with_group_totals(
 ) -> DataFrame:
     """Attach to each row the sums and minima of its group; null for rows with a null key.
 
-    `spread_by` names a column that varies within a group. Its hash cuts each group into as many
-    shares as there are shuffle tasks. Only the shares' subtotals ever meet in one task.
+    Ordinary groups take one shuffle and a plain window. `spread_by` names a column that varies
+    within a group. Its hash cuts each hot group into shares, and only their subtotals meet in one
+    task. `df` is read several times, so it should be a scan or a checkpoint.
     """
     totals = {name: (F.sum, value) for name, value in (sums or {}).items()}
     totals |= {name: (F.min, value) for name, value in (mins or {}).items()}
     group = Window.partitionBy(*keys)
-    salt = F.pmod(F.xxhash64(spread_by), shuffle_partitions(df.sparkSession))
-    salted = df.withColumn(_SALT, salt)
+    has_key = F.least(F.lit(True), *(F.col(name).isNotNull() for name in keys))
+    whole = {name: F.when(has_key, of(value).over(group)) for name, (of, value) in totals.items()}
+    hot = HotKeys.find(balance_sample(df), keys)
+    if hot is None:
+        return df.withColumns(whole)
+
+    salted = hot.with_shares(df).where(F.col(SHARES) > 1).withColumn(SALT, share_of(spread_by))
     shares = (
-        salted.groupBy(*keys, _SALT)
-        .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
-        .withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
+        salted.groupBy(*keys, SALT)
+        .agg(*(of(value).alias(name) for name, (of, value) in totals.items()))
+        .withColumns({name: of(name).over(group) for name, (of, _) in totals.items()})
     )
-    return salted.join(shares, [*keys, _SALT], "left").select(*df.columns, *totals)
+    hot_rows = salted.join(shares, [*keys, SALT], "left").drop(SALT, SHARES)
+    return hot.ordinary_rows(df).withColumns(whole).unionByName(hot_rows)
 
 
 def measure_bytes(df: DataFrame) -> int:
@@ -84,44 +156,9 @@ def look_up(
     if measure_bytes(lookup) <= broadcast_limit_bytes:
         return df.join(F.broadcast(lookup), keys, "left").select(columns)
 
-    hot = _hot_keys(df, keys)
-    shares = F.coalesce(_SHARES, F.lit(1))
-    salted = _join_hot(df, hot, keys, "left").withColumn(
-        _SALT, F.pmod(F.xxhash64(spread_by), shares)
-    )
-    copies = _join_hot(lookup, hot, keys, "left").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), shares - 1))
-    )
-    return salted.join(copies, [*keys, _SALT], "left").select(columns)
-
-
-def split_off_hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the keys that fit in a task, and those of the hot keys if there are any."""
-    hot = _hot_keys(df, keys)
-    if hot.isEmpty():
-        return df, None
-    return _join_hot(df, hot, keys, "left_anti"), _join_hot(df, hot, keys, "left_semi")
-
-
-def _hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the most frequent keys, null ones included, with the shares that each needs.
-
-    There is at most one per shuffle task, as any further key has fewer rows than a task gets
-    anyway. They come from a sample, which affects only the balance and never a result.
-    """
-    n_tasks = shuffle_partitions(df.sparkSession)
-    return checkpoint(
-        df.select(*keys)
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
-        .agg(F.floor(F.count("*") / _SAMPLED_ROWS_PER_SHARE).alias(_SHARES))
-        .where(F.col(_SHARES) > 1)
-        .orderBy(F.desc(_SHARES))
-        .limit(n_tasks)
-        .withColumn(_SHARES, F.least(_SHARES, F.lit(n_tasks)))
-    )
-
-
-def _join_hot(df: DataFrame, hot: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    hashed = df.withColumn(_KEY_HASH, F.xxhash64(*keys))
-    return hashed.join(F.broadcast(hot), _KEY_HASH, how).drop(_KEY_HASH)
+    hot = HotKeys.find(balance_sample(df), keys)
+    if hot is None:
+        return df.join(lookup, keys, "left").select(columns)
+    salted = hot.with_shares(df).withColumn(SALT, share_of(spread_by))
+    copies = hot.with_shares(lookup).withColumn(SALT, every_share())
+    return salted.join(copies, [*keys, SALT], "left").select(columns)

@@ -20,7 +20,7 @@ def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows as a lazy plan that saves nothing, to build further queries on."""
+    """The clean rows as a plan that saves nothing, to build further queries on."""
     return cleaning.deduplicate(card_txns(spark, data_dir))
 
 
@@ -28,6 +28,25 @@ CLEAN_TRANSACTIONS_SQL = f"WITH {sql.CLEANING} SELECT txn_id, {sql.RECORD_COLUMN
 DEDUPLICATE_SQL = CLEAN_TRANSACTIONS_SQL
 
 
+def drop_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded rows without reversals, and otherwise unchanged."""
+    return cleaning.drop_reversals(card_txns(spark, data_dir))
+
+
+DROP_REVERSALS_SQL = "SELECT * FROM card_txns WHERE transaction_type IS DISTINCT FROM 'REVERSAL'"
+
+
+def drop_multi_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded rows without those that repeat a charge within three minutes, of any type."""
+    return cleaning.drop_multi_swipes(card_txns(spark, data_dir))
+
+
+DROP_MULTI_SWIPES_SQL = f"""
+WITH {sql.CLEANING}
+SELECT * FROM card_txns WHERE txn_id NOT IN (SELECT txn_id FROM gapped WHERE gap BETWEEN 1 AND 180)
+"""
+
+
 def deduplicate_same_instant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean more strictly: also remove repeats in the very same second."""
     strict = cleaning.SwipeRule(drop_same_instant=True)

@@ -7,7 +7,7 @@ from cardsieve.functions.times import month_text
 from cardsieve.operators import metrics
 from cardsieve.operators.parsing import transaction_time
 from cardsieve.queries import sql_parts as sql
-from cardsieve.queries.tables import scan_card_txns
+from cardsieve.queries.tables import card_txns
 from cardsieve.schema import CATEGORY
 
 _JUDGED = f"""
@@ -65,7 +65,7 @@ FROM (VALUES ('raw'), ('hard')) AS curves(curve) LEFT JOIN areas USING (curve)
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count transactions by true class and by whether their score is above one half."""
-    return metrics.confusion_matrix(scan_card_txns(spark, data_dir))
+    return metrics.confusion_matrix(card_txns(spark, data_dir))
 
 
 CONFUSION_MATRIX_SQL = f"""
@@ -79,7 +79,7 @@ GROUP BY ALL
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give precision and recall at every distinct score."""
-    return metrics.precision_recall_curve(scan_card_txns(spark, data_dir))
+    return metrics.precision_recall_curve(card_txns(spark, data_dir))
 
 
 PRECISION_RECALL_CURVE_SQL = f"""
@@ -90,7 +90,7 @@ SELECT n_flagged, threshold, tp, "precision", recall FROM points UNION ALL SELEC
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give true-positive and false-positive rates at every distinct score."""
-    return metrics.roc_curve(scan_card_txns(spark, data_dir))
+    return metrics.roc_curve(card_txns(spark, data_dir))
 
 
 ROC_CURVE_SQL = f"""
@@ -101,7 +101,7 @@ SELECT n_flagged, threshold, recall AS tpr, fpr FROM points UNION ALL SELECT 0,
 
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the area under the precision-recall curve, for raw scores and hard predictions."""
-    return metrics.pr_auc(scan_card_txns(spark, data_dir))
+    return metrics.pr_auc(card_txns(spark, data_dir))
 
 
 PR_AUC_SQL = _raw_and_hard_sql("pr_auc")
@@ -109,7 +109,7 @@ PR_AUC_SQL = _raw_and_hard_sql("pr_auc")
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the area under the ROC curve, for raw scores and hard predictions."""
-    return metrics.roc_auc(scan_card_txns(spark, data_dir))
+    return metrics.roc_auc(card_txns(spark, data_dir))
 
 
 ROC_AUC_SQL = _raw_and_hard_sql("roc_auc")
@@ -117,12 +117,12 @@ ROC_AUC_SQL = _raw_and_hard_sql("roc_auc")
 
 def approx_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate both areas cheaply, for scores with very many distinct values."""
-    return metrics.approx_curve_areas(scan_card_txns(spark, data_dir))
+    return metrics.approx_curve_areas(card_txns(spark, data_dir))
 
 
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the score is weak: counts and both areas per category, entry mode and month."""
-    transactions = scan_card_txns(spark, data_dir)
+    transactions = card_txns(spark, data_dir)
     segments = {
         CATEGORY: F.col(CATEGORY),
         "entry_mode": F.col("entry_mode"),
@@ -144,7 +144,7 @@ FROM (SELECT curve, {sql.CONFUSION_CELLS} FROM scored GROUP BY curve) LEFT JOIN
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the score cut that best balances caught fraud and false alarms."""
-    return metrics.best_threshold(scan_card_txns(spark, data_dir))
+    return metrics.best_threshold(card_txns(spark, data_dir))
 
 
 BEST_THRESHOLD_SQL = f"""
@@ -157,7 +157,7 @@ FROM points WHERE frauds > 0 ORDER BY f1 DESC, threshold DESC LIMIT 1
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the score can be read as a probability, in 20 bands."""
-    return metrics.score_calibration(scan_card_txns(spark, data_dir))
+    return metrics.score_calibration(card_txns(spark, data_dir))
 
 
 SCORE_CALIBRATION_SQL = f"""

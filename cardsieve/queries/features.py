@@ -125,6 +125,16 @@ ENCODE_NEW_TRANSACTIONS_SQL = _encoded_sql(
 )
 
 
+def with_cvv_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded transaction, and whether the check code given at the sale is the card's."""
+    return features.with_cvv_match(card_txns(spark, data_dir))
+
+
+WITH_CVV_MATCH_SQL = """
+SELECT *, coalesce(entered_cvv = card_cvv, false) AS entered_cvv_match FROM card_txns
+"""
+
+
 def cyclical_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode each clean row's day, weekday and month on a circle. Saves a five-row `preview`."""
     transactions = card_txns(spark, data_dir)

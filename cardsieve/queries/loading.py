@@ -11,13 +11,19 @@ from cardsieve.plans.load import import_table, run_load
 from cardsieve.plans.stages import model_report, run_stages, stage_report
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS, Workspace
 from cardsieve.queries import sql_parts as sql
-from cardsieve.queries.tables import card_txns, output_folder, output_store, read_table
+from cardsieve.queries.tables import (
+    card_txns,
+    output_folder,
+    output_store,
+    read_table,
+    spread_card_txns,
+)
 from cardsieve.runtime import scratch_folder
 from cardsieve.schema import RECORD_TYPES
 from cardsieve.sources import archives, csv_files, json_lines
 from cardsieve.sources.csv_pieces import read_csv_texts
 from cardsieve.sources.landing import land_files, land_lines
-from cardsieve.sources.records import RAW_TEXT, rejected
+from cardsieve.sources.records import RAW_TEXT, accepted, rejected
 
 
 def _archive_folder(spark: SparkSession, data_dir: str) -> str:
@@ -78,6 +84,11 @@ def archive_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.archive_load_report(read_table(spark, data_dir, "txn_archives"))
 
 
+def read_zipped_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives' accepted records with their archive and line, to trace a row to its export."""
+    return accepted(archives.parse_archives(read_table(spark, data_dir, "txn_archives")))
+
+
 def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what a load of the archives would reject, by reason, to take up with the sender."""
     records = archives.parse_archives(read_table(spark, data_dir, "txn_archives"))
@@ -124,7 +135,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the transactions as CSV, and return the rows read back from those files."""
-    return export_csv(card_txns(spark, data_dir), output_store(spark, out_dir))
+    return export_csv(spread_card_txns(spark, data_dir), output_store(spark, out_dir))
 
 
 def normalize_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.operators import columns, drift, histograms, profile, sketches
 from cardsieve.operators.cleaning import deduplicate, preview_clean
 from cardsieve.queries import sql_parts as sql
-from cardsieve.queries.tables import card_txns, incoming, output_folder, scan_card_txns
+from cardsieve.queries.tables import card_txns, incoming, output_folder, spread_card_txns
 from cardsieve.schema import LEAKAGE_COLUMNS, TRANSACTION_TYPES, TXN_ID
 from cardsieve.sources.store import save_stage
 
@@ -15,7 +15,7 @@ _KINDS = {"bigint": "numeric", "double": "numeric", "boolean": "boolean", "strin
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the loaded table's rows and columns."""
-    return profile.table_shape(scan_card_txns(spark, data_dir))
+    return profile.table_shape(card_txns(spark, data_dir))
 
 
 TABLE_SHAPE_SQL = f"SELECT count(*) AS n_rows, {len(TRANSACTION_TYPES)} AS n_cols FROM card_txns"
@@ -34,7 +34,7 @@ WITH {sql.CLEANING} SELECT txn_id, {sql.RECORD_COLUMNS} FROM clean ORDER BY txn_
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the loaded transactions in 100 equal-width bins of amount."""
-    return histograms.amount_histogram(scan_card_txns(spark, data_dir))
+    return histograms.amount_histogram(card_txns(spark, data_dir))
 
 
 AMOUNT_HISTOGRAM_SQL = """
@@ -53,7 +53,7 @@ FROM bins LEFT JOIN binned USING (bin) GROUP BY ALL
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the loaded table: its shape, and missing and distinct values per column."""
-    return profile.column_cardinality(card_txns(spark, data_dir))
+    return profile.column_cardinality(spread_card_txns(spark, data_dir))
 
 
 COLUMN_CARDINALITY_SQL = _WITHOUT_NANS + sql.union_all(
@@ -66,7 +66,7 @@ COLUMN_CARDINALITY_SQL = _WITHOUT_NANS + sql.union_all(
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct values per column, and decide exactly which are empty or small."""
-    return sketches.approx_column_cardinality(scan_card_txns(spark, data_dir))
+    return sketches.approx_column_cardinality(card_txns(spark, data_dir))
 
 
 def prune_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,14 +87,22 @@ PRUNE_COLUMNS_SQL = _WITHOUT_NANS + sql.union_all(
 )
 
 
+def drop_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded table without the identifiers that would let a model memorise customers."""
+    return columns.drop_leakage(card_txns(spark, data_dir))
+
+
+DROP_LEAKAGE_SQL = f"SELECT * EXCLUDE ({', '.join(LEAKAGE_COLUMNS)}) FROM card_txns"
+
+
 def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded table without the columns that hold only nulls and NaN."""
-    return columns.drop_empty_columns(scan_card_txns(spark, data_dir))
+    return columns.drop_empty_columns(card_txns(spark, data_dir))
 
 
 def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded table's numeric columns."""
-    return columns.select_by_type(scan_card_txns(spark, data_dir), "numeric")
+    return columns.select_by_type(card_txns(spark, data_dir), "numeric")
 
 
 _NUMERIC = [name for name, kind in TRANSACTION_TYPES.items() if _KINDS[kind] == "numeric"]
@@ -118,7 +126,7 @@ CLASSIFY_CATEGORICALS_SQL = f"WITH {sql.CLEANING}\n" + sql.union_all(
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each numeric feature for fraudulent, honest and unlabelled transactions."""
-    return profile.numeric_profile(scan_card_txns(spark, data_dir))
+    return profile.numeric_profile(card_txns(spark, data_dir))
 
 
 NUMERIC_PROFILE_SQL = sql.union_all(
@@ -136,7 +144,7 @@ NUMERIC_PROFILE_SQL = sql.union_all(
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cuts of 256 equally filled bins for the skewed numeric features."""
-    return sketches.approx_numeric_quantiles(scan_card_txns(spark, data_dir))
+    return sketches.approx_numeric_quantiles(card_txns(spark, data_dir))
 
 
 def fraud_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +171,7 @@ FRAUD_RATE_BY_FEATURE_SQL = f"WITH {sql.CLEANING}\n" + sql.union_all(
 
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which columns the feed differs from the stored rows, to tell when to refit."""
-    return drift.column_drift(card_txns(spark, data_dir), incoming(spark, data_dir))
+    return drift.column_drift(spread_card_txns(spark, data_dir), incoming(spark, data_dir))
 
 
 def _level_sql(name: str) -> str:

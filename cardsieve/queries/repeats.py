@@ -6,7 +6,7 @@ from cardsieve.operators import gaps, histograms, instruments, repeats, sketches
 from cardsieve.operators.cleaning import deduplicate
 from cardsieve.operators.ordered import with_position, write_in_order
 from cardsieve.queries import sql_parts as sql
-from cardsieve.queries.tables import card_txns, output_store, scan_card_txns
+from cardsieve.queries.tables import card_txns, output_store
 from cardsieve.runtime import checkpoint
 from cardsieve.schema import REPEAT_KEY, TIME, TXN_ID
 
@@ -14,7 +14,7 @@ from cardsieve.schema import REPEAT_KEY, TIME, TXN_ID
 def sort_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all rows in order of account, merchant, amount and time; return each one's position."""
     with output_store(spark, out_dir).update() as update:
-        ordered = sorting.sort_transactions(scan_card_txns(spark, data_dir))
+        ordered = sorting.sort_transactions(card_txns(spark, data_dir))
         written = write_in_order(ordered, update.new_folder("sorted"))
     return with_position(written, "sort_position").select(TXN_ID, "sort_position")
 
@@ -29,7 +29,7 @@ FROM ({sql.timed("card_txns")})
 
 def recurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each account was charged the same amount by the same merchant."""
-    return gaps.recurrence_counts(scan_card_txns(spark, data_dir))
+    return gaps.recurrence_counts(card_txns(spark, data_dir))
 
 
 RECURRENCE_COUNTS_SQL = f"""
@@ -40,7 +40,7 @@ FROM ({sql.timed("card_txns")}) WHERE keyed GROUP BY ALL
 
 def with_recurrence_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded transaction, whole, with the number of charges that share its key."""
-    return gaps.with_recurrence_count(scan_card_txns(spark, data_dir))
+    return gaps.with_recurrence_count(card_txns(spark, data_dir))
 
 
 WITH_RECURRENCE_COUNT_SQL = f"""
@@ -51,12 +51,12 @@ FROM card_txns LEFT JOIN ({RECURRENCE_COUNTS_SQL}) USING ({sql.KEY})
 
 def frequent_repeat_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the account, merchant and amount combinations that recur most, from a sketch."""
-    return sketches.frequent_repeat_keys(scan_card_txns(spark, data_dir))
+    return sketches.frequent_repeat_keys(card_txns(spark, data_dir))
 
 
 def swipe_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every transaction its recurrence count and the time since the last matching charge."""
-    charges = scan_card_txns(spark, data_dir).select(TXN_ID, *REPEAT_KEY, TIME)
+    charges = card_txns(spark, data_dir).select(TXN_ID, *REPEAT_KEY, TIME)
     return gaps.with_swipe_gap(charges).drop(*REPEAT_KEY, TIME)
 
 
@@ -130,7 +130,7 @@ FROM numbered GROUP BY {sql.KEY}, burst HAVING count(*) > 1
 
 def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the charge that each reversal undoes, and reversals that undo nothing or undo twice."""
-    return repeats.match_reversals(scan_card_txns(spark, data_dir))
+    return repeats.match_reversals(card_txns(spark, data_dir))
 
 
 MATCH_REVERSALS_SQL = f"""
@@ -169,6 +169,14 @@ FROM spaced GROUP BY ALL HAVING count(*) > 1
 """
 
 
+def with_instrument_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded transaction with its payment card's id, to look up a shared card's charges."""
+    return instruments.with_instrument_id(card_txns(spark, data_dir))
+
+
+WITH_INSTRUMENT_ID_SQL = f"SELECT *, {sql.INSTRUMENT_ID} AS payment_instrument_id FROM card_txns"
+
+
 def accounts_per_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the clean transactions for payment cards that more than one account uses."""
     return instruments.accounts_per_instrument(deduplicate(card_txns(spark, data_dir)))

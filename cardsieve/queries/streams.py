@@ -9,11 +9,11 @@ from cardsieve.learning.classifier import PREDICTION, PROBABILITY, QUICK
 from cardsieve.plans.models import SCORES, publish_model
 from cardsieve.queries import sql_parts as sql
 from cardsieve.queries.tables import (
+    card_txns,
     featurable_rows,
     output_folder,
     output_store,
     read_table,
-    scan_card_txns,
     txn_feed,
 )
 from cardsieve.schema import TXN_ID
@@ -35,9 +35,11 @@ def stream_load_json_lines(
 ) -> DataFrame:
     """Load the JSON Lines exports as a stream of files, and account for each file's lines."""
     lines, store = read_table(spark, data_dir, "txn_json_lines"), output_store(spark, out_dir)
-    if not store.root.names("inbox"):
-        land_lines(lines, store.root.path("inbox"))
-    writer = ingest.load_json_lines_stream(store.root.path("inbox"), store)
+    landed = Store(spark, store.root.path("landed"))
+    if not landed.latest().number:
+        with landed.update() as update:
+            land_lines(lines, update.new_folder("inbox"))
+    writer = ingest.load_json_lines_stream(landed.latest().folder("inbox"), store)
     writer.trigger(availableNow=True).start().awaitTermination()
     report = ingest.load_report(store, export_key_of_path(F.col(FILE)).alias("export"))
     names = lines.select("file_name").distinct()
@@ -98,7 +100,7 @@ def stream_shared_instruments(
 ) -> DataFrame:
     """Raise an alert when a known payment card turns up on a further account."""
     store = output_store(spark, out_dir)
-    instruments.seed_known_pairs(scan_card_txns(spark, data_dir), store)
+    instruments.seed_known_pairs(card_txns(spark, data_dir), store)
     replay(txn_feed(spark, data_dir), instruments.shared_instruments_stream, store)
     return store.read(instruments.ALERTS)
 

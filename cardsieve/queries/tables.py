@@ -25,14 +25,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def scan_card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded transactions, for queries that do little with a row before aggregating it."""
+def card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_txns")
 
 
-def card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded transactions, in enough partitions to keep the cores busy."""
-    return spread(scan_card_txns(spark, data_dir), TXN_ID)
+def spread_card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`card_txns` in enough partitions to keep the cores busy, for costly work without a shuffle."""
+    return spread(card_txns(spark, data_dir), TXN_ID)
 
 
 def txn_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ before the far costlier parsing.
 """
 
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,9 @@ from pyspark.sql import functions as F
 from cardsieve.functions import json_text
 from cardsieve.functions.values import is_blank
 from cardsieve.operators.skew import with_group_totals
-from cardsieve.runtime import shuffle_partitions, small_table
+from cardsieve.runtime import shuffle_partitions
 from cardsieve.schema import RECORD_TYPES
+from cardsieve.sources.folders import listed_files, small_file_reader
 from cardsieve.sources.inference import field_types
 from cardsieve.sources.json_lines import infer_json_schema, parse_json_lines
 from cardsieve.sources.records import RAW_TEXT, REASON
@@ -28,12 +28,11 @@ LINE_NUMBER = "line_number"
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The `.zip` files in and below a folder, each with its path as `archive_id`."""
-    files = spark.read.load(
+    files = small_file_reader(spark).load(
         folder, "binaryFile", pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True
     )
     # Spark lists files of no bytes but does not scan them. They are failed uploads, to be reported.
-    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
-    empty = small_table(spark, paths, "path string").join(files.select("path"), "path", "left_anti")
+    empty = listed_files(files).join(files.select("path"), "path", "left_anti").hint("rebalance")
     return (
         files.select("path", "content")
         .unionByName(empty, allowMissingColumns=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions import csv_text
 from cardsieve.operators.skew import look_up
 from cardsieve.runtime import checkpoint
+from cardsieve.sources.folders import small_file_reader
 from cardsieve.sources.records import FILE
 
 CSV_TEXT = "csv_text"
@@ -30,7 +31,8 @@ def read_csv_texts(
     """(`file`, `csv_text`) for a folder: one row per small file, and several per large one."""
     path, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > whole_file_bytes
     small = (
-        spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+        small_file_reader(spark)
+        .text(folder, wholetext=True, recursiveFileLookup=True)
         .where(~is_large)
         .select(path.alias(FILE), F.col("value").alias(CSV_TEXT))
     )

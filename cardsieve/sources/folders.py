@@ -1,6 +1,28 @@
 """Small file operations through Hadoop, so that they work on any storage that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+from cardsieve.runtime import derived_session, small_table
+
+
+def small_file_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for folders of exports, which often hold very many files of a few kilobytes.
+
+    Spark counts each file as 4 MB at least, and would start a task for every 32 of them.
+    """
+    return derived_session(spark, {"spark.sql.files.openCostInBytes": "256k"}).read
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `path` of each file in the list that Spark already holds for a scan."""
+    spark = scan.sparkSession
+    # `DataFrame.inputFiles` would call the JVM once for each name.
+    strings = spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils
+    uris = filter(None, strings.join(", ", scan._jdf.inputFiles()).split(", "))
+    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in uris]
+    return small_table(spark, paths, "path string")
 
 
 class Folder:

@@ -71,7 +71,7 @@ def archives(spark):
 
 @pytest.fixture
 def folder(archives, tmp_path):
-    path = str(tmp_path / "new exports")
+    path = str(tmp_path / "new exports + 50% é")
     land_files(archives, "archive_id", "zip_bytes", ".zip", path)
     return path
 
@@ -121,6 +121,13 @@ def test_load_transactions_query(spark, small_tables, exported):
     assert_rows(loading.load_transactions(spark, small_tables), expected_table(exported))
 
 
+def test_records_with_their_origin_sort_into_the_loaded_table(spark, small_tables, exported):
+    found = loading.read_zipped_json_lines(spark, small_tables).collect()
+    in_order = sorted(found, key=lambda row: (row.archive_id, row.line_number))
+    numbered = [(txn_id, *row[2:]) for txn_id, row in enumerate(in_order, 1)]
+    assert_rows(numbered, expected_table(exported))
+
+
 def test_archive_load_report_query(spark, small_tables, exported):
     assert_rows(loading.archive_load_report(spark, small_tables), expected_report(exported))
 

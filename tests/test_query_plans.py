@@ -9,7 +9,8 @@ from cardsieve.operators.deliveries import distinct_deliveries
 from cardsieve.operators.features import FeatureEncoding
 from cardsieve.operators.splits import train_test_split
 from cardsieve.plans import months
-from cardsieve.queries.tables import read_table, scan_card_txns, txn_feed
+from cardsieve.queries.tables import card_txns, read_table, txn_feed
+from cardsieve.schema import REPEAT_KEY
 from cardsieve.sources.csv_files import parse_csv
 from cardsieve.sources.json_lines import parse_json_lines
 from cardsieve.sources.records import accepted
@@ -28,7 +29,7 @@ def as_if_large(spark):
 
 @pytest.fixture
 def transactions(spark, tiny_tables):
-    return scan_card_txns(spark, tiny_tables)
+    return card_txns(spark, tiny_tables)
 
 
 def plan(df) -> str:
@@ -40,10 +41,11 @@ def shuffle_keys(df) -> list[list[str]]:
     return [re.findall(r"(\w+)#\d+", exchange) for exchange in exchanges]
 
 
-def test_cleaning_never_shuffles_by_the_bare_repeat_key(transactions):
-    keys = shuffle_keys(cleaning.deduplicate(transactions))
-    assert len(keys) == 4
-    assert all(key == ["txn_id"] or len(key) == 4 for key in keys)
+def test_cleaning_shuffles_once_and_never_by_the_bare_repeat_key(transactions):
+    clean = cleaning.deduplicate(transactions)
+    (key,) = shuffle_keys(clean)
+    assert {*REPEAT_KEY, "_slice", "_salt"} <= set(key)
+    assert "Join" not in plan(clean) and plan(clean).count("RLIKE") == 1
 
 
 def test_gaps_read_only_their_columns_and_push_null_checks_down(transactions):
