@@ -18,6 +18,7 @@ from cardsieve.plans.workspace import TRANSACTIONS, Workspace
 from cardsieve.queries.catalog import all_queries
 from cardsieve.runtime import build_session
 from cardsieve.schema import RECORD_TYPES
+from cardsieve.sources.archives import archive_load_report, read_archives
 from cardsieve.sources.csv_files import read_csv
 from cardsieve.sources.json_lines import read_json_lines
 from cardsieve.sources.store import Store
@@ -35,6 +36,14 @@ def _loaded(spark: SparkSession, args: Args) -> DataFrame:
     return Workspace(spark, args.workspace).loaded.read(TRANSACTIONS)
 
 
+def _check(spark: SparkSession, args: Args) -> None:
+    """Before loading: save a `report` on a folder's archives; show the broken and repeated ones."""
+    store = Store(spark, args.store)
+    with store.update() as update:
+        update.replace("report", archive_load_report(read_archives(spark, args.archives)))
+    _show(store.read("report").where("NOT is_readable OR copy_of IS NOT NULL"))
+
+
 def _load(spark: SparkSession, args: Args) -> None:
     """Stage 1: load a folder of zipped JSON Lines into a workspace."""
     load.run_load(Workspace(spark, args.workspace), args.archives, args.infer_schema)
@@ -200,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
         if holds_rows:
             mode.add_argument("--input-ended", action="store_true", help="settle what still waits")
 
+    command("check", _check, "archives", "store")
     loading = command("load", _load, "archives", "workspace")
     command("link", _link, "table", "workspace")
     cleaning = command("clean", _clean, "workspace")

@@ -18,7 +18,7 @@ from cardsieve.queries.tables import (
     read_table,
     spread_card_txns,
 )
-from cardsieve.runtime import scratch_folder
+from cardsieve.runtime import scratch_folder, spread
 from cardsieve.schema import RECORD_TYPES
 from cardsieve.sources import archives, csv_files, json_lines
 from cardsieve.sources.csv_pieces import read_csv_texts
@@ -40,7 +40,8 @@ def _csv_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def _json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "txn_json_lines").select(F.col("line_text").alias(RAW_TEXT))
+    lines = spread(read_table(spark, data_dir, "txn_json_lines"), "line_id")
+    return lines.select(F.col("line_text").alias(RAW_TEXT))
 
 
 def load_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

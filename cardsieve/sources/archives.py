@@ -1,43 +1,66 @@
 """Zip archives of JSON Lines.
 
 The operators take a DataFrame with `zip_bytes` and a unique `archive_id` that gives the load order.
-A zip cannot be split, so one task inflates each archive; the lines are then spread over the cluster
-before the far costlier parsing.
+One task inflates each such archive. A large archive in a folder is never held in memory: its files
+are dealt out to many tasks, which stream them from storage. Either way the lines are then spread
+over the cluster before the far costlier parsing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cardsieve.functions import json_text
 from cardsieve.functions.values import is_blank
 from cardsieve.operators.skew import with_group_totals
-from cardsieve.runtime import shuffle_partitions
+from cardsieve.runtime import checkpoint, shuffle_partitions
 from cardsieve.schema import RECORD_TYPES
+from cardsieve.sources import unzip
 from cardsieve.sources.folders import listed_files, small_file_reader
 from cardsieve.sources.inference import field_types
 from cardsieve.sources.json_lines import infer_json_schema, parse_json_lines
 from cardsieve.sources.records import RAW_TEXT, REASON
-from cardsieve.sources.unzip import LINE_COLUMNS, unzip_lines
 
 ARCHIVE_ID = "archive_id"
 ZIP_BYTES = "zip_bytes"
 LINE_NUMBER = "line_number"
 
+WHOLE_ARCHIVE_BYTES = 32 * 1024 * 1024
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.zip` files in and below a folder, each with its path as `archive_id`."""
-    files = small_file_reader(spark).load(
+
+def _zip_files(spark: SparkSession, folder: str) -> DataFrame:
+    return small_file_reader(spark).load(
         folder, "binaryFile", pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True
     )
+
+
+def _contents(files: DataFrame, is_wanted: Column) -> DataFrame:
     # Spark lists files of no bytes but does not scan them. They are failed uploads, to be reported.
     empty = listed_files(files).join(files.select("path"), "path", "left_anti").hint("rebalance")
-    return (
-        files.select("path", "content")
-        .unionByName(empty, allowMissingColumns=True)
-        .toDF(ARCHIVE_ID, ZIP_BYTES)
-    )
+    wanted = files.where(is_wanted).select("path", "content")
+    return wanted.unionByName(empty, allowMissingColumns=True).toDF(ARCHIVE_ID, ZIP_BYTES)
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The `.zip` files of up to 2 GB each in and below a folder, with the path as `archive_id`."""
+    return _contents(_zip_files(spark, folder), F.lit(True))
+
+
+def _expand(
+    df: DataFrame, expand: Callable[..., Iterable[tuple]], arguments: list, columns: str
+) -> DataFrame:
+    """`archive_id` and `columns` for each row that `expand(*arguments)` yields inside a task."""
+    schema = StructType.fromDDL(f"{ARCHIVE_ID} {dict(df.dtypes)[ARCHIVE_ID]}, {columns}")
+    task = partial(unzip.expand_batches, expand, to_arrow_schema(schema))
+    return df.select(ARCHIVE_ID, *arguments).mapInArrow(task, schema)
+
+
+def _without_blanks(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col(LINE_NUMBER) == 0) | ~is_blank(F.col(RAW_TEXT)))
 
 
 def _unzip(archives: DataFrame) -> DataFrame:
@@ -45,9 +68,46 @@ def _unzip(archives: DataFrame) -> DataFrame:
 
     Line 0 has no text. It holds `n_files`, and a `reason` if the archive is not wholly readable.
     """
-    schema = f"{ARCHIVE_ID} {dict(archives.dtypes)[ARCHIVE_ID]}, {LINE_COLUMNS}"
-    lines = archives.select(ARCHIVE_ID, ZIP_BYTES).mapInArrow(unzip_lines, schema)
-    return lines.where((F.col(LINE_NUMBER) == 0) | ~is_blank(F.col(RAW_TEXT)))
+    return _without_blanks(_expand(archives, unzip.archive_lines, [ZIP_BYTES], unzip.LINE_COLUMNS))
+
+
+def _unzip_in_place(files: DataFrame, min_run_bytes: int) -> DataFrame:
+    """Like `_unzip` for archives that stay on storage, with one task per run of entries.
+
+    All runs are checked first. That tells whether an archive is sound as a whole, and at which line
+    each run starts. An archive has about as many runs as there are shuffle tasks, at most.
+    """
+    n_tasks = shuffle_partitions(files.sparkSession)
+    path = F.col(ARCHIVE_ID).alias("path")
+    run = [path, "first_entry", "end_entry"]
+    run_bytes = F.greatest(F.lit(min_run_bytes), F.ceil(F.col("length") / n_tasks))
+    archives = files.withColumnRenamed("path", ARCHIVE_ID)
+    runs = _expand(archives, unzip.entry_runs, [path, run_bytes.alias("size")], unzip.RUN_COLUMNS)
+    checked = checkpoint(
+        _expand(runs.repartition(n_tasks), unzip.checked_run, run, unzip.CHECKED_RUN_COLUMNS)
+    )
+    verdicts = checked.groupBy(ARCHIVE_ID).agg(
+        F.lit(0).alias(LINE_NUMBER),
+        F.when(F.count(REASON) == 0, F.sum("n_files")).otherwise(0).alias("n_files"),
+        F.min(REASON).alias(REASON),
+    )
+    archive = Window.partitionBy(ARCHIVE_ID)
+    lines_before = F.sum("n_lines").over(archive.orderBy("first_entry")) - F.col("n_lines")
+    sound = (
+        checked.withColumns({"lines_before": lines_before, REASON: F.min(REASON).over(archive)})
+        .where(F.col(REASON).isNull())
+        .repartition(n_tasks)
+    )
+    lines = _expand(sound, unzip.run_lines, [*run, "lines_before"], unzip.LINE_COLUMNS)
+    return _without_blanks(lines).unionByName(verdicts, allowMissingColumns=True)
+
+
+def _parse(unzipped: DataFrame, types: Mapping[str, str] | None) -> DataFrame:
+    lines = unzipped.where((F.col(LINE_NUMBER) > 0) | F.col(REASON).isNotNull())
+    n_ranges = shuffle_partitions(unzipped.sparkSession)
+    spread = lines.repartitionByRange(n_ranges, ARCHIVE_ID, LINE_NUMBER)
+    types = types or field_types(infer_json_schema(lines.repartition(ARCHIVE_ID, LINE_NUMBER)))
+    return parse_json_lines(spread.drop("n_files"), types)
 
 
 def parse_archives(
@@ -58,18 +118,21 @@ def parse_archives(
     The result is partitioned into even ranges of (`archive_id`, `line_number`). `types=None` infers
     the types in a first pass.
     """
-    lines = _unzip(archives).where((F.col(LINE_NUMBER) > 0) | F.col(REASON).isNotNull())
-    n_ranges = shuffle_partitions(archives.sparkSession)
-    spread = lines.repartitionByRange(n_ranges, ARCHIVE_ID, LINE_NUMBER)
-    types = types or field_types(infer_json_schema(lines.repartition(ARCHIVE_ID, LINE_NUMBER)))
-    return parse_json_lines(spread.drop("n_files"), types)
+    return _parse(_unzip(archives), types)
 
 
 def read_zipped_json_lines(
-    spark: SparkSession, folder: str, types: Mapping[str, str] | None = RECORD_TYPES
+    spark: SparkSession,
+    folder: str,
+    types: Mapping[str, str] | None = RECORD_TYPES,
+    whole_archive_bytes: int = WHOLE_ARCHIVE_BYTES,
 ) -> DataFrame:
-    """`parse_archives` for a folder of zip files."""
-    return parse_archives(read_archives(spark, folder), types)
+    """`parse_archives` for the `.zip` files of any size in and below a folder."""
+    files, is_large = _zip_files(spark, folder), F.col("length") > whole_archive_bytes
+    lines = _unzip(_contents(files, ~is_large))
+    if files.where(is_large).count():
+        lines = lines.unionByName(_unzip_in_place(files.where(is_large), whole_archive_bytes))
+    return _parse(lines, types)
 
 
 def archive_load_report(archives: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ def small_file_reader(spark: SparkSession) -> DataFrameReader:
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `path` of each file in the list that Spark already holds for a scan."""
     spark = scan.sparkSession
-    # `DataFrame.inputFiles` would call the JVM once for each name.
+    # `DataFrame.inputFiles` would call the JVM once for each name. A URI holds no spaces.
     strings = spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils
-    uris = filter(None, strings.join(", ", scan._jdf.inputFiles()).split(", "))
+    uris = filter(None, strings.join(" ", scan._jdf.inputFiles()).split(" "))
     paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in uris]
     return small_table(spark, paths, "path string")
 

@@ -10,17 +10,22 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINE_COLUMNS = "line_number bigint, raw_text string, n_files bigint, reason string"
+RUN_COLUMNS = "first_entry bigint, end_entry bigint"
+CHECKED_RUN_COLUMNS = f"{RUN_COLUMNS}, n_files bigint, n_lines bigint, reason string"
 
 _BATCH_CHARACTERS = 8 * 1024 * 1024
 _ROW_OVERHEAD = 64
+_READ_BYTES = 4 * 1024 * 1024
 
 # What `zipfile` raises for cut-off, corrupt, encrypted and unsupported archives, and for bad UTF-8.
 _DAMAGE = (
@@ -36,44 +41,135 @@ _DAMAGE = (
 )
 
 
-def _texts(archive: zipfile.ZipFile) -> Iterator[io.TextIOWrapper]:
-    for member in archive.infolist():
-        if not member.is_dir():
-            with io.TextIOWrapper(archive.open(member), encoding="utf-8", newline="\n") as text:
+class StorageError(Exception):
+    """A read failed. The task is to be retried, since the archive itself may well be sound."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file on shared storage whose read errors cannot be taken for damage to its content."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("an offset lies before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self._file.read_at(len(buffer), min(self._position, self._size))
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
+def _open(path: str) -> io.BufferedReader:
+    storage, name = FileSystem.from_uri(quote(path, "/:@").replace("s3a://", "s3://", 1))
+    return io.BufferedReader(_StoredFile(storage.open_input_file(name)), _READ_BYTES)
+
+
+def _texts(file: io.IOBase, entries: slice) -> Iterator[io.TextIOWrapper]:
+    archive = zipfile.ZipFile(file)
+    for entry in archive.infolist()[entries]:
+        if not entry.is_dir():
+            with io.TextIOWrapper(archive.open(entry), encoding="utf-8", newline="\n") as text:
                 yield text
 
 
-def _rows(content: bytes | None) -> Iterator[tuple]:
-    # The archive is read through once before any line is given out, so that a damaged one is
-    # rejected whole without ever being held in memory unpacked.
+def _check(file: io.IOBase, entries: slice) -> tuple[int, int, str | None]:
+    """Read entries through without keeping them: their files, their lines, and any damage."""
+    n_files = n_lines = 0
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        n_files = 0
-        for text in _texts(archive):
+        for text in _texts(file, entries):
+            lacks_line_end = False
+            while piece := text.read(_BATCH_CHARACTERS):
+                n_lines += piece.count("\n")
+                lacks_line_end = not piece.endswith("\n")
             n_files += 1
-            while text.read(_BATCH_CHARACTERS):
-                pass
+            n_lines += lacks_line_end
     except _DAMAGE as error:
-        yield 0, None, 0, f"unreadable archive: {error}"
-        return
-    yield 0, None, n_files, None
-    lines = (line for text in _texts(archive) for line in text)
-    for number, line in enumerate(lines, 1):
+        return 0, 0, f"unreadable archive: {error}"
+    return n_files, n_lines, None
+
+
+def _lines(file: io.IOBase, entries: slice, lines_before: int) -> Iterator[tuple]:
+    lines = (line for text in _texts(file, entries) for line in text)
+    for number, line in enumerate(lines, lines_before + 1):
         yield number, line.removesuffix("\n"), None, None
 
 
-def unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (key, zip bytes) rows into (key, `LINE_COLUMNS`) rows, in batches of bounded size."""
-    for batch in batches:
-        types = [batch.schema[0].type, pa.int64(), pa.string(), pa.int64(), pa.string()]
-        names = [batch.schema[0].name, "line_number", "raw_text", "n_files", "reason"]
-        rows, size = [], 0
-        for key, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for row in _rows(content.as_py()):
-                rows.append((key, *row))
-                size += _ROW_OVERHEAD + len(row[1] or "")
-                if size >= _BATCH_CHARACTERS:
-                    yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
-                    rows, size = [], 0
-        if rows:
-            yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
+def archive_lines(content: bytes | None) -> Iterator[tuple]:
+    """`LINE_COLUMNS` of an archive in memory: a line 0 with its verdict, then its lines."""
+    file, everything = io.BytesIO(content or b""), slice(None)
+    # The check comes before any line is given out, so that a damaged archive is rejected whole.
+    n_files, _, reason = _check(file, everything)
+    yield 0, None, n_files, reason
+    if reason is None:
+        yield from _lines(file, everything, 0)
+
+
+def entry_runs(path: str, run_bytes: int) -> Iterator[tuple]:
+    """`RUN_COLUMNS`: a stored archive's entries, cut after every `run_bytes` of packed data.
+
+    An archive that has no entries or cannot be opened still gets one run, for `checked_run`.
+    """
+    with _open(path) as file:
+        try:
+            entries = zipfile.ZipFile(file).infolist()
+        except _DAMAGE:
+            entries = []
+    first = size = 0
+    for place, entry in enumerate(entries):
+        if size >= run_bytes:
+            yield first, place
+            first, size = place, 0
+        size += entry.compress_size
+    yield first, len(entries)
+
+
+def checked_run(path: str, first: int, end: int) -> Iterator[tuple]:
+    """One row of `CHECKED_RUN_COLUMNS` for a run of a stored archive's entries."""
+    with _open(path) as file:
+        yield first, end, *_check(file, slice(first, end))
+
+
+def run_lines(path: str, first: int, end: int, lines_before: int) -> Iterator[tuple]:
+    """`LINE_COLUMNS` of a run that `checked_run` found sound."""
+    with _open(path) as file:
+        yield from _lines(file, slice(first, end), lines_before)
+
+
+def expand_batches(
+    expand: Callable[..., Iterable[tuple]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn each (key, *arguments) row into (key, *result) rows, in batches of bounded size."""
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(pa.array, zip(*rows), schema.types)), schema)
+
+    rows, size = [], 0
+    for cells in (cells for batch in batches for cells in zip(*batch.columns)):
+        key, *arguments = (cell.as_py() for cell in cells)
+        for result in expand(*arguments):
+            rows.append((key, *result))
+            size += _ROW_OVERHEAD + sum(len(value) for value in result if isinstance(value, str))
+            if size >= _BATCH_CHARACTERS:
+                yield batch_of(rows)
+                rows, size = [], 0
+    if rows:
+        yield batch_of(rows)

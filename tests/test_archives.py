@@ -1,13 +1,19 @@
+"""Loading and checking zip archives, compared with Python's own readers."""
+
 import io
 import zipfile
+from unittest.mock import Mock
 
 import pytest
 
+from cardsieve import cli
 from cardsieve.plans import load
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS, Workspace
 from cardsieve.queries import loading
-from cardsieve.sources.archives import archive_load_report
+from cardsieve.sources import unzip
+from cardsieve.sources.archives import archive_load_report, read_zipped_json_lines
 from cardsieve.sources.landing import land_files
+from cardsieve.sources.store import Store
 from tests import plain_readers as plain
 from tests.builders import frame
 from tests.comparing import assert_rows, database
@@ -107,6 +113,34 @@ def test_a_half_written_cache_is_never_used(spark, folder, tmp_path, monkeypatch
     assert_rows(load.load_cached(workspace, folder), expected_table(ARCHIVES))
 
 
+def test_archives_read_in_place_give_the_rows_of_archives_read_whole(spark, folder):
+    members = [(f"{n}.jsonl", limits(*range(n)) + b"\n" * (n % 3)) for n in range(40)]
+    with open(f"{folder}/many files.zip", "wb") as file:
+        file.write(zipped(*members))
+    with open(f"{folder}/one bad file.zip", "wb") as file:
+        file.write(zipped(*members[:30], ("latin", b"\xe9"), *members[30:]))
+    assert len(list(unzip.entry_runs(f"file:{folder}/many files.zip", 2000))) > 5
+
+    in_place = read_zipped_json_lines(spark, folder, whole_archive_bytes=1)
+    assert_rows(in_place, read_zipped_json_lines(spark, folder))
+
+
+def test_a_failed_read_is_not_taken_for_a_damaged_archive(monkeypatch):
+    unreachable = Mock(size=lambda: 1000, read_at=Mock(side_effect=OSError("timed out")))
+    storage = Mock(open_input_file=lambda name: unreachable)
+    monkeypatch.setattr(unzip, "FileSystem", Mock(from_uri=lambda uri: (storage, uri)))
+    with pytest.raises(unzip.StorageError, match="timed out"):
+        list(unzip.checked_run("file:/exports/a.zip", 0, 1))
+
+
+def test_the_check_command_reports_on_a_folder(spark, folder, tmp_path):
+    cli.main(["check", folder, str(tmp_path / "store")])
+    report = Store(spark, str(tmp_path / "store")).read("report")
+    counts = report.drop("archive_id", "copy_of")
+    assert_rows(counts, [row[1:5] for row in expected_report(ARCHIVES)])
+    assert report.where("is_readable AND copy_of IS NOT NULL").count() == 1
+
+
 def test_landing_refuses_a_folder_that_holds_files(archives, folder):
     with pytest.raises(FileExistsError):
         land_files(archives, "archive_id", "zip_bytes", ".zip", folder)
