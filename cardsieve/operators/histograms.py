@@ -29,12 +29,13 @@ def histogram(df: DataFrame, column: str, bins: int, weight: str | None = None)
     if low == high:
         low, high = low - 0.5, high + 0.5
 
+    # Huge equal values absorb the widening. Their span stays 0, and they fall in the last bin.
     span = high - low
     if isinstance(df.schema[column].dataType, IntegralType):
         # Multiplying first keeps a whole number that lies exactly on an edge in the right bin.
-        place = (value - low) * bins / span
+        place = F.try_divide((value - low) * bins, F.lit(span))
     else:
-        place = (value - low) / span * bins
+        place = F.try_divide(value - low, F.lit(span)) * bins
     counts = values.groupBy(F.least(F.floor(place), F.lit(bins - 1)).cast("int").alias("bin")).agg(
         F.sum(weight or F.lit(1)).alias("n")
     )
