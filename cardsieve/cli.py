@@ -18,7 +18,7 @@ from cardsieve.plans.workspace import TRANSACTIONS, Workspace
 from cardsieve.queries.catalog import all_queries
 from cardsieve.runtime import build_session
 from cardsieve.schema import RECORD_TYPES
-from cardsieve.sources.archives import archive_load_report, read_archives
+from cardsieve.sources.archives import folder_load_report
 from cardsieve.sources.csv_files import read_csv
 from cardsieve.sources.json_lines import read_json_lines
 from cardsieve.sources.store import Store
@@ -40,7 +40,7 @@ def _check(spark: SparkSession, args: Args) -> None:
     """Before loading: save a `report` on a folder's archives; show the broken and repeated ones."""
     store = Store(spark, args.store)
     with store.update() as update:
-        update.replace("report", archive_load_report(read_archives(spark, args.archives)))
+        update.replace("report", folder_load_report(spark, args.archives))
     _show(store.read("report").where("NOT is_readable OR copy_of IS NOT NULL"))
 
 

@@ -42,7 +42,7 @@ def _first_of_month(text: Column) -> Column:
     return F.concat_ws("-", year, month, F.lit("1")).try_cast("date")
 
 
-# In Java's patterns `\d` is an ASCII digit. Spelt out, they match faster than with counts in braces.
+# In Java's patterns `\d` matches ASCII digits only.
 ISO_TIME = TextFormat(
     r"\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d", lambda text: text.try_cast("timestamp_ntz")
 )

@@ -30,7 +30,7 @@ def card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`card_txns` in enough partitions to keep the cores busy, for costly work without a shuffle."""
+    """`card_txns` in enough partitions to keep the cores busy, for work that is costly per row."""
     return spread(card_txns(spark, data_dir), TXN_ID)
 
 

@@ -9,7 +9,7 @@ over the cluster before the far costlier parsing.
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,22 +32,32 @@ LINE_NUMBER = "line_number"
 WHOLE_ARCHIVE_BYTES = 32 * 1024 * 1024
 
 
-def _zip_files(spark: SparkSession, folder: str) -> DataFrame:
-    return small_file_reader(spark).load(
+def _read_folder(
+    spark: SparkSession, folder: str, whole_archive_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """`_unzip` and `_digests` of the `.zip` files in and below a folder, with paths as ids."""
+    files = small_file_reader(spark).load(
         folder, "binaryFile", pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True
     )
-
-
-def _contents(files: DataFrame, is_wanted: Column) -> DataFrame:
+    is_large = F.col("length") > whole_archive_bytes
     # Spark lists files of no bytes but does not scan them. They are failed uploads, to be reported.
     empty = listed_files(files).join(files.select("path"), "path", "left_anti").hint("rebalance")
-    wanted = files.where(is_wanted).select("path", "content")
-    return wanted.unionByName(empty, allowMissingColumns=True).toDF(ARCHIVE_ID, ZIP_BYTES)
+    small = (
+        files.where(~is_large)
+        .select("path", "content")
+        .unionByName(empty, allowMissingColumns=True)
+        .toDF(ARCHIVE_ID, ZIP_BYTES)
+    )
+    lines, digests = _unzip(small), _digests(small)
+    large = files.where(is_large).select(F.col("path").alias(ARCHIVE_ID), "path", "length")
+    if large.count():
+        lines = lines.unionByName(_unzip_in_place(large, whole_archive_bytes))
+        digests = digests.union(_expand(large, unzip.stored_digest, ["path"], "digest string"))
+    return lines, digests
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.zip` files of up to 2 GB each in and below a folder, with the path as `archive_id`."""
-    return _contents(_zip_files(spark, folder), F.lit(True))
+def _digests(archives: DataFrame) -> DataFrame:
+    return archives.select(ARCHIVE_ID, F.sha2(ZIP_BYTES, 256).alias("digest"))
 
 
 def _expand(
@@ -78,11 +88,9 @@ def _unzip_in_place(files: DataFrame, min_run_bytes: int) -> DataFrame:
     each run starts. An archive has about as many runs as there are shuffle tasks, at most.
     """
     n_tasks = shuffle_partitions(files.sparkSession)
-    path = F.col(ARCHIVE_ID).alias("path")
-    run = [path, "first_entry", "end_entry"]
-    run_bytes = F.greatest(F.lit(min_run_bytes), F.ceil(F.col("length") / n_tasks))
-    archives = files.withColumnRenamed("path", ARCHIVE_ID)
-    runs = _expand(archives, unzip.entry_runs, [path, run_bytes.alias("size")], unzip.RUN_COLUMNS)
+    run = [F.col(ARCHIVE_ID).alias("path"), "first_entry", "end_entry"]
+    run_bytes = F.greatest(F.lit(min_run_bytes), F.ceil(F.col("length") / n_tasks)).alias("size")
+    runs = _expand(files, unzip.entry_runs, ["path", run_bytes], unzip.RUN_COLUMNS)
     checked = checkpoint(
         _expand(runs.repartition(n_tasks), unzip.checked_run, run, unzip.CHECKED_RUN_COLUMNS)
     )
@@ -128,18 +136,25 @@ def read_zipped_json_lines(
     whole_archive_bytes: int = WHOLE_ARCHIVE_BYTES,
 ) -> DataFrame:
     """`parse_archives` for the `.zip` files of any size in and below a folder."""
-    files, is_large = _zip_files(spark, folder), F.col("length") > whole_archive_bytes
-    lines = _unzip(_contents(files, ~is_large))
-    if files.where(is_large).count():
-        lines = lines.unionByName(_unzip_in_place(files.where(is_large), whole_archive_bytes))
+    lines, _ = _read_folder(spark, folder, whole_archive_bytes)
     return _parse(lines, types)
 
 
 def archive_load_report(archives: DataFrame) -> DataFrame:
     """Per archive: whether it is readable, what it holds, and which earlier one it is a copy of."""
+    return _report(_unzip(archives), _digests(archives))
+
+
+def folder_load_report(
+    spark: SparkSession, folder: str, whole_archive_bytes: int = WHOLE_ARCHIVE_BYTES
+) -> DataFrame:
+    """`archive_load_report` for the `.zip` files of any size in and below a folder."""
+    return _report(*_read_folder(spark, folder, whole_archive_bytes))
+
+
+def _report(lines: DataFrame, digests: DataFrame) -> DataFrame:
     contents = (
-        _unzip(archives)
-        .repartition(ARCHIVE_ID, LINE_NUMBER)
+        lines.repartition(ARCHIVE_ID, LINE_NUMBER)
         .withColumn("object", json_text.object_with_fields(F.col(RAW_TEXT), ()))
         .groupBy(ARCHIVE_ID)
         .agg(
@@ -149,7 +164,6 @@ def archive_load_report(archives: DataFrame) -> DataFrame:
             F.count("object").alias("n_objects"),
         )
     )
-    digests = archives.select(ARCHIVE_ID, F.sha2(ZIP_BYTES, 256).alias("digest"))
     firsts = with_group_totals(digests, ["digest"], ARCHIVE_ID, mins={"first": F.col(ARCHIVE_ID)})
     copy_of = F.when(F.col("first") < F.col(ARCHIVE_ID), F.col("first"))
     return contents.join(firsts.select(ARCHIVE_ID, copy_of.alias("copy_of")), ARCHIVE_ID)

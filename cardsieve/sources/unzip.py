@@ -4,6 +4,7 @@ This module imports nothing from the package and is shipped with each task, so e
 PyArrow.
 """
 
+import hashlib
 import io
 import lzma
 import struct
@@ -154,6 +155,12 @@ def run_lines(path: str, first: int, end: int, lines_before: int) -> Iterator[tu
         yield from _lines(file, slice(first, end), lines_before)
 
 
+def stored_digest(path: str) -> Iterator[tuple]:
+    """One row with the SHA-256 digest of a stored archive's bytes."""
+    with _open(path) as file:
+        yield (hashlib.file_digest(file, "sha256").hexdigest(),)
+
+
 def expand_batches(
     expand: Callable[..., Iterable[tuple]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

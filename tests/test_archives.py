@@ -11,7 +11,11 @@ from cardsieve.plans import load
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS, Workspace
 from cardsieve.queries import loading
 from cardsieve.sources import unzip
-from cardsieve.sources.archives import archive_load_report, read_zipped_json_lines
+from cardsieve.sources.archives import (
+    archive_load_report,
+    folder_load_report,
+    read_zipped_json_lines,
+)
 from cardsieve.sources.landing import land_files
 from cardsieve.sources.store import Store
 from tests import plain_readers as plain
@@ -139,6 +143,7 @@ def test_the_check_command_reports_on_a_folder(spark, folder, tmp_path):
     counts = report.drop("archive_id", "copy_of")
     assert_rows(counts, [row[1:5] for row in expected_report(ARCHIVES)])
     assert report.where("is_readable AND copy_of IS NOT NULL").count() == 1
+    assert_rows(folder_load_report(spark, folder, whole_archive_bytes=1), report)
 
 
 def test_landing_refuses_a_folder_that_holds_files(archives, folder):

@@ -21,6 +21,7 @@ def test_histogram_bins(spark):
     values = [0.0, 2.0, 10.0, None, math.nan, math.inf]
     assert bin_counts(spark, values, "double", 5) == [1, 1, 0, 0, 1]
     assert bin_counts(spark, [3.0, 3.0], "double", 4) == [0, 0, 2, 0]
+    assert bin_counts(spark, [1e300, 1e300], "double", 4) == [0, 0, 0, 2]
     assert bin_counts(spark, [None], "double", 4) == []
     assert bin_counts(spark, range(301), "bigint", 300) == [1] * 299 + [2]
 

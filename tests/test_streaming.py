@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS
+from cardsieve.queries import streams
 from cardsieve.queries.catalog import all_queries, restating_sql
-from cardsieve.queries.tables import card_txns, txn_feed
+from cardsieve.queries.tables import card_txns, read_table, txn_feed
 from cardsieve.schema import FEED_TYPES
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.store import Store
@@ -143,3 +144,18 @@ def test_landing_files_are_loaded_once_across_a_stop(store, tmp_path, monkeypatc
     run()
     assert_rows(ingest.load_report(store), [(f"file:{inbox / n}", 1, 2, 1, 0.3) for n in "abc"])
     assert (store.read(TRANSACTIONS).count(), store.read(QUARANTINE).count()) == (6, 3)
+
+
+def test_a_stop_while_exports_land_loses_no_line(spark, tiny_tables, tmp_path, monkeypatch):
+    land_lines = streams.land_lines
+
+    def stop_halfway(lines, folder):
+        land_lines(lines.limit(5), folder)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(streams, "land_lines", stop_halfway)
+        streams.stream_load_json_lines(spark, tiny_tables, str(tmp_path))
+    report = streams.stream_load_json_lines(spark, tiny_tables, str(tmp_path)).collect()
+    n_lines = sum(row.n_blank + row.n_loaded + row.n_rejected for row in report)
+    assert n_lines == read_table(spark, tiny_tables, "txn_json_lines").count()
