@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -33,6 +34,7 @@ SESSION_SETTINGS = {
 MAX_CONCURRENT_ACTIONS = 12
 
 _scratch_lock = threading.Lock()
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
 def build_session(
@@ -90,10 +92,36 @@ def _local_scratch(master: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the scratch root that nothing has used yet."""
+    """A path that nothing has used yet. It lasts as long as the `scratch_scope` around the call."""
+    folder = lasting_folder(spark, purpose)
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return folder
+
+
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the scratch root that nothing has used yet, and that no scope removes."""
     return f"{scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of a `with` block, remove the scratch folders that were made inside it.
+
+    Whatever the block computes must be saved or collected before it ends.
+    """
+    made: list[str] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            storage = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+            storage.delete(path, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into shared scratch space and cut its lineage."""
     scratch_root(df.sparkSession)
@@ -102,9 +130,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: better for wide tables that later passes read in part."""
-    folder = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return settle(df.sparkSession, lambda: df)
+
+
+def settle(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of `compute`, and remove the scratch tables that led to it."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        result = compute()
+        result.write.parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
 
 
 @contextmanager
@@ -119,7 +154,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
 
 
