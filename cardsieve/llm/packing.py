@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import offsets_of, pack, ranges, run_starts, unpack
@@ -73,6 +73,19 @@ def pack_sequences(
     return grouped.applyInArrow(pack_group, _SEQUENCES)
 
 
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with the `ids` at its place and their `ids_crc32`."""
+
+    def with_ids(piece: Column) -> Column:
+        first, n_bytes = ((piece[name] * ID_TYPE.itemsize).cast("int") for name in ("offset", "length"))
+        return piece.withField("ids", F.substring("ids", first + 1, n_bytes))
+
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids))).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
 def first_fit(lengths: list[int], capacity: int) -> list[int]:
     """The bin of each item, when each in turn goes to the first bin with enough room.
 

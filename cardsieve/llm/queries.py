@@ -15,9 +15,12 @@ from cardsieve.llm.decontamination import contamination
 from cardsieve.llm.language_id import LanguageModel
 from cardsieve.llm.line_dedup import remove_repeated_lines
 from cardsieve.llm.near_duplicates import duplicate_groups
-from cardsieve.llm.packing import pack_sequences
+from cardsieve.llm.packing import pack_sequences, pieces_of
+from cardsieve.llm.pii import find_personal_data, fit_tagger
+from cardsieve.llm.pii_examples import weakly_labelled
+from cardsieve.llm.pii_patterns import KINDS
 from cardsieve.llm.token_files import read_tokens, write_tokens
-from cardsieve.llm.tokenizing import ID_TYPE
+from cardsieve.llm.toxicity import ToxicityModel
 from cardsieve.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, looks_like_spam
 from cardsieve.runtime import scratch_folder
 
@@ -35,19 +38,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return piece_report(pack_sequences(read_table(spark, data_dir, "documents")))
+    return pieces_of(pack_sequences(read_table(spark, data_dir, "documents"))).drop("ids")
 
 
-def piece_report(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with a checksum of the ids that stand at its place."""
+def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: the patterns' finds by kind, and all spans with the tagger's."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, fit_tagger(weakly_labelled(docs)))
+
+    def listed(spans: str) -> Column:
+        spelt = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spelt, ",")
 
-    def with_checksum(piece: Column) -> Column:
-        first, n_bytes = (piece[name] * ID_TYPE.itemsize for name in ("offset", "length"))
-        ids = F.substring("ids", (first + 1).cast("int"), n_bytes.cast("int"))
-        return piece.withField("ids_crc32", F.crc32(ids))
+    def count(kind: str) -> Column:
+        of_kind = F.filter("base", lambda span: span["kind"] == kind)
+        return F.array_size(of_kind).cast("bigint").alias(f"n_{kind}")
 
-    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum))).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return found.withColumn("base", F.filter("spans", lambda span: ~span["learned"])).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
     )
 
 
@@ -70,6 +81,19 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The chain that the folder's labels teach: first `low_quality`, and with its help `toxic`."""
+    labels = read_table(spark, data_dir, "labels")
+    categories = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    return ToxicityModel.fit(read_table(spark, data_dir, "documents"), categories)
+
+
+def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, and the probability of each category behind that."""
+    scored = fit_toxicity(spark, data_dir).score(read_table(spark, data_dir, "documents"), ["toxic"])
+    return scored.select("doc_id", "is_toxic", "p_toxic", "p_low_quality")
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return duplicate_groups(read_table(spark, data_dir, "documents"))
