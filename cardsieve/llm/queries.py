@@ -73,6 +73,23 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), is_bad, URL_RULES)
 
 
+URL_RULES_SQL = f"""
+WITH parsed AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+), rules(rule_host, rule_path) AS (
+    VALUES {", ".join(f"('{rule.host}', '{rule.path}')" for rule in URL_RULES)}
+)
+SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule
+FROM parsed LEFT JOIN rules
+  ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+GROUP BY ALL
+"""
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A quarter are `held_out` from learning, to measure accuracy on."""
     docs = read_table(spark, data_dir, "documents")
