@@ -34,13 +34,13 @@ from cardsieve.llm.documents import ids_and_texts
 from cardsieve.llm.tasks import map_batches
 from cardsieve.llm.tokenizing import END_ID, ID_TYPE, default_tokenizer_file, load_encoder
 from cardsieve.operators.skew import broadcast_if_small
+from cardsieve.runtime import small_table
 
 SHARD_TOKENS = 1 << 22
 
 _MAGIC = b"CSDAC001"
 _SHARD = ["part", "shard"]
-_NAMES = "part int, shard int, n_tokens bigint"
-_FILES = f"path string, modificationTime timestamp, length bigint, content binary, {_NAMES}"
+_SHARDS = "part int, shard int, n_tokens bigint, content binary"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _TOKENS_PER_BATCH = 1 << 20
 _STRETCH_BITS = 22
@@ -90,7 +90,7 @@ def write_tokens(
             yield pa.record_batch(columns, [*_SHARD, "n_tokens", "content"])
 
     ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    shards = map_batches(ordered, encode_part, f"{_NAMES}, content binary")
+    shards = map_batches(ordered, encode_part, _SHARDS)
     as_text = shards.withColumn("content", F.col("content").cast("string"))
     as_text.write.partitionBy(*_SHARD, "n_tokens").text(f"{folder}/shards", compression="none")
     _index(_shard_files(docs.sparkSession, folder)).write.parquet(f"{folder}/index")
@@ -153,7 +153,10 @@ def _shard_content(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> byt
 
 
 def _shard_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").schema(_FILES).load(f"{folder}/shards")
+    files = spark.read.load(f"{folder}/shards", "binaryFile")
+    if "part" not in files.columns:
+        return small_table(spark, [], _SHARDS)
+    return files.withColumn("n_tokens", F.col("n_tokens").cast("bigint"))
 
 
 def _index(files: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def test_report_personal_data(result, docs):
         assert row.base_sha256 == hashlib.sha256(",".join(spelt).encode()).hexdigest()
         assert set(spelt) <= set(row.spans.split(","))
         assert not row.spans or any(map(str.isdigit, text))
-    assert any(row.spans and not any(row[1:5]) for row in found.values())
+    assert any(row.spans.count("card") > row.n_card for row in found.values())
 
 
 def test_deduplicate_lines(result, docs):

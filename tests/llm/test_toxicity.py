@@ -29,6 +29,8 @@ def examples(seed: int, n_docs: int) -> tuple[list[str], list[tuple]]:
 @pytest.fixture(scope="module")
 def training(spark):
     texts, labels = examples(0, 900)
+    # The last category has so few labels that it must lean on the others.
+    labels = [(*row[:3], None if row[0] % 15 else row[3]) for row in labels]
     labels += [labels[0], (5, None, None, None), (None, 1, 1, 1), (10**6, 1, 1, 1), (-1, 1, 1, 1)]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (-1, None)])
     return with_clashing_columns(docs), small_table(spark, labels, LABELS)

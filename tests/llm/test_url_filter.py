@@ -41,10 +41,10 @@ def test_a_host_is_judged_by_its_relatives_until_its_own_pages_outweigh_them(spa
     counts = {f"h{h}.good{d}.com": (int(h == 0), 20) for d in range(8) for h in range(4)}
     counts |= {f"h{h}.farm.co.uk": (19, 20) for h in range(6)}
     verdicts = {
-        "unlucky.good0.com": (1, 1, "allow"),
+        "unlucky.good0.com": (2, 2, "allow"),
         "hacked.good1.com": (58, 60, "block"),
         "user@hacked.good1.com.:8080": (0, 0, "block"),
-        "new.farm.co.uk": (1, 1, "block"),
+        "new.farm.co.uk": (2, 2, "block"),
         "honest.farm.co.uk": (0, 12, "allow"),
         "neighbour.co.uk": (0, 0, "allow"),
         "10.0.0.1": (0, 3, "allow"),
