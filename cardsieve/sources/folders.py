@@ -1,10 +1,9 @@
 """Small file operations through Hadoop, so that they work on any storage that Spark can reach."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from cardsieve.runtime import derived_session, small_table
+from cardsieve.runtime import derived_session
 
 
 def small_file_reader(spark: SparkSession) -> DataFrameReader:
@@ -18,11 +17,13 @@ def small_file_reader(spark: SparkSession) -> DataFrameReader:
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `path` of each file in the list that Spark already holds for a scan."""
     spark = scan.sparkSession
-    # `DataFrame.inputFiles` would call the JVM once for each name. A URI holds no spaces.
-    strings = spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils
-    uris = filter(None, strings.join(" ", scan._jdf.inputFiles()).split(" "))
-    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in uris]
-    return small_table(spark, paths, "path string")
+    # `DataFrame.inputFiles` would bring every name into Python. Here they stay in the JVM.
+    jvm = spark.sparkContext._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    unescaped = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(unescaped, r"\A(\w+):///", "$1:/")
+    return DataFrame(table.toDF(), spark).select(path.alias("path"))
 
 
 class Folder:
@@ -41,22 +42,13 @@ class Folder:
         """The full path of an entry. A name that is already a full path stays as it is."""
         return self._child(name).toString()
 
-    def uri(self) -> str:
-        """The folder's own path as a URI, with special characters escaped."""
-        return self._root.toUri().toASCIIString()
-
-    def _listing(self, name: str):
-        """The entries of a subfolder, sorted by name, as a JVM array."""
-        return self._fs.globStatus(self._child(f"{name}/*")) or []
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
     def names(self, name: str = ".") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        return [entry.getPath().getName() for entry in self._listing(name)]
-
-    def last_name(self, name: str) -> str | None:
-        """The last of `names`, without fetching all the others."""
-        entries = self._listing(name)
-        return entries[len(entries) - 1].getPath().getName() if len(entries) else None
+        entries = self._fs.globStatus(self._child(f"{name}/*")) or []
+        return [entry.getPath().getName() for entry in entries]
 
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._child(name))
@@ -81,7 +73,7 @@ class Folder:
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry a new name; raise if that name is taken."""
-        if self._fs.exists(self._child(new)):
+        if self.exists(new):
             raise FileExistsError(f"{self.path(new)} already exists.")
         if not self._fs.rename(self._child(old), self._child(new)):
             raise OSError(f"Could not rename {self.path(old)} to {self.path(new)}.")

@@ -4,16 +4,22 @@ Overwriting a table in place loses it if the job stops halfway. Instead, every w
 folder, and a small numbered JSON file, written last, names the folders that make up each table.
 Readers follow the highest number, so they never see the leftovers of a stopped run. Nothing is
 deleted or overwritten. A store takes one writer at a time.
+
+A table's parts have labels, such as a month, by which a reader can leave the others alone. A part
+that was appended is named `LABEL@LEVEL.VERSION`, and whenever a label has sixteen on one level they
+become one on the next. So a stream's list of parts grows only with the logarithm of its batches.
 """
 
 import json
 import uuid
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.runtime import concurrently
@@ -23,6 +29,7 @@ from cardsieve.sources.folders import Folder
 _VERSIONS = "_versions"
 _PART = "part"
 _WHOLE = "whole"
+_PARTS_PER_LEVEL = 16
 
 
 @dataclass
@@ -49,14 +56,22 @@ class Version:
         self.require(table)
         return {label: self.root.path(name) for label, name in self.tables[table]["parts"].items()}
 
+    def labels(self, table: str) -> set[str]:
+        """The labels under which a table has parts; none if there is no such table."""
+        return set(map(_label, self.tables.get(table, {}).get("parts", ())))
+
     def folder(self, table: str) -> str:
         """The path of a table that was saved whole."""
         return self.parts(table)[_WHOLE]
 
     def read(self, table: str, labels: Collection[str] | None = None) -> DataFrame:
         """A table, or only its parts with the given labels."""
-        parts = self.parts(table)
-        paths = [path for label, path in parts.items() if labels is None or label in labels]
+        self.require(table)
+        paths = [
+            self.root.path(folder)
+            for name, folder in self.tables[table]["parts"].items()
+            if labels is None or name in labels or _label(name) in labels
+        ]
         return self.spark.read.schema(self.tables[table]["schema"]).parquet(*paths)
 
 
@@ -72,8 +87,8 @@ class Update(Version):
         return entry["parts"]
 
     def append(self, table: str, df: DataFrame, label: str | None = None) -> None:
-        """Add rows to a table as one more part, labelled by default with the version's number."""
-        name = self._parts_of(table, df)[label or str(self.number)] = _fresh_name(table)
+        """Add rows to a table as one more part. A part with a `label` of its own stays apart."""
+        name = self._parts_of(table, df)[label or f"@0.{self.number}"] = _fresh_name(table)
         self._writes.append(lambda: df.write.parquet(self.root.path(name)))
 
     def replace(self, table: str, df: DataFrame) -> None:
@@ -85,22 +100,45 @@ class Update(Version):
         self, table: str, df: DataFrame, by: str, only: Collection[str] | None = None
     ) -> None:
         """Save one part per value of the column `by`, in place of all parts or `only` some."""
-        parts = self._parts_of(table, df)
-        self.forget(table, list(parts) if only is None else only)
-        name = _fresh_name(table)
+        self._parts_of(table, df)
+        self.forget(table, self.labels(table) if only is None else only)
+        self._write_parts(table, df, F.col(by), "")
+
+    def append_parts(self, table: str, df: DataFrame, label: Column) -> None:
+        """Add each row to a table under its `label`, a number or date that is never null."""
+        gathered = df.withColumn(_PART, label).hint("rebalance", _PART).drop(_PART)
+        self._write_parts(table, gathered, label, f"@0.{self.number}")
+
+    def _write_parts(self, table: str, df: DataFrame, label: Column, suffix: str) -> None:
+        parts, name = self._parts_of(table, df), _fresh_name(table)
 
         def write() -> None:
-            df.withColumn(_PART, F.col(by)).write.partitionBy(_PART).parquet(self.root.path(name))
+            df.withColumn(_PART, label).write.partitionBy(_PART).parquet(self.root.path(name))
             for child in self.root.names(name):
                 if child.startswith(f"{_PART}="):
-                    parts[child.removeprefix(f"{_PART}=")] = f"{name}/{child}"
+                    parts[child.removeprefix(f"{_PART}=") + suffix] = f"{name}/{child}"
 
         self._writes.append(write)
 
     def forget(self, table: str, labels: Collection[str]) -> None:
         """Leave parts out of this version. Their files stay, for readers of earlier versions."""
-        for label in labels:
-            self.tables[table]["parts"].pop(label, None)
+        parts = self.tables[table]["parts"]
+        for name in [name for name in parts if name in labels or _label(name) in labels]:
+            del parts[name]
+
+    def fold(self) -> None:
+        """Rewrite each full level of appended parts as one part."""
+        for table, entry in self.tables.items():
+            levels = defaultdict(list)
+            for name in entry["parts"]:
+                if "@" in name:
+                    levels[name.rpartition(".")[0]].append(name)
+            for level, names in levels.items():
+                if len(names) >= _PARTS_PER_LEVEL:
+                    (label, height), rows = level.split("@"), Version.read(self, table, names)
+                    self.forget(table, names)
+                    self.append(table, rows, f"{label}@{int(height) + 1}.{self.number}")
+        self.flush()
 
     def link(self, table: str, path: str) -> None:
         """Make Parquet data that lies elsewhere the whole of a table, without copying it."""
@@ -124,6 +162,15 @@ class Update(Version):
         concurrently(self.spark, writes)
 
 
+def labels_of(df: DataFrame, label: Column) -> set[str]:
+    """The labels that `append_parts` would give some rows, to read just those parts."""
+    return {found for (found,) in df.select(label.cast("string")).distinct().collect()}
+
+
+def _label(part_name: str) -> str:
+    return part_name.partition("@")[0]
+
+
 def _fresh_name(table: str) -> str:
     return f"{table}/{uuid.uuid4().hex}"
 
@@ -141,8 +188,15 @@ class Store:
 
     def latest(self) -> Version:
         """The last complete version. It stays readable whatever is written afterwards."""
-        name = self.root.last_name(_VERSIONS)
-        return self.version(int(name.removesuffix(".json")) if name else 0)
+
+        def is_missing(number: int) -> bool:
+            return not self.root.exists(_version_file(number))
+
+        # Versions are numbered without gaps, so a few probes replace a listing of them all.
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return self.version(bisect(range(1, beyond), False, beyond // 2, key=is_missing))
 
     def version(self, number: int) -> Version:
         """An earlier version. They are numbered from 1."""
@@ -160,6 +214,7 @@ class Store:
         update = Update(self.spark, self.root, base.number + 1, base.tables, base.notes)
         yield update
         update.flush()
+        update.fold()
         draft = f"_draft-{uuid.uuid4().hex}.json"
         saved = {"tables": update.tables, "notes": update.notes}
         self.root.write_text(draft, json.dumps(saved, indent=1))
@@ -171,6 +226,14 @@ class Store:
         with self.update() as update:
             update.replace(table, update.read(table))
 
+    def unused_folders(self) -> list[str]:
+        """The tables' folders that the last version does not need: replaced or half-written ones."""
+        tables = self.latest().tables
+        parts = (folder for entry in tables.values() for folder in entry["parts"].values())
+        used = {"/".join(folder.split("/")[:2]) for folder in parts}
+        written = (f"{table}/{name}" for table in tables for name in self.root.names(table))
+        return [self.root.path(folder) for folder in written if folder not in used]
+
 
 def save_stage(df: DataFrame, path: str, table: str = "transactions") -> None:
     """Save one table in the store at `path`, in place of its earlier content."""

@@ -48,11 +48,17 @@ def start_early(request):
     pool.shutdown(cancel_futures=True)
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {size}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")

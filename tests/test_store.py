@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -66,6 +68,32 @@ def test_consolidation_keeps_every_row(spark, store):
     assert (len(store.latest().parts("numbers")), ids(store.read("numbers"))) == (1, [0, 1, 2])
 
 
+def test_many_appends_leave_few_parts_and_the_last_version_is_found(spark, store, monkeypatch):
+    monkeypatch.setattr("cardsieve.sources.store._PARTS_PER_LEVEL", 3)
+    for number in range(10):
+        assert store.latest().number == number
+        with store.update() as update:
+            update.append_parts("numbers", spark.range(2 * number, 2 * number + 2), F.col("id") % 2)
+    assert len(store.latest().parts("numbers")) == 4 and ids(store.read("numbers")) == [*range(20)]
+    assert ids(store.latest().read("numbers", ["1"])) == [*range(1, 20, 2)]
+
+
+def test_replaced_tables_are_listed_as_unused(spark, store):
+    save_stage(spark.range(2), store.root.path())
+    replaced = store.latest().folder("transactions")
+    save_stage(spark.range(3), store.root.path())
+    assert store.unused_folders() == [replaced]
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = runtime.materialize(spark.range(2))
+    with runtime.scratch_scope(spark):
+        (inside,) = runtime.concurrently(spark, [lambda: runtime.materialize(outside)])
+        files = [Path(name.removeprefix("file:")) for name in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files) and ids(outside) == [0, 1]
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert runtime.scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
