@@ -51,6 +51,11 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.rlike(rf'\A(?:{_CLOSED_FIELD}(?:,|\r?\n))*+"{_INSIDE_QUOTES}\z')
 
 
+def has_unpaired_quote(text: Column) -> Column:
+    """Whether a text has a quote that could close a field which was opened before it."""
+    return ~text.rlike(rf"\A{_INSIDE_QUOTES}\z")
+
+
 def first_record_length(text: Column) -> Column:
     """The characters up to and including the first line end outside quotes; null if none is."""
     whole_record = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\r?\n"

@@ -9,6 +9,8 @@ in the JVM:
   lists, objects and booleans come back unmarked.
 * The line is put in a list in front of an end marker. The marker's name is unmarked, so no line can
   forge it, and it is in second place only if the line was exactly one value.
+
+A byte-order mark at the start of a line is ignored, wherever the line came from.
 """
 
 from collections.abc import Iterable
@@ -19,6 +21,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from cardsieve.functions.once import computed_once, let
 
+_BYTE_ORDER_MARK = "\ufeff"
 _MARK = "="
 _END = "end"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -32,6 +35,7 @@ _STRICT = {
 
 
 def _generate_object(line: Column, object_type: DataType) -> Column:
+    line = F.ltrim(line, F.lit(_BYTE_ORDER_MARK))
     marked = F.regexp_replace(line, _STRING_OR_NUMBER_VALUE, f'"{_MARK}$1$2"')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END}":true}}]}}'))
     schema = StructType().add("items", ArrayType(object_type)).add("error", StringType())

@@ -32,11 +32,11 @@ MISSING_TOKENS = (
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++(?:\.0)?\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _BOOLEAN = r"(?i)\A(?:true|false)\z"
-_BLANK = r"\A[ \t\r]*+\z"
+_BLANK = r"\A\x{FEFF}?[ \t\r]*+\z"
 
 
 def is_blank(line: Column) -> Column:
-    """Whether a line holds at most spaces, tabs and carriage returns."""
+    """Whether a line holds at most a byte-order mark, spaces, tabs and carriage returns."""
     return line.rlike(_BLANK)
 
 

@@ -4,7 +4,7 @@ Line breaks inside quotes make CSV hard to split: a task that starts in the midd
 tell whether it is inside a quoted field. Small files are therefore read whole, without a shuffle. A
 large file is read in chunks of lines by many tasks. Each chunk is examined under both assumptions,
 a window over these few verdicts settles which one is true, and the chunks are then cut at record
-boundaries and given their file's header.
+boundaries and given their file's header. Both ways give the same records.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,17 +46,19 @@ def _chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
     """Join consecutive lines into texts; `chunk` orders them within their file."""
     numbered = lines.select(
         F.col("_metadata.file_path").alias(FILE),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.concat("value", F.lit("\n")).alias("text"),
     )
     chunk = F.struct("block", F.expr(f"line div {chunk_lines}").alias("run"))
-    return checkpoint(_concatenate(numbered.withColumn("chunk", chunk), "chunk", "line"))
+    chunked = numbered.withColumn("chunk", chunk)
+    return checkpoint(_concatenate(chunked, ["file_size", "chunk"], "line"))
 
 
-def _concatenate(texts: DataFrame, group: str, order: str) -> DataFrame:
+def _concatenate(texts: DataFrame, group: list[str], order: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(order, "text")))
-    return texts.groupBy(FILE, group).agg(F.array_join(in_order["text"], "").alias("text"))
+    return texts.groupBy(FILE, *group).agg(F.array_join(in_order["text"], "").alias("text"))
 
 
 def _cut_at_records(chunks: DataFrame) -> DataFrame:
@@ -66,29 +68,43 @@ def _cut_at_records(chunks: DataFrame) -> DataFrame:
     verdicts = chunks.select(
         FILE,
         "chunk",
+        "file_size",
+        F.octet_length(text).alias("n_bytes"),
         F.length(text).alias("length"),
+        csv_text.has_unpaired_quote(text).alias("can_close"),
         csv_text.ends_inside_quotes(text).cast("int").alias("opens"),
         csv_text.ends_inside_quotes(continued).cast("int").alias("stays_open"),
         (csv_text.first_record_length(continued) - 1).alias("rest_of_record"),
     )
     # A chunk with equal verdicts ends the same way however it starts. From the last such chunk on,
     # each `opens` flips the state. The windows see one short row per chunk.
-    earlier = Window.partitionBy(FILE).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    flips_until_reset = F.max(F.when(F.col("opens") == F.col("stays_open"), F.col("flips")))
-    starts_inside = (F.col("flips") - F.zeroifnull(flips_until_reset.over(earlier))) % 2 == 1
-    head = F.col("head")
+    file = Window.partitionBy(FILE)
+    so_far = file.orderBy("chunk")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    opens, chunk, head = F.col("opens"), F.col("chunk"), F.col("head")
+    flips_until_reset = F.max(F.when(opens == F.col("stays_open"), F.col("flips") - opens))
+    ends_inside = (F.col("flips") - F.zeroifnull(flips_until_reset.over(so_far))) % 2 == 1
+    # A quote that nothing closes is a fault of its own record, and encloses no later lines.
+    is_closed_later = chunk <= F.max(F.when(F.col("can_close"), chunk)).over(file)
+    starts_inside = F.lag("ends_inside").over(so_far) & is_closed_later
+    # Every line was given a line feed. The file's size tells whether its last line had one, with or
+    # without the three bytes of a byte-order mark, which Spark's reader drops.
+    lacks_line_end = (F.sum("n_bytes").over(file) - F.col("file_size")).isin(1, 1 - 3)
+    surplus = (lacks_line_end & (chunk == F.max(chunk).over(file))).cast("int")
     cuts = (
-        verdicts.withColumn("flips", F.zeroifnull(F.sum("opens").over(earlier)))
-        .withColumn("head", F.when(~starts_inside, 0).otherwise(F.nvl("rest_of_record", "length")))
-        .withColumn("owner", F.max(F.when(head < F.col("length"), F.col("chunk"))).over(earlier))
-        .select(FILE, "chunk", "head", "owner")
+        verdicts.withColumn("flips", F.sum(opens).over(so_far))
+        .withColumn("ends_inside", ends_inside)
+        .withColumn("head", F.when(starts_inside, F.nvl("rest_of_record", "length")).otherwise(0))
+        .withColumn("owner", F.max(F.when(head < F.col("length"), chunk)).over(earlier))
+        .select(FILE, "chunk", "head", "owner", (F.col("length") - surplus).alias("end"))
     )
+    exact = F.left(text, F.col("end"))
     halves = F.array(
-        F.struct(F.col("owner").alias("piece"), F.left(text, head).alias("text")),
-        F.struct(F.col("chunk").alias("piece"), F.substr(text, head + 1).alias("text")),
+        F.struct(F.col("owner").alias("piece"), F.left(exact, head).alias("text")),
+        F.struct(chunk.alias("piece"), F.substr(exact, head + 1).alias("text")),
     )
     parts = chunks.join(cuts, [FILE, "chunk"]).select(FILE, "chunk", F.inline(halves))
-    return checkpoint(_concatenate(parts.where(text != ""), "piece", "chunk"))
+    return checkpoint(_concatenate(parts.where(text != ""), ["piece"], "chunk"))
 
 
 def _with_headers(pieces: DataFrame) -> DataFrame:

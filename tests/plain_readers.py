@@ -10,11 +10,16 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterable
 
-from cardsieve.functions.values import MISSING_TOKENS
 from cardsieve.schema import RECORD_TYPES
 
 UNFIT = object()
 
+# The spellings of "no value", stated apart from the library's list so that a slip there shows.
+MISSING_TOKENS = (
+    "|NA|N/A|n/a|<NA>|#NA|#N/A|#N/A N/A|NULL|null|None|NaN|nan|-NaN|-nan"
+    "|1.#IND|-1.#IND|1.#QNAN|-1.#QNAN"
+).split("|")
+
 
 def is_blank(line: str) -> bool:
     return not line.strip(" \t\r")

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from cardsieve.functions.values import MISSING_TOKENS
 from cardsieve.plans.exports import EXPORTED_CSV, export_csv
 from cardsieve.queries import loading
 from cardsieve.runtime import small_table
@@ -86,6 +85,25 @@ def test_a_large_file_is_read_in_pieces_with_the_same_records(spark, tmp_path, c
     assert parsed.count() == len(records)
 
 
+def test_a_file_reads_alike_whole_and_in_pieces_whatever_its_faults(spark, tmp_path):
+    # Deliberately broken files, made up for the test.
+    rows = "".join(f'{n},{"" if n % 9 else chr(34) * 2}\n' for n in range(200))
+    texts = [
+        f'n,s\n1,"two\nlines"\n{rows}5,"never closed\n{rows}',
+        f"n,s\n{rows}7,x\r",
+        f"\ufeffn,s\n{rows}7,x\r",
+        f"\ufeffn,s\r\n{rows}7,x\r\n",
+        f'n,"s\n{rows}',
+    ]
+    for place, text in enumerate(texts):
+        (tmp_path / f"{place}.csv").write_bytes(text.encode())
+    pieces = read_csv_texts(spark, str(tmp_path), whole_file_bytes=1, chunk_lines=10)
+    assert max(len(piece.csv_text) for piece in pieces.collect()) < 120
+    whole = parse_csv(read_csv_texts(spark, str(tmp_path)), TYPES)
+    assert whole.where("s = 'x\r'").count() == 2
+    assert_rows(parse_csv(pieces, TYPES), whole)
+
+
 def test_an_export_reads_back_without_loss_here_and_in_pythons_csv(spark, tmp_path):
     rng = random.Random(7)
     numbers = [0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, float("inf"), float("-inf"), None]
@@ -94,7 +112,7 @@ def test_an_export_reads_back_without_loss_here_and_in_pythons_csv(spark, tmp_pa
     table = small_table(spark, rows, "s string, n bigint, x double, t string")
     store = Store(spark, str(tmp_path))
     export_csv(table, store)
-    expected = [tuple(None if value in MISSING_TOKENS else value for value in row) for row in rows]
+    expected = [tuple(None if value in plain.MISSING_TOKENS else value for value in row) for row in rows]
     assert_rows(export_csv(table, store), expected)
 
     csv.field_size_limit(10**6)
