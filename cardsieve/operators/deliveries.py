@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import clock_seconds
-from cardsieve.operators.sketches import one_task_per_core, quantile_cuts
+from cardsieve.operators.sketches import quantile_cuts
 from cardsieve.schema import RECEIVED_AT, TXN_ID
 
 
@@ -24,5 +24,5 @@ def receipt_batch(feed: DataFrame, n_batches: int) -> Column:
     if n_batches == 1:
         return F.lit(0)
     second = clock_seconds(F.col(RECEIVED_AT))
-    cuts = one_task_per_core(feed).agg(quantile_cuts(second, n_batches, 50 * n_batches)).first()[0]
-    return F.size(F.filter(F.lit(cuts or []).cast("array<bigint>"), lambda cut: cut < second))
+    cuts = quantile_cuts(feed, second, n_batches, 50 * n_batches)
+    return F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < second))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.values import is_finite
 from cardsieve.operators.ordered import with_running
-from cardsieve.operators.sketches import one_task_per_core, quantile_cuts
-from cardsieve.runtime import small_table
-from cardsieve.schema import LABEL, RISK_SCORE
+from cardsieve.operators.sketches import quantile_cuts
+from cardsieve.operators.skew import look_up
+from cardsieve.runtime import checkpoint, small_table
+from cardsieve.schema import LABEL, RISK_SCORE, TXN_ID
 
 DECISION_THRESHOLD = 0.5
 
@@ -115,6 +116,8 @@ def _thresholds(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -
             "n_flagged": tp + fp,
             "precision": tp / (tp + fp),
             "recall": F.try_divide(tp, "fraud_total"),
+            "fpr": F.try_divide(fp, "honest_total"),
+            "f1": 2 * tp / (tp + fp + F.col("fraud_total")),
         }
     )
 
@@ -131,10 +134,7 @@ def precision_recall_curve(df: DataFrame, label: str = LABEL, score: str = RISK_
 def roc_curve(df: DataFrame, label: str = LABEL, score: str = RISK_SCORE) -> DataFrame:
     """True-positive and false-positive rates at each distinct score, and the origin."""
     points = _thresholds(df, label, score).select(
-        "n_flagged",
-        "threshold",
-        F.col("recall").alias("tpr"),
-        F.try_divide("fp", "honest_total").alias("fpr"),
+        "n_flagged", "threshold", F.col("recall").alias("tpr"), "fpr"
     )
     schema = "n_flagged bigint, threshold double, tpr double, fpr double"
     return points.union(small_table(df.sparkSession, [(0, None, 0.0, 0.0)], schema))
@@ -142,7 +142,6 @@ def roc_curve(df: DataFrame, label: str = LABEL, score: str = RISK_SCORE) -> Dat
 
 def best_threshold(df: DataFrame, label: str = LABEL, score: str = RISK_SCORE) -> DataFrame:
     """The score cut with the highest F1, and of equals the highest; no row without any fraud."""
-    f1 = 2 * F.col("tp") / (F.col("n_flagged") + F.col("fraud_total"))
     return (
         _thresholds(df, label, score)
         .where(F.col("fraud") > 0)
@@ -154,13 +153,26 @@ def best_threshold(df: DataFrame, label: str = LABEL, score: str = RISK_SCORE) -
             "tp",
             "precision",
             "recall",
-            f1.alias("f1"),
+            "f1",
         )
         .orderBy(F.desc("f1"), F.desc("threshold"))
         .limit(1)
     )
 
 
+def with_curve_point(df: DataFrame, label: str = LABEL, score: str = RISK_SCORE) -> DataFrame:
+    """Give each row of a saved table the point of both curves that has its score as threshold.
+
+    Adds `n_flagged`, `tp`, `precision`, `recall`, `fpr` and `f1`, and `is_best` for the rows at the
+    threshold that `best_threshold` picks.
+    """
+    measures = ("n_flagged", "tp", "precision", "recall", "fpr", "f1")
+    points = checkpoint(_thresholds(df, label, score).select(F.col("threshold").alias(score), *measures))
+    best = points.where("tp > 0").agg(F.max_by(score, F.struct("f1", score))).first()[0]
+    is_best = F.coalesce(F.col(score) == F.lit(best), F.lit(False))
+    return look_up(df, points, [score], TXN_ID).withColumn("is_best", is_best)
+
+
 def _area_aggregates() -> list[Column]:
     """Sums of trapezoids over threshold rows. Each row knows the point before it, so no lag."""
     fraud, honest = F.col("fraud"), F.col("honest")
@@ -238,8 +250,7 @@ def approx_curve_areas(
     judged = df.where(is_judged(label, score)).select(
         F.col(label).cast("boolean").alias("label"), (F.col(score) + 0.0).alias("score")
     )
-    frauds = one_task_per_core(judged.where("label"))
-    cuts = frauds.agg(quantile_cuts(F.col("score"), steps, 4 * steps)).first()[0] or [0.0]
+    cuts = quantile_cuts(judged.where("label"), F.col("score"), steps, 2 * steps) or [0.0]
     edges = {-math.inf, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)}
     bucketizer = Bucketizer(splits=sorted(edges), inputCol="score", outputCol="bucket")
     bucketed = bucketizer.transform(judged)

@@ -1,8 +1,12 @@
-"""Profiles from fixed-size sketches: one scan, and no shuffle that grows with the table."""
+"""Profiles from fixed-size sketches: one scan, and no shuffle that grows with the table.
 
-from collections.abc import Sequence
+The scan keeps its own partitions. Their sketches are merged in two levels, first in a fixed number
+of groups and then across those, so that no task merges them all.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.values import finite
@@ -16,11 +20,12 @@ SKEWED_FEATURES = (AMOUNT, "open_balance", "credit_limit", RISK_SCORE)
 
 # 2^14 registers give a standard error of 0.8%, which puts a 5% miss six deviations away.
 _HLL_BITS = 14
+_MERGE_GROUPS = 256
+_GROUP = "_merge_group"
 
 
-def one_task_per_core(df: DataFrame) -> DataFrame:
-    """Merge input partitions, so that the number of sketches follows the cluster, not the data."""
-    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+def _with_merge_group(df: DataFrame) -> DataFrame:
+    return df.withColumn(_GROUP, F.spark_partition_id() % _MERGE_GROUPS)
 
 
 def approx_column_cardinality(df: DataFrame, max_levels: int = MAX_ONE_HOT_LEVELS) -> DataFrame:
@@ -31,11 +36,13 @@ def approx_column_cardinality(df: DataFrame, max_levels: int = MAX_ONE_HOT_LEVEL
     """
     hashes = (F.when(present(df, name).isNotNull(), F.xxhash64(name)) for name in df.columns)
     estimates = (
-        one_task_per_core(df)
-        .select(F.posexplode(F.array(*hashes)).alias("place", "hash"))
+        _with_merge_group(df)
+        .select(_GROUP, F.posexplode(F.array(*hashes)).alias("place", "hash"))
         .where(F.col("hash").isNotNull())
+        .groupBy("place", _GROUP)
+        .agg(F.hll_sketch_agg("hash", _HLL_BITS).alias("sketch"))
         .groupBy("place")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("hash", _HLL_BITS)))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")))
         .collect()
     )
     distinct = dict.fromkeys(df.columns, 0) | {df.columns[place]: n for place, n in estimates}
@@ -49,35 +56,53 @@ def approx_column_cardinality(df: DataFrame, max_levels: int = MAX_ONE_HOT_LEVEL
     return small_table(df.sparkSession, rows, schema)
 
 
-def quantile_cuts(value: Column, bins: int, accuracy: int) -> Column:
-    """Aggregate: the `bins - 1` values that cut a column into equal shares.
+def quantile_table(df: DataFrame, values: Mapping[str, Column], bins: int, accuracy: int) -> DataFrame:
+    """For each named expression, the `bins - 1` values that cut its `n` values into equal shares.
 
-    Each occurs in the column, at a rank within `n / accuracy` of the ideal one.
+    Each `cut_value` occurs in the data, at a rank within `n / accuracy` of the ideal one. Half of
+    that is the error of a group's sketch, and half comes from summing it up as evenly spaced points.
     """
-    shares = ", ".join(f"{cut / bins!r}D" for cut in range(1, bins))
-    return F.percentile_approx(value, F.expr(f"array({shares})"), accuracy)
+    middles = " ".join(str((point + 0.5) / accuracy) for point in range(accuracy))
+    shares = F.split(F.lit(middles), " ").cast("array<double>")
+    summaries = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.percentile_approx(value, shares, 2 * accuracy).alias("points"),
+            F.count(value).alias("weight"),
+        )
+        for name, value in values.items()
+    )
+    column = Window.partitionBy("column_name")
+    weight, through, total = map(F.col, ("weight", "through", "total"))
+    first = F.floor((through - weight) / total * bins) + 1
+    last = F.least(F.floor(through / total * bins), F.lit(bins - 1))
+    return (
+        _with_merge_group(df)
+        .groupBy(_GROUP)
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+        .withColumn("cut_value", F.explode("points"))
+        .groupBy("column_name", "cut_value")
+        .agg(F.sum(weight).alias("weight"))
+        .withColumn("through", F.sum(weight).over(column.orderBy("cut_value")))
+        .withColumn("total", F.sum(weight).over(column))
+        .where(first <= last)
+        .withColumn("cut", F.explode(F.sequence(first, last).cast("array<int>")))
+        .select("column_name", "cut", "cut_value", F.expr(f"total div {accuracy}").alias("n"))
+    )
+
+
+def quantile_cuts(df: DataFrame, value: Column, bins: int, accuracy: int) -> list:
+    """The ascending cuts of `quantile_table` for one expression; none if it has no values."""
+    return sorted(row.cut_value for row in quantile_table(df, {"": value}, bins, accuracy).collect())
 
 
 def approx_numeric_quantiles(
-    df: DataFrame, columns: Sequence[str] = SKEWED_FEATURES, bins: int = 256, accuracy: int = 4000
+    df: DataFrame, columns: Sequence[str] = SKEWED_FEATURES, bins: int = 256, accuracy: int = 2000
 ) -> DataFrame:
     """The cuts of `bins` equally filled bins for each column's `n` finite values."""
-
-    def sketch(name: str) -> Column:
-        value = finite(F.col(name).cast("double"))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            quantile_cuts(value, bins, accuracy).alias("cuts"),
-            F.count(value).alias("n"),
-        )
-
-    return (
-        one_task_per_core(df)
-        .agg(F.array(*map(sketch, columns)).alias("sketches"))
-        .select(F.inline("sketches"))
-        .select("column_name", F.posexplode("cuts").alias("place", "cut_value"), "n")
-        .select("column_name", (F.col("place") + 1).alias("cut"), "cut_value", "n")
-    )
+    values = {name: finite(F.col(name).cast("double")) for name in columns}
+    return quantile_table(df, values, bins, accuracy)
 
 
 def frequent_repeat_keys(df: DataFrame, one_in: int = 2000) -> DataFrame:
@@ -90,11 +115,18 @@ def frequent_repeat_keys(df: DataFrame, one_in: int = 2000) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, so that equal amounts are spelt alike.
     keyed = df.where(has_key(df)).select(*REPEAT_KEY).withColumn(AMOUNT, F.col(AMOUNT) + 0.0)
     spelt = F.to_json(F.struct(*REPEAT_KEY))
-    top = F.call_function("approx_top_k", spelt, F.lit(2 * one_in), F.lit(16 * one_in))
+    n_counters = F.lit(16 * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", spelt, n_counters).alias("sketch")
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), n_counters).alias("sketch")
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     return (
-        one_task_per_core(keyed)
-        .agg(top.alias("top"), F.count("*").alias("n_keyed"))
-        .select(F.inline("top"), "n_keyed")
+        _with_merge_group(keyed)
+        .groupBy(_GROUP)
+        .agg(sketch, F.count("*").alias("n_keyed"))
+        # Spark cannot merge no sketches at all. With a key, a task without rows is not asked to.
+        .groupBy(F.lit("all"))
+        .agg(merged, F.sum("n_keyed").alias("n_keyed"))
+        .select(F.inline(top), "n_keyed")
         .where(F.col("count") * one_in >= F.col("n_keyed"))
         .select(F.from_json("item", keyed.schema).alias("key"), "count", "n_keyed")
         .select("key.*", F.col("count").alias("approx_count"), "n_keyed")

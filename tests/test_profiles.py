@@ -118,3 +118,10 @@ def test_frequent_keys_when_the_sketch_overflows(spark):
 def test_cardinality_of_a_table_with_parsed_times(spark):
     table = spark.range(10).selectExpr("make_date(2024, 1, id % 3 + 1) AS day")
     assert_rows(profile.column_cardinality(table), [("day", 10, 1, 0, 3)])
+
+
+def test_quantiles_of_uneven_sorted_partitions_stay_within_their_bound(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_MERGE_GROUPS", 4)
+    table = spark.range(0, 90_000, 1, 9).union(spark.range(90_000, 300_000, 1, 2))
+    cuts = sketches.quantile_cuts(table, table["id"], bins=64, accuracy=200)
+    assert cuts == pytest.approx([cut * 300_000 / 64 for cut in range(1, 64)], abs=300_000 / 200)
