@@ -10,23 +10,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardsieve.learning.classifier import STANDARD
-from cardsieve.operators.cleaning import MULTI_SWIPE_LIMIT_S, SwipeRule
+from cardsieve.learning.classifier import Boosting
+from cardsieve.operators.calendar import TRUE_PERIODS
+from cardsieve.operators.cleaning import SwipeRule
 from cardsieve.operators.deliveries import distinct_deliveries
 from cardsieve.plans import clean, exports, features, load, merge, models, months, stages, train
+from cardsieve.plans.ingest import ingest_archives
+from cardsieve.plans.report import report_stages
+from cardsieve.plans.rules import saved_rule
 from cardsieve.plans.workspace import TRANSACTIONS, Workspace
 from cardsieve.queries.catalog import all_queries
-from cardsieve.runtime import build_session
+from cardsieve.runtime import build_session, scratch_scope
 from cardsieve.schema import RECORD_TYPES
 from cardsieve.sources.archives import folder_load_report
 from cardsieve.sources.csv_files import read_csv
 from cardsieve.sources.json_lines import read_json_lines
-from cardsieve.sources.store import Store
+from cardsieve.sources.store import Store, save_stage
 from cardsieve.streaming import confusion, deduplicate, ingest, instruments, scoring, sessions
 from cardsieve.streaming.feed import read_feed
 
 Args = argparse.Namespace
 
+_PERIODS = {"observed": {}, "true": TRUE_PERIODS}
+
 
 def _show(report: DataFrame) -> None:
     report.show(60, truncate=48)
@@ -36,6 +42,22 @@ def _loaded(spark: SparkSession, args: Args) -> DataFrame:
     return Workspace(spark, args.workspace).loaded.read(TRANSACTIONS)
 
 
+def _rule(store: Store, args: Args) -> SwipeRule:
+    """The store's saved rule, with what the command line changes."""
+    given = {name: getattr(args, name, None) for name in ("max_gap_s", "drop_same_instant")}
+    changes = {name: value for name, value in given.items() if value is not None}
+    return replace(saved_rule(store.latest()), **changes)
+
+
+def _workspace_rule(spark: SparkSession, args: Args) -> SwipeRule:
+    return _rule(Workspace(spark, args.workspace).clean, args)
+
+
+def _boosting(workspace: Workspace, args: Args) -> Boosting:
+    saved = train.saved_boosting(workspace.model.latest())
+    return saved if args.trees is None else replace(saved, n_trees=args.trees)
+
+
 def _check(spark: SparkSession, args: Args) -> None:
     """Before loading: save a `report` on a folder's archives; show the broken and repeated ones."""
     store = Store(spark, args.store)
@@ -57,7 +79,7 @@ def _link(spark: SparkSession, args: Args) -> None:
 def _clean(spark: SparkSession, args: Args) -> None:
     """Stage 2: remove reversals and multi-swipes, and screen for shared cards."""
     workspace = Workspace(spark, args.workspace)
-    clean.run_clean(workspace, SwipeRule(args.max_gap_seconds, args.drop_same_instant))
+    clean.run_clean(workspace, _workspace_rule(spark, args))
     shared = workspace.clean.read(clean.INSTRUMENTS).where("is_shared")
     _show(shared.orderBy("n_accounts", ascending=False))
 
@@ -65,26 +87,55 @@ def _clean(spark: SparkSession, args: Args) -> None:
 def _features(spark: SparkSession, args: Args) -> None:
     """Stage 3: build the feature table."""
     workspace = Workspace(spark, args.workspace)
-    features.run_features(workspace)
+    features.run_features(workspace, _PERIODS.get(args.periods))
     _show(workspace.features.read(features.COLUMNS).orderBy("role", "column_name"))
 
 
 def _train(spark: SparkSession, args: Args) -> None:
     """Stage 4: train, evaluate and save the fraud classifier."""
     workspace = Workspace(spark, args.workspace)
-    train.run_training(workspace, replace(STANDARD, n_trees=args.trees))
+    train.run_training(workspace, _boosting(workspace, args))
     _show(workspace.model.read(train.EVALUATION))
 
 
 def _run(spark: SparkSession, args: Args) -> None:
-    """Run all four stages, going on from the last complete one."""
+    """Run all four stages, but for those that are complete and whose settings and input stay."""
     workspace = Workspace(spark, args.workspace)
     first = partial(load.run_load, archive_folder=args.archives, infer_schema=args.infer_schema)
-    stages.run_stages(workspace, first, args.until, replace(STANDARD, n_trees=args.trees))
+    settings = _boosting(workspace, args), _workspace_rule(spark, args), _PERIODS.get(args.periods)
+    stages.run_stages(workspace, first, args.until, *settings)
     if args.until == stages.STAGES[-1]:
         _show(stages.model_report(workspace))
 
 
+def _report(spark: SparkSession, args: Args) -> None:
+    """Show the shape and the amount and gap histograms of a workspace's loaded and clean tables."""
+    report = report_stages(Workspace(spark, args.workspace))
+    if args.store:
+        save_stage(report, args.store, "report")
+    report.where("n > 0").orderBy("chart", "stage", "bin").show(800)
+
+
+def _evaluate(spark: SparkSession, args: Args) -> None:
+    """Save the curves and areas of a workspace's model, and show its best threshold."""
+    store = Store(spark, args.store)
+    train.evaluate_holdout(Workspace(spark, args.workspace), store)
+    _show(store.read(train.CURVE_POINTS).where("is_best").drop("txn_id", "label").distinct())
+
+
+def _publish(spark: SparkSession, args: Args) -> None:
+    """Fit a model on all labelled rows of a workspace's clean table, for use with --model."""
+    workspace = Workspace(spark, args.workspace)
+    rows, store = workspace.clean.read(TRANSACTIONS), Store(spark, args.store)
+    models.publish_model(rows, store, _boosting(workspace, args), args.embed)
+
+
+def _ingest(spark: SparkSession, args: Args) -> None:
+    """Add a folder's new archives to a store's loaded and clean tables."""
+    store = Store(spark, args.store)
+    ingest_archives(args.archives, store, _rule(store, args))
+
+
 def _read(spark: SparkSession, args: Args) -> None:
     """Read a folder of plain JSON Lines or CSV exports into a store."""
     reader = read_csv if args.format == "csv" else read_json_lines
@@ -106,17 +157,27 @@ def _encode(spark: SparkSession, args: Args) -> None:
     features.encode_incoming(incoming, fitted, Store(spark, args.store))
 
 
+def _model(spark: SparkSession, args: Args) -> Store:
+    return Store(spark, args.model) if args.model else Workspace(spark, args.workspace).model
+
+
+def _explain(spark: SparkSession, args: Args) -> None:
+    """Save each feature's contribution to the score of every row in a Parquet table of deliveries."""
+    incoming = distinct_deliveries(spark.read.parquet(args.feed))
+    models.explain_incoming(incoming, _model(spark, args), Store(spark, args.store))
+
+
 def _score(spark: SparkSession, args: Args) -> None:
     """Score a Parquet table of deliveries with a workspace's model, and flag accounts."""
     incoming, store = distinct_deliveries(spark.read.parquet(args.feed)), Store(spark, args.store)
-    models.score_incoming(incoming, Workspace(spark, args.workspace).model, store)
+    models.score_incoming(incoming, _model(spark, args), store)
     _show(store.read(models.ACCOUNTS).orderBy("max_probability", ascending=False))
 
 
 def _merge(spark: SparkSession, args: Args) -> None:
     """Upsert deliveries into a clean table that starts from a workspace's loaded table."""
     store = Store(spark, args.store)
-    merge.start_clean_table(_loaded(spark, args), store)
+    merge.start_clean_table(_loaded(spark, args), store, _workspace_rule(spark, args))
     merge.merge_feed(spark.read.parquet(args.feed), store, args.batches)
     if args.compact:
         merge.compact(store)
@@ -126,9 +187,9 @@ def _months(spark: SparkSession, args: Args) -> None:
     """Clean a workspace's loaded table into one part per month, or rebuild a single month."""
     loaded, store = _loaded(spark, args), Store(spark, args.store)
     if args.rebuild:
-        months.rebuild_month(loaded, store, args.rebuild)
+        months.rebuild_month(loaded, store, args.rebuild, _workspace_rule(spark, args))
     else:
-        months.build_months(loaded, store)
+        months.build_months(loaded, store, _workspace_rule(spark, args))
 
 
 def _follow(writer: DataStreamWriter, args: Args) -> None:
@@ -144,7 +205,8 @@ def _stream_load(spark: SparkSession, args: Args) -> None:
 def _stream_clean(spark: SparkSession, args: Args) -> None:
     """Remove redeliveries, reversals and multi-swipes from the live feed."""
     store = Store(spark, args.store)
-    _follow(deduplicate.deduplicate_stream(read_feed(spark, args.inbox), store), args)
+    rule = _workspace_rule(spark, args) if args.workspace else _rule(store, args)
+    _follow(deduplicate.deduplicate_stream(read_feed(spark, args.inbox), store, rule), args)
     if args.input_ended:
         deduplicate.settle_waiting_rows(store)
 
@@ -172,15 +234,21 @@ def _stream_cards(spark: SparkSession, args: Args) -> None:
 
 def _stream_score(spark: SparkSession, args: Args) -> None:
     """Score the live feed with a workspace's model."""
-    feed, saved = read_feed(spark, args.inbox), Workspace(spark, args.workspace).model
+    feed, saved = read_feed(spark, args.inbox), _model(spark, args)
     _follow(scoring.score_stream(feed, Store(spark, args.store), saved), args)
 
 
 def _consolidate(spark: SparkSession, args: Args) -> None:
-    """Rewrite a stopped stream's output table, which has one part per batch, as one part."""
+    """Rewrite a stopped stream's output table as one part."""
     Store(spark, args.store).consolidate(args.table)
 
 
+def _unused(spark: SparkSession, args: Args) -> None:
+    """Print the folders of a store that its last version does not need. Nothing is removed."""
+    for folder in Store(spark, args.store).unused_folders():
+        print(folder)
+
+
 def _query(spark: SparkSession, args: Args) -> None:
     """Run a ready-made query over a folder of tables, and save its rows as the table `result`."""
     query = all_queries()[args.name]
@@ -203,24 +271,33 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(path)
         return sub
 
-    def stream(name: str, run: Callable, *paths: str, holds_rows: bool = False) -> None:
-        mode = command(name, run, *paths, "inbox", "store").add_mutually_exclusive_group()
+    def stream(
+        name: str, run: Callable, *paths: str, holds_rows: bool = False
+    ) -> argparse.ArgumentParser:
+        sub = command(name, run, *paths, "inbox", "store")
+        mode = sub.add_mutually_exclusive_group()
         mode.add_argument("--every", help="keep running, with a batch this often: '5 minutes'")
         if holds_rows:
             mode.add_argument("--input-ended", action="store_true", help="settle what still waits")
+        return sub
 
     command("check", _check, "archives", "store")
     loading = command("load", _load, "archives", "workspace")
     command("link", _link, "table", "workspace")
     cleaning = command("clean", _clean, "workspace")
-    cleaning.add_argument("--max-gap-seconds", type=int, default=MULTI_SWIPE_LIMIT_S)
-    cleaning.add_argument("--drop-same-instant", action="store_true")
-    command("features", _features, "workspace")
+    featuring = command("features", _features, "workspace")
     training = command("train", _train, "workspace")
     running = command("run", _run, "archives", "workspace")
     running.add_argument("--until", choices=stages.STAGES, default=stages.STAGES[-1])
-    for sub in (training, running):
-        sub.add_argument("--trees", type=int, default=STANDARD.n_trees)
+    publishing = command("publish", _publish, "workspace", "store")
+    publishing.add_argument("--embed", action="store_true", help="add merchant and category vectors")
+    for sub in (featuring, running):
+        sub.add_argument("--periods", choices=_PERIODS, help="'true' also adds the hour of the day")
+    for sub in (training, running, publishing):
+        sub.add_argument("--trees", type=int)
+    command("report", _report, "workspace").add_argument("--store", help="also save the rows here")
+    command("evaluate", _evaluate, "workspace", "store")
+    ingesting = command("ingest", _ingest, "archives", "store")
 
     reading = command("read", _read, "exports", "store")
     reading.add_argument("--format", choices=("jsonl", "csv"), required=True)
@@ -230,18 +307,26 @@ def _parser() -> argparse.ArgumentParser:
         )
     command("export-csv", _export_csv, "workspace", "store")
     command("encode", _encode, "workspace", "feed", "store")
-    command("score", _score, "workspace", "feed", "store")
+    batch_scoring = command("score", _score, "workspace", "feed", "store")
+    explaining = command("explain", _explain, "workspace", "feed", "store")
     merging = command("merge", _merge, "workspace", "feed", "store")
     merging.add_argument("--batches", type=int, default=1)
     merging.add_argument("--compact", action="store_true", help="fold all batches into the base")
     command("months", _months, "workspace", "store").add_argument("--rebuild", metavar="YYYY-MM")
 
     stream("stream-load", _stream_load)
-    stream("stream-clean", _stream_clean, holds_rows=True)
+    live_cleaning = stream("stream-clean", _stream_clean, holds_rows=True)
+    live_cleaning.add_argument("--workspace", help="clean by the rule of this workspace")
     stream("stream-sessions", _stream_sessions, holds_rows=True)
     stream("stream-confusion", _stream_confusion)
     stream("stream-cards", _stream_cards, "workspace")
-    stream("stream-score", _stream_score, "workspace")
+    live_scoring = stream("stream-score", _stream_score, "workspace")
+    for sub in (cleaning, running, ingesting, live_cleaning):
+        sub.add_argument("--max-gap-seconds", type=int, dest="max_gap_s")
+        sub.add_argument("--drop-same-instant", action=argparse.BooleanOptionalAction)
+    for sub in (batch_scoring, explaining, live_scoring):
+        sub.add_argument("--model", help="a store that 'publish' filled, to use instead")
+    command("unused", _unused, "store")
     command("consolidate", _consolidate, "table", "store")
 
     querying = command("query", _query)
@@ -256,7 +341,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cardsieve").setLevel(logging.INFO)
+    spark = build_session(f"cardsieve {args.command}")
     try:
-        args.run(build_session(f"cardsieve {args.command}"), args)
+        with scratch_scope(spark):
+            args.run(spark, args)
     except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"cardsieve {args.command}: {error}\n")

@@ -30,9 +30,10 @@ _MISSING = -2 * _LARGEST
 # Rows with equal residuals show gains this small from floating-point error alone.
 _ROUNDING_NOISE = 1e-12
 
-# Each level of each tree is a Spark job. With fewer rows per task than the first number the jobs
-# are all overhead; with more than the second, a task's cached rows outgrow its share of memory.
-_MIN_ROWS_PER_TASK = 20_000
+# Each level of each tree is a Spark job, whose overhead grows with its tasks as its work per task
+# shrinks. The best count so grows with the root of the rows, until a task's cached rows would
+# outgrow its share of memory. It must not depend on the cluster: MLlib draws its bin edges per task.
+_ROWS_WORTH_A_TASK = 4_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -54,10 +55,6 @@ class Boosting:
 
 STANDARD = Boosting()
 
-# Training time is proportional to the number of trees, and the first twenty bring nearly all of the
-# ranking quality. That suits comparisons, which fit many models.
-QUICK = Boosting(n_trees=20)
-
 
 @dataclass(frozen=True)
 class Classifier:
@@ -70,24 +67,28 @@ class Classifier:
     trees: GBTClassificationModel | None
 
 
-def feature_vector(features: DataFrame, names: Sequence[str]) -> Column:
-    """The named features as the finite MLlib vector that the trees take."""
+def feature_array(features: DataFrame, names: Sequence[str]) -> Column:
+    """The named features as the finite numbers that the trees take."""
 
     def bounded(value: Column) -> Column:
         clamped = F.greatest(F.least(value, F.lit(_LARGEST)), F.lit(-_LARGEST))
         return F.when(value.isNull(), _MISSING).otherwise(clamped)
 
-    return array_to_vector(F.transform(F.array(*feature_values(features, names)), bounded))
+    return F.transform(F.array(*feature_values(features, names)), bounded)
+
+
+def feature_vector(features: DataFrame, names: Sequence[str]) -> Column:
+    return array_to_vector(feature_array(features, names))
+
 
+def training_set(features: DataFrame, names: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """The labelled rows as (`label`, `features`), checkpointed in even, repeatable partitions.
 
-def training_set(features: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The labelled rows as (`label`, `features`), checkpointed in even, repeatable partitions."""
+    `n_rows` is their number, if the caller knows it.
+    """
     rows = labelled(features)
-    n_rows = max(rows.count(), 1)
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
-        min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK)
-    )
+    n_rows = rows.count() if n_rows is None else n_rows
+    n_tasks = max(1, math.isqrt(n_rows // _ROWS_WORTH_A_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
     even = rows.repartition(n_tasks, TXN_ID).sortWithinPartitions(TXN_ID)
     return checkpoint(even.select(label_number(), feature_vector(rows, names).alias("features")))
 
@@ -110,11 +111,14 @@ def grow_trees(training: DataFrame, boosting: Boosting) -> GBTClassificationMode
 
 
 def fit_classifier(
-    features: DataFrame, boosting: Boosting = STANDARD, names: Sequence[str] | None = None
+    features: DataFrame,
+    boosting: Boosting = STANDARD,
+    names: Sequence[str] | None = None,
+    n_rows: int | None = None,
 ) -> Classifier:
     """Fit on the labelled rows of a feature table, using all its features or only `names`."""
     names = tuple(feature_names(features) if names is None else names)
-    return Classifier(names, grow_trees(training_set(features, names), boosting))
+    return Classifier(names, grow_trees(training_set(features, names, n_rows), boosting))
 
 
 def predict(classifier: Classifier, features: DataFrame) -> DataFrame:

@@ -107,18 +107,23 @@ def _leading_directions(profiles: DataFrame, width: int, size: int) -> dict[str,
     return directions
 
 
+def dimension_names(columns: Sequence[str], size: int = VECTOR_SIZE) -> list[str]:
+    return [f"{column}_dim_{number}" for column in columns for number in range(1, size + 1)]
+
+
 def with_embeddings(
     features: DataFrame, vectors: DataFrame, columns: Sequence[str], size: int = VECTOR_SIZE
 ) -> DataFrame:
-    """Add `NAME_dim_1` onward for each text column, from a saved `fit_embeddings` table.
+    """Add `NAME_seen` and `NAME_dim_1` onward for each text column, from saved `fit_embeddings`.
 
     Null and unseen values get zeros, the vector of an average value.
     """
+    vector = F.col("vector")
     for column in columns:
         known = vectors.where(F.col("column_name") == column).select("value", "vector")
-        dimensions = {
-            f"{column}_dim_{i + 1}": F.coalesce(F.col("vector")[i], F.lit(0.0)) for i in range(size)
-        }
+        added = {f"{column}_seen": vector.isNotNull()}
+        for place, name in enumerate(dimension_names([column], size)):
+            added[name] = F.coalesce(vector[place], F.lit(0.0))
         features = look_up(features, known.toDF(column, "vector"), [column], spread_by=TXN_ID)
-        features = features.withColumns(dimensions).drop("vector")
+        features = features.withColumns(added).drop("vector")
     return features

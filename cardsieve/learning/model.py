@@ -1,5 +1,6 @@
 """A classifier together with the encoding it was trained under, so that it can score raw rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -16,12 +17,18 @@ from cardsieve.learning.classifier import (
     fit_classifier,
     predict,
 )
+from cardsieve.learning.embeddings import dimension_names, fit_embeddings, with_embeddings
+from cardsieve.learning.inputs import feature_names, labelled
 from cardsieve.operators.features import FeatureEncoding
-from cardsieve.schema import ACCOUNT, LABEL, TXN_ID
-from cardsieve.sources.store import Store, Update
+from cardsieve.runtime import checkpoint
+from cardsieve.schema import ACCOUNT, CATEGORY, LABEL, MERCHANT, TXN_ID
+from cardsieve.sources.store import Store, Update, Version
 
 DEFAULT_NAME = "model"
 
+# The text columns that a model can have vectors for, by the name that their outputs start with.
+EMBEDDED = {"merchant": MERCHANT, "category": CATEGORY}
+
 
 @dataclass(frozen=True)
 class FraudModel:
@@ -29,31 +36,56 @@ class FraudModel:
 
     encoding: FeatureEncoding
     classifier: Classifier
+    vectors: DataFrame | None = None
 
     @classmethod
-    def fit(cls, clean: DataFrame, boosting: Boosting = STANDARD) -> Self:
-        """Fit the encoding on a saved table of clean rows, and the trees on its labelled ones."""
+    def fit(cls, clean: DataFrame, boosting: Boosting = STANDARD, embed: bool = False) -> Self:
+        """Fit the encoding on a saved table of clean rows, and the trees on its labelled ones.
+
+        With `embed`, those rows also give vectors for the `EMBEDDED` columns, as further features.
+        """
         encoding = FeatureEncoding.fit(clean)
-        return cls(encoding, fit_classifier(encoding.transform(clean), boosting))
+        if not embed:
+            return cls(encoding, fit_classifier(encoding.transform(clean), boosting))
+        rows = labelled(_encode_with_texts(encoding, clean))
+        vectors = checkpoint(fit_embeddings(rows, list(EMBEDDED)))
+        names = [*feature_names(rows), *dimension_names(list(EMBEDDED))]
+        classifier = fit_classifier(with_embeddings(rows, vectors, list(EMBEDDED)), boosting, names)
+        return cls(encoding, classifier, vectors)
+
+    def features(self, df: DataFrame) -> DataFrame:
+        """The classifier's inputs and the account of each row without a malformed time or date."""
+        if LABEL not in df.columns:
+            df = df.withColumn(LABEL, F.lit(None).cast("boolean"))
+        if self.vectors is None:
+            return self.encoding.transform(df, also_keep=(ACCOUNT,))
+        rows = _encode_with_texts(self.encoding, df, [ACCOUNT])
+        return with_embeddings(rows, self.vectors, list(EMBEDDED))
 
     def score(self, df: DataFrame) -> DataFrame:
         """Score each row that has no malformed time or date, from that row alone.
 
         Returns `txn_id`, `account_number`, `is_fraud`, `fraud_probability` and `prediction`. The
-        label is only passed through, and may be absent from `df`.
+        label is only passed through, and may be absent from `df`. A model with vectors also tells
+        for each embedded column whether its value was `NAME_seen`, and the `NAME_vector` it used.
         """
-        if LABEL not in df.columns:
-            df = df.withColumn(LABEL, F.lit(None).cast("boolean"))
-        scored = predict(self.classifier, self.encoding.transform(df, also_keep=(ACCOUNT,)))
-        return scored.select(TXN_ID, ACCOUNT, LABEL, PROBABILITY, PREDICTION)
+        used = []
+        if self.vectors is not None:
+            used += [f"{name}_seen" for name in EMBEDDED]
+            used += [F.array(*dimension_names([name])).alias(f"{name}_vector") for name in EMBEDDED]
+        scored = predict(self.classifier, self.features(df))
+        return scored.select(TXN_ID, ACCOUNT, LABEL, *used, PROBABILITY, PREDICTION)
 
     def save(self, update: Update, name: str = DEFAULT_NAME) -> None:
-        """Add the model to a store's next version. Trees and encoding are published as one."""
+        """Add the model to a store's next version. All its parts are published as one."""
         folder, trees = update.new_folder(name), self.classifier.trees
         if trees is not None:
             trees.save(folder)
+        if self.vectors is not None:
+            update.replace(f"{name}_vectors", self.vectors)
         update.notes[name] = {
             "has_trees": trees is not None,
+            "has_vectors": self.vectors is not None,
             "encoding": self.encoding.to_dict(),
             "feature_names": self.classifier.feature_names,
         }
@@ -61,15 +93,27 @@ class FraudModel:
     @classmethod
     def load(cls, store: Store, name: str = DEFAULT_NAME) -> Self:
         """The model of that name in the store's last complete version."""
-        version = store.latest()
+        return cls.of_version(store.latest(), name)
+
+    @classmethod
+    def of_version(cls, version: Version, name: str = DEFAULT_NAME) -> Self:
         folder, notes = version.folder(name), version.notes[name]
         trees = GBTClassificationModel.load(folder) if notes["has_trees"] else None
         return cls(
             FeatureEncoding.from_dict(notes["encoding"]),
             Classifier(tuple(notes["feature_names"]), trees),
+            version.read(f"{name}_vectors") if notes.get("has_vectors") else None,
         )
 
 
+def _encode_with_texts(
+    encoding: FeatureEncoding, df: DataFrame, also_keep: Sequence[str] = ()
+) -> DataFrame:
+    """The feature table with copies of the `EMBEDDED` columns, whatever the encoding does to them."""
+    copies = {name: F.col(column) for name, column in EMBEDDED.items()}
+    return encoding.transform(df.withColumns(copies), (*copies, *also_keep))
+
+
 def flag_accounts(scores: DataFrame) -> DataFrame:
     """Sum up `FraudModel.score` per account. One flagged transaction flags its account."""
     return (

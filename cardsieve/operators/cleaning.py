@@ -6,7 +6,6 @@ seconds only the first stays, and a purchase right after a matching reversal goe
 that a reversal undoes stays.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,7 +43,7 @@ class SwipeRule:
 
     max_gap_s: int = MULTI_SWIPE_LIMIT_S
     drop_same_instant: bool = False
-    keys: Sequence[str] = REPEAT_KEY
+    keys: tuple[str, ...] = REPEAT_KEY
 
     def __post_init__(self) -> None:
         if self.max_gap_s < 0:
@@ -114,25 +113,37 @@ def with_outcome(df: DataFrame, rule: SwipeRule = STANDARD_RULE) -> DataFrame:
     return gapped.select(*df.columns, outcome.alias(OUTCOME))
 
 
-def dedupe_audit(judged: DataFrame) -> DataFrame:
-    """Rows, accounts, frauds and dollars for each outcome of `with_outcome`, and for `all`."""
-    per_account = judged.groupBy(OUTCOME, ACCOUNT).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(LABEL).alias("n_fraud"),
-        money_subtotal(F.col(AMOUNT)).alias(AMOUNT),
+def dedupe_audit(df: DataFrame, removed: DataFrame) -> DataFrame:
+    """Rows, accounts, frauds and dollars for each outcome, and for `all` of `df`.
+
+    `removed` holds the rows of `with_outcome` that are not kept. Each account's kept rows are what
+    is left of all its rows, so the two tables are never joined.
+    """
+    counted = df.select(ACCOUNT, LABEL, AMOUNT, F.lit("all").alias(OUTCOME)).unionByName(
+        removed.select(ACCOUNT, LABEL, AMOUNT, OUTCOME)
     )
+    towards_kept = F.when(F.col(OUTCOME) == "all", 1).otherwise(-1)
+    entries = F.create_map(OUTCOME, F.lit(1), F.lit(KEPT), towards_kept)
+    sign = F.col("sign")
     totals = (
-        per_account.withColumn(OUTCOME, F.explode(F.array(OUTCOME, F.lit("all"))))
+        counted.select(ACCOUNT, LABEL, AMOUNT, F.explode(entries).alias(OUTCOME, "sign"))
+        .groupBy(OUTCOME, ACCOUNT)
+        .agg(
+            F.sum(sign).alias("n_rows"),
+            F.sum(F.when(F.col(LABEL), sign)).alias("n_fraud"),
+            money_subtotal(sign * F.col(AMOUNT)).alias(AMOUNT),
+        )
+        .where(F.col("n_rows") > 0)
         .groupBy(OUTCOME)
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.count_distinct(ACCOUNT).alias("n_accounts"),
+            F.count(ACCOUNT).alias("n_accounts"),
             F.sum("n_fraud").alias("n_fraud"),
             money_sum(F.col(AMOUNT)).alias("total_amount"),
         )
     )
     lines = [(name,) for name in (MALFORMED_TIME, REVERSAL, MULTI_SWIPE, KEPT, "all")]
-    outcomes = small_table(judged.sparkSession, lines, f"{OUTCOME} string")
+    outcomes = small_table(df.sparkSession, lines, f"{OUTCOME} string")
     return outcomes.join(totals, OUTCOME, "left").fillna(0)
 
 

@@ -131,12 +131,6 @@ def short_gaps(df: DataFrame, max_gap_s: int, keys: Sequence[str] = REPEAT_KEY)
     return gapped.where(F.col(GAP) > 0).select(TXN_ID, PREVIOUS_ID, SECOND, GAP)
 
 
-def with_short_gap(df: DataFrame, max_gap_s: int, keys: Sequence[str] = REPEAT_KEY) -> DataFrame:
-    """Add `gap_seconds`: the row's gap if it is at most `max_gap_s`, and otherwise 0."""
-    gapped = with_previous_charge(df, max_gap_s, keys)
-    return gapped.select(*df.columns, F.coalesce(GAP, F.lit(0)).alias(GAP))
-
-
 def recurrence_counts(df: DataFrame, keys: Sequence[str] = REPEAT_KEY) -> DataFrame:
     """One row per full key, with the number of its rows as `merchant_recurrence_count`."""
     return df.where(has_key(df, keys)).groupBy(*keys).agg(F.count("*").alias(RECURRENCE_COUNT))

@@ -3,9 +3,10 @@
 import logging
 
 from cardsieve.functions.times import TIME_FORMATS
-from cardsieve.operators.cleaning import STANDARD_RULE, SwipeRule, deduplicate
+from cardsieve.operators.cleaning import SwipeRule, deduplicate
 from cardsieve.operators.instruments import accounts_per_instrument
 from cardsieve.operators.parsing import malformed_rows
+from cardsieve.plans.rules import save_rule, saved_rule
 from cardsieve.plans.workspace import QUARANTINE, SOURCE_VERSION, TRANSACTIONS, Workspace
 
 log = logging.getLogger(__name__)
@@ -13,12 +14,13 @@ log = logging.getLogger(__name__)
 INSTRUMENTS = "instruments"
 
 
-def run_clean(workspace: Workspace, rule: SwipeRule = STANDARD_RULE) -> None:
-    """Clean the last complete loaded table.
+def run_clean(workspace: Workspace, rule: SwipeRule | None = None) -> None:
+    """Clean the last complete loaded table, by `rule` or else by that of the last cleaning.
 
     Saves `transactions`, the rows with a malformed time as `quarantine`, and the accounts per
     payment card as `instruments`. That screen only reports; it removes no row.
     """
+    rule = rule or saved_rule(workspace.clean.latest())
     source = workspace.loaded.latest()
     loaded = source.read(TRANSACTIONS)
     with workspace.clean.update() as update:
@@ -26,6 +28,7 @@ def run_clean(workspace: Workspace, rule: SwipeRule = STANDARD_RULE) -> None:
         update.replace(QUARANTINE, malformed_rows(loaded, TIME_FORMATS))
         clean = update.read(TRANSACTIONS)
         update.replace(INSTRUMENTS, accounts_per_instrument(clean))
+        save_rule(update, rule)
         update.notes[SOURCE_VERSION] = source.number
         update.notes.update(n_input=source.notes["n_rows"], n_rows=clean.count())
     log.info("Cleaning kept %(n_rows)d of %(n_input)d rows.", update.notes)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS
-from cardsieve.runtime import materialize
+from cardsieve.runtime import materialize, scratch_scope
 from cardsieve.sources.csv_files import read_written_csv, write_csv
 from cardsieve.sources.records import accepted, rejected
 from cardsieve.sources.store import Store
@@ -13,8 +13,8 @@ EXPORTED_CSV = "csv"
 
 def save_records(records: DataFrame, store: Store) -> None:
     """Save what `read_json_lines` or `read_csv` found as `transactions` and `quarantine`."""
-    parsed_once = materialize(records)
-    with store.update() as update:
+    with scratch_scope(store.spark), store.update() as update:
+        parsed_once = materialize(records)
         update.replace(TRANSACTIONS, accepted(parsed_once))
         update.replace(QUARANTINE, rejected(parsed_once))
 

@@ -5,38 +5,48 @@ import logging
 from pyspark.sql import DataFrame
 
 from cardsieve.learning.inputs import describe_inputs
+from cardsieve.operators.calendar import Periods
 from cardsieve.operators.features import FeatureEncoding
 from cardsieve.operators.parsing import malformed_rows
 from cardsieve.plans.workspace import QUARANTINE, SOURCE_VERSION, TRANSACTIONS, Workspace
-from cardsieve.sources.store import Store, Update
+from cardsieve.sources.store import Store, Update, Version
 
 log = logging.getLogger(__name__)
 
 COLUMNS = "columns"
 
 _ENCODING = "encoding"
+_PERIODS = "periods"
 
 
-def run_features(workspace: Workspace) -> None:
+def run_features(workspace: Workspace, periods: Periods | None = None) -> None:
     """Fit the encoding on the last complete clean table, and apply it.
 
     Saves `transactions`, the rows with a malformed date as `quarantine`, each column's role as
-    `columns`, and the encoding itself for `saved_encoding`.
+    `columns`, and the encoding itself for `saved_encoding`. `periods` are the calendar's, and empty
+    for the observed maxima. If they are not given, the last run's choice holds.
     """
+    periods = saved_periods(workspace.features.latest()) if periods is None else periods
     source = workspace.clean.latest()
     clean = source.read(TRANSACTIONS)
-    encoding = FeatureEncoding.fit(clean)
+    encoding = FeatureEncoding.fit(clean, periods=periods)
     features = encoding.transform(clean)
     with workspace.features.update() as update:
         update.replace(TRANSACTIONS, features)
         update.replace(QUARANTINE, malformed_rows(clean))
         update.replace(COLUMNS, encoding.column_report(features))
         save_encoding(update, encoding)
+        update.notes[_PERIODS] = dict(periods)
         update.notes[SOURCE_VERSION] = source.number
         update.notes.update(describe_inputs(features), n_rows=update.read(TRANSACTIONS).count())
     log.info("Saved features for %(n_rows)d rows.", update.notes)
 
 
+def saved_periods(version: Version) -> Periods:
+    """The calendar periods that the feature stage was asked for; empty for the observed maxima."""
+    return version.notes.get(_PERIODS, {})
+
+
 def save_encoding(update: Update, encoding: FeatureEncoding) -> None:
     """Add a fitted encoding to a store's next version."""
     update.notes[_ENCODING] = encoding.to_dict()

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cardsieve.operators.columns import require_columns
 from cardsieve.operators.ordered import with_position, write_in_order
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS, Workspace
-from cardsieve.runtime import scratch_folder
+from cardsieve.runtime import scratch_folder, scratch_scope
 from cardsieve.schema import RECORD_TYPES, TXN_ID, ddl
-from cardsieve.sources.archives import ARCHIVE_ID, LINE_NUMBER, read_zipped_json_lines
+from cardsieve.sources.archives import ARCHIVE_ID, LINE_NUMBER, Archives
 from cardsieve.sources.csv_files import read_written_csv, write_csv
-from cardsieve.sources.records import REASON, accepted, rejected
+from cardsieve.sources.records import DETAIL, REASON, accepted, rejected
 from cardsieve.sources.store import Store, Update
 
 log = logging.getLogger(__name__)
@@ -43,22 +43,27 @@ def load_cached(workspace: Workspace, archive_folder: str, infer_schema: bool =
 
 
 def _fill_cache(cache: Store, archive_folder: str, infer_schema: bool) -> None:
-    types = None if infer_schema else RECORD_TYPES
-    parsed = read_zipped_json_lines(cache.spark, archive_folder, types)
+    with scratch_scope(cache.spark), cache.update() as update:
+        archives = Archives.in_folder(cache.spark, archive_folder)
+        parsed = archives.records(None if infer_schema else RECORD_TYPES, in_order=True)
+        numbered, quarantined = number_records(parsed)
+        numbered = numbered.drop(ARCHIVE_ID, LINE_NUMBER)
+        update.replace(QUARANTINE, quarantined)
+        write_csv(numbered, update.new_folder(CACHED_CSV))
+        update.notes.update(archives=archive_folder, schema=ddl(dict(numbered.dtypes)))
+
+
+def number_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ordered `Archives.records` into the accepted, with a `txn_id` from 1, and the rejected."""
     if TXN_ID in parsed.columns:
         raise ValueError("The records have a txn_id of their own; import them as a table instead.")
     origin, is_rejected = (ARCHIVE_ID, LINE_NUMBER), F.col(REASON).isNotNull()
     # Lines are parsed once. Within each range the accepted ones are put first, so that their places
     # in the written files number them by archive, file and line.
-    records = write_in_order(
-        parsed.sortWithinPartitions(is_rejected, *origin), scratch_folder(cache.spark, "parsed")
-    )
-    columns = accepted(records).drop(*origin).columns
-    numbered = with_position(records.where(~is_rejected), TXN_ID).select(TXN_ID, *columns)
-    with cache.update() as update:
-        update.replace(QUARANTINE, rejected(records, origin))
-        write_csv(numbered, update.new_folder(CACHED_CSV))
-        update.notes.update(archives=archive_folder, schema=ddl(dict(numbered.dtypes)))
+    ordered = parsed.sortWithinPartitions(is_rejected, *origin)
+    records = write_in_order(ordered, scratch_folder(parsed.sparkSession, "parsed"))
+    numbered = with_position(records.where(~is_rejected), TXN_ID)
+    return numbered.select(TXN_ID, *accepted(records).columns), rejected(records, [*origin, DETAIL])
 
 
 def import_table(workspace: Workspace, transactions: DataFrame) -> None:

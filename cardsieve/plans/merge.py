@@ -2,97 +2,105 @@
 
 A late swipe can turn a stored row into a multi-swipe, and a correction can bring a removed row
 back, so the store keeps removed rows as well. Corrections land anywhere in the past; rewriting
-every partition that they touch would rewrite the table for each batch. A batch therefore only
-appends:
+every part that they touch would rewrite the table for each batch. A batch therefore only appends:
 
-* `base`: the starting rows, in one part per outcome. The `kept` part is the starting clean table.
-* `upserts`: the feed's rows. Copies of a row differ in `received_at`; a starting row has none.
-* `verdicts`: the new outcome of each row that a batch inserted, replaced, removed or brought back.
-* `deliveries`: the id and receipt of everything applied so far.
+* `rows`: every copy of every row with its first outcome, by the period of days of its time. Copies
+  of a row differ in `received_at`; a loaded row has none.
+* `verdicts`: later outcomes of those copies, by the same periods.
+* `index`: the period of every copy, by blocks of ids.
 * `quarantine`: rows with a malformed time.
 
-`read_clean` lays the latest verdicts over the rows, and `compact` folds them into a new base.
+A batch reads only the index blocks of its ids, and a few columns of the periods around its rows.
+`read_clean` lays the latest verdicts over the periods that have any, and `compact` rewrites those.
 """
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import asdict, dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import TIME_FORMATS, time_slice
-from cardsieve.operators.cleaning import (
-    KEPT,
-    MALFORMED_TIME,
-    MULTI_SWIPE_LIMIT_S,
-    OUTCOME,
-    to_clean_layout,
-    with_outcome,
-)
+from cardsieve.functions.times import SECONDS_PER_DAY, TIME_FORMATS, time_slice
+from cardsieve.operators.cleaning import KEPT, OUTCOME, SwipeRule, to_clean_layout, with_outcome
 from cardsieve.operators.deliveries import distinct_deliveries, receipt_batch
 from cardsieve.operators.gaps import can_repeat, transaction_second
 from cardsieve.operators.parsing import malformed_rows
 from cardsieve.operators.skew import broadcast_if_small, look_up
+from cardsieve.plans.rules import save_rule, saved_rule, settled_rule
 from cardsieve.plans.workspace import QUARANTINE
 from cardsieve.runtime import checkpoint
-from cardsieve.schema import RECEIVED_AT, REPEAT_KEY, TIME, TXN_ID, TYPE
-from cardsieve.sources.store import Store, Version
+from cardsieve.schema import RECEIVED_AT, TIME, TXN_ID, TYPE
+from cardsieve.sources.store import Store, Update, Version, labels_of
 
 FROM_FEED = "from_feed"
-BASE = "base"
-UPSERTS = "upserts"
+ROWS = "rows"
 VERDICTS = "verdicts"
-DELIVERIES = "deliveries"
+INDEX = "index"
 
-_JUDGED_BY = (TXN_ID, RECEIVED_AT, *REPEAT_KEY, TIME, TYPE)
+_PERIOD = "period"
+_NO_PERIOD = -1
+_REPLACED = "replaced"
+_COPY = [TXN_ID, RECEIVED_AT, _PERIOD]
+_ROWS_PER_PART = 1_000_000
+_LONGEST_PERIOD_DAYS = 64
+_MAX_BLOCKS = 4096
 
 
-def start_clean_table(loaded: DataFrame, store: Store) -> None:
-    """Clean the loaded rows and save them as the starting table, unless the store has one."""
-    if store.latest().number:
-        return
-    loaded = loaded.withColumn(RECEIVED_AT, F.lit(None).cast("timestamp_ntz"))
-    with store.update() as update:
-        update.replace_parts(BASE, to_clean_layout(with_outcome(loaded)), by=OUTCOME)
-        update.append(QUARANTINE, malformed_rows(loaded, TIME_FORMATS))
+@dataclass(frozen=True)
+class Layout:
+    """How finely the tables are cut. That decides what a batch must read, and never a result."""
 
+    days_per_period: int
+    ids_per_block: int
 
-def _saved_copies(version: Version) -> DataFrame:
-    """The base and the upserts as they were written, replaced rows included."""
-    base = version.read(BASE)
-    if UPSERTS not in version.tables:
-        return base
-    return base.unionByName(version.read(UPSERTS), allowMissingColumns=True)
+    @classmethod
+    def suiting(cls, loaded: DataFrame) -> Self:
+        """One period per day and a thousand blocks, or fewer where the parts would be tiny."""
+        day = F.left(F.col(TIME).cast("string"), F.lit(len("yyyy-MM-dd")))
+        n_rows, n_days, low, high = loaded.agg(
+            F.count("*"), F.approx_count_distinct(day), F.min(TXN_ID), F.max(TXN_ID)
+        ).first()
+        days = math.ceil(_ROWS_PER_PART * max(n_days, 1) / max(n_rows, 1))
+        ids = max(((high or 0) - (low or 0)) // (_MAX_BLOCKS // 4), _ROWS_PER_PART)
+        return cls(min(days, _LONGEST_PERIOD_DAYS), ids)
 
+    def period(self, second: Column) -> Column:
+        return F.coalesce(time_slice(second, self.days_per_period * SECONDS_PER_DAY), F.lit(_NO_PERIOD))
 
-def _current(copies: DataFrame, version: Version) -> DataFrame:
-    """Those of the given saved copies that were not replaced, each with its latest outcome."""
-    if VERDICTS not in version.tables:
-        return copies
-    # An id has at most one verdict per batch.
-    last_verdict = F.max_by(F.struct(RECEIVED_AT, OUTCOME), "version").alias("verdict")
-    verdict = F.col("verdict")
-    return (
-        copies.join(version.read(VERDICTS).groupBy(TXN_ID).agg(last_verdict), TXN_ID, "left")
-        .where(verdict.isNull() | verdict[RECEIVED_AT].eqNullSafe(F.col(RECEIVED_AT)))
-        .withColumn(OUTCOME, F.coalesce(verdict[OUTCOME], OUTCOME))
-        .select(copies.columns)
-    )
+    def with_period(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(_PERIOD, self.period(transaction_second(df)))
 
+    def block(self) -> Column:
+        return F.pmod(F.expr(f"{TXN_ID} div {self.ids_per_block}"), F.lit(_MAX_BLOCKS))
 
-def _all_rows(version: Version) -> DataFrame:
-    return _current(_saved_copies(version), version)
 
+def start_clean_table(
+    loaded: DataFrame, store: Store, rule: SwipeRule | None = None, layout: Layout | None = None
+) -> None:
+    """Clean the loaded rows and save them as the starting table, unless the store has one.
 
-def read_clean(version: Version) -> DataFrame:
-    """The clean table as of a version, with `from_feed` and, for the feed's rows, `received_at`."""
-    kept = _all_rows(version).where(F.col(OUTCOME) == KEPT).drop(OUTCOME)
-    return kept.withColumn(FROM_FEED, F.col(RECEIVED_AT).isNotNull())
+    The rule is saved with the table, and holds for all batches.
+    """
+    version = store.latest()
+    rule = settled_rule(version, rule)
+    if not version.number:
+        with store.update() as update:
+            add_loaded_rows(loaded, update, rule, layout)
 
 
-def _not_yet_applied(batch: DataFrame, version: Version) -> DataFrame:
-    if DELIVERIES not in version.tables:
-        return batch
-    applied = version.read(DELIVERIES)
-    is_known = (batch[TXN_ID] == applied[TXN_ID]) & (batch[RECEIVED_AT] <= applied[RECEIVED_AT])
-    return batch.join(applied, is_known, "left_anti")
+def add_loaded_rows(
+    loaded: DataFrame, update: Update, rule: SwipeRule, layout: Layout | None = None
+) -> None:
+    """Add rows that did not come from the feed. The first ones start the table under `rule`."""
+    loaded = loaded.withColumn(RECEIVED_AT, F.lit(None).cast("timestamp_ntz"))
+    if ROWS in update.tables:
+        _apply(_not_yet_applied(loaded, update), update)
+        return
+    layout = layout or Layout.suiting(loaded)
+    update.notes["layout"] = asdict(layout)
+    save_rule(update, rule)
+    _append(update, loaded, layout.with_period(to_clean_layout(with_outcome(loaded, rule))))
 
 
 def apply_batch(batch: DataFrame, store: Store) -> None:
@@ -102,65 +110,123 @@ def apply_batch(batch: DataFrame, store: Store) -> None:
     was received after all that were applied for that id, so a repeated batch changes nothing.
     Afterwards the table is what cleaning all the merged rows afresh would give.
     """
+    incoming = _not_yet_applied(checkpoint(distinct_deliveries(batch)), store.latest())
+    if not incoming.isEmpty():
+        with store.update() as update:
+            _apply(incoming, update)
+
+
+def merge_feed(feed: DataFrame, store: Store, n_batches: int = 3) -> None:
+    """Apply a stored feed in batches by `received_at`. Run it again to resume after a stop."""
+    batch_number = receipt_batch(feed, n_batches)
+    for number in range(n_batches):
+        apply_batch(feed.where(batch_number == number), store)
+
+
+def read_clean(version: Version) -> DataFrame:
+    """The clean table as of a version, with `from_feed` and, for the feed's rows, `received_at`."""
+    revised = version.labels(VERDICTS)
+    rows = version.read(ROWS, version.labels(ROWS) - revised)
+    if revised:
+        rows = rows.union(_current(version.read(ROWS, revised), version, revised))
+    kept = rows.where(F.col(OUTCOME) == KEPT).drop(OUTCOME, _PERIOD)
+    return kept.withColumn(FROM_FEED, F.col(RECEIVED_AT).isNotNull())
+
+
+def compact(store: Store) -> None:
+    """Rewrite the periods that have verdicts, so that reading needs no join. No row changes."""
     version = store.latest()
-    incoming = checkpoint(_not_yet_applied(distinct_deliveries(batch), version))
-    if incoming.isEmpty():
-        return
-    upserts, malformed = to_clean_layout(incoming), malformed_rows(incoming, TIME_FORMATS)
-    verdicts = _verdicts(version, broadcast_if_small(incoming.select(TXN_ID)), upserts).union(
-        malformed.select(TXN_ID, RECEIVED_AT, F.lit(MALFORMED_TIME))
-    )
-    with store.update() as update:
-        update.append(UPSERTS, upserts)
-        update.append(VERDICTS, verdicts.withColumn("version", F.lit(update.number)))
-        update.append(DELIVERIES, incoming.select(TXN_ID, RECEIVED_AT))
-        update.append(QUARANTINE, malformed)
+    if revised := version.labels(VERDICTS):
+        rows = _current(version.read(ROWS, revised), version, revised)
+        with store.update() as update:
+            update.replace_parts(ROWS, rows.hint("rebalance", _PERIOD), _PERIOD, only=revised)
+            del update.tables[VERDICTS]
 
 
-def _verdicts(version: Version, incoming_ids: DataFrame, upserts: DataFrame) -> DataFrame:
-    """(`txn_id`, `received_at`, `outcome`) for the upserts and each stored row that they affect.
+def _layout(version: Version) -> Layout:
+    version.require(ROWS)
+    return Layout(**version.notes["layout"])
 
-    Time is cut into cells as long as the multi-swipe limit. A row that comes or goes can only
-    change rows of its key in its own cell and the next, and judging those needs the cell before as
-    well. Only such neighbours are judged anew, and only a few columns of the stored table are read.
-    """
-    copies, added = _saved_copies(version), upserts.select(*_JUDGED_BY)
-    replaced = copies.join(incoming_ids, TXN_ID, "left_semi")
-    changed = added.union(replaced.select(*_JUDGED_BY))
-    cell = time_slice(transaction_second(changed), MULTI_SWIPE_LIMIT_S)
-    cells = checkpoint(
-        changed.where(can_repeat(changed))
-        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .groupBy(*REPEAT_KEY, (cell + F.col("step")).alias("cell"))
-        .agg(F.bool_or(F.col("step") >= 0).alias("in_doubt"))
+
+def _append(update: Update, arrived: DataFrame, judged: DataFrame) -> None:
+    update.append_parts(ROWS, judged, F.col(_PERIOD))
+    layout = _layout(update)
+    update.append_parts(INDEX, layout.with_period(arrived).select(_COPY), layout.block())
+    update.append(QUARANTINE, malformed_rows(arrived, TIME_FORMATS))
+
+
+def _current(copies: DataFrame, version: Version, periods: set[str]) -> DataFrame:
+    """Those of some periods' copies that were not replaced, each with its latest outcome."""
+    if periods.isdisjoint(version.labels(VERDICTS)):
+        return copies
+    # A struct lets the missing receipts of loaded rows match each other.
+    copy = F.struct(TXN_ID, RECEIVED_AT).alias("copy")
+    verdicts = version.read(VERDICTS, periods).groupBy(copy)
+    latest = checkpoint(verdicts.agg(F.max_by(OUTCOME, "version").alias("verdict")).select("copy.*", "verdict"))
+    return (
+        copies.select("*", copy)
+        .join(broadcast_if_small(latest).select(copy, "verdict"), "copy", "left")
+        .withColumn(OUTCOME, F.coalesce("verdict", OUTCOME))
+        .where(F.col(OUTCOME) != _REPLACED)
+        .select(copies.columns)
+    )
+
+
+def _not_yet_applied(batch: DataFrame, version: Version) -> DataFrame:
+    """The rows that are newer than their `stored` copy, which is null for a new id."""
+    stored = (
+        version.read(INDEX, labels_of(batch, _layout(version).block()))
+        .join(broadcast_if_small(batch.select(TXN_ID)), TXN_ID, "left_semi")
+        .groupBy(TXN_ID)
+        .agg(F.max(F.struct(*_COPY)).alias("stored"))
     )
-    placed = copies.select(*_JUDGED_BY, OUTCOME, cell.alias("cell"))
-    nearby = look_up(placed, cells, [*REPEAT_KEY, "cell"], TXN_ID).where("in_doubt IS NOT NULL")
-    neighbours = _current(nearby, version).join(incoming_ids, TXN_ID, "left_anti")
+    is_newer = F.struct(RECEIVED_AT) > F.struct(f"stored.{RECEIVED_AT}")
+    return checkpoint(batch.join(stored, TXN_ID, "left").where(F.col("stored").isNull() | is_newer))
+
+
+def _apply(incoming: DataFrame, update: Update) -> None:
+    """Judge the incoming rows together with the stored rows that they affect, and append it all."""
+    rule, arrived = saved_rule(update), incoming.drop("stored")
+    judged_by = list(dict.fromkeys([*_COPY, *rule.keys, TIME, TYPE]))
+    added = _layout(update).with_period(to_clean_layout(arrived))
+    outdated = broadcast_if_small(incoming.where("stored IS NOT NULL").select("stored.*"))
+    replaced = update.read(ROWS, labels_of(outdated, F.col(_PERIOD))).join(outdated, TXN_ID, "left_semi")
+
+    changed = added.select(judged_by).union(replaced.select(judged_by))
+    neighbours = _neighbours(changed, update, rule).join(outdated, TXN_ID, "left_anti")
     pool = checkpoint(
         neighbours.withColumnRenamed(OUTCOME, "old_outcome").unionByName(
-            added.withColumn("in_doubt", F.lit(True)), allowMissingColumns=True
+            added.select(*judged_by, F.lit(True).alias("in_doubt")), allowMissingColumns=True
         )
     )
-    return (
-        with_outcome(pool)
-        .where(F.col("in_doubt") & ~F.col(OUTCOME).eqNullSafe(F.col("old_outcome")))
-        .select(TXN_ID, RECEIVED_AT, OUTCOME)
-    )
+    # A new row counts as kept until a verdict says otherwise, so verdicts are few.
+    differs = F.col(OUTCOME) != F.coalesce("old_outcome", F.lit(KEPT))
+    verdicts = checkpoint(with_outcome(pool, rule).where(F.col("in_doubt") & differs))
 
+    of_added = broadcast_if_small(verdicts.where("old_outcome IS NULL").select(TXN_ID, OUTCOME))
+    judged = added.join(of_added, TXN_ID, "left").fillna({OUTCOME: KEPT})
+    _append(update, arrived, update.read(ROWS, ()).unionByName(judged, allowMissingColumns=True))
+    revisions = verdicts.where("old_outcome IS NOT NULL").select(*_COPY, OUTCOME)
+    revisions = revisions.union(outdated.select(*_COPY, F.lit(_REPLACED)))
+    update.append_parts(VERDICTS, revisions.withColumn("version", F.lit(update.number)), F.col(_PERIOD))
 
-def merge_feed(feed: DataFrame, store: Store, n_batches: int = 3) -> None:
-    """Apply a stored feed in batches by `received_at`. Run it again to resume after a stop."""
-    batch_number = receipt_batch(feed, n_batches)
-    for number in range(n_batches):
-        apply_batch(feed.where(batch_number == number), store)
 
+def _neighbours(changed: DataFrame, version: Version, rule: SwipeRule) -> DataFrame:
+    """The stored rows whose outcome is `in_doubt` when rows come or go, and those they follow.
 
-def compact(store: Store) -> None:
-    """Fold the applied batches into the base, so that reading needs no join. No row changes."""
-    version = store.latest()
-    if VERDICTS not in version.tables:
-        return
-    with store.update() as update:
-        update.replace_parts(BASE, _all_rows(version), by=OUTCOME)
-        del update.tables[UPSERTS], update.tables[VERDICTS]
+    Time is cut into cells as long as the multi-swipe limit. A row can only change rows of its key in
+    its own cell and the next, and judging those needs the cell before as well.
+    """
+    width_s, layout = max(rule.max_gap_s, 1), _layout(version)
+    cell = time_slice(transaction_second(changed), width_s)
+    cells = checkpoint(
+        changed.where(can_repeat(changed, rule.keys))
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(*rule.keys, (cell + F.col("step")).alias("cell"))
+        .agg(F.bool_or(F.col("step") >= 0).alias("in_doubt"))
+    )
+    ends = (layout.period(F.col("cell") * width_s + offset) for offset in (0, width_s - 1))
+    periods = labels_of(cells.select(F.explode(F.sequence(*ends)).alias(_PERIOD)), F.col(_PERIOD))
+    placed = version.read(ROWS, periods).select(*changed.columns, OUTCOME, cell.alias("cell"))
+    nearby = look_up(placed, cells, [*rule.keys, "cell"], TXN_ID).where("in_doubt IS NOT NULL")
+    return _current(nearby, version, periods)

@@ -1,35 +1,42 @@
 """Jobs that save fitted models, codes and vectors, and apply the saved copies."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.learning.classifier import QUICK, STANDARD, Boosting
-from cardsieve.learning.embeddings import fit_embeddings, with_embeddings
+from cardsieve.learning.classifier import STANDARD, Boosting
+from cardsieve.learning.embeddings import dimension_names, fit_embeddings, with_embeddings
+from cardsieve.learning.explanations import explain_scores
 from cardsieve.learning.inputs import feature_names, labelled, leftover_text_columns
-from cardsieve.learning.model import FraudModel, flag_accounts
+from cardsieve.learning.model import DEFAULT_NAME, FraudModel, flag_accounts
 from cardsieve.learning.validation import areas_of_each, compare_feature_sets, counts
 from cardsieve.operators.parsing import malformed_rows, parse_columns
 from cardsieve.operators.splits import latest_split, train_test_split
 from cardsieve.operators.target_encoding import fit_target_codes, with_target_codes
 from cardsieve.plans.merge import FROM_FEED
 from cardsieve.plans.workspace import QUARANTINE
-from cardsieve.runtime import concurrently, materialize
+from cardsieve.runtime import checkpoint, concurrently
 from cardsieve.schema import CATEGORY, MERCHANT, RECEIVED_AT, TXN_ID
 from cardsieve.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 SCORES = "scores"
+EXPLANATIONS = "explanations"
 ACCOUNTS = "accounts"
 CODES = "codes"
 VECTORS = "vectors"
 COMPARISON = "comparison"
 
 
-def publish_model(clean: DataFrame, models: Store, boosting: Boosting = STANDARD) -> None:
+def publish_model(
+    clean: DataFrame, models: Store, boosting: Boosting = STANDARD, embed: bool = False
+) -> None:
     """Fit a model on all labelled rows of a saved clean table, and save it."""
-    model = FraudModel.fit(clean, boosting)
+    model = FraudModel.fit(clean, boosting, embed)
     with models.update() as update:
         model.save(update)
 
@@ -43,6 +50,16 @@ def score_incoming(incoming: DataFrame, models: Store, output: Store) -> None:
         update.replace(ACCOUNTS, flag_accounts(update.read(SCORES)))
 
 
+def explain_incoming(incoming: DataFrame, models: Store, output: Store) -> None:
+    """Save the saved model's `explanations` and a `quarantine`. The notes name the features in order."""
+    saved = models.latest()
+    with output.update() as update:
+        update.replace(EXPLANATIONS, explain_scores(incoming, saved))
+        update.replace(QUARANTINE, malformed_rows(incoming))
+        update.notes["feature_names"] = saved.notes[DEFAULT_NAME]["feature_names"]
+    log.info("The contributions are those of, in order: %(feature_names)s.", update.notes)
+
+
 def publish_target_codes(clean: DataFrame, store: Store) -> None:
     """Fit and save the smoothed fraud rate of each merchant and category."""
     codes, base_rate = fit_target_codes(clean)
@@ -61,7 +78,7 @@ def train_with_embeddings(
     features: DataFrame,
     store: Store,
     columns: Sequence[str] = (MERCHANT, CATEGORY),
-    boosting: Boosting = QUICK,
+    boosting: Boosting = STANDARD,
 ) -> DataFrame:
     """Compare a `baseline` classifier with an `embedded` one that adds vectors for `columns`.
 
@@ -73,8 +90,9 @@ def train_with_embeddings(
     split = train_test_split(rows, seed=boosting.seed)
     with store.update() as update:
         update.replace(VECTORS, fit_embeddings(split.train(rows), columns))
-    embedded = materialize(with_embeddings(rows, store.read(VECTORS), columns))
-    variants = {"baseline": feature_names(rows), "embedded": feature_names(embedded)}
+    embedded = checkpoint(with_embeddings(rows, store.read(VECTORS), columns))
+    plain = feature_names(rows)
+    variants = {"baseline": plain, "embedded": [*plain, *dimension_names(columns)]}
     return compare_feature_sets(embedded, split, variants, boosting)
 
 
@@ -83,7 +101,7 @@ def retrain_after_merge(
     clean: DataFrame,
     merged: DataFrame,
     models: Store,
-    boosting: Boosting = QUICK,
+    boosting: Boosting = STANDARD,
 ) -> None:
     """Fit a model before and after a merge, and compare the two on the newest transactions.
 
@@ -92,7 +110,7 @@ def retrain_after_merge(
     ids are new. Saves the models `stored` and `retrained` side by side, with their `comparison`.
     """
     known_ids = loaded.select(TXN_ID, F.lit(True).alias("was_loaded"))
-    rows = materialize(labelled(parse_columns(merged)).join(known_ids, TXN_ID, "left"))
+    rows = checkpoint(labelled(parse_columns(merged)).join(known_ids, TXN_ID, "left"))
     is_new = F.col("was_loaded").isNull()
     split = latest_split(rows.where(is_new), RECEIVED_AT)
     bookkeeping = (FROM_FEED, RECEIVED_AT, "was_loaded")

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import TIME_FORMATS, clock_time, month_text
-from cardsieve.operators.cleaning import MULTI_SWIPE_LIMIT_S, deduplicate
+from cardsieve.operators.cleaning import SwipeRule, deduplicate
 from cardsieve.operators.columns import column_kind
 from cardsieve.operators.gaps import GAP, SECOND, short_gaps
 from cardsieve.operators.parsing import malformed_rows, parse_transaction_time, transaction_time
+from cardsieve.plans.rules import save_rule, saved_rule, settled_rule
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS
 from cardsieve.schema import TIME
 from cardsieve.sources.store import Store
@@ -22,21 +23,22 @@ def _with_month(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn(MONTH, F.coalesce(month_text(F.col(TIME)), F.lit(UNKNOWN_MONTH)))
 
 
-def build_months(loaded: DataFrame, store: Store) -> None:
-    """Clean all loaded rows and save them with one part per `txn_month`."""
+def build_months(loaded: DataFrame, store: Store, rule: SwipeRule | None = None) -> None:
+    """Clean all loaded rows, by `rule` or else the saved one, into one part per `txn_month`."""
     with store.update() as update:
-        update.replace_parts(TRANSACTIONS, _with_month(deduplicate(loaded)), by=MONTH)
+        rule = rule or saved_rule(update)
+        update.replace_parts(TRANSACTIONS, _with_month(deduplicate(loaded, rule)), by=MONTH)
         update.replace(QUARANTINE, malformed_rows(loaded, TIME_FORMATS))
+        save_rule(update, rule)
 
 
-def latest_month(store: Store) -> str:
-    """The last saved month; `unknown` if no saved row has a time."""
-    months = set(store.latest().parts(TRANSACTIONS)) - {UNKNOWN_MONTH}
-    return max(months, default=UNKNOWN_MONTH)
+def latest_month(loaded: DataFrame) -> str:
+    """The month of the latest loaded row; `unknown` if no row has a usable time."""
+    return loaded.agg(month_text(F.max(transaction_time(loaded)))).first()[0] or UNKNOWN_MONTH
 
 
-def _needed_for(loaded: DataFrame, month: str) -> Column:
-    """The month's rows and the three minutes before it, as a filter that reaches the file scan."""
+def _needed_for(loaded: DataFrame, month: str, max_gap_s: int) -> Column:
+    """The month's rows and those within reach before it, as a filter that reaches the file scan."""
     time = F.col(TIME)
     if month == UNKNOWN_MONTH:
         return time.isNull()
@@ -44,7 +46,7 @@ def _needed_for(loaded: DataFrame, month: str) -> Column:
         raise ValueError(f"A month is written yyyy-MM or '{UNKNOWN_MONTH}', not '{month}'.")
     start = f"TIMESTAMP_NTZ'{month}-01'"
     bounds = [
-        F.expr(f"{start} - INTERVAL {MULTI_SWIPE_LIMIT_S} SECONDS"),
+        F.expr(f"{start} - INTERVAL {max_gap_s} SECONDS"),
         F.expr(f"{start} + INTERVAL 1 MONTH - INTERVAL 1 SECOND"),
     ]
     if column_kind(loaded, TIME) == "text":
@@ -53,22 +55,28 @@ def _needed_for(loaded: DataFrame, month: str) -> Column:
     return time.between(*bounds)
 
 
-def rebuild_month(loaded: DataFrame, store: Store, month: str) -> None:
-    """Replace one month (`yyyy-MM` or `unknown`) by what a full cleaning would give for it."""
-    store.latest().require(TRANSACTIONS)
-    rows = _with_month(deduplicate(loaded.where(_needed_for(loaded, month))))
+def rebuild_month(loaded: DataFrame, store: Store, month: str, rule: SwipeRule | None = None) -> None:
+    """Replace one month (`yyyy-MM` or `unknown`) by what a full cleaning would give for it.
+
+    The rule is the table's. A malformed time lies in no month, so the quarantine is renewed whole.
+    """
     with store.update() as update:
+        update.require(TRANSACTIONS)
+        rule = settled_rule(update, rule)
+        rows = _with_month(deduplicate(loaded.where(_needed_for(loaded, month, rule.max_gap_s)), rule))
         update.replace_parts(TRANSACTIONS, rows.where(F.col(MONTH) == month), MONTH, only=[month])
+        update.replace(QUARANTINE, malformed_rows(loaded, TIME_FORMATS))
 
 
 def month_report(loaded: DataFrame, store: Store) -> DataFrame:
     """Per month: its input rows, its saved rows, and its multi-swipes of the month before."""
-    time, limit = transaction_time(loaded), F.expr(f"INTERVAL {MULTI_SWIPE_LIMIT_S} SECONDS")
+    rule = saved_rule(store.latest())
+    time, limit = transaction_time(loaded), F.expr(f"INTERVAL {rule.max_gap_s} SECONDS")
     # Both rows of a pair that straddles a month's start lie within the limit of it.
     near_border = F.month(time - limit) != F.month(time + limit)
     own_month = month_text(clock_time(F.col(SECOND)))
     border_swipes = (
-        short_gaps(loaded.where(near_border), MULTI_SWIPE_LIMIT_S)
+        short_gaps(loaded.where(near_border), rule.max_gap_s, rule.keys)
         .where(month_text(clock_time(F.col(SECOND) - F.col(GAP))) != own_month)
         .withColumn(MONTH, own_month)
     )

@@ -2,16 +2,19 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.learning.classifier import STANDARD, Boosting
+from cardsieve.learning.classifier import Boosting
 from cardsieve.learning.validation import counts
+from cardsieve.operators.calendar import Periods
+from cardsieve.operators.cleaning import SwipeRule
 from cardsieve.plans.clean import run_clean
-from cardsieve.plans.features import run_features
-from cardsieve.plans.train import EVALUATION, run_training
+from cardsieve.plans.features import run_features, saved_periods
+from cardsieve.plans.rules import saved_rule
+from cardsieve.plans.train import EVALUATION, run_training, saved_boosting
 from cardsieve.plans.workspace import SOURCE_VERSION, TRANSACTIONS, Workspace
 from cardsieve.schema import LABEL, TXN_ID
 
@@ -24,22 +27,32 @@ def run_stages(
     workspace: Workspace,
     load: Callable[[Workspace], None],
     until: str = "model",
-    boosting: Boosting = STANDARD,
+    boosting: Boosting | None = None,
+    rule: SwipeRule | None = None,
+    periods: Periods | None = None,
 ) -> dict[str, bool]:
     """Bring the workspace up to the stage `until`, and tell for each stage whether it was reused.
 
-    A stage is reused if it is complete and was built from the latest version of the one before.
+    A stage is reused if it is complete, was built from the latest version of the one before, and
+    has the wanted setting. A setting that is not given stays as the stage last saved it.
     """
-    jobs = (load, run_clean, run_features, partial(run_training, boosting=boosting))
+    jobs = {
+        "loaded": (lambda *_: load(workspace), None, None),
+        "clean": (run_clean, rule, saved_rule),
+        "features": (run_features, periods, saved_periods),
+        "model": (run_training, boosting, saved_boosting),
+    }
     reused, source_version = {}, None
-    for stage, job in zip(STAGES[: STAGES.index(until) + 1], jobs):
+    for stage in STAGES[: STAGES.index(until) + 1]:
+        job, wanted, setting_of = jobs[stage]
         store = getattr(workspace, stage)
         saved = store.latest()
-        reused[stage] = saved.number > 0 and saved.notes.get(SOURCE_VERSION) == source_version
+        is_current = saved.number > 0 and saved.notes.get(SOURCE_VERSION) == source_version
+        reused[stage] = is_current and (wanted is None or wanted == setting_of(saved))
         if reused[stage]:
             log.info("The stage '%s' is complete and is kept.", stage)
         else:
-            job(workspace)
+            job(workspace, wanted)
         source_version = store.latest().number
     return reused
 

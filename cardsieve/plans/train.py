@@ -1,23 +1,61 @@
 """Stage 4: from the feature table to a saved model and its evaluation."""
 
-from cardsieve.learning.classifier import STANDARD, Boosting
+import logging
+from dataclasses import asdict
+
+from pyspark.sql import functions as F
+
+from cardsieve.learning.classifier import PROBABILITY, STANDARD, Boosting
 from cardsieve.learning.model import FraudModel
 from cardsieve.learning.validation import fit_holdout
+from cardsieve.operators.metrics import curve_areas, with_curve_point
 from cardsieve.plans.features import saved_encoding
 from cardsieve.plans.workspace import SOURCE_VERSION, TRANSACTIONS, Workspace
+from cardsieve.schema import TXN_ID
+from cardsieve.sources.store import Store, Version
+
+log = logging.getLogger(__name__)
 
 EVALUATION = "evaluation"
+HOLDOUT_SCORES = "holdout_scores"
+CURVE_POINTS = "curve_points"
+AREAS = "areas"
 
+_BOOSTING = "boosting"
 
-def run_training(workspace: Workspace, boosting: Boosting = STANDARD) -> None:
+
+def run_training(workspace: Workspace, boosting: Boosting | None = None) -> None:
     """Fit on 70% of the last complete feature table's labelled rows, and evaluate on the rest.
 
-    Saves the one-row `evaluation` and the model that it describes.
+    Saves the model, its `holdout_scores` and their one-row `evaluation`. Without `boosting`, the
+    last run's settings hold.
     """
+    boosting = boosting or saved_boosting(workspace.model.latest())
     source = workspace.features.latest()
     encoding = saved_encoding(workspace.features)
     holdout = fit_holdout(source.read(TRANSACTIONS), boosting)
     with workspace.model.update() as update:
         FraudModel(encoding, holdout.classifier).save(update)
-        update.replace(EVALUATION, holdout.report())
-        update.notes[SOURCE_VERSION] = source.number
+        update.replace(HOLDOUT_SCORES, holdout.scores())
+        update.replace(EVALUATION, holdout.report(update.read(HOLDOUT_SCORES)))
+        update.notes.update({SOURCE_VERSION: source.number, _BOOSTING: asdict(boosting)})
+
+
+def saved_boosting(version: Version) -> Boosting:
+    """The settings that the training stage last ran with; the standard ones before its first run."""
+    return Boosting(**version.notes[_BOOSTING]) if _BOOSTING in version.notes else STANDARD
+
+
+def evaluate_holdout(workspace: Workspace, output: Store) -> None:
+    """Judge the trained model's probabilities from its saved held-out scores; nothing is fitted.
+
+    Saves each held-out row's point of both curves as `curve_points`, and both `areas`.
+    """
+    scores = workspace.model.read(HOLDOUT_SCORES)
+    n_test = F.lit(scores.count()).cast("bigint").alias("n_test")
+    with output.update() as update:
+        sized = scores.select(TXN_ID, "label", n_test, PROBABILITY)
+        update.replace(CURVE_POINTS, with_curve_point(sized, "label", PROBABILITY))
+        update.replace(AREAS, curve_areas(scores, "label", PROBABILITY))
+    areas = output.read(AREAS).first().asDict()
+    log.info("The ROC area is %(roc_auc)s, and the precision-recall area %(pr_auc)s.", areas)

@@ -66,9 +66,7 @@ def dedupe_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     is_removed = F.col(cleaning.OUTCOME) != cleaning.KEPT
     with store.update() as update:
         update.replace("removed", cleaning.with_outcome(transactions).where(is_removed))
-    removed = store.read("removed").select(TXN_ID, cleaning.OUTCOME)
-    judged = transactions.join(removed, TXN_ID, "left").fillna({cleaning.OUTCOME: cleaning.KEPT})
-    return cleaning.dedupe_audit(judged)
+    return cleaning.dedupe_audit(transactions, store.read("removed"))
 
 
 DEDUPE_AUDIT_SQL = f"""
@@ -154,7 +152,7 @@ def rebuild_clean_months(
     transactions, store = card_txns(spark, data_dir), output_store(spark, out_dir)
     if not store.latest().number:
         months.build_months(transactions, store)
-    months.rebuild_month(transactions, store, month or months.latest_month(store))
+    months.rebuild_month(transactions, store, month or months.latest_month(transactions))
     return months.month_report(transactions, store)
 
 

@@ -1,5 +1,7 @@
 """Queries that turn transactions into model features."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,15 @@ from cardsieve.functions.cycles import ALL_CYCLES
 from cardsieve.functions.times import DATE_FORMATS
 from cardsieve.learning import inputs
 from cardsieve.learning.embeddings import fit_embeddings
-from cardsieve.operators import features, one_hot, splits
+from cardsieve.operators import features, history, one_hot, splits
 from cardsieve.operators.calendar import CALENDAR_COLUMNS, TRUE_PERIODS, with_cyclical_encoding
-from cardsieve.operators.cleaning import deduplicate, preview_clean
+from cardsieve.operators.cleaning import SwipeRule, deduplicate, preview_clean
 from cardsieve.plans.clean import run_clean
 from cardsieve.plans.features import encode_incoming, run_features, save_encoding, saved_encoding
+from cardsieve.plans.load import import_table
 from cardsieve.plans.models import VECTORS, publish_target_codes, with_saved_target_codes
-from cardsieve.plans.workspace import TRANSACTIONS
+from cardsieve.plans.stages import run_stages
+from cardsieve.plans.workspace import TRANSACTIONS, Workspace
 from cardsieve.queries import sql_parts as sql
 from cardsieve.queries.tables import (
     card_txns,
@@ -23,11 +27,12 @@ from cardsieve.queries.tables import (
     output_folder,
     output_store,
 )
-from cardsieve.runtime import checkpoint
+from cardsieve.runtime import checkpoint, scratch_scope
 from cardsieve.schema import LABEL, TIME, TXN_ID
 from cardsieve.sources.store import Store
 
 _PARTS = {"tdom": "day(ts)", "tdow": "(isodow(ts) - 1)", "tmoy": "month(ts)"}
+_POINTS = [f"{axis}_{cycle.tag}" for cycle in ALL_CYCLES for axis in ("cos", "sin")]
 
 
 def _calendar_sql(fitted_on: str) -> str:
@@ -57,10 +62,9 @@ FROM (SELECT column_name, level_value, min(txn_id) AS first_txn_id, count(*) AS
 QUALIFY count(level_value) OVER (PARTITION BY column_name) BETWEEN 1 AND 5"""
 
 
-def _encoded_sql(rows: str, first_columns: str, last_columns: str = "") -> str:
-    """The features of `rows` under the encoding that is fitted on the clean `card_txns`."""
+def _marks_sql(rows: str) -> str:
+    """Common table expressions: `rows`, and their `marks` under a vocabulary fitted on `clean`."""
     return f"""
-WITH {sql.CLEANING},
 fitted AS (SELECT * FROM clean WHERE {sql.well_formed(*sql.DATES)}),
 vocabulary AS ({_vocabulary_sql("fitted")}),
 rows AS ({rows}),
@@ -70,7 +74,13 @@ marks AS (
       ON cells.column_name = vocabulary.column_name
      AND cells.level_value IS NOT DISTINCT FROM vocabulary.level_value
     GROUP BY txn_id
-)
+)"""
+
+
+def _encoded_sql(rows: str, first_columns: str, last_columns: str = "") -> str:
+    """The features of `rows` under the encoding that is fitted on the clean `card_txns`."""
+    return f"""
+WITH {sql.CLEANING}, {_marks_sql(rows)}
 SELECT {first_columns}, coalesce(entered_cvv = card_cvv, false) AS entered_cvv_match,
        {_calendar_sql("fitted")}, coalesce(names, '') AS indicators, {last_columns}
 FROM rows LEFT JOIN marks USING (txn_id)
@@ -109,8 +119,8 @@ def encode_new_transactions(
     """Give the feed's transactions the features of the stored ones, from a saved encoding."""
     folder = output_folder(spark, out_dir)
     fitted, encoded = Store(spark, f"{folder}/encoding"), Store(spark, f"{folder}/encoded")
-    encoding = features.FeatureEncoding.fit(featurable_rows(spark, data_dir))
-    with fitted.update() as update:
+    with scratch_scope(spark), fitted.update() as update:
+        encoding = features.FeatureEncoding.fit(featurable_rows(spark, data_dir))
         save_encoding(update, encoding)
     encode_incoming(incoming(spark, data_dir), fitted, encoded)
     indicators = one_hot.set_indicators(encoding.vocabulary).alias("indicators")
@@ -149,8 +159,7 @@ CYCLICAL_ENCODING_SQL = f"WITH {sql.CLEANING} SELECT txn_id, {_calendar_sql('cle
 
 def cyclical_encoding_true_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode hour, day, weekday and month on their true periods: Monday and Sunday stay apart."""
-    points = (f"{axis}_{cycle.tag}" for cycle in ALL_CYCLES for axis in ("cos", "sin"))
-    return with_cyclical_encoding(card_txns(spark, data_dir), TRUE_PERIODS).select(TXN_ID, *points)
+    return with_cyclical_encoding(card_txns(spark, data_dir), TRUE_PERIODS).select(TXN_ID, *_POINTS)
 
 
 _TRUE_POINTS = ", ".join(
@@ -163,6 +172,60 @@ SELECT txn_id, {_TRUE_POINTS} FROM ({sql.timed("card_txns")})
 """
 
 
+def rebuild_with_new_settings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rerun the stages with a two-minute limit, then with true periods; rebuild only what changes."""
+    workspace = Workspace(spark, output_folder(spark, out_dir))
+    load = partial(import_table, transactions=card_txns(spark, data_dir))
+    changes = ({}, {"rule": SwipeRule(max_gap_s=120)}, {"periods": TRUE_PERIODS})
+    built_by = dict.fromkeys(("loaded", "clean", "features"), 0)
+    for run, settings in enumerate(changes, 1):
+        reused = run_stages(workspace, load, until="features", **settings)
+        built_by |= {stage: run for stage in built_by if not reused[stage]}
+    indicators = one_hot.set_indicators(saved_encoding(workspace.features).vocabulary)
+    runs = (F.lit(run).alias(f"{stage}_run") for stage, run in built_by.items())
+    table = workspace.features.read(TRANSACTIONS)
+    return table.select(TXN_ID, *_POINTS, indicators.alias("indicators"), *runs)
+
+
+REBUILD_WITH_NEW_SETTINGS_SQL = f"""
+WITH {sql.cleaning_steps(max_gap_s=120)}, {_marks_sql("FROM fitted")}
+SELECT txn_id, {_TRUE_POINTS}, coalesce(names, '') AS indicators,
+       1 AS loaded_run, 2 AS clean_run, 3 AS features_run
+FROM rows LEFT JOIN marks USING (txn_id)
+"""
+
+
+def account_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each clean transaction by what its account did before, and never by what came after."""
+    return history.account_history_features(deduplicate(card_txns(spark, data_dir)))
+
+
+ACCOUNT_HISTORY_FEATURES_SQL = f"""
+WITH {sql.CLEANING},
+pairs AS (
+    SELECT own.txn_id, own.merchant_name AS own_merchant, past.merchant_name,
+           past.transaction_amount, date_diff('second', past.ts, own.ts) AS age
+    FROM clean AS own
+    LEFT JOIN clean AS past ON past.account_number = own.account_number AND past.ts < own.ts
+    WHERE own.account_number IS NOT NULL AND own.ts IS NOT NULL
+)
+SELECT * FROM (SELECT txn_id FROM clean) LEFT JOIN (
+    SELECT txn_id,
+           count(*) FILTER (age <= 3600) AS n_last_hour,
+           count(*) FILTER (age <= 86400) AS n_last_day,
+           count(*) FILTER (age <= 2592000) AS n_last_30_days,
+           {sql.dollars("age <= 2592000")} AS amount_last_30_days,
+           count(DISTINCT merchant_name) FILTER (age <= 86400) AS n_merchants_last_day,
+           min(age) AS seconds_since_last,
+           if(own_merchant IS NULL, NULL, count(*) FILTER (merchant_name = own_merchant))
+               AS n_before_at_merchant
+    FROM pairs GROUP BY txn_id, own_merchant
+) USING (txn_id)
+"""
+
+
 def one_hot_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the table with 0/1 columns for its small text columns, and return the vocabulary."""
     transactions = card_txns(spark, data_dir)
@@ -223,8 +286,8 @@ def embed_high_cardinality(
 ) -> DataFrame:
     """Learn and save a dense vector for each value of the text columns with over five values."""
     store = output_store(spark, out_dir)
-    table = features.extract_features(featurable_rows(spark, data_dir))
-    with store.update() as update:
+    with scratch_scope(spark), store.update() as update:
+        table = features.extract_features(featurable_rows(spark, data_dir))
         update.replace(VECTORS, fit_embeddings(table))
     return store.read(VECTORS)
 

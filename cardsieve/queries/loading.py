@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.operators import columns, parsing
+from cardsieve.operators.sketches import quantile_cuts
+from cardsieve.plans import ingest
 from cardsieve.plans.exports import export_csv, save_records
 from cardsieve.plans.load import import_table, run_load
+from cardsieve.plans.report import SAVED_RUN, report_stages
 from cardsieve.plans.stages import model_report, run_stages, stage_report
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS, Workspace
 from cardsieve.queries import sql_parts as sql
@@ -18,12 +21,13 @@ from cardsieve.queries.tables import (
     read_table,
     spread_card_txns,
 )
-from cardsieve.runtime import scratch_folder, spread
-from cardsieve.schema import RECORD_TYPES
+from cardsieve.runtime import scratch_folder, scratch_scope, spread
+from cardsieve.schema import ACCOUNT, AMOUNT, MERCHANT, RECORD_TYPES, TIME, TXN_ID
 from cardsieve.sources import archives, csv_files, json_lines
-from cardsieve.sources.csv_pieces import read_csv_texts
-from cardsieve.sources.landing import land_files, land_lines
-from cardsieve.sources.records import RAW_TEXT, accepted, rejected
+from cardsieve.sources.csv_pieces import CSV_TEXT
+from cardsieve.sources.landing import land_files, land_lines, number_of_path
+from cardsieve.sources.records import FILE, RAW_TEXT, accepted, rejected
+from cardsieve.sources.store import Store
 
 
 def _archive_folder(spark: SparkSession, data_dir: str) -> str:
@@ -47,7 +51,8 @@ def _json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the zipped exports through a CSV cache into the numbered, typed transaction table."""
     workspace = Workspace(spark, output_folder(spark, out_dir))
-    run_load(workspace, _archive_folder(spark, data_dir))
+    with scratch_scope(spark):
+        run_load(workspace, _archive_folder(spark, data_dir))
     return workspace.loaded.read(TRANSACTIONS)
 
 
@@ -56,10 +61,44 @@ def archives_to_model_report(
 ) -> DataFrame:
     """Run load, clean, features and training on the zipped exports, and report on all four."""
     workspace = Workspace(spark, output_folder(spark, out_dir))
-    run_stages(workspace, partial(run_load, archive_folder=_archive_folder(spark, data_dir)))
+    with scratch_scope(spark):
+        run_stages(workspace, partial(run_load, archive_folder=_archive_folder(spark, data_dir)))
     return model_report(workspace)
 
 
+def report_saved_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load and clean the archives, then give each saved table's shape and its two histograms."""
+    folder = output_folder(spark, out_dir)
+    with scratch_scope(spark):
+        load = partial(run_load, archive_folder=_archive_folder(spark, data_dir))
+        run_stages(Workspace(spark, folder), load, until="clean")
+    return report_stages(Workspace(spark, folder)).drop(SAVED_RUN)
+
+
+def ingest_new_archives(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
+) -> DataFrame:
+    """Let the archives land in batches, and bring each into the saved loaded and clean tables."""
+    stored, store = read_table(spark, data_dir, "txn_archives"), output_store(spark, out_dir)
+    number = F.col(archives.ARCHIVE_ID)
+    landed = Store(spark, store.root.path("landed"))
+    if not landed.latest().number:
+        with landed.update() as update:
+            update.notes["cuts"] = quantile_cuts(stored, number, n_batches, 50 * n_batches)
+    batch = sum(((number > cut).cast("int") for cut in landed.latest().notes["cuts"]), F.lit(0))
+    landed.root.make("inbox")
+    for place in range(n_batches):
+        if not landed.root.exists(name := f"inbox/{place:06d}"):
+            with landed.update() as update:
+                draft = update.new_folder("draft")
+                land_files(stored.where(batch == place), "archive_id", "zip_bytes", ".zip", draft)
+            landed.root.rename(draft, name)
+        ingest.ingest_archives(landed.root.path("inbox"), store)
+    return ingest.loaded_with_verdicts(store.latest()).select(
+        TXN_ID, number_of_path(number).alias("archive_id"), ACCOUNT, TIME, AMOUNT, MERCHANT, "is_clean"
+    )
+
+
 def resume_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the feature table in two runs, and show which stages the second one could reuse."""
     workspace = Workspace(spark, output_folder(spark, out_dir))
@@ -87,12 +126,12 @@ def archive_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_zipped_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives' accepted records with their archive and line, to trace a row to its export."""
-    return accepted(archives.parse_archives(read_table(spark, data_dir, "txn_archives")))
+    return accepted(archives.Archives(read_table(spark, data_dir, "txn_archives")).records())
 
 
 def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what a load of the archives would reject, by reason, to take up with the sender."""
-    records = archives.parse_archives(read_table(spark, data_dir, "txn_archives"))
+    records = archives.Archives(read_table(spark, data_dir, "txn_archives")).records()
     return (
         rejected(records, [archives.ARCHIVE_ID])
         .groupBy("reason")
@@ -106,9 +145,11 @@ def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_json_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the plain JSON Lines exports against the declared schema, and set bad lines aside."""
-    folder, store = scratch_folder(spark, "json"), output_store(spark, out_dir)
-    land_lines(read_table(spark, data_dir, "txn_json_lines"), folder)
-    save_records(json_lines.read_json_lines(spark, folder), store)
+    store = output_store(spark, out_dir)
+    with scratch_scope(spark):
+        folder = scratch_folder(spark, "json")
+        land_lines(read_table(spark, data_dir, "txn_json_lines"), folder)
+        save_records(json_lines.read_json_lines(spark, folder), store)
     return store.read(TRANSACTIONS).select(*RECORD_TYPES)
 
 
@@ -125,13 +166,15 @@ def missing_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the CSV exports against the declared schema, and set bad records aside."""
     store = output_store(spark, out_dir)
-    save_records(csv_files.read_csv(spark, _csv_folder(spark, data_dir)), store)
+    with scratch_scope(spark):
+        save_records(csv_files.read_csv(spark, _csv_folder(spark, data_dir)), store)
     return store.read(TRANSACTIONS).select(*RECORD_TYPES)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns of the CSV exports, and the type each would load as."""
-    return csv_files.infer_csv_schema(read_csv_texts(spark, _csv_folder(spark, data_dir)))
+    files = spread(read_table(spark, data_dir, "txn_csv_files"), "file_id")
+    return csv_files.infer_csv_schema(files.select(F.col("file_id").alias(FILE), CSV_TEXT))
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ SELECT * REPLACE ({NANS_AS_NULLS}),
 FROM {table}"""
 
 
-def cleaning_steps(table: str = "card_txns") -> str:
+def cleaning_steps(table: str = "card_txns", max_gap_s: int = 180) -> str:
     """The common table expressions `timed`, `gapped` and `clean`."""
     return f"""
 timed AS ({timed(table)}),
@@ -86,7 +86,7 @@ gapped AS (
 ),
 clean AS (
     SELECT * REPLACE (ts AS transaction_date_time) FROM gapped
-    WHERE NOT bad_time AND NOT reverses AND gap NOT BETWEEN 1 AND 180
+    WHERE NOT bad_time AND NOT reverses AND gap NOT BETWEEN 1 AND {max_gap_s}
 )"""
 
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.learning.classifier import PREDICTION, PROBABILITY, QUICK
+from cardsieve.learning.classifier import PREDICTION, PROBABILITY
 from cardsieve.plans.models import SCORES, publish_model
 from cardsieve.queries import sql_parts as sql
 from cardsieve.queries.tables import (
@@ -16,6 +16,7 @@ from cardsieve.queries.tables import (
     read_table,
     txn_feed,
 )
+from cardsieve.runtime import scratch_scope
 from cardsieve.schema import TXN_ID
 from cardsieve.sources.landing import export_key, export_key_of_path, land_lines
 from cardsieve.sources.records import FILE
@@ -138,10 +139,11 @@ FROM deliveries WHERE ts IS NOT NULL GROUP BY txn_date
 def stream_score_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a quick model, and score the feed's transactions with it as they arrive."""
+    """Train and save a model, and score the feed's transactions with it as they arrive."""
     folder = output_folder(spark, out_dir)
     models, store = Store(spark, f"{folder}/model"), Store(spark, f"{folder}/scored")
     if not models.latest().number:
-        publish_model(featurable_rows(spark, data_dir), models, QUICK)
+        with scratch_scope(spark):
+            publish_model(featurable_rows(spark, data_dir), models)
     replay(txn_feed(spark, data_dir), partial(scoring.score_stream, models=models), store)
     return store.read(SCORES).select(TXN_ID, PROBABILITY, PREDICTION)

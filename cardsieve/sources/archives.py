@@ -2,28 +2,33 @@
 
 The operators take a DataFrame with `zip_bytes` and a unique `archive_id` that gives the load order.
 One task inflates each such archive. A large archive in a folder is never held in memory: its files
-are dealt out to many tasks, which stream them from storage. Either way the lines are then spread
-over the cluster before the far costlier parsing.
+are dealt out to many tasks, which stream them from storage under the session's settings. Where only
+Spark can reach the storage, large archives are read whole like the others. Either way the lines are
+then spread over the cluster before the far costlier parsing.
 """
 
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsieve.functions import json_text
 from cardsieve.functions.values import is_blank
-from cardsieve.operators.skew import with_group_totals
-from cardsieve.runtime import checkpoint, shuffle_partitions
+from cardsieve.operators.skew import broadcast_if_small, with_group_totals
+from cardsieve.runtime import checkpoint, materialize, shuffle_partitions
 from cardsieve.schema import RECORD_TYPES
 from cardsieve.sources import unzip
 from cardsieve.sources.folders import listed_files, small_file_reader
 from cardsieve.sources.inference import field_types
 from cardsieve.sources.json_lines import infer_json_schema, parse_json_lines
-from cardsieve.sources.records import RAW_TEXT, REASON
+from cardsieve.sources.records import DETAIL, RAW_TEXT, REASON
+from cardsieve.sources.storage import STORAGE_ROOT, arrow_storage
 
 ARCHIVE_ID = "archive_id"
 ZIP_BYTES = "zip_bytes"
@@ -32,32 +37,89 @@ LINE_NUMBER = "line_number"
 WHOLE_ARCHIVE_BYTES = 32 * 1024 * 1024
 
 
-def _read_folder(
-    spark: SparkSession, folder: str, whole_archive_bytes: int
-) -> tuple[DataFrame, DataFrame]:
-    """`_unzip` and `_digests` of the `.zip` files in and below a folder, with paths as ids."""
-    files = small_file_reader(spark).load(
-        folder, "binaryFile", pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True
-    )
-    is_large = F.col("length") > whole_archive_bytes
-    # Spark lists files of no bytes but does not scan them. They are failed uploads, to be reported.
-    empty = listed_files(files).join(files.select("path"), "path", "left_anti").hint("rebalance")
-    small = (
-        files.where(~is_large)
-        .select("path", "content")
-        .unionByName(empty, allowMissingColumns=True)
-        .toDF(ARCHIVE_ID, ZIP_BYTES)
-    )
-    lines, digests = _unzip(small), _digests(small)
-    large = files.where(is_large).select(F.col("path").alias(ARCHIVE_ID), "path", "length")
-    if large.count():
-        lines = lines.unionByName(_unzip_in_place(large, whole_archive_bytes))
-        digests = digests.union(_expand(large, unzip.stored_digest, ["path"], "digest string"))
-    return lines, digests
-
-
-def _digests(archives: DataFrame) -> DataFrame:
-    return archives.select(ARCHIVE_ID, F.sha2(ZIP_BYTES, 256).alias("digest"))
+@dataclass(frozen=True)
+class Archives:
+    """Archives to be read `whole`, and the ids and lengths of those to be read `in_place`."""
+
+    whole: DataFrame
+    in_place: DataFrame | None = None
+    storage: FileSystem | None = None
+    run_bytes: int = WHOLE_ARCHIVE_BYTES
+
+    @classmethod
+    def in_folder(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        whole_archive_bytes: int = WHOLE_ARCHIVE_BYTES,
+        handled: DataFrame | None = None,
+    ) -> Self:
+        """The `.zip` files in and below a folder, with their paths as ids, but for those `handled`."""
+        files = small_file_reader(spark).load(
+            folder, "binaryFile", pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True
+        )
+        # Spark lists files of no bytes but does not scan them. They are failed uploads, to be reported.
+        empty = listed_files(files).join(files.select("path"), "path", "left_anti").hint("rebalance")
+        if handled is not None:
+            # This filter is applied to the list of files, so that older ones are not even opened.
+            modified = F.unix_micros("_metadata.file_modification_time")
+            listing = files.select(F.col("path").alias(ARCHIVE_ID), modified.alias("modified"))
+            oldest = listing.join(handled, ARCHIVE_ID, "left_anti").agg(F.min("modified")).first()[0]
+            files = files.where(modified >= F.lit(oldest))
+
+        is_large = F.col("length") > whole_archive_bytes
+        large = files.where(is_large).select(F.col("path").alias(ARCHIVE_ID), "length")
+        storage = arrow_storage(spark, folder) if large.count() else None
+        whole = (files.where(~is_large) if storage else files).select("path", "content")
+        whole = whole.unionByName(empty, allowMissingColumns=True).toDF(ARCHIVE_ID, ZIP_BYTES)
+        found = cls(whole, large if storage else None, storage, whole_archive_bytes)
+        return found if handled is None else found.without(handled)
+
+    def without(self, unwanted: DataFrame) -> Self:
+        """Leave out the archives whose `archive_id` is in a saved table."""
+        ids = broadcast_if_small(unwanted.select(ARCHIVE_ID))
+        in_place = self.in_place.join(ids, ARCHIVE_ID, "left_anti") if self.storage else None
+        return replace(self, whole=self.whole.join(ids, ARCHIVE_ID, "left_anti"), in_place=in_place)
+
+    def digests(self) -> DataFrame:
+        """Each archive's SHA-256 `digest`; null if it has no bytes."""
+        digests = self.whole.select(ARCHIVE_ID, F.sha2(ZIP_BYTES, 256).alias("digest"))
+        if not self.storage:
+            return digests
+        digest = partial(unzip.stored_digest, self.storage)
+        return digests.union(_expand(self.in_place, digest, [_stored_path()], "digest string"))
+
+    def lines(self) -> DataFrame:
+        """Each archive's non-blank lines, numbered through its files, and a line 0 about it.
+
+        Line 0 has no text. It holds `n_files`, and if the archive is not wholly readable, one of a
+        few fixed words as `reason` and the particulars as `reason_detail`.
+        """
+        lines = _expand(self.whole, unzip.archive_lines, [ZIP_BYTES], unzip.LINE_COLUMNS)
+        if self.storage:
+            lines = lines.unionByName(_unzip_in_place(self.in_place, self.storage, self.run_bytes))
+        return lines.where((F.col(LINE_NUMBER) == 0) | ~is_blank(F.col(RAW_TEXT)))
+
+    def records(
+        self, types: Mapping[str, str] | None = RECORD_TYPES, in_order: bool = False
+    ) -> DataFrame:
+        """One row of `records.type_records` per non-blank line and per unreadable archive.
+
+        `types=None` infers the types first. With `in_order`, the result is partitioned into even
+        ranges of (`archive_id`, `line_number`). Both read the lines twice, so those are saved first.
+        """
+        lines = self.lines().where((F.col(LINE_NUMBER) > 0) | F.col(REASON).isNotNull())
+        lines = lines.drop("n_files")
+        if in_order or not types:
+            lines = materialize(lines)
+        place = shuffle_partitions(lines.sparkSession), ARCHIVE_ID, LINE_NUMBER
+        types = types or field_types(infer_json_schema(lines.repartition(*place)))
+        spread = lines.repartitionByRange(*place) if in_order else lines.repartition(*place)
+        return parse_json_lines(spread, types)
+
+
+def _stored_path() -> Column:
+    return F.regexp_replace(ARCHIVE_ID, STORAGE_ROOT, "").alias("path")
 
 
 def _expand(
@@ -69,35 +131,25 @@ def _expand(
     return df.select(ARCHIVE_ID, *arguments).mapInArrow(task, schema)
 
 
-def _without_blanks(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col(LINE_NUMBER) == 0) | ~is_blank(F.col(RAW_TEXT)))
-
-
-def _unzip(archives: DataFrame) -> DataFrame:
-    """Each archive's non-blank lines, numbered through its files, and a line 0 that describes it.
-
-    Line 0 has no text. It holds `n_files`, and a `reason` if the archive is not wholly readable.
-    """
-    return _without_blanks(_expand(archives, unzip.archive_lines, [ZIP_BYTES], unzip.LINE_COLUMNS))
-
-
-def _unzip_in_place(files: DataFrame, min_run_bytes: int) -> DataFrame:
-    """Like `_unzip` for archives that stay on storage, with one task per run of entries.
+def _unzip_in_place(files: DataFrame, storage: FileSystem, min_run_bytes: int) -> DataFrame:
+    """The lines of archives that stay on storage, with one task per run of entries.
 
     All runs are checked first. That tells whether an archive is sound as a whole, and at which line
     each run starts. An archive has about as many runs as there are shuffle tasks, at most.
     """
     n_tasks = shuffle_partitions(files.sparkSession)
-    run = [F.col(ARCHIVE_ID).alias("path"), "first_entry", "end_entry"]
-    run_bytes = F.greatest(F.lit(min_run_bytes), F.ceil(F.col("length") / n_tasks)).alias("size")
-    runs = _expand(files, unzip.entry_runs, ["path", run_bytes], unzip.RUN_COLUMNS)
-    checked = checkpoint(
-        _expand(runs.repartition(n_tasks), unzip.checked_run, run, unzip.CHECKED_RUN_COLUMNS)
+    cut, check, read = (
+        partial(step, storage) for step in (unzip.entry_runs, unzip.checked_run, unzip.run_lines)
     )
+    run = [_stored_path(), "first_entry", "end_entry"]
+    run_bytes = F.greatest(F.lit(min_run_bytes), F.ceil(F.col("length") / n_tasks)).alias("size")
+    runs = _expand(files, cut, [_stored_path(), run_bytes], unzip.RUN_COLUMNS)
+    checked = checkpoint(_expand(runs.repartition(n_tasks), check, run, unzip.CHECKED_RUN_COLUMNS))
+    damaged_from = F.when(F.col(REASON).isNotNull(), F.col("first_entry"))
     verdicts = checked.groupBy(ARCHIVE_ID).agg(
         F.lit(0).alias(LINE_NUMBER),
         F.when(F.count(REASON) == 0, F.sum("n_files")).otherwise(0).alias("n_files"),
-        F.min(REASON).alias(REASON),
+        *(F.min_by(name, damaged_from).alias(name) for name in (REASON, DETAIL)),
     )
     archive = Window.partitionBy(ARCHIVE_ID)
     lines_before = F.sum("n_lines").over(archive.orderBy("first_entry")) - F.col("n_lines")
@@ -106,27 +158,8 @@ def _unzip_in_place(files: DataFrame, min_run_bytes: int) -> DataFrame:
         .where(F.col(REASON).isNull())
         .repartition(n_tasks)
     )
-    lines = _expand(sound, unzip.run_lines, [*run, "lines_before"], unzip.LINE_COLUMNS)
-    return _without_blanks(lines).unionByName(verdicts, allowMissingColumns=True)
-
-
-def _parse(unzipped: DataFrame, types: Mapping[str, str] | None) -> DataFrame:
-    lines = unzipped.where((F.col(LINE_NUMBER) > 0) | F.col(REASON).isNotNull())
-    n_ranges = shuffle_partitions(unzipped.sparkSession)
-    spread = lines.repartitionByRange(n_ranges, ARCHIVE_ID, LINE_NUMBER)
-    types = types or field_types(infer_json_schema(lines.repartition(ARCHIVE_ID, LINE_NUMBER)))
-    return parse_json_lines(spread.drop("n_files"), types)
-
-
-def parse_archives(
-    archives: DataFrame, types: Mapping[str, str] | None = RECORD_TYPES
-) -> DataFrame:
-    """One row of `records.type_records` per non-blank line and per unreadable archive.
-
-    The result is partitioned into even ranges of (`archive_id`, `line_number`). `types=None` infers
-    the types in a first pass.
-    """
-    return _parse(_unzip(archives), types)
+    lines = _expand(sound, read, [*run, "lines_before"], unzip.LINE_COLUMNS)
+    return lines.unionByName(verdicts, allowMissingColumns=True)
 
 
 def read_zipped_json_lines(
@@ -135,24 +168,24 @@ def read_zipped_json_lines(
     types: Mapping[str, str] | None = RECORD_TYPES,
     whole_archive_bytes: int = WHOLE_ARCHIVE_BYTES,
 ) -> DataFrame:
-    """`parse_archives` for the `.zip` files of any size in and below a folder."""
-    lines, _ = _read_folder(spark, folder, whole_archive_bytes)
-    return _parse(lines, types)
+    """`Archives.records` for the `.zip` files of any size in and below a folder."""
+    return Archives.in_folder(spark, folder, whole_archive_bytes).records(types)
 
 
 def archive_load_report(archives: DataFrame) -> DataFrame:
     """Per archive: whether it is readable, what it holds, and which earlier one it is a copy of."""
-    return _report(_unzip(archives), _digests(archives))
+    return _report(Archives(archives))
 
 
 def folder_load_report(
     spark: SparkSession, folder: str, whole_archive_bytes: int = WHOLE_ARCHIVE_BYTES
 ) -> DataFrame:
     """`archive_load_report` for the `.zip` files of any size in and below a folder."""
-    return _report(*_read_folder(spark, folder, whole_archive_bytes))
+    return _report(Archives.in_folder(spark, folder, whole_archive_bytes))
 
 
-def _report(lines: DataFrame, digests: DataFrame) -> DataFrame:
+def _report(archives: Archives) -> DataFrame:
+    lines, digests = archives.lines(), archives.digests()
     contents = (
         lines.repartition(ARCHIVE_ID, LINE_NUMBER)
         .withColumn("object", json_text.object_with_fields(F.col(RAW_TEXT), ()))

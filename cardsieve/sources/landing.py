@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.sources.folders import Folder
+from cardsieve.sources.storage import arrow_storage, within_storage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LINES_PER_PART = 200_000
 
 
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, root = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+def _write_files(
+    storage: FileSystem, root: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
             # Readers skip names that start with a dot, so a lost task leaves no half file in sight.
@@ -42,12 +44,21 @@ def land_files(files: DataFrame, number: str, content: str, suffix: str, folder:
     if target.names():
         raise FileExistsError(f"{folder} is not empty.")
     target.make(".")
+    storage = arrow_storage(files.sparkSession, folder)
+    if storage is None:
+        raise OSError(f"PyArrow cannot reach {folder} with the session's storage settings.")
     # With the sign bit flipped, signed numbers sort like their hexadecimal digits.
     digits = F.lpad(F.hex(F.col(number).bitwiseXOR(-(2**63))), 16, "0")
     name = F.concat(digits, F.lit(suffix))
     named = files.select(name.alias("name"), F.col(content).cast("binary"))
-    written = named.mapInArrow(partial(_write_files, target.uri()), "name string")
-    written.write.format("noop").mode("append").save()
+    write = partial(_write_files, storage, within_storage(target.path()))
+    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
+def number_of_path(path: Column) -> Column:
+    """The `number` of the row that `land_files` wrote to a path."""
+    digits = F.regexp_extract(path, r"/([0-9A-F]{16})[^/]*\z", 1)
+    return F.conv(digits, 16, -10).cast("bigint").bitwiseXOR(-(2**63))
 
 
 def export_key(file_name: Column) -> Column:

@@ -12,6 +12,7 @@ from cardsieve.sources.inference import column_name
 FILE = "file"
 RAW_TEXT = "raw_text"
 REASON = "reason"
+DETAIL = "reason_detail"
 
 
 def type_records(
@@ -24,7 +25,7 @@ def type_records(
     fit, and `raw_text` is kept.
     """
     types = {column_name(field): type_name for field, type_name in types.items()}
-    if taken := sorted(types.keys() & {*origin, REASON, RAW_TEXT}):
+    if taken := sorted(types.keys() & {*origin, REASON, RAW_TEXT, DETAIL}):
         raise ValueError(f"The loader needs these column names for itself: {', '.join(taken)}.")
 
     def convert(given: Column) -> Column:
@@ -51,7 +52,7 @@ def type_records(
 
 def accepted(records: DataFrame) -> DataFrame:
     """The records of `type_records` that passed, with their origin."""
-    return records.where(F.col(REASON).isNull()).drop(REASON, RAW_TEXT)
+    return records.where(F.col(REASON).isNull()).drop(REASON, RAW_TEXT, DETAIL)
 
 
 def rejected(records: DataFrame, origin: Sequence[str] = (FILE,)) -> DataFrame:

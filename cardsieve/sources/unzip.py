@@ -12,7 +12,6 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -20,10 +19,17 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINE_COLUMNS = "line_number bigint, raw_text string, n_files bigint, reason string"
+_VERDICT_COLUMNS = "n_files bigint, reason string, reason_detail string"
+LINE_COLUMNS = f"line_number bigint, raw_text string, {_VERDICT_COLUMNS}"
 RUN_COLUMNS = "first_entry bigint, end_entry bigint"
-CHECKED_RUN_COLUMNS = f"{RUN_COLUMNS}, n_files bigint, n_lines bigint, reason string"
+CHECKED_RUN_COLUMNS = f"{RUN_COLUMNS}, n_lines bigint, {_VERDICT_COLUMNS}"
 
+EMPTY = "unreadable archive: no bytes"
+NO_ZIP = "unreadable archive: cut off or no zip file"
+BAD_ENTRY = "unreadable archive: damaged or unsupported entry"
+BAD_TEXT = "unreadable archive: text is not UTF-8"
+
+_HELD_CHARACTERS = 64 * 1024 * 1024
 _BATCH_CHARACTERS = 8 * 1024 * 1024
 _ROW_OVERHEAD = 64
 _READ_BYTES = 4 * 1024 * 1024
@@ -79,57 +85,60 @@ class _StoredFile(io.RawIOBase):
         super().close()
 
 
-def _open(path: str) -> io.BufferedReader:
-    storage, name = FileSystem.from_uri(quote(path, "/:@").replace("s3a://", "s3://", 1))
-    return io.BufferedReader(_StoredFile(storage.open_input_file(name)), _READ_BYTES)
+def _open(storage: FileSystem, path: str) -> io.BufferedReader:
+    return io.BufferedReader(_StoredFile(storage.open_input_file(path)), _READ_BYTES)
 
 
-def _texts(file: io.IOBase, entries: slice) -> Iterator[io.TextIOWrapper]:
-    archive = zipfile.ZipFile(file)
+def _lines(archive: zipfile.ZipFile, entries: slice) -> Iterator[str]:
     for entry in archive.infolist()[entries]:
         if not entry.is_dir():
             with io.TextIOWrapper(archive.open(entry), encoding="utf-8", newline="\n") as text:
-                yield text
+                yield from text
 
 
-def _check(file: io.IOBase, entries: slice) -> tuple[int, int, str | None]:
-    """Read entries through without keeping them: their files, their lines, and any damage."""
-    n_files = n_lines = 0
+def _check(file: io.IOBase, entries: slice, room: int = 0) -> tuple[int, tuple, list[str]]:
+    """Read entries through: their number of lines, their verdict, and the lines that fit `room`."""
+    archive, n_lines, held = None, 0, []
     try:
-        for text in _texts(file, entries):
-            lacks_line_end = False
-            while piece := text.read(_BATCH_CHARACTERS):
-                n_lines += piece.count("\n")
-                lacks_line_end = not piece.endswith("\n")
-            n_files += 1
-            n_lines += lacks_line_end
+        archive = zipfile.ZipFile(file)
+        for line in _lines(archive, entries):
+            n_lines += 1
+            if (room := room - len(line) - _ROW_OVERHEAD) >= 0:
+                held.append(line)
+    except UnicodeDecodeError as error:
+        return 0, (0, BAD_TEXT, error.reason), []
     except _DAMAGE as error:
-        return 0, 0, f"unreadable archive: {error}"
-    return n_files, n_lines, None
+        return 0, (0, BAD_ENTRY if archive else NO_ZIP, str(error)), []
+    n_files = sum(not entry.is_dir() for entry in archive.infolist()[entries])
+    return n_lines, (n_files, None, None), held
 
 
-def _lines(file: io.IOBase, entries: slice, lines_before: int) -> Iterator[tuple]:
-    lines = (line for text in _texts(file, entries) for line in text)
+def _numbered(lines: Iterable[str], lines_before: int) -> Iterator[tuple]:
     for number, line in enumerate(lines, lines_before + 1):
-        yield number, line.removesuffix("\n"), None, None
+        yield number, line.removesuffix("\n"), None, None, None
+
 
+def archive_lines(content: bytes | None, room: int = _HELD_CHARACTERS) -> Iterator[tuple]:
+    """`LINE_COLUMNS` of an archive in memory: a line 0 with its verdict, then its lines.
 
-def archive_lines(content: bytes | None) -> Iterator[tuple]:
-    """`LINE_COLUMNS` of an archive in memory: a line 0 with its verdict, then its lines."""
-    file, everything = io.BytesIO(content or b""), slice(None)
-    # The check comes before any line is given out, so that a damaged archive is rejected whole.
-    n_files, _, reason = _check(file, everything)
-    yield 0, None, n_files, reason
-    if reason is None:
-        yield from _lines(file, everything, 0)
+    No line is given out before all are checked, so that a damaged archive is rejected whole. Only
+    an archive whose lines do not fit `room` is inflated a second time for that.
+    """
+    if not content:
+        yield 0, None, 0, EMPTY, None
+        return
+    file, everything = io.BytesIO(content), slice(None)
+    n_lines, verdict, held = _check(file, everything, room)
+    yield 0, None, *verdict
+    yield from _numbered(held if len(held) == n_lines else _lines(zipfile.ZipFile(file), everything), 0)
 
 
-def entry_runs(path: str, run_bytes: int) -> Iterator[tuple]:
+def entry_runs(storage: FileSystem, path: str, run_bytes: int) -> Iterator[tuple]:
     """`RUN_COLUMNS`: a stored archive's entries, cut after every `run_bytes` of packed data.
 
     An archive that has no entries or cannot be opened still gets one run, for `checked_run`.
     """
-    with _open(path) as file:
+    with _open(storage, path) as file:
         try:
             entries = zipfile.ZipFile(file).infolist()
         except _DAMAGE:
@@ -143,21 +152,22 @@ def entry_runs(path: str, run_bytes: int) -> Iterator[tuple]:
     yield first, len(entries)
 
 
-def checked_run(path: str, first: int, end: int) -> Iterator[tuple]:
+def checked_run(storage: FileSystem, path: str, first: int, end: int) -> Iterator[tuple]:
     """One row of `CHECKED_RUN_COLUMNS` for a run of a stored archive's entries."""
-    with _open(path) as file:
-        yield first, end, *_check(file, slice(first, end))
+    with _open(storage, path) as file:
+        n_lines, verdict, _ = _check(file, slice(first, end))
+    yield first, end, n_lines, *verdict
 
 
-def run_lines(path: str, first: int, end: int, lines_before: int) -> Iterator[tuple]:
+def run_lines(storage: FileSystem, path: str, first: int, end: int, lines_before: int) -> Iterator[tuple]:
     """`LINE_COLUMNS` of a run that `checked_run` found sound."""
-    with _open(path) as file:
-        yield from _lines(file, slice(first, end), lines_before)
+    with _open(storage, path) as file:
+        yield from _numbered(_lines(zipfile.ZipFile(file), slice(first, end)), lines_before)
 
 
-def stored_digest(path: str) -> Iterator[tuple]:
+def stored_digest(storage: FileSystem, path: str) -> Iterator[tuple]:
     """One row with the SHA-256 digest of a stored archive's bytes."""
-    with _open(path) as file:
+    with _open(storage, path) as file:
         yield (hashlib.file_digest(file, "sha256").hexdigest(),)
 
 

@@ -19,20 +19,17 @@ _DATE = "txn_date"
 def daily_confusion_stream(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Upsert each changed day's counts into the store's `days`.
 
-    A row counts toward the date of its own time, however late it comes. So the days are never
-    evicted, which costs one small row of state for each.
+    A row counts toward the date of its own time, however late it comes.
     """
     date = transaction_time(feed).cast("date").alias(_DATE)
-    days = (
-        first_deliveries(feed.select(TXN_ID, RECEIVED_AT, date, LABEL, RISK_SCORE))
-        .where(F.col(_DATE).isNotNull())
-        .groupBy(_DATE)
-        .agg(*confusion_counts(), F.count_if(~is_judged()).alias("n_unjudged"))
-    )
-    return store_writer(days, store, _upsert).outputMode("update")
+    rows = feed.select(TXN_ID, RECEIVED_AT, date, LABEL, RISK_SCORE)
+    return store_writer(rows.where(F.col(_DATE).isNotNull()), store, _upsert)
 
 
-def _upsert(changed: DataFrame, update: Update) -> None:
+def _upsert(batch: DataFrame, update: Update) -> None:
+    counts = (*confusion_counts(), F.count_if(~is_judged()).alias("n_unjudged"))
+    days = first_deliveries(batch, update).groupBy(_DATE).agg(*counts)
     if DAYS in update.tables:
-        changed = update.read(DAYS).join(changed, _DATE, "left_anti").unionByName(changed)
-    update.replace(DAYS, changed.hint("rebalance"))
+        totals = (F.sum(name).alias(name) for name in days.columns[1:])
+        days = update.read(DAYS).union(days).groupBy(_DATE).agg(*totals)
+    update.replace(DAYS, days)

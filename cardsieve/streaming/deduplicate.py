@@ -4,10 +4,12 @@ A row cannot be judged on arrival, since an earlier swipe may still be on its wa
 table until the horizon passes its time, and is then judged by the batch operator, which copes with
 hot keys where per-key streaming state would not. Each row is written to that table at most once.
 
-The store has `transactions` (the kept rows), `quarantine` (malformed and late rows), `outcomes`
-(one row per transaction) and `waiting`.
+The store has `transactions` (the kept rows), `quarantine` (malformed, late and delayed rows),
+`outcomes` (one row per transaction) and `waiting`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,30 +20,32 @@ from cardsieve.operators.cleaning import (
     KEPT,
     MALFORMED_TIME,
     MULTI_SWIPE,
-    MULTI_SWIPE_LIMIT_S,
     OUTCOME,
     REVERSAL,
+    SwipeRule,
     to_clean_layout,
 )
-from cardsieve.operators.gaps import GAP, SECOND, has_key, transaction_second, with_short_gap
+from cardsieve.operators.gaps import GAP, SECOND, has_key, transaction_second, with_previous_charge
 from cardsieve.operators.parsing import is_malformed
+from cardsieve.plans.rules import save_rule, saved_rule, settled_rule
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS
 from cardsieve.runtime import cached
 from cardsieve.schema import TXN_ID
 from cardsieve.sources.store import Store, Update
-from cardsieve.streaming.feed import END_OF_INPUT, HORIZON, first_deliveries, is_late, next_horizon
+from cardsieve.streaming.feed import END_OF_INPUT, HORIZON, first_deliveries, lateness, next_horizon
 from cardsieve.streaming.sink import store_writer
 
-LATE = "late"
 OUTCOMES = "outcomes"
 WAITING = "waiting"
 
 _LAST_SECONDS = "last_second_of_waiting_part"
 
 
-def deduplicate_stream(feed: DataFrame, store: Store) -> DataStreamWriter:
-    """Remove redeliveries, reversals and multi-swipes from a stream of deliveries."""
-    return store_writer(first_deliveries(feed), store, _apply)
+def deduplicate_stream(
+    feed: DataFrame, store: Store, rule: SwipeRule | None = None
+) -> DataStreamWriter:
+    """Remove redeliveries, reversals and multi-swipes. The store keeps the rule it started with."""
+    return store_writer(feed, store, partial(_apply, rule=settled_rule(store.latest(), rule)))
 
 
 def settle_waiting_rows(store: Store) -> None:
@@ -51,19 +55,21 @@ def settle_waiting_rows(store: Store) -> None:
             _settle(update, _waiting(update), END_OF_INPUT)
 
 
-def _apply(batch: DataFrame, update: Update) -> None:
+def _apply(batch: DataFrame, update: Update, rule: SwipeRule) -> None:
+    save_rule(update, rule)
+    batch = first_deliveries(batch, update)
     horizon, last_second = batch.agg(next_horizon(update), F.max(transaction_second(batch))).first()
-    reason = F.when(is_malformed(batch, TIME_FORMATS), MALFORMED_TIME).when(is_late(batch), LATE)
+    reason = F.coalesce(lateness(batch, update), F.when(is_malformed(batch, TIME_FORMATS), MALFORMED_TIME))
     refused = batch.withColumn("reason", reason).where(reason.isNotNull())
     # A row that can match no other has no `clock_second`, and need not wait.
-    timely = to_clean_layout(batch.where(~is_late(batch)))
-    timely = timely.withColumn(SECOND, F.when(has_key(timely), transaction_second(timely)))
+    timely = to_clean_layout(batch.where(reason.isNull()))
+    timely = timely.withColumn(SECOND, F.when(has_key(timely, rule.keys), transaction_second(timely)))
 
     pool = timely.withColumn("is_open", F.lit(True))
     if WAITING in update.tables:
         pool = _waiting(update).unionByName(pool)
     update.append(QUARANTINE, refused)
-    update.append(WAITING, timely.where(F.col(SECOND) >= horizon - MULTI_SWIPE_LIMIT_S))
+    update.append(WAITING, timely.where(F.col(SECOND) >= horizon - rule.max_gap_s))
     update.notes.setdefault(_LAST_SECONDS, {})[str(update.number)] = last_second or 0
     _settle(update, pool, horizon, refused.select(TXN_ID, "reason", F.lit(None).cast("bigint")))
 
@@ -71,7 +77,7 @@ def _apply(batch: DataFrame, update: Update) -> None:
 def _waiting(update: Update) -> DataFrame:
     """The rows still to be judged (`is_open`), and the judged ones that they may repeat."""
     horizon = update.notes[HORIZON]
-    rows = update.read(WAITING).where(F.col(SECOND) >= horizon - MULTI_SWIPE_LIMIT_S)
+    rows = update.read(WAITING).where(F.col(SECOND) >= horizon - saved_rule(update).max_gap_s)
     return rows.withColumn("is_open", F.col(SECOND) >= horizon)
 
 
@@ -80,8 +86,13 @@ def _settle(
 ) -> None:
     """Judge the pool's open rows that lie before the horizon, and move the horizon there."""
     due = pool.where(F.col(SECOND).isNull() | (F.col(SECOND) < horizon))
-    outcome = F.when(is_reversal(), REVERSAL).when(F.col(GAP) > 0, MULTI_SWIPE).otherwise(KEPT)
-    judged = with_short_gap(due, MULTI_SWIPE_LIMIT_S).where("is_open").withColumn(OUTCOME, outcome)
+    rule = saved_rule(update)
+    outcome = F.when(is_reversal(), REVERSAL).when(rule.is_multi_swipe(), MULTI_SWIPE)
+    judged = (
+        with_previous_charge(due, rule.max_gap_s, rule.keys)
+        .where("is_open")
+        .select(*due.columns, outcome.otherwise(KEPT).alias(OUTCOME), F.zeroifnull(GAP).alias(GAP))
+    )
     with cached(judged):
         outcomes = judged.select(TXN_ID, OUTCOME, GAP)
         update.append(OUTCOMES, outcomes if refused is None else outcomes.union(refused))
@@ -90,7 +101,7 @@ def _settle(
         update.flush()
 
     last_seconds = update.notes[_LAST_SECONDS]
-    oldest_needed = horizon - MULTI_SWIPE_LIMIT_S
+    oldest_needed = horizon - rule.max_gap_s
     live = {part: last for part, last in last_seconds.items() if last >= oldest_needed}
     update.forget(WAITING, last_seconds.keys() - live.keys())
     update.notes.update({HORIZON: horizon, _LAST_SECONDS: live})

@@ -4,23 +4,25 @@ Transactions first arrive in order of `received_at`; their own times are out of
 with a wrong clock can send times far in the future. One such time would push an event-time
 watermark ahead and make Spark drop good rows. So progress is measured on the receipt clock: a row
 counts as late a day after its time, which means that all timely rows before the *horizon*, a day
-behind the latest receipt, have arrived.
+behind the latest receipt, have arrived. A file can still be held up on its way to the inbox. Its
+rows are never dropped: a job either takes them in or quarantines them as `delayed`.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import SECONDS_PER_DAY, clock_seconds
+from cardsieve.operators.gaps import transaction_second
 from cardsieve.operators.parsing import transaction_time
+from cardsieve.runtime import materialize
 from cardsieve.schema import FEED_TYPES, RECEIVED_AT, TXN_ID, ddl
-from cardsieve.sources.store import Version
+from cardsieve.sources.store import Update, Version, labels_of
 
 ALLOWED_DELAY_S = SECONDS_PER_DAY
 
+SEEN = "seen"
+LATE = "late"
+DELAYED = "delayed"
 HORIZON = "horizon"
 END_OF_INPUT = 2**62
 
@@ -30,34 +32,28 @@ def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
     return spark.readStream.schema(ddl(FEED_TYPES)).parquet(inbox, recursiveFileLookup=True)
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """The stream without redeliveries, in state that holds only a day's ids.
+def first_deliveries(batch: DataFrame, update: Update) -> DataFrame:
+    """A batch without its redeliveries, however old they are. The others' ids are added to `seen`.
 
-    A redelivery carries the time of the first receipt. It is dropped as a duplicate for a day, and
-    as behind the watermark from then on.
+    A redelivery carries the time of the first receipt. So ids are saved by day of receipt, and a
+    batch is compared only with those of its own days.
     """
-    # A watermark needs a zoned timestamp after 1970. Only its order matters, not its date.
-    receipt = F.timestamp_seconds(clock_seconds(F.col(RECEIVED_AT)))
-    return (
-        _thin_copies(feed)
-        .withColumn("receipt", receipt)
-        .withWatermark("receipt", f"{ALLOWED_DELAY_S} seconds")
-        .dropDuplicates([TXN_ID, "receipt"])
-        .drop("receipt")
-    )
-
-
-def _thin_copies(feed: DataFrame) -> DataFrame:
-    """Drop copies that lie close together, so that a storm of retries is not sent to one task.
-
-    On a stream, `dropDuplicates` has no step before its shuffle, and no built-in can add one.
-    """
-
-    def first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch.column(TXN_ID), return_index=True)[1])
-
-    return feed.mapInArrow(first_of_each_id, feed.schema)
+    day = F.coalesce(F.col(RECEIVED_AT).cast("date").cast("string"), F.lit("unknown"))
+    # A struct lets missing values match each other.
+    delivery = F.struct(TXN_ID, RECEIVED_AT).alias("delivery")
+    new = batch.dropDuplicates([TXN_ID, RECEIVED_AT])
+    if SEEN in update.tables:
+        seen = update.read(SEEN, labels_of(batch, day)).select(delivery)
+        new = new.select("*", delivery).join(seen, "delivery", "left_anti").drop("delivery")
+    new = materialize(new)
+    update.append_parts(SEEN, new.select(TXN_ID, RECEIVED_AT), day)
+    return new
+
+
+def lateness(df: DataFrame, version: Version) -> Column:
+    """`late` if `is_late`, or else `delayed` for a time that the horizon has passed, or else null."""
+    is_settled = transaction_second(df) < version.notes.get(HORIZON, 0)
+    return F.when(is_late(df), LATE).when(is_settled, DELAYED)
 
 
 def is_late(df: DataFrame) -> Column:

@@ -1,11 +1,12 @@
 """Alerts for known payment cards that turn up on a further account.
 
 The store has `pairs`, every known (card, account), and `alerts`. The pairs never expire and start
-from the whole stored history, so they are kept as a table that batches append to. A redelivery
-finds its pair known, and so needs no state of its own.
+from the whole stored history, so they are kept as a table that batches append to. It is cut into
+buckets by card, and a batch reads only the buckets of its own cards. A redelivery finds its pair
+known, and so needs no state of its own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,20 +15,31 @@ from cardsieve.operators.ordered import with_running
 from cardsieve.operators.skew import look_up
 from cardsieve.runtime import cached, checkpoint
 from cardsieve.schema import ACCOUNT, RECEIVED_AT, TXN_ID
-from cardsieve.sources.store import Store, Update
+from cardsieve.sources.store import Store, Update, Version, labels_of
 from cardsieve.streaming.sink import store_writer
 
 PAIRS = "pairs"
 ALERTS = "alerts"
 
 _PAIR = [INSTRUMENT, ACCOUNT]
+_N_BUCKETS = "n_buckets"
+_PAIRS_PER_BUCKET = 100_000
+_MAX_BUCKETS = 16_384
 
 
-def seed_known_pairs(stored: DataFrame, store: Store) -> None:
+def seed_known_pairs(stored: DataFrame, store: Store, n_buckets: int | None = None) -> None:
     """Make the pairs of the stored transactions known, unless the store has pairs already."""
-    if not store.latest().number:
-        with store.update() as update:
-            update.append(PAIRS, with_instrument_id(stored).select(_PAIR).dropna().distinct())
+    if store.latest().number:
+        return
+    pairs = checkpoint(with_instrument_id(stored).select(_PAIR).dropna().distinct())
+    with store.update() as update:
+        suitable = min(pairs.count() // _PAIRS_PER_BUCKET + 1, _MAX_BUCKETS)
+        update.notes[_N_BUCKETS] = n_buckets or suitable
+        update.append_parts(PAIRS, pairs, _bucket(update))
+
+
+def _bucket(version: Version) -> Column:
+    return F.pmod(F.xxhash64(INSTRUMENT), F.lit(version.notes[_N_BUCKETS]))
 
 
 def shared_instruments_stream(feed: DataFrame, store: Store) -> DataStreamWriter:
@@ -38,9 +50,9 @@ def shared_instruments_stream(feed: DataFrame, store: Store) -> DataStreamWriter
 
 
 def _apply(batch: DataFrame, update: Update) -> None:
-    # The known pairs are scanned once, and only those of the batch's cards go any further.
     cards = checkpoint(batch.select(INSTRUMENT, F.lit(True).alias("in_batch")).distinct())
-    known = look_up(update.read(PAIRS), cards, [INSTRUMENT], spread_by=ACCOUNT).where("in_batch")
+    nearby = update.read(PAIRS, labels_of(cards, _bucket(update)))
+    known = look_up(nearby, cards, [INSTRUMENT], spread_by=ACCOUNT).where("in_batch")
     # A known pair has no receipt, so it sorts before every use in the batch.
     first_uses = checkpoint(
         known.select(_PAIR)
@@ -55,5 +67,5 @@ def _apply(batch: DataFrame, update: Update) -> None:
     with cached(counted.where(F.col(RECEIVED_AT).isNotNull())) as new_pairs:
         alerts = new_pairs.where(F.col("n_accounts_before") > 0)
         update.append(ALERTS, alerts.select(TXN_ID, *_PAIR, RECEIVED_AT, "n_accounts_before"))
-        update.append(PAIRS, new_pairs.select(_PAIR))
+        update.append_parts(PAIRS, new_pairs.select(_PAIR), _bucket(update))
         update.flush()

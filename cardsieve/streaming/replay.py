@@ -2,11 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardsieve.operators.deliveries import receipt_batch
-from cardsieve.runtime import derived_session, shuffle_partitions
 from cardsieve.sources.store import Store
 from cardsieve.streaming.feed import read_feed
 
@@ -14,7 +13,6 @@ FeedJob = Callable[[DataFrame, Store], DataStreamWriter]
 
 _QUEUE = "queue"
 _INBOX = "inbox"
-_MIN_ROWS_PER_TASK = 5000
 
 
 def replay(feed: DataFrame, job: FeedJob, store: Store, n_batches: int = 3) -> None:
@@ -37,21 +35,9 @@ def replay(feed: DataFrame, job: FeedJob, store: Store, n_batches: int = 3) -> N
 
     batches, delivered = queue.latest().parts(_QUEUE), queue.root.names(_INBOX)
     queue.root.make(_INBOX)
-    session = _session_for(spark, feed.count() / n_batches)
-    writer = job(read_feed(session, queue.root.path(_INBOX)), store).trigger(availableNow=True)
+    writer = job(read_feed(spark, queue.root.path(_INBOX)), store).trigger(availableNow=True)
     for label in sorted(batches, key=int):
         # The stream rests during a move, which on an object store happens file by file.
         if label not in delivered:
             queue.root.rename(batches[label], f"{_INBOX}/{label}")
         writer.start().awaitTermination()
-
-
-def _session_for(spark: SparkSession, rows_per_batch: float) -> SparkSession:
-    # A stream's number of state partitions is fixed at its start, and each costs files every batch.
-    n_partitions = min(shuffle_partitions(spark), int(rows_per_batch / _MIN_ROWS_PER_TASK) + 1)
-    settings = {
-        "spark.sql.shuffle.partitions": str(n_partitions),
-        # The next batch follows at once and evicts old state, so none is needed for that alone.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    return derived_session(spark, settings)

@@ -20,7 +20,8 @@ def score_stream(feed: DataFrame, store: Store, models: Store) -> DataStreamWrit
     model = FraudModel.load(models)
 
     def apply(batch: DataFrame, update: Update) -> None:
+        batch = first_deliveries(batch, update)
         update.append(SCORES, model.score(batch))
         update.append(QUARANTINE, malformed_rows(batch))
 
-    return store_writer(first_deliveries(feed), store, apply)
+    return store_writer(feed, store, apply)

@@ -14,10 +14,11 @@ from cardsieve.functions.cards import is_reversal
 from cardsieve.functions.times import clock_time, time_slice
 from cardsieve.operators.gaps import can_repeat, transaction_second
 from cardsieve.operators.repeats import REPEAT_WINDOW_S
+from cardsieve.plans.workspace import QUARANTINE
 from cardsieve.runtime import cached
 from cardsieve.schema import RECEIVED_AT, REPEAT_KEY, TIME, TXN_ID, TYPE
 from cardsieve.sources.store import Store, Update
-from cardsieve.streaming.feed import END_OF_INPUT, HORIZON, first_deliveries, is_late, next_horizon
+from cardsieve.streaming.feed import END_OF_INPUT, HORIZON, first_deliveries, lateness, next_horizon
 from cardsieve.streaming.sink import store_writer
 
 SESSIONS = "sessions"
@@ -25,9 +26,9 @@ OPEN = "open"
 
 
 def repeat_sessions_stream(feed: DataFrame, store: Store) -> DataStreamWriter:
-    """Write each finished session of a stream of deliveries once. Late rows are left out."""
+    """Write each finished session once. Late and delayed charges go to `quarantine` instead."""
     charges = feed.select(TXN_ID, RECEIVED_AT, *REPEAT_KEY, TIME, TYPE)
-    return store_writer(first_deliveries(charges), store, _apply)
+    return store_writer(charges, store, _apply)
 
 
 def close_open_sessions(store: Store) -> None:
@@ -38,9 +39,12 @@ def close_open_sessions(store: Store) -> None:
 
 
 def _apply(batch: DataFrame, update: Update) -> None:
+    batch = first_deliveries(batch, update)
     horizon = batch.agg(next_horizon(update)).first()[0]
     second = transaction_second(batch)
-    runs = batch.where(can_repeat(batch) & ~is_late(batch)).select(
+    charges = batch.where(can_repeat(batch)).withColumn("reason", lateness(batch, update))
+    update.append(QUARANTINE, charges.where("reason IS NOT NULL"))
+    runs = charges.where("reason IS NULL").select(
         *REPEAT_KEY,
         F.col(TXN_ID).alias("first_txn_id"),
         second.alias("start"),

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardsieve.runtime import cached
+from cardsieve.runtime import cached, scratch_scope
 from cardsieve.sources.store import Store, Update
 
 _LAST_BATCH = "last_batch"
@@ -22,15 +22,12 @@ def store_writer(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Counting comes first: stateful operators upstream need every batch read to its end.
-            is_empty = batch.count() == 0
-            last_batch = store.latest().notes.get(_LAST_BATCH)
-            if last_batch is not None and (is_empty or batch_id <= last_batch):
-                return
-            with store.update() as update:
-                apply(batch, update)
-                update.notes[_LAST_BATCH] = batch_id
+        last_batch = store.latest().notes.get(_LAST_BATCH)
+        if last_batch is not None and (batch_id <= last_batch or batch.isEmpty()):
+            return
+        with cached(batch), scratch_scope(store.spark), store.update() as update:
+            apply(batch, update)
+            update.notes[_LAST_BATCH] = batch_id
 
     writer = stream.writeStream.foreachBatch(on_batch)
     return writer.option("checkpointLocation", store.root.path("_stream"))

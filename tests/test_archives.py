@@ -1,25 +1,31 @@
 """Loading and checking zip archives, compared with Python's own readers."""
 
 import io
+import json
 import zipfile
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from cardsieve import cli
-from cardsieve.plans import load
+from cardsieve.plans import ingest, load
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS, Workspace
-from cardsieve.queries import loading
-from cardsieve.sources import unzip
+from cardsieve.queries import cleaning, loading, profiling, repeats
+from cardsieve.schema import TRANSACTION_TYPES
+from cardsieve.sources import archives as archive_reader
+from cardsieve.sources import storage, unzip
 from cardsieve.sources.archives import (
     archive_load_report,
     folder_load_report,
     read_zipped_json_lines,
 )
+from cardsieve.sources.folders import Folder
+from cardsieve.sources.json_lines import read_json_lines
 from cardsieve.sources.landing import land_files
 from cardsieve.sources.store import Store
 from tests import plain_readers as plain
-from tests.builders import frame
+from tests.builders import arrow_table, frame, txn
 from tests.comparing import assert_rows, database
 
 
@@ -123,18 +129,113 @@ def test_archives_read_in_place_give_the_rows_of_archives_read_whole(spark, fold
         file.write(zipped(*members))
     with open(f"{folder}/one bad file.zip", "wb") as file:
         file.write(zipped(*members[:30], ("latin", b"\xe9"), *members[30:]))
-    assert len(list(unzip.entry_runs(f"file:{folder}/many files.zip", 2000))) > 5
+    local = storage.arrow_storage(spark, folder)
+    assert len(list(unzip.entry_runs(local, f"{folder[1:]}/many files.zip", 2000))) > 5
 
     in_place = read_zipped_json_lines(spark, folder, whole_archive_bytes=1)
     assert_rows(in_place, read_zipped_json_lines(spark, folder))
 
 
-def test_a_failed_read_is_not_taken_for_a_damaged_archive(monkeypatch):
+def test_a_failed_read_is_not_taken_for_a_damaged_archive():
     unreachable = Mock(size=lambda: 1000, read_at=Mock(side_effect=OSError("timed out")))
-    storage = Mock(open_input_file=lambda name: unreachable)
-    monkeypatch.setattr(unzip, "FileSystem", Mock(from_uri=lambda uri: (storage, uri)))
     with pytest.raises(unzip.StorageError, match="timed out"):
-        list(unzip.checked_run("file:/exports/a.zip", 0, 1))
+        list(unzip.checked_run(Mock(open_input_file=lambda name: unreachable), "a.zip", 0, 1))
+
+
+def test_large_archives_are_reached_with_the_storage_settings_of_the_session():
+    # These credentials are made up for the test.
+    settings = {
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.exports.access.key": "for this bucket",
+        "fs.s3a.secret.key": "secret",
+        "fs.s3a.endpoint": "storage.example",
+        "fs.s3a.endpoint.region": "somewhere",
+    }
+    found = storage.connect("s3a://exports/2024/a.zip", settings)
+    (options,) = found.base_fs.__reduce__()[1]
+    assert (options["access_key"], options["endpoint_override"]) == ("for this bucket", "storage.example")
+    assert found.base_path + storage.within_storage("s3a://exports/2024/a.zip") == "exports/2024/a.zip"
+
+
+def test_large_archives_are_read_whole_where_only_spark_reaches_them(spark, folder, monkeypatch):
+    monkeypatch.setattr(storage, "connect", Mock(side_effect=OSError("no client")))
+    large = read_zipped_json_lines(spark, folder, whole_archive_bytes=1)
+    assert_rows(large, read_zipped_json_lines(spark, folder))
+
+
+def test_an_archive_is_inflated_once_if_its_lines_fit_in_memory(monkeypatch):
+    monkeypatch.setattr(unzip, "_lines", inflate := Mock(wraps=unzip._lines))
+    lines = list(unzip.archive_lines(GOOD))
+    assert inflate.call_count == 1 and list(unzip.archive_lines(GOOD, room=100)) == lines
+
+
+@pytest.fixture
+def unpacked(spark, monkeypatch):
+    """Counts the archives that reach the step which unpacks them."""
+    count, expand = spark.sparkContext.accumulator(0), archive_reader._expand
+
+    def counting(df, step, *rest):
+        return expand(df, lambda *given: count.add(1) or step(*given), *rest)
+
+    monkeypatch.setattr(archive_reader, "_expand", counting)
+    return count
+
+
+@pytest.mark.parametrize("infer_schema", [False, True])
+def test_a_load_unpacks_each_archive_once_and_leaves_no_scratch_table(
+    spark, folder, tmp_path, unpacked, infer_schema
+):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*.parquet"))
+    load.run_load(Workspace(spark, str(tmp_path / "work")), folder, infer_schema)
+    assert unpacked.value == len(ARCHIVES) and set(scratch.glob("*/*.parquet")) == before
+
+
+def test_a_byte_order_mark_is_ignored_in_plain_and_zipped_files_alike(spark, tmp_path):
+    text = "\ufeff{\"a\": 1}\n\ufeff\n\ufeff{\"b\": 2}".encode()
+    for name, content in (("plain/1", text), ("zipped/1.zip", zipped(("1", text)))):
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes(content)
+    for reader, name in ((read_json_lines, "plain"), (read_zipped_json_lines, "zipped")):
+        records = reader(spark, str(tmp_path / name), types=None)
+        assert_rows(records.select("a", "b", "reason"), [(1, None, None), (None, 2, None)])
+
+
+def test_only_new_archives_are_ingested_and_a_stop_loses_none(spark, tmp_path, unpacked, monkeypatch):
+    def export(*rows: dict) -> bytes:
+        return zipped(("rows", "\n".join(map(json.dumps, rows)).encode()))
+
+    def land(**contents: bytes) -> None:
+        for name, content in contents.items():
+            (inbox / f"{name}.zip").write_bytes(content)
+        ingest.ingest_archives(str(inbox), store)
+
+    inbox, store = tmp_path / "inbox", Store(spark, str(tmp_path / "store"))
+    inbox.mkdir()
+    first = export(txn(0, 100), txn(0, 5000), txn(0, transaction_date_time="?"))
+    land(m=first, n=b"")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", Mock(side_effect=InterruptedError))
+        land(a=first, x=export(txn(0, 0)), y=export(txn(0, 0)), z=b"")
+    assert store.read(ingest.LOADED).count() == 3
+
+    unpacked.value = 0
+    land()
+    land()
+    assert (unpacked.value, store.latest().number) == (2, 2)
+    verdicts = ingest.loaded_with_verdicts(store.latest()).select("txn_id", "is_clean")
+    assert_rows(verdicts, [(1, False), (2, True), (3, False), (4, True)])
+    copies = store.read(ingest.ARCHIVES).dropna().selectExpr("right(archive_id, 5)", "right(copy_of, 5)")
+    assert_rows(copies, [("a.zip", "m.zip"), ("y.zip", "x.zip")])
+    assert_rows(store.read(ingest.REJECTED).select("reason"), [(unzip.EMPTY,)] * 2)
+    assert_rows(store.read(QUARANTINE).select("txn_id"), [(3,)])
+
+
+def test_damaged_archives_are_counted_under_a_few_fixed_reasons(spark, archives, tmp_path):
+    archives.write.parquet(str(tmp_path / "txn_archives.parquet"))
+    counts = dict(row[:2] for row in loading.load_rejections(spark, str(tmp_path)).collect())
+    damage = {unzip.EMPTY: 2, unzip.NO_ZIP: 2, unzip.BAD_ENTRY: 1, unzip.BAD_TEXT: 1}
+    assert counts == damage | {"not one JSON object": 2}
 
 
 def test_the_check_command_reports_on_a_folder(spark, folder, tmp_path):
@@ -181,3 +282,34 @@ def test_load_rejections_account_for_all_that_is_not_loaded(spark, small_tables,
     assert total("unreadable archive") == readable.count(False)
     assert total("not one JSON object") == sum(n_lines) - sum(n_objects)
     assert total("unfit") + total("list") == sum(n_objects) - len(expected_table(exported))
+
+
+def database_of(rows: list[tuple]):
+    connection = database("", [])
+    connection.register("card_txns", arrow_table(dict(zip(TRANSACTION_TYPES, row)) for row in rows))
+    return connection
+
+
+def clean_ids(rows: list[tuple]) -> set[int]:
+    return {row[0] for row in database_of(rows).sql(cleaning.DEDUPLICATE_SQL).fetchall()}
+
+
+def test_ingest_new_archives_query(spark, small_tables, exported):
+    originals = [(n, content) for content, n in {c: n for n, c in sorted(exported)[::-1]}.items()]
+    assert len(originals) < len(exported)
+    rows = expected_table(originals)
+    sources = [archive[0] for archive in sorted(originals) for _ in expected_table([archive])]
+    clean = clean_ids(rows)
+    expected = [(r[0], source, r[1], *r[3:6], r[0] in clean) for r, source in zip(rows, sources)]
+    assert_rows(loading.ingest_new_archives(spark, small_tables), expected)
+
+
+def test_report_saved_stages_query(spark, small_tables, exported):
+    loaded, expected = expected_table(exported), []
+    clean = clean_ids(loaded)
+    charts = {"amount": profiling.AMOUNT_HISTOGRAM_SQL, "swipe_gap": repeats.SWIPE_GAP_HISTOGRAM_SQL}
+    for stage, rows in (("loaded", loaded), ("clean", [row for row in loaded if row[0] in clean])):
+        for chart, statement in charts.items():
+            bins = database_of(rows).sql(statement).fetchall()
+            expected += [(stage, chart, *counted, len(rows), 26) for counted in bins]
+    assert_rows(loading.report_saved_stages(spark, small_tables), expected)

@@ -45,6 +45,24 @@ def test_run_goes_on_from_a_separate_load(spark, folders, tmp_path, capsys):
     assert (workspace.loaded.latest().number, workspace.model.latest().number) == (1, 1)
     assert "n_featured" in capsys.readouterr().out
 
+    for words in (["--trees", 1], []):
+        run("run", folders["zips"], tmp_path, *words)
+        assert (workspace.features.latest().number, workspace.model.latest().number) == (1, 2)
+
+
+def test_jobs_on_a_workspace_clean_by_its_rule(spark, folders, tmp_path):
+    run("months", folders["work"], tmp_path)
+    n_clean = Workspace(spark, str(folders["work"])).clean.latest().notes["n_rows"]
+    assert Store(spark, str(tmp_path)).read(TRANSACTIONS).count() == n_clean
+
+
+def test_a_published_model_with_vectors_can_be_explained(spark, folders, tmp_path):
+    run("publish", folders["work"], tmp_path / "model", "--embed")
+    run("explain", folders["work"], folders["inbox"], tmp_path / "why", "--model", tmp_path / "model")
+    saved = Store(spark, str(tmp_path / "why")).latest()
+    assert "merchant_dim_1" in saved.notes["feature_names"]
+    assert len(saved.read("explanations").first().contributions) == len(saved.notes["feature_names"])
+
 
 @pytest.mark.parametrize(
     ("command", "table"),
@@ -53,7 +71,10 @@ def test_run_goes_on_from_a_separate_load(spark, folders, tmp_path, capsys):
         ("read --format jsonl {lines}", TRANSACTIONS),
         ("encode {work} {inbox}", TRANSACTIONS),
         ("score {work} {inbox}", "accounts"),
-        ("merge --compact {work} {inbox}", "base"),
+        ("merge --compact {work} {inbox}", "rows"),
+        ("ingest {zips}", "loaded"),
+        ("report {work} --store", "report"),
+        ("evaluate {work}", "curve_points"),
         ("months {work}", TRANSACTIONS),
         ("stream-load {lines}", TRANSACTIONS),
         ("stream-clean --input-ended {inbox}", TRANSACTIONS),
@@ -80,6 +101,7 @@ def test_export_prints_its_folder(spark, folders, tmp_path, capsys):
     [
         ("clean", "holds no complete 'transactions'"),
         ("clean --max-gap-seconds -5", "cannot be negative"),
+        ("report", "The stage 'loaded' has no complete table"),
         ("train --trees 0", "at least one tree"),
     ],
 )

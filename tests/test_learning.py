@@ -2,20 +2,25 @@
 
 import math
 import random
+import re
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from cardsieve.learning import validation
 from cardsieve.learning.classifier import Boosting, feature_importance, fit_classifier, predict
+from cardsieve.learning.correlations import feature_correlations
 from cardsieve.learning.embeddings import fit_embeddings, with_embeddings
 from cardsieve.learning.model import FraudModel
 from cardsieve.operators.features import extract_features
-from cardsieve.runtime import materialize
+from cardsieve.runtime import materialize, small_table
 from cardsieve.sources.store import Store
 from tests.builders import frame, txn
 from tests.comparing import assert_rows
+from tests.settings import session_setting
 
 FEW_TREES = Boosting(n_trees=3, max_depth=3)
 
@@ -69,6 +74,42 @@ def test_test_labels_have_no_effect_on_the_fit(features):
     )
 
 
+def test_the_model_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    def fitted(n_cores: int) -> str:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        table = spark.range(0, 120_000, 1, n_cores).selectExpr(
+            "id AS txn_id", "sin(id) AS x", "sin(id) + cos(7 * id) > 1 AS is_fraud"
+        )
+        with session_setting(spark, "spark.sql.shuffle.partitions", str(n_cores)):
+            return fit_classifier(table, FEW_TREES).trees.toDebugString.partition("\n")[2]
+
+    numbers = ([float(n) for n in re.findall(r"-?\d+\.[\dE-]+", fitted(cores))] for cores in (3, 8))
+    assert next(numbers) == pytest.approx(next(numbers), abs=1e-9)
+
+
+def test_correlations_use_the_rows_on_which_both_variables_are_finite(spark):
+    rng = np.random.default_rng(0)
+    values = rng.normal(size=(500, 5)) @ rng.normal(size=(5, 5)) + [0, 1e6, 0, 0, 0]
+    values[rng.random(500) < 0.2, 0], values[rng.random(500) < 0.1, 1] = np.nan, np.inf
+    # `c` is constant just where `d` has values, and `e` has none.
+    values[:100, 2], values[100:, 3], values[:, 4] = 0.1, np.nan, np.nan
+    frauds = np.nan_to_num(values[:, 0]) > 1
+    made = [(*row, fraud) for row, fraud in zip(values.tolist(), frauds.tolist())]
+    schema = "a double, b double, c double, d double, e double, is_fraud boolean"
+    table = small_table(spark, [*made, (9.0,) * 5 + (None,)], schema).repartition(3)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        found = feature_correlations(table).collect()
+
+    columns = dict(zip("abcde", values.T), label=frauds)
+    assert sorted(row[:2] for row in found) == list(combinations(columns, 2))
+    for a, b, n_rows, correlation in found:
+        both = np.array([columns[a], columns[b]])
+        both = both[:, np.isfinite(both).all(axis=0)]
+        varies = all(len(set(row)) > 1 for row in both)
+        assert n_rows == both.shape[1]
+        assert correlation == (pytest.approx(np.corrcoef(both)[0, 1], abs=1e-9) if varies else None)
+
+
 def test_the_planted_signal_is_recovered(features):
     assert validation.train_and_evaluate(features, FEW_TREES).first().roc_auc > 0.95
 

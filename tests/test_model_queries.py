@@ -1,23 +1,49 @@
 """The model queries on the sample tables: exact row counts, and accuracy on held-out rows."""
 
 import bisect
+import inspect
+import math
+from statistics import fmean
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
+from cardsieve.learning.model import FraudModel
 from cardsieve.queries import cleaning, loading
 from cardsieve.queries import sql_parts as sql
 from cardsieve.queries.catalog import all_queries
-from tests.comparing import database
+from cardsieve.sources.store import Store
+from tests.comparing import assert_rows, database
 
 
 @pytest.fixture(scope="module")
-def running(spark, small_tables, start_early):
-    """Each test is named for the query whose rows it gets as `result`."""
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def running(spark, small_tables, start_early, outputs):
+    """Each test is named for the query whose rows it gets as `result`. Every fit has 100 trees."""
 
     def run(test) -> list:
-        return all_queries()[test.name.removeprefix("test_")](spark, small_tables).collect()
+        query = all_queries()[test.name.removeprefix("test_")]
+        saves = "out_dir" in inspect.signature(query).parameters
+        return query(spark, small_tables, *[str(outputs / test.name)] * saves).collect()
+
+    def fit_all_trees(estimator, rows, fit=GBTClassifier.fit):
+        trees = fit(estimator, rows)
+        assert trees.getNumTrees == 100
+        return trees
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(GBTClassifier, "fit", fit_all_trees)
+        yield start_early(run)
+
 
-    return start_early(run)
+@pytest.fixture
+def saved(spark, request, outputs):
+    """Opens a store that the test's query filled."""
+    return lambda name: Store(spark, str(outputs / request.node.name / name))
 
 
 @pytest.fixture
@@ -148,7 +174,21 @@ def test_retrain_after_merge(result, labels, ask):
     assert all(row.roc_auc >= 0.8 for row in result)
 
 
-def test_flag_incoming_accounts(result, ask):
+def assert_malformed_rows_are_quarantined(store, ask) -> None:
+    malformed = ask("SELECT DISTINCT txn_id FROM txn_feed ANTI JOIN scorable USING (txn_id)")
+    assert malformed
+    assert_rows(store.read("quarantine").where("reason LIKE 'malformed %'").select("txn_id"), malformed)
+
+
+def assert_scores_the_feed(result, ask) -> None:
+    labels = dict(ask("SELECT txn_id, is_fraud FROM scorable"))
+    assert sorted(row.txn_id for row in result) == sorted(labels)
+    judged = [(labels[row.txn_id], row.fraud_probability) for row in result]
+    assert roc_area([pair for pair in judged if pair[0] is not None]) >= 0.8
+
+
+def test_flag_incoming_accounts(result, ask, saved):
+    assert_malformed_rows_are_quarantined(saved("scored"), ask)
     accounts = ask("""
         SELECT account_number, count(*), bool_or(is_fraud)
         FROM scorable WHERE account_number IS NOT NULL GROUP BY ALL ORDER BY ALL""")
@@ -160,9 +200,72 @@ def test_flag_incoming_accounts(result, ask):
     assert roc_area(judged) >= 0.8
 
 
-def test_stream_score_transactions(result, ask):
-    labels = dict(ask("SELECT txn_id, is_fraud FROM scorable"))
-    assert sorted(row.txn_id for row in result) == sorted(labels)
+def test_stream_score_transactions(result, ask, saved):
+    assert_scores_the_feed(result, ask)
+    assert_malformed_rows_are_quarantined(saved("scored"), ask)
     assert all(row.prediction == (row.fraud_probability > 0.5) for row in result)
-    judged = [(labels[row.txn_id], row.fraud_probability) for row in result]
-    assert roc_area([pair for pair in judged if pair[0] is not None]) >= 0.8
+
+
+def test_score_with_embeddings(result, ask, saved):
+    assert_scores_the_feed(result, ask)
+    assert_malformed_rows_are_quarantined(saved("scored"), ask)
+    model = FraudModel.load(saved("model"))
+    vectors = {row[:2]: row.vector for row in model.vectors.collect()}
+    for name, column in (("merchant", "merchant_name"), ("category", "merchant_category_code")):
+        trained = {value for (value,) in ask(f"SELECT {column} FROM model_rows")} - {None}
+        values = dict(ask(f"SELECT txn_id, {column} FROM scorable"))
+        for row in result:
+            assert row[f"{name}_seen"] == (values[row.txn_id] in trained)
+            assert row[f"{name}_vector"] == vectors.get((name, values[row.txn_id]), [0.0] * 8)
+    assert model.classifier.trees.featureImportances.toArray()[-16:].sum() > 0.01
+
+
+def test_explain_fraud_scores(result, ask, saved):
+    assert_scores_the_feed(result, ask)
+    assert_malformed_rows_are_quarantined(saved("scored"), ask)
+    names = saved("scored").latest().notes["feature_names"]
+    codes_match = dict(ask("SELECT txn_id, coalesce(entered_cvv = card_cvv, false) FROM scorable"))
+    of_match = {False: [], True: []}
+    for row in result:
+        log_odds, credit = row.base_log_odds + sum(row.contributions), dict(zip(names, row.contributions))
+        assert row.fraud_probability == pytest.approx(1 / (1 + math.exp(-log_odds)), abs=1e-9)
+        assert row.top_feature == (max(credit, key=credit.get) if max(credit.values()) > 0 else None)
+        assert credit["currency_code_1"] == 0 and row.base_log_odds == result[0].base_log_odds
+        of_match[codes_match[row.txn_id]].append(credit["entered_cvv_match"])
+    assert names == sorted(names) and fmean(of_match[False]) > fmean(of_match[True])
+
+
+def test_evaluate_holdout_scores(result, labels, saved):
+    assert_rows(saved("model").read("holdout_scores"), [(r[0], r[1], r[3]) for r in result])
+    scores = sorted(row.fraud_probability for row in result)
+    of_frauds = sorted(row.fraud_probability for row in result if row.label)
+    n_test, n_fraud = sizes(len(labels))[1], len(of_frauds)
+    best = max((row.f1, row.fraud_probability) for row in result)[1]
+    for row in result:
+        n = n_test - bisect.bisect_left(scores, row.fraud_probability)
+        tp = n_fraud - bisect.bisect_left(of_frauds, row.fraud_probability)
+        point = (n, tp, tp / n, tp / n_fraud, (n - tp) / (n_test - n_fraud), 2 * tp / (n + n_fraud))
+        assert row[1:3] == (labels[row.txn_id], n_test) and row[4:10] == pytest.approx(point)
+        assert row.is_best == (row.fraud_probability == best)
+    area = roc_area([(row.label, row.fraud_probability) for row in result])
+    assert saved("holdout").read("areas").first().roc_auc == pytest.approx(area) and area >= 0.8
+
+
+def test_feature_correlations(result, ask):
+    found = {row[:2]: row[2:] for row in result}
+    for other in ("open_balance", "transaction_amount"):
+        statement = f"SELECT count(*), corr(is_fraud::INT, {other}) FROM model_rows WHERE isfinite({other})"
+        assert found["label", other] == pytest.approx(ask(statement)[0], abs=1e-9)
+    assert found["tdom_norm", "txn_day_of_month"][1] == 1
+    assert found["currency_code_1", "label"][1] is None
+
+
+def test_embed_high_cardinality(result, ask):
+    for column in ("merchant_name", "merchant_category_code", "terminal_kind"):
+        counts = ask(f"""
+            WITH {sql.CLEANING} SELECT {column}, count(*) FROM clean
+            WHERE {column} IS NOT NULL AND {sql.well_formed(*sql.DATES)} GROUP BY ALL""")
+        own = [row for row in result if row.column_name == column]
+        assert_rows([row[1:3] for row in own], counts)
+        assert all(len(row.vector) == 8 and all(map(math.isfinite, row.vector)) for row in own)
+        assert len({tuple(row.vector) for row in own}) > 0.95 * len(own)

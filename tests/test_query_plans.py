@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cardsieve.operators import cleaning, gaps
+from cardsieve.operators import cleaning, gaps, sketches
 from cardsieve.operators.deliveries import distinct_deliveries
 from cardsieve.operators.features import FeatureEncoding
 from cardsieve.operators.splits import train_test_split
@@ -55,7 +55,7 @@ def test_gaps_read_only_their_columns_and_push_null_checks_down(transactions):
 
 
 def test_a_month_rebuild_pushes_its_time_range_down(transactions):
-    text = plan(transactions.where(months._needed_for(transactions, "2024-03")))
+    text = plan(transactions.where(months._needed_for(transactions, "2024-03", 180)))
     assert "GreaterThanOrEqual(transaction_date_time,2024-02-29T23:57:00)" in text
     assert "LessThanOrEqual(transaction_date_time,2024-03-31T23:59:59)" in text
 
@@ -78,3 +78,14 @@ def test_exports_are_parsed_once_and_in_the_jvm(spark, tiny_tables):
     files = read_table(spark, tiny_tables, "txn_csv_files").toDF("file_id", "file", "csv_text")
     text = plan(accepted(parse_csv(files)))
     assert text.count("regexp_extract_all") == 3 and not re.search("Exchange|Python|Arrow", text)
+
+
+@pytest.mark.parametrize("sketch", [sketches.approx_numeric_quantiles, sketches.frequent_repeat_keys])
+def test_sketches_keep_the_partitions_of_the_scan_and_merge_in_two_levels(transactions, sketch):
+    assert "Coalesce" not in plan(sketch(transactions))
+    assert shuffle_keys(sketch(transactions))[-1] == ["_merge_group"]
+
+
+def test_the_audit_never_shuffles_by_transaction(transactions):
+    removed = transactions.selectExpr("*", "'reversal' AS outcome")
+    assert ["txn_id"] not in shuffle_keys(cleaning.dedupe_audit(transactions, removed))

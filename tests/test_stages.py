@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from cardsieve.operators.calendar import TRUE_PERIODS
 from cardsieve.operators.cleaning import SwipeRule, deduplicate
 from cardsieve.operators.features import extract_features
 from cardsieve.plans import clean, features, merge, months
@@ -14,7 +15,7 @@ from cardsieve.plans.stages import run_stages
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS, Workspace
 from cardsieve.schema import FEED_TYPES
 from cardsieve.sources.folders import Folder
-from cardsieve.sources.store import Store
+from cardsieve.sources.store import Store, Version
 from tests.builders import awkward_rows, delivery, frame, txn
 from tests.comparing import assert_rows
 
@@ -59,6 +60,23 @@ def test_a_stopped_run_goes_on_from_its_last_complete_stage(spark, tmp_path, mon
     assert ids(workspace.features.read(TRANSACTIONS)) == {1, 2}
 
 
+def test_a_stage_is_rebuilt_exactly_when_its_setting_or_its_input_changes(spark, tmp_path):
+    workspace, loaded = Workspace(spark, str(tmp_path)), frame(spark, [txn(1), txn(2, 150)])
+
+    def rebuilt(**settings) -> list[str]:
+        load = partial(import_table, transactions=loaded)
+        reused = run_stages(workspace, load, "features", **settings)
+        return [stage for stage in reused if not reused[stage]]
+
+    assert rebuilt(periods=TRUE_PERIODS) == ["loaded", "clean", "features"]
+    assert rebuilt(rule=SwipeRule(120)) == ["clean", "features"]
+    assert rebuilt() == rebuilt(rule=SwipeRule(120), periods=TRUE_PERIODS) == []
+    saved = workspace.features.read(TRANSACTIONS)
+    assert_rows(saved.select("txn_id", "cos_thod"), [(1, -1.0), (2, -1.0)])
+    assert_rows(features.saved_encoding(workspace.features).transform(loaded), saved)
+    assert rebuilt(periods={}) == ["features"]
+
+
 def test_a_stage_refuses_to_run_before_the_one_it_reads(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="clean holds no complete"):
         features.run_features(Workspace(spark, str(tmp_path)))
@@ -68,7 +86,7 @@ def test_a_merge_revises_earlier_decisions(spark, store):
     stored = [txn(1, 100), txn(2, 0, account_number=2), txn(3, 180, account_number=2)]
     stored += [txn(4, 0, account_number=3), txn(5, 5, account_number=3)]
     merge.start_clean_table(frame(spark, stored), store)
-    assert ids(store.latest().read(merge.BASE, ["kept"])) == {1, 2, 4}
+    assert ids(merge.read_clean(store.latest())) == {1, 2, 4}
 
     late_swipe = delivery(6, 0, 10**6)
     new_amount = delivery(2, 0, 10**6, account_number=2, transaction_amount=11.0)
@@ -88,11 +106,14 @@ def test_of_several_corrections_the_last_received_counts(spark, store):
         assert_rows(merge.read_clean(store.latest()).select("txn_id"), [(i,) for i in kept])
 
 
-def test_a_merge_survives_any_cuts_a_stop_and_compaction(spark, store, monkeypatch):
+@pytest.mark.parametrize(
+    ("rule", "layout"), [(SwipeRule(), None), (SwipeRule(120, True), merge.Layout(1, 300))]
+)
+def test_a_merge_survives_any_cuts_a_stop_and_compaction(spark, store, monkeypatch, rule, layout):
     stored, feed = awkward_rows(seed=8, n_rows=400)
     random.Random(1).shuffle(feed)
     first, second, third = (frame(spark, feed[i::3], FEED_TYPES) for i in range(3))
-    merge.start_clean_table(frame(spark, stored), store)
+    merge.start_clean_table(frame(spark, stored), store, rule, layout)
     merge.apply_batch(first, store)
 
     before = merge.read_clean(store.latest()).collect()
@@ -106,7 +127,29 @@ def test_a_merge_survives_any_cuts_a_stop_and_compaction(spark, store, monkeypat
     merge.apply_batch(third.union(first), store)
     merged_rows = frame(spark, {row["txn_id"]: row for row in stored + feed}.values())
     merged = merge.read_clean(store.latest()).drop("from_feed", "received_at")
-    assert_rows(merged, deduplicate(merged_rows))
+    assert_rows(merged, deduplicate(merged_rows, rule))
+    with pytest.raises(ValueError, match="was cleaned by"):
+        merge.start_clean_table(merged_rows, store, SwipeRule(60))
+
+
+def test_a_merge_reads_only_the_parts_around_its_rows(spark, store, monkeypatch):
+    midnight, day = 12 * 3600, 86_400
+    stored = [txn(10 * n, n * day + midnight + 30) for n in range(20)]
+    merge.start_clean_table(frame(spark, stored), store, layout=merge.Layout(1, 10))
+    days = sorted(store.latest().labels(merge.ROWS))
+
+    opened, read = {merge.ROWS: set(), merge.INDEX: set()}, Version.read
+
+    def watched(version, table, labels):
+        opened[table] |= set(labels)
+        return read(version, table, labels)
+
+    # The row of day 3 is corrected to a time just before midnight, a minute ahead of that of day 12.
+    with monkeypatch.context() as patch:
+        patch.setattr(Version, "read", watched)
+        merge.apply_batch(frame(spark, [delivery(30, 12 * day + midnight - 30, 0)], FEED_TYPES), store)
+    assert opened == {merge.ROWS: {*days[2:4], *days[11:13]}, merge.INDEX: {"3"}}
+    assert ids(merge.read_clean(store.latest())) == set(range(0, 200, 10)) - {120}
 
 
 def test_any_month_can_be_rebuilt_alone(spark, store):
@@ -128,3 +171,13 @@ def test_any_month_can_be_rebuilt_alone(spark, store):
     assert ids(store.read(TRANSACTIONS)) == {0, 1, 3, 5, 6}
     with pytest.raises(ValueError, match="yyyy-MM"):
         months.rebuild_month(loaded, store, "2024-13")
+
+
+def test_a_rebuild_takes_in_a_new_month_and_new_faults_under_the_saved_rule(spark, store):
+    months.build_months(frame(spark, [txn(1)]), store, SwipeRule(120))
+    june = 30 * 86_400
+    later = [txn(2, june), txn(3, june + 150), txn(4, june + 270), txn(5, transaction_date_time="?")]
+    loaded = frame(spark, [txn(1), *later])
+    months.rebuild_month(loaded, store, months.latest_month(loaded))
+    assert (ids(store.read(TRANSACTIONS)), ids(store.read(QUARANTINE))) == ({1, 2, 3}, {5})
+    assert_rows(months.month_report(loaded, store), [("2024-05", 1, 1, 0), ("2024-06", 3, 2, 0)])

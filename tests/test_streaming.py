@@ -1,11 +1,15 @@
 """The streaming jobs across batch cuts, restarts and stops."""
 
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardsieve.learning.classifier import Boosting
+from cardsieve.operators.cleaning import SwipeRule
+from cardsieve.plans.models import SCORES, publish_model
 from cardsieve.plans.workspace import QUARANTINE, TRANSACTIONS
 from cardsieve.queries import streams
 from cardsieve.queries.catalog import all_queries, restating_sql
@@ -13,10 +17,10 @@ from cardsieve.queries.tables import card_txns, read_table, txn_feed
 from cardsieve.schema import FEED_TYPES
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.store import Store
-from cardsieve.streaming import confusion, deduplicate, ingest, instruments, sessions
+from cardsieve.streaming import confusion, deduplicate, ingest, instruments, scoring, sessions
 from cardsieve.streaming.feed import read_feed
 from cardsieve.streaming.replay import replay
-from tests.builders import NOON, arrow_table, awkward_rows, delivery, write_tables
+from tests.builders import NOON, arrow_table, awkward_rows, delivery, frame, txn, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, database
 
 DAY = 86_400
@@ -82,6 +86,44 @@ def test_a_row_out_of_order_joins_two_sessions(store, deliver):
     assert store.read(sessions.OPEN).count() == 1
 
 
+@pytest.fixture
+def deliver_behind(deliver):
+    """Row 3 is new, and row 1 comes again, in a file that is three days behind the feed."""
+
+    def run(job):
+        deliver(job, delivery(1, 0, 1), delivery(2, 3 * DAY, 3 * DAY))
+        deliver(job, delivery(1, 0, 1), delivery(3, 60, 61), delivery(3, 60, 61))
+
+    return run
+
+
+@pytest.mark.parametrize("job", [deduplicate.deduplicate_stream, sessions.repeat_sessions_stream])
+def test_a_row_behind_the_horizon_is_quarantined_once(store, deliver_behind, job):
+    deliver_behind(job)
+    assert_rows(store.read(QUARANTINE).select("txn_id", "reason"), [(3, "delayed")])
+
+
+def test_a_file_that_is_days_behind_is_counted_once(store, deliver_behind):
+    deliver_behind(confusion.daily_confusion_stream)
+    assert [day.tn for day in sorted(store.read(confusion.DAYS).collect())] == [2, 1]
+
+
+def test_a_file_that_is_days_behind_is_scored_once(spark, store, tmp_path, deliver_behind):
+    models = Store(spark, str(tmp_path / "model"))
+    publish_model(frame(spark, [txn(1), txn(2, is_fraud=True)]), models, Boosting(n_trees=1))
+    deliver_behind(partial(scoring.score_stream, models=models))
+    assert_rows(store.read(SCORES).select("txn_id"), [(1,), (2,), (3,)])
+
+
+def test_a_stream_keeps_the_rule_that_it_started_with(store, deliver):
+    job = deduplicate.deduplicate_stream
+    deliver(partial(job, rule=SwipeRule(120)), delivery(1, 0, 1))
+    deliver(job, delivery(2, 150, 151), delivery(3, 270, 271))
+    deduplicate.settle_waiting_rows(store)
+    expected = [(1, "kept", 0), (2, "kept", 0), (3, "multi_swipe", 120)]
+    assert_rows(store.read(deduplicate.OUTCOMES), expected)
+
+
 def stop_at_version(patch, number: int, after_publishing: bool) -> None:
     """Make the job fail just before or just after it publishes one version."""
     rename = Folder.rename
@@ -114,7 +156,7 @@ def test_stops_and_other_cuts_do_not_change_the_result(spark, store, tmp_path, m
     sql = restating_sql(all_queries()[f"stream_{name}"])
     folder = write_tables(tmp_path / "tables", *awkward_rows(seed=3, n_rows=600))
     if name == "shared_instruments":
-        instruments.seed_known_pairs(card_txns(spark, folder), store)
+        instruments.seed_known_pairs(card_txns(spark, folder), store, n_buckets=5)
 
     for version, after_publishing in ((2, False), (4, True)):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
