@@ -8,8 +8,9 @@ After Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index
 3. All buckets with the same lowest member form one neighbourhood, so a text is sent to a few
    neighbourhoods rather than to each of its buckets. Tasks join these in blocks of bounded size,
    and return a spanning forest of the links, never the pairs.
-4. A neighbourhood of several blocks is then finished exactly: its largest group needs no further
-   look at itself, and every other member meets all members, one pair of blocks at a time.
+4. A neighbourhood of several blocks is then finished exactly. Members with too many shingles that no
+   other group has can gain no link, which settles texts that merely share a passage. The largest
+   group needs no further look at itself. The rest meet all members, one pair of blocks at a time.
 """
 
 from itertools import combinations
@@ -24,7 +25,7 @@ from cardsieve.llm.documents import ids_and_texts, without_ids
 from cardsieve.llm.minhash import SYMBOL, ShingleSets, Similarity, merge_labels
 from cardsieve.llm.tasks import map_texts
 from cardsieve.operators.components import connected_components
-from cardsieve.operators.skew import broadcast_if_small, with_group_totals
+from cardsieve.operators.skew import broadcast_if_small, look_up, with_group_totals
 from cardsieve.runtime import materialize, settle
 
 BLOCK_BYTES = 4 << 20
@@ -32,6 +33,7 @@ BLOCK_BYTES = 4 << 20
 # What a member weighs besides its text. It keeps a block of short texts to 2,048 members.
 _MEMBER_BYTES = 2048
 _SIGNED = "doc_id bigint, n_shingles bigint, weight bigint, digest binary, signature binary"
+_LISTED = "doc_id bigint, label bigint, shingles array<bigint>"
 _TILE = ["hood", "first_block", "second_block"]
 
 
@@ -124,10 +126,10 @@ def _groups(
     crowded = members.where(F.col("hood_weight") > block_bytes)
     if crowded.isEmpty():
         return groups
-    labelled = crowded.join(groups, "doc_id", "left").select(
-        "hood", "doc_id", "weight", F.coalesce("component", "doc_id").alias("label")
-    )
-    links = _links(texts, _block_pairs(materialize(labelled), block_bytes), similarity)
+    label = F.coalesce("component", "doc_id").alias("label")
+    crowded = materialize(crowded.join(groups, "doc_id", "left").select("hood", "doc_id", "weight", label))
+    unsettled = crowded.join(_may_link(texts, crowded, similarity), "doc_id", "left_semi")
+    links = _links(texts, _block_pairs(materialize(unsettled), block_bytes), similarity)
     merged = connected_components(links, *links.columns).toDF("component", "merged")
     moved = groups.join(merged, "component", "left")
     return (
@@ -147,8 +149,33 @@ def _neighbourhoods(signed: DataFrame, similarity: Similarity) -> DataFrame:
         .distinct()
         .join(signed.select("doc_id", "digest", "weight").distinct().drop("digest"), "doc_id")
     )
-    weights = {"hood_weight": F.col("weight")}
-    return materialize(with_group_totals(members, ["hood"], "doc_id", sums=weights))
+    weights = materialize(members.groupBy("hood").agg(F.sum("weight").alias("hood_weight")))
+    return materialize(look_up(members, weights, ["hood"], "doc_id"))
+
+
+def _may_link(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids of the members enough of whose shingles occur under another label."""
+
+    def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = ShingleSets.of(batch["text"], similarity.shingle_words)
+        shingles = pa.ListArray.from_arrays(sets.offsets, sets.shingles.view(np.int64))
+        return batch.select(["doc_id", "label"]).append_column("shingles", shingles)
+
+    labels = broadcast_if_small(materialize(members.select("doc_id", "label").distinct()))
+    listed = materialize(map_texts(texts.join(labels, "doc_id"), list_shingles, _LISTED))
+    shingles = listed.select(
+        "doc_id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    # The lowest complement is the complement of the highest label.
+    extremes = {"lowest": F.col("label"), "complement": F.bitwise_not("label")}
+    return (
+        with_group_totals(shingles, ["shingle"], "doc_id", mins=extremes)
+        .where(F.col("lowest") != F.bitwise_not("complement"))
+        .groupBy("doc_id", "size")
+        .count()
+        .where(100 * F.col("count") >= similarity.percent * F.col("size").cast("bigint"))
+        .select("doc_id")
+    )
 
 
 def _block_pairs(members: DataFrame, block_bytes: int) -> DataFrame:

@@ -18,6 +18,7 @@ from cardsieve.llm.arrays import offsets_of, pack, ranges, run_starts, unpack
 from cardsieve.llm.documents import ids_and_texts
 from cardsieve.llm.tasks import map_texts
 from cardsieve.llm.tokenizing import END_ID, ID_TYPE, default_tokenizer_file, load_encoder
+from cardsieve.runtime import shuffle_partitions
 
 _PIECE_FIELDS = ["doc_id", "start", "length", "doc_tokens"]
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -69,8 +70,10 @@ def pack_sequences(
     pieces = map_texts(texts, lambda batch: _cut(batch, packing, tokenizer_file), _PIECES)
     # Full pieces pair with nothing, so a very long document need not stay in one group.
     lot = F.xxhash64(F.lit(packing.seed), "doc_id", "start", "ids")
-    grouped = pieces.withColumn("group", F.pmod(lot, F.lit(n_groups))).groupBy("group")
-    return grouped.applyInArrow(pack_group, _SEQUENCES)
+    # Groups go to the tasks in turn. Hashing would give some tasks several and others none.
+    group = F.pmod(lot, F.lit(n_groups)).cast("int")
+    dealt = pieces.withColumn("group", group).repartitionById(shuffle_partitions(docs.sparkSession), "group")
+    return dealt.groupBy("group").applyInArrow(pack_group, _SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

@@ -2,21 +2,30 @@
 
 import json
 import os
+import re
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from cardsieve.llm.arrays import bounded_runs, offsets_of, pack, unpack
+from cardsieve.llm.arrays import pack, unpack
 
 ID_TYPE = np.dtype("<u4")
 END_ID = 0
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_BYTES = 32
-_BYTES_PER_CALL = 1 << 15
+
+# The Latin, Greek and Cyrillic letters. A word of them is one pre-token in every Unicode version.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_AS_BYTE_SYMBOLS = {
+    ord(character): ByteLevel(add_prefix_space=False).pre_tokenize_str(character)[0][0]
+    for character in f" {_LETTERS}"
+}
 
 _BLANKS = b" \n"
 _STOPS = b".,"
@@ -46,12 +55,11 @@ class Encoder:
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._by_word = _encodes_word_by_word(json.loads(tokenizer.to_str()))
+        self._model = tokenizer.model
         self._remembered: dict[bytes, bytes] = {}
         self.id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
 
@@ -73,20 +81,18 @@ class Encoder:
         words = distinct.to_numpy(zero_copy_only=False)
         encoded = list(map(self._remembered.get, words))
         new = [place for place, ids in enumerate(encoded) if ids is None]
-        for run in bounded_runs([len(word) for word in words[new]], _BYTES_PER_CALL):
-            for place, ids in zip(new[run], self._tokenize(words[new[run]])):
-                encoded[place] = ids
-                has_room = len(self._remembered) < _REMEMBERED_WORDS
-                if has_room and len(words[place]) <= _LONGEST_REMEMBERED_BYTES:
-                    self._remembered[words[place]] = ids
+        for place, word in zip(new, words[new]):
+            encoded[place] = array(self.id_type.char, self._tokenize(word)).tobytes()
+            if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_BYTES:
+                self._remembered[word] = encoded[place]
         return pa.array(encoded, pa.large_binary())
 
-    def _tokenize(self, words: np.ndarray) -> np.ndarray:
-        texts = [word.decode(errors="replace") for word in words]
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        lists = [encoding.ids for encoding in found]
-        ids = np.fromiter(chain.from_iterable(lists), self.id_type)
-        return pack(ids, offsets_of(list(map(len, lists)))).to_numpy(zero_copy_only=False)
+    def _tokenize(self, word: bytes) -> list[int]:
+        text = word.decode(errors="replace")
+        if self._by_word and _PLAIN_WORD.fullmatch(text):
+            # Nothing is left to split, and splitting is most of what a full call costs.
+            return [token.id for token in self._model.tokenize(text.translate(_AS_BYTE_SYMBOLS))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _encodes_word_by_word(config: dict) -> bool:
@@ -97,13 +103,14 @@ def _encodes_word_by_word(config: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(map(_can_span_a_cut, config["added_tokens"]))
+        and not any(map(_needs_whole_texts, config["added_tokens"]))
     )
 
 
-def _can_span_a_cut(added_token: dict) -> bool:
+def _needs_whole_texts(added_token: dict) -> bool:
     looks_around = any(added_token[flag] for flag in ("lstrip", "rstrip", "single_word"))
-    return looks_around or not set(added_token["content"].encode()).isdisjoint(_BLANKS + _STOPS)
+    content = added_token["content"]
+    return looks_around or content.isalpha() or bool(set(content.encode()) & set(_BLANKS + _STOPS))
 
 
 def _byte_set(members: bytes) -> np.ndarray:

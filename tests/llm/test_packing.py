@@ -43,7 +43,7 @@ def test_groups_are_packed_tightly_whatever_the_partitioning(spark):
     rng = random.Random(1)
     docs = documents(spark, ((n, " ".join(prose(rng, rng.randint(1, 40)))) for n in range(900)))
     sequences = pack_sequences(docs, SMALL)
-    assert plan_of(sequences).count("hashpartitioning") == 1
+    assert plan_of(sequences).count("Exchange") == plan_of(docs).count("Exchange") + 1
     found = sequences.collect()
     assert len({sequence.sequence_id >> 32 for sequence in found}) > 3
     assert sum(sequence.n_tokens for sequence in found) > 0.97 * 64 * len(found)

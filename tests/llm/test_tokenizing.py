@@ -10,7 +10,7 @@ from cardsieve.llm.tokenizing import Encoder, default_tokenizer_file
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS
 
-TRICKY = [*" \n\t\r.,'!7aé日\x1c\x85\u00a0\u1680\u2003\u205f\u3000", "'s", "the", "<|endoftext|>"]
+TRICKY = [*" \n\t\r.,'!7aéΩж日\x1c\x85\u00a0\u1680\u2003\u205f\u3000", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -38,7 +38,7 @@ def test_the_longest_rule_that_fits_decides(spark):
 
 
 def test_a_host_is_judged_by_its_relatives_until_its_own_pages_outweigh_them(spark):
-    counts = {f"h{h}.good{d}.com": (int(h == 0), 20) for d in range(8) for h in range(4)}
+    counts = {f"h{h}.good{d}.com": (1 + h, 20) for d in range(40) for h in range(4)}
     counts |= {f"h{h}.farm.co.uk": (19, 20) for h in range(6)}
     verdicts = {
         "unlucky.good0.com": (2, 2, "allow"),
