@@ -26,6 +26,7 @@ SEGMENT_BYTES = 4 << 20
 BLOCK_BYTES = 16 << 20
 
 _ROW = ["segment", "slot"]
+_PASSAGES = "segment bigint, slot bigint, doc_id bigint, item_id {}, start bigint, end bigint"
 # A row takes megabytes. These keep the row groups, and so the batches of a reader, to a few rows.
 _LARGE_ROWS = {
     "parquet.block.size": str(16 << 20),
@@ -114,12 +115,14 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, under whose `doc_id` no passage is found.
 
-    A row without a `doc_id` cannot be shown to be clean, and goes too.
+    A row without a `doc_id` goes by a hash of its text instead.
     """
+    doc_id = F.coalesce(docs["doc_id"].cast("bigint"), F.xxhash64(docs["text"]))
+    named = docs.select(doc_id.alias("doc_id"), "text")
     passages = settle(
-        docs.sparkSession, lambda: find_passages(build_index(docs), items, window, slop)
+        docs.sparkSession, lambda: find_passages(build_index(named), items, window, slop)
     )
-    return without_ids(docs.where("doc_id IS NOT NULL"), passages.select("doc_id").distinct())
+    return without_ids(docs, passages.select("doc_id").distinct(), doc_id)
 
 
 def _search(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataFrame:
@@ -140,8 +143,7 @@ def _search(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataF
                     }
                 )
 
-    id_type = items.schema["item_id"].dataType.simpleString()
-    schema = f"segment bigint, slot bigint, doc_id bigint, item_id {id_type}, start bigint, end bigint"
+    schema = _PASSAGES.format(items.schema["item_id"].dataType.simpleString())
     try:
         return materialize(map_batches(index, search, schema))
     finally:

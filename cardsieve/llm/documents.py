@@ -1,18 +1,34 @@
 """Reading and filtering tables of documents, whatever other columns they have."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.skew import broadcast_if_small
 from cardsieve.runtime import materialize
 
+_LOTS = 1 << 52
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """The two columns that the operators read, so that no other can clash with their own."""
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
-def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+def without_ids(docs: DataFrame, unwanted: DataFrame, doc_id: Column | None = None) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `doc_id` is not one of `unwanted`."""
     ids = broadcast_if_small(materialize(unwanted.select("doc_id")))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    doc_id = docs["doc_id"] if doc_id is None else doc_id
+    return docs.join(ids, doc_id == ids["doc_id"], "left_anti")
+
+
+def lot_of(column: str) -> Column:
+    """A number from 0 to below 1 that looks random, and is the same for the same value."""
+    return F.pmod(F.xxhash64(column), F.lit(_LOTS)) / _LOTS
+
+
+def thinned(df: DataFrame, by: str, n_rows: int) -> DataFrame:
+    """About `n_rows` rows to train on, or all if there are no more, chosen by `lot_of` a column.
+
+    This comes before a sort with a limit, to which every task would otherwise send a full share.
+    """
+    return df.where(lot_of(by) < n_rows / max(df.count(), 1))

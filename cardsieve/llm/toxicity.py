@@ -10,13 +10,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm import chain
-from cardsieve.llm.arrays import pack, unpack
-from cardsieve.llm.documents import ids_and_texts, without_ids
-from cardsieve.llm.tasks import map_texts
+from cardsieve.llm.arrays import pack, text_slices, unpack
+from cardsieve.llm.documents import ids_and_texts, lot_of, thinned
+from cardsieve.llm.tasks import map_texts, supply_library
 from cardsieve.runtime import materialize, scratch_scope
 
 MAX_TRAINING_DOCS = 20_000
@@ -43,7 +43,7 @@ class ToxicityModel:
         max_docs: int = MAX_TRAINING_DOCS,
         max_terms: int = MAX_TRAINING_TERMS,
     ) -> Self:
-        """Learn from `labels`, which has a `doc_id` and one 0/1 column per category, in chain order.
+        """Learn from `labels`: a `doc_id` and one 0/1 column per category, in chain order.
 
         The sample is drawn by a hash of the id, up to `max_docs` whole documents with `max_terms`
         terms in all. A null label leaves its row out of that category alone, and of an id's several
@@ -51,19 +51,8 @@ class ToxicityModel:
         example is never predicted.
         """
         categories = [name for name in labels.columns if name != "doc_id"]
-        texts = ids_and_texts(docs)
         with scratch_scope(docs.sparkSession):
-            sample = materialize(
-                labels.groupBy("doc_id")
-                .agg(F.array(*(F.max(labels[name].cast("double")) for name in categories)).alias("labels"))
-                .join(texts, "doc_id", "left_semi")
-                .orderBy(F.xxhash64("doc_id"))
-                .limit(max_docs)
-            )
-            # Copies of a text draw the same lot, and so never vouch for each other across folds.
-            chosen = texts.join(F.broadcast(sample), "doc_id", "left_semi")
-            described = map_texts(chosen.withColumn("lot", F.xxhash64("text")), _describe, _EXAMPLES, _SLICE_BYTES)
-            examples = materialize(described.where("length(terms) > 0").join(F.broadcast(sample), "doc_id"))
+            examples = _examples(ids_and_texts(docs), labels, categories, max_docs)
             table = _within_bounds(examples, max_docs, max_terms).toArrow()
 
         table = table.sort_by([("doc_id", "ascending"), ("lot", "ascending")])
@@ -72,7 +61,8 @@ class ToxicityModel:
         styles = unpack(columns["styles"], float)[0].reshape(-1, chain.N_STYLES)
         features = chain.Features(terms, unpack(columns["counts"])[0], offsets, styles)
         targets = np.array(columns["labels"].flatten()).reshape(-1, len(categories))
-        return cls(categories, chain.fit_chain(features, targets, np.array(columns["lot"]), learning))
+        links = chain.fit_chain(features, targets, np.array(columns["lot"]), learning)
+        return cls(categories, links)
 
     def score(
         self, docs: DataFrame, harmful: Sequence[str] | None = None, threshold: float = THRESHOLD
@@ -81,29 +71,54 @@ class ToxicityModel:
 
         A row is toxic if one of the `harmful` categories, by default any, exceeds the threshold. A
         null text or one without words has probability 0 throughout. Rows are scored one by one,
-        repeated or not, and other columns are ignored.
+        repeated or not and with an id or without, and other columns are ignored.
         """
-        names = [f"p_{name}" for name in self.categories]
-
-        def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-            features = chain.Features.of(batch["text"])
-            found = chain.chain_probabilities(self.links, features).T * (np.diff(features.offsets) > 0)
-            return pa.record_batch([batch["doc_id"], *found], ["doc_id", *names])
-
-        schema = ", ".join(["doc_id bigint", *(f"`{name}` double" for name in names)])
-        exceeds = (F.col(f"`p_{name}`") > threshold for name in harmful or self.categories)
-        scored = map_texts(ids_and_texts(docs), score, schema, _SLICE_BYTES)
-        return scored.withColumn("is_toxic", F.greatest(F.lit(False), *exceeds))
+        verdict = self._verdict(docs, harmful, threshold)
+        return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
     def drop_toxic(
         self, docs: DataFrame, harmful: Sequence[str] | None = None, threshold: float = THRESHOLD
     ) -> DataFrame:
-        """The rows, with all their columns, under whose `doc_id` `score` finds nothing toxic.
+        """The rows, with all their columns, that `score` does not find toxic."""
+        return docs.where(~self._verdict(docs, harmful, threshold)["is_toxic"])
 
-        A row without a `doc_id` cannot be shown to be clean, and goes too.
-        """
-        toxic = self.score(docs, harmful, threshold).where("is_toxic")
-        return without_ids(docs.where("doc_id IS NOT NULL"), toxic)
+    def _verdict(self, docs: DataFrame, harmful: Sequence[str] | None, threshold: float) -> Column:
+        names = [f"p_{name}" for name in self.categories]
+        deciding = [self.categories.index(name) for name in harmful or self.categories]
+        supply_library(docs.sparkSession)
+
+        @F.arrow_udf(", ".join([*(f"`{name}` double" for name in names), "is_toxic boolean"]))
+        def verdict(texts: pa.Array) -> pa.Array:
+            parts = text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
+            found = np.concatenate([self._probabilities(part["text"]) for part in parts])
+            is_toxic = (found[:, deciding] > threshold).any(axis=1)
+            return pa.StructArray.from_arrays([*found.T, is_toxic], [*names, "is_toxic"])
+
+        return verdict(docs["text"].cast("string"))
+
+    def _probabilities(self, texts: pa.Array) -> np.ndarray:
+        features = chain.Features.of(texts)
+        has_words = np.diff(features.offsets) > 0
+        return chain.chain_probabilities(self.links, features) * has_words[:, None]
+
+
+def _examples(
+    texts: DataFrame, labels: DataFrame, categories: list[str], max_docs: int
+) -> DataFrame:
+    """The features and the `labels` of the texts under at most `max_docs` ids, as a saved table."""
+    highest = F.array(*(F.max(labels[name].cast("double")) for name in categories))
+    sample = materialize(
+        thinned(labels.join(texts, "doc_id", "left_semi"), "doc_id", 2 * max_docs)
+        .groupBy("doc_id")
+        .agg(highest.alias("labels"))
+        .orderBy(lot_of("doc_id"))
+        .limit(max_docs)
+    )
+    chosen = texts.join(F.broadcast(sample), "doc_id", "left_semi")
+    # Copies of a text draw the same lot, and so never vouch for each other across folds.
+    chosen = chosen.withColumn("lot", F.xxhash64("text"))
+    described = map_texts(chosen, _describe, _EXAMPLES, _SLICE_BYTES).where("length(terms) > 0")
+    return materialize(described.join(F.broadcast(sample), "doc_id"))
 
 
 def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -125,4 +140,5 @@ def _within_bounds(examples: DataFrame, max_docs: int, max_terms: int) -> DataFr
     sizes = examples.select(draw.alias("draw"), F.length("counts")).distinct().orderBy("draw")
     drawn = np.array(sizes.take(max_docs), np.int64).reshape(-1, 2)
     fitting = drawn[np.cumsum(drawn[:, 1]) <= max_terms, 0].tolist()
-    return examples.where(draw <= fitting[-1] if fitting else "false").dropDuplicates(["doc_id", "lot"])
+    is_drawn = draw <= fitting[-1] if fitting else F.lit(False)
+    return examples.where(is_drawn).dropDuplicates(["doc_id", "lot"])

@@ -9,7 +9,7 @@ import pytest
 from cardsieve.llm import chain
 from cardsieve.llm.toxicity import ToxicityModel
 from cardsieve.runtime import small_table
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, plan_of, prose, with_clashing_columns
 
 LABELS = "doc_id bigint, insult int, threat int, toxic int"
 
@@ -18,7 +18,8 @@ def examples(seed: int, n_docs: int) -> tuple[list[str], list[tuple]]:
     """An insult is any word with a certain stem, so most of those in new texts were never seen."""
     rng, texts, labels = random.Random(seed), [], []
     for doc_id in range(n_docs):
-        words, insult, threat = prose(rng, rng.randint(10, 150)), rng.random() < 0.15, rng.random() < 0.1
+        words = prose(rng, rng.randint(10, 150))
+        insult, threat = rng.random() < 0.15, rng.random() < 0.1
         words += [f"Zörk{ending}" for ending in prose(rng, 2)] * insult
         words += rng.choices(["smite", "whomp", "thwack"], k=2) * threat
         texts.append(" ".join(rng.sample(words, len(words))))
@@ -77,6 +78,12 @@ def test_odd_rows_are_not_toxic(spark, model):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_scoring_and_filtering_read_each_text_once_and_shuffle_nothing(spark, model):
+    docs = small_table(spark, [(1, "smite")], "doc_id bigint, text string")
+    for plan in map(plan_of, (model.score(docs), model.drop_toxic(docs))):
+        assert plan.count("verdict(") == 1 and "Exchange" not in plan
+
+
 def test_without_labels_nothing_is_toxic(spark, training):
     model = ToxicityModel.fit(training[0], small_table(spark, [], LABELS))
     assert model.score(training[0]).where("p_toxic > 0").isEmpty()
