@@ -1,7 +1,8 @@
 """Labelled spans for a corpus that has none.
 
-Excerpts of the corpus are labelled by the fixed patterns. To teach the tagger what those miss, made-up
-values in other common notations are written into them, and so are numbers that are no personal data.
+Excerpts of the corpus are labelled by the fixed patterns. To teach the tagger what those miss,
+made-up values in other common notations are written into them, and so are numbers that are no
+personal data.
 """
 
 import random
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.llm.documents import lot_of, thinned
 from cardsieve.llm.pii_patterns import KINDS, Span, pattern_spans
 from cardsieve.llm.tasks import map_texts
 
@@ -60,8 +62,13 @@ NOTATIONS = {
     ),
 }
 
-_ALPHABETS = {"d": string.digits, "h": "0123456789abcdef", "k": string.ascii_uppercase + string.digits}
+_ALPHABETS = {
+    "d": string.digits,
+    "h": "0123456789abcdef",
+    "k": string.ascii_uppercase + string.digits,
+}
 _EXCERPT_CHARS = 192
+_PREFERENCE = 8
 _LABELLED = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -70,16 +77,20 @@ def weakly_labelled(docs: DataFrame, n_excerpts: int = N_EXCERPTS) -> DataFrame:
     """Excerpts (`text`, `spans`) from up to `n_excerpts` documents, chosen by a hash of the text.
 
     Documents with a digit or an at sign are preferred, and the excerpt is taken around the first.
-    Each excerpt comes as it is and in three altered copies.
+    Copies give one excerpt. Each comes as it is and in three altered forms.
     """
-    text = F.col("text").cast("string")
-    mark, lot = F.col("mark"), F.pmod(F.xxhash64(text), F.lit(1 << 40))
-    middle = F.when(mark > 0, mark).otherwise(lot % F.length(text)).cast("int")
-    excerpt = F.substring(text, F.greatest(middle - _EXCERPT_CHARS // 2, F.lit(1)), _EXCERPT_CHARS)
+    mark, lot = F.col("mark"), lot_of("text")
+    middle = F.when(mark > 0, mark).otherwise(F.pmod(F.hash("text"), F.length("text")))
+    start = F.greatest(middle - _EXCERPT_CHARS // 2, F.lit(1))
     excerpts = (
-        docs.where(text != "")
-        .select(text, F.regexp_instr(text, F.lit("[0-9@]")).alias("mark"))
-        .select(excerpt.alias("text"), F.when(mark > 0, lot / 8).otherwise(lot).alias("lot"))
+        thinned(docs.select(F.col("text").cast("string")), "text", _PREFERENCE * n_excerpts)
+        .where("text != ''")
+        .withColumn("mark", F.regexp_instr("text", F.lit("[0-9@]")))
+        .select(
+            F.substring("text", start, _EXCERPT_CHARS).alias("text"),
+            F.when(mark > 0, lot / _PREFERENCE).otherwise(lot).alias("lot"),
+        )
+        .distinct()
         .orderBy("lot", "text")
         .limit(n_excerpts)
     )
@@ -93,7 +104,8 @@ def _label(batch: pa.RecordBatch) -> pa.RecordBatch:
         spans, chance = pattern_spans(text, check_luhn=False), random.Random(text)
         examples += [(text, spans), *(_altered(text, spans, chance) for _ in range(3))]
     spans = [[(KINDS[kind], start, end) for start, kind, end in spans] for _, spans in examples]
-    return pa.record_batch({"text": [text for text, _ in examples], "spans": pa.array(spans, _SPANS)})
+    texts = [text for text, _ in examples]
+    return pa.record_batch({"text": texts, "spans": pa.array(spans, _SPANS)})
 
 
 def _altered(text: str, spans: list[Span], chance: random.Random) -> tuple[str, list[Span]]:

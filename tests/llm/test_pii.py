@@ -34,6 +34,12 @@ def tagger(spark):
     return fit_tagger(weakly_labelled(with_clashing_columns(documents(spark, enumerate(texts)))))
 
 
+def test_a_large_group_of_copies_gives_one_excerpt(spark):
+    texts = ["call 212-555-0188 today"] * 300 + [f"page {n}" for n in range(50)]
+    labelled = weakly_labelled(documents(spark, enumerate(texts)), n_excerpts=60).collect()
+    assert len(labelled) == 4 * 51 and set(texts) <= {row.text for row in labelled}
+
+
 def test_the_tagger_adds_unseen_values_wherever_the_windows_fall(spark, tagger):
     values = {
         "(415) 555-0134": "phone",
