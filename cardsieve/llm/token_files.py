@@ -44,6 +44,7 @@ _SHARDS = "part int, shard int, n_tokens bigint, content binary"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _TOKENS_PER_BATCH = 1 << 20
 _STRETCH_BITS = 22
+_TIE_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -89,8 +90,9 @@ def write_tokens(
             columns = [part, pa.array([number], pa.int32()), [n_tokens], [content]]
             yield pa.record_batch(columns, [*_SHARD, "n_tokens", "content"])
 
-    ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    shards = map_batches(ordered, encode_part, _SHARDS)
+    # The beginning of the text lets the ranges cut through rows that share an id, or have none.
+    ranges = ids_and_texts(docs).repartitionByRange("doc_id", F.substring("text", 1, _TIE_CHARS))
+    shards = map_batches(ranges.sortWithinPartitions("doc_id", "text"), encode_part, _SHARDS)
     as_text = shards.withColumn("content", F.col("content").cast("string"))
     as_text.write.partitionBy(*_SHARD, "n_tokens").text(f"{folder}/shards", compression="none")
     _index(_shard_files(docs.sparkSession, folder)).write.parquet(f"{folder}/index")
