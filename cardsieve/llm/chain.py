@@ -25,12 +25,13 @@ _TERMS_PER_MENTION = 200
 _FULL_VALUE = 6.0
 _IS_CAPITAL = bytes(chr(code) in string.ascii_uppercase for code in range(256))
 _IS_SIGN = bytes(chr(code) in set(string.punctuation) - set(".,") for code in range(256))
+_LONGEST_WORD_BYTES = 20
 _SIEVE_BITS = 20
 
 
 @dataclass(frozen=True)
 class Learning:
-    """Each model screens `max_terms` terms and fits them with an L1 `penalty` per unit of weight."""
+    """Each model screens `max_terms` terms, and fits their weights under an L1 `penalty`."""
 
     max_terms: int = 2000
     penalty: float = 0.1
@@ -58,16 +59,8 @@ class Features:
         pairs = np.sort(np.concatenate(found))
         starts = run_starts(pairs)
         pairs, counts = pairs[starts], np.diff(starts, append=len(pairs)).clip(max=255)
-        offsets = np.searchsorted(pairs >> np.uint64(32), np.arange(len(texts) + 1, dtype=np.uint64))
-
-        data, text_offsets = unpack(texts)
-        n_bytes, n_words = np.diff(text_offsets) + 1, words.counts + 1
-        capitals, signs = (
-            run_sums(np.frombuffer(data.tobytes().translate(table), np.uint8), text_offsets) / n_bytes
-            for table in (_IS_CAPITAL, _IS_SIGN)
-        )
-        variety, word_bytes = np.diff(offsets) / n_words, np.minimum(n_bytes / n_words, 20)
-        styles = np.column_stack([np.log(n_words), variety, word_bytes, capitals, signs])
+        offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1, dtype=np.uint64))
+        styles = _styles(texts, words.counts, np.diff(offsets))
         return cls(pairs.astype(TERM), counts.astype(np.uint8), offsets, styles)
 
     def with_column(self, values: np.ndarray) -> Self:
@@ -104,8 +97,8 @@ class Link:
         is_used = ~np.isnan(labels)
         n_rows, n_positive = np.count_nonzero(is_used), np.count_nonzero(labels == 1)
         if n_positive in (0, n_rows):
-            no_weights = np.zeros(features.dense.shape[1])
-            return cls(np.empty(0, TERM), np.empty(0), no_weights, np.inf if n_positive else -np.inf)
+            certain = np.inf if n_positive else -np.inf
+            return cls(np.empty(0, TERM), np.empty(0), np.zeros(features.dense.shape[1]), certain)
 
         vocabulary, doubt = _telling_terms(features, labels, learning.max_terms)
         found = features.occurrences(vocabulary)
@@ -118,8 +111,8 @@ class Link:
         # Each weight steps by the inverse of a bound on the curvature along it.
         row_sizes = np.bincount(rows, values, n_rows) + np.abs(dense).sum(axis=1)
         n_terms = len(vocabulary)
-        curvature = np.append(np.bincount(places, values * row_sizes[rows], n_terms), row_sizes @ np.abs(dense))
-        step_sizes = 4 / (curvature + 4)
+        along_terms = np.bincount(places, values * row_sizes[rows], n_terms)
+        step_sizes = 4 / (np.append(along_terms, row_sizes @ np.abs(dense)) + 4)
         weights = ahead = np.zeros(n_terms + dense.shape[1])
         for step in range(learning.steps):
             margins = np.bincount(rows, values * ahead[places], n_rows) + dense @ ahead[n_terms:]
@@ -131,12 +124,14 @@ class Link:
             weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
 
         kept, dense_weights = np.flatnonzero(weights[:n_terms]), weights[n_terms:-1] / scale
-        return cls(vocabulary[kept], weights[kept], dense_weights, weights[-1] - centre @ dense_weights)
+        intercept = weights[-1] - centre @ dense_weights
+        return cls(vocabulary[kept], weights[kept], dense_weights, intercept)
 
     def probabilities(self, features: Features) -> np.ndarray:
         rows, places, values = features.occurrences(self.vocabulary)
         margins = features.dense @ self.dense_weights + self.intercept
-        return _logistic(margins + np.bincount(rows, values * self.term_weights[places], len(margins)))
+        margins += np.bincount(rows, values * self.term_weights[places], len(margins))
+        return _logistic(margins)
 
 
 def fit_chain(
@@ -162,6 +157,18 @@ def chain_probabilities(links: list[Link], features: Features) -> np.ndarray:
     return features.dense[:, N_STYLES:]
 
 
+def _styles(texts: pa.Array, n_words: np.ndarray, n_terms: np.ndarray) -> np.ndarray:
+    """Per text: length, variety of terms, word length, and the shares of capitals and of signs."""
+    data, offsets = unpack(texts)
+    n_bytes, n_words = np.diff(offsets) + 1, n_words + 1
+    capitals, signs = (
+        run_sums(np.frombuffer(data.tobytes().translate(table), np.uint8), offsets) / n_bytes
+        for table in (_IS_CAPITAL, _IS_SIGN)
+    )
+    word_bytes = np.minimum(n_bytes / n_words, _LONGEST_WORD_BYTES)
+    return np.column_stack([np.log(n_words), n_terms / n_words, word_bytes, capitals, signs])
+
+
 def _telling_terms(
     features: Features, labels: np.ndarray, max_terms: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +186,8 @@ def _telling_terms(
     base, share = np.nanmean(labels), hits / (hits + misses + 0.5)
     evidence = hits * np.log(share / base) + misses * np.log((1 - share) / (1 - base))
     evidence[share / (1 - share) < 4 * base / (1 - base)] = 0
-    best = np.sort(np.argsort(-evidence, kind="stable")[: min(max_terms, np.count_nonzero(evidence > 0))])
+    n_kept = min(max_terms, np.count_nonzero(evidence > 0))
+    best = np.sort(np.argsort(-evidence, kind="stable")[:n_kept])
     return terms[best], 1 + (10 / evidence[best]) ** 2
 
 

@@ -73,7 +73,9 @@ class LanguageModel:
             counts = materialize(_gram_counts(labelled, languages, profiling.orders))
             cells = _filters(counts, len(languages), profiling)
         n_set = np.concatenate([np.bincount(row, minlength=256) @ _BITS_OF_BYTE for row in cells])
-        return cls(languages, profiling.orders, cells, (n_set / cells.shape[1])[: len(languages)] ** 2)
+        # An n-gram that a language lacks still passes if both its cells happen to be set.
+        false_positive_rates = (n_set[: len(languages)] / cells.shape[1]) ** 2
+        return cls(languages, profiling.orders, cells, false_positive_rates)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, the language `lang_pred` of its whole text, and a `score`.
@@ -160,14 +162,16 @@ def _gram_counts(labelled: DataFrame, languages: list[str], orders: tuple[int, .
             grams = np.concatenate(grams)
             grams.sort()
             starts = run_starts(grams)
-            columns = [np.full(len(starts), language), grams[starts], np.diff(starts, append=len(grams))]
+            counts = np.diff(starts, append=len(grams))
+            columns = [np.full(len(starts), language), grams[starts], counts]
             yield pa.record_batch(columns, ["language", "gram", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = {}, 0
         for batch in batches:
             for name in batch["lang"].unique():
-                for part in text_slices([batch.filter(pc.equal(batch["lang"], name))], _SLICE_BYTES):
+                in_language = batch.filter(pc.equal(batch["lang"], name))
+                for part in text_slices([in_language], _SLICE_BYTES):
                     grams = list(_grams(*_letters(part["text"]), orders))
                     held.setdefault(languages.index(name.as_py()), []).extend(grams)
                     n_held += sum(map(len, grams))

@@ -71,8 +71,8 @@ def pack_sequences(
     # Full pieces pair with nothing, so a very long document need not stay in one group.
     lot = F.xxhash64(F.lit(packing.seed), "doc_id", "start", "ids")
     # Groups go to the tasks in turn. Hashing would give some tasks several and others none.
-    group = F.pmod(lot, F.lit(n_groups)).cast("int")
-    dealt = pieces.withColumn("group", group).repartitionById(shuffle_partitions(docs.sparkSession), "group")
+    grouped = pieces.withColumn("group", F.pmod(lot, F.lit(n_groups)).cast("int"))
+    dealt = grouped.repartitionById(shuffle_partitions(docs.sparkSession), "group")
     return dealt.groupBy("group").applyInArrow(pack_group, _SEQUENCES)
 
 
@@ -80,7 +80,8 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences, with the `ids` at its place and their `ids_crc32`."""
 
     def with_ids(piece: Column) -> Column:
-        first, n_bytes = ((piece[name] * ID_TYPE.itemsize).cast("int") for name in ("offset", "length"))
+        first = (piece["offset"] * ID_TYPE.itemsize).cast("int")
+        n_bytes = (piece["length"] * ID_TYPE.itemsize).cast("int")
         return piece.withField("ids", F.substring("ids", first + 1, n_bytes))
 
     checksum = F.crc32("ids").alias("ids_crc32")

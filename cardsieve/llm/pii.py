@@ -37,7 +37,7 @@ def fit_tagger(
     """Train on texts with labelled spans (`text`, `spans` of `kind`, `start`, `end`).
 
     The texts are cut into short windows, of which up to `max_windows`, chosen by hash, are fetched
-    for training. Spans of other kinds than `KINDS` are ignored. Without any text there is no tagger.
+    for training. Spans of other kinds than `KINDS` are ignored. No text gives no tagger.
     """
     first, last = F.col("first"), F.col("first") + _TRAINING_CHARS
     firsts = F.sequence(F.lit(0), F.length("text") - 1, F.lit(_TRAINING_CHARS))
@@ -45,8 +45,9 @@ def fit_tagger(
     is_cut = F.exists("spans", lambda span: (span["start"] < first) | (span["end"] > last))
     windows = (
         labelled.where("text != ''")
-        .select("text", F.coalesce("spans", F.array()).alias("spans"), F.explode(firsts).alias("first"))
-        .select(F.substring("text", first + 1, _TRAINING_CHARS).alias("text"), first, spans.alias("spans"))
+        .select("text", F.coalesce("spans", F.array()).alias("spans"))
+        .withColumn("first", F.explode(firsts))
+        .withColumns({"text": F.substring("text", first + 1, _TRAINING_CHARS), "spans": spans})
         .where(~is_cut)
         .orderBy(F.xxhash64("text", first, "spans"))
         .take(max_windows)
@@ -67,9 +68,9 @@ def fit_tagger(
 def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """Per row: `doc_id`, its `spans`, and the `masked_text` with a mark like `<email>` for each.
 
-    A span has its `kind`, its code points from `start` to before `end`, and whether it was `learned`
-    rather than found by a pattern. Spans are ordered by start and then as in `KINDS`. All spans of
-    the patterns stay; the tagger adds those that cover a further letter or digit.
+    A span has its `kind`, its code points from `start` to before `end`, and whether it was
+    `learned` rather than found by a pattern. Spans are ordered by start and then as in `KINDS`. All
+    spans of the patterns stay; the tagger adds those that cover a further letter or digit.
 
     A null text stays null, and it and an empty one have no spans. Rows are handled one by one,
     repeated or not, and other columns are ignored.
@@ -98,7 +99,8 @@ def _alphabet() -> np.ndarray:
             return character.lower()
         return "e" if character.isalpha() else " " if character.isspace() else ","
 
-    return np.frombuffer("".join(map(symbol, map(chr, range(sys.maxunicode + 1)))).encode(), np.uint8)
+    symbols = "".join(map(symbol, map(chr, range(sys.maxunicode + 1))))
+    return np.frombuffer(symbols.encode(), np.uint8)
 
 
 def _symbols(texts: Iterable[str]) -> np.ndarray:

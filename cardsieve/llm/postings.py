@@ -64,8 +64,9 @@ class Phrases:
         encoded = words.spellings().dictionary_encode()
         n_windows = np.maximum(words.counts - window + 1, words.counts > 0)
         item = np.repeat(np.arange(len(texts)), n_windows)
-        start, length = ranges(words.offsets[:-1], n_windows), np.minimum(words.counts, window)
-        return cls(item_ids, encoded.dictionary, encoded.indices.to_numpy(), item, start, length[item])
+        start = ranges(words.offsets[:-1], n_windows)
+        length = np.minimum(words.counts, window)[item]
+        return cls(item_ids, encoded.dictionary, encoded.indices.to_numpy(), item, start, length)
 
 
 class Segment:
@@ -89,8 +90,8 @@ class Segment:
         term_of = np.full(len(phrases.vocabulary), -1)
         term_of[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
         words = term_of[phrases.words]
-        n_absent = offsets_of(words < 0)
-        possible = np.flatnonzero(n_absent[phrases.start] == n_absent[phrases.start + phrases.length])
+        n_absent, ends = offsets_of(words < 0), phrases.start + phrases.length
+        possible = np.flatnonzero(n_absent[phrases.start] == n_absent[ends])
 
         # Windows come in order of their items, so only the last item's matches can still grow.
         pending = np.empty((3, 0), np.int64)
@@ -128,9 +129,14 @@ class Segment:
         return window, start
 
     def _confirm(
-        self, terms: np.ndarray, offsets: np.ndarray, window: np.ndarray, start: np.ndarray, slop: int
+        self,
+        terms: np.ndarray,
+        offsets: np.ndarray,
+        window: np.ndarray,
+        start: np.ndarray,
+        slop: int,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keep the starts from which the words follow in order within one document; add the ends."""
+        """Keep the starts from which the words follow in order in one document; add the ends."""
         last = self._next(terms[window, 0], start)
         fits = last == start
         for place in range(1, terms.shape[1]):

@@ -42,7 +42,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data: the patterns' finds by kind, and all spans with the tagger's."""
+    """Each document's personal data: the patterns' finds by kind, and the tagger's beside them."""
     docs = read_table(spark, data_dir, "documents")
     found = find_personal_data(docs, fit_tagger(weakly_labelled(docs)))
 
@@ -107,7 +107,8 @@ def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, and the probability of each category behind that."""
-    scored = fit_toxicity(spark, data_dir).score(read_table(spark, data_dir, "documents"), ["toxic"])
+    docs = read_table(spark, data_dir, "documents")
+    scored = fit_toxicity(spark, data_dir).score(docs, harmful=["toxic"])
     return scored.select("doc_id", "is_toxic", "p_toxic", "p_low_quality")
 
 

@@ -69,12 +69,13 @@ class Tagger:
         means, squares = ([np.zeros_like(array) for array in weights] for _ in range(2))
         # Gates are sensitive: a step that suits the other weights would push them out of range.
         rates = training.learning_rate * np.array([1, 0.25, 2, 1, 1])
+        fields = list(zip(weights, means, squares, rates))
         for step in range(1, training.steps + 1):
             batch = random.integers(symbols.shape[1], size=training.batch_size)
             _, gradients = tagger.loss_and_gradients(symbols[:, batch], tags[:, batch])
             length = np.sqrt(sum(np.vdot(gradient, gradient) for gradient in gradients))
             decay = min(1, 2 * (1 - step / (training.steps + 1)))
-            for array, gradient, mean, square, rate in zip(weights, gradients, means, squares, rates):
+            for gradient, (array, mean, square, rate) in zip(gradients, fields):
                 gradient /= max(length, 1)
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
@@ -148,7 +149,8 @@ class Tagger:
     def loss_and_gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, list]:
         """The negative log-likelihood of some windows' tags, and its gradient for each field."""
         trace, hidden = [], self.readout.shape[2]
-        loss, by_score, by_transition = _crf_loss(self.scores(symbols, trace), tags, self.transitions)
+        scores = self.scores(symbols, trace)
+        loss, by_score, by_transition = _crf_loss(scores, tags, self.transitions)
         inputs, active, before, cell = map(np.stack, zip(*trace))
         admit, keep, show, content = np.split(active, 4, axis=2)
         both_ways = np.stack([by_score, by_score[::-1]], axis=1)
@@ -176,7 +178,7 @@ class Tagger:
         ]
 
     def _is_open(self, scores: np.ndarray) -> np.ndarray:
-        """False where `OUTSIDE` leads by more than transitions could make up, whatever is around."""
+        """False where `OUTSIDE` leads by more than any two transitions could make up."""
         entering = (self.transitions - self.transitions[:, [OUTSIDE]]).max(axis=0)
         leaving = (self.transitions - self.transitions[OUTSIDE]).max(axis=1)
         return (scores + (entering + leaving)[:, None]).max(axis=1) > scores[:, OUTSIDE]
@@ -204,7 +206,7 @@ def best_paths(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray)
 def _crf_loss(
     scores: np.ndarray, tags: np.ndarray, transitions: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The loss and its gradients for the scores and the transitions, by forward and backward sums."""
+    """The loss and its gradients for scores and transitions, by forward and backward sums."""
     n_steps, n_tags, _ = scores.shape
     given = (tags[:, None] == np.arange(n_tags)[:, None]).astype(float)
     weights, moves = np.exp(scores.astype(float)), np.exp(transitions.astype(float))

@@ -75,9 +75,8 @@ def judge_urls(
 
     def compute() -> DataFrame:
         host, path = host_and_path(F.col("url").cast("string"))
-        parsed = pages.select(
-            "page_id", host.alias("host"), path.alias("path"), is_bad.cast("boolean").alias("is_bad")
-        )
+        label = is_bad.cast("boolean").alias("is_bad")
+        parsed = pages.select("page_id", host.alias("host"), path.alias("path"), label)
         parsed = materialize(parsed.withColumn("site", _site(F.col("host"))))
         reputations = materialize(site_reputations(parsed, policy))
         by_reputation = F.when(F.col("bad_share_bound") > policy.max_bad_share, BLOCK)
@@ -135,15 +134,17 @@ def site_reputations(outcomes: DataFrame, policy: Policy = Policy()) -> DataFram
     # Each level has its counts and its prior, as `strength` pages of which `prior_bad` are bad.
     level = sites.groupBy("corpus").agg(*totals, F.lit(0.5), F.lit(1.0))
     for parent, name in zip(("corpus", *_LEVELS), _LEVELS):
-        parents = materialize(level.toDF(parent, "all_n", "all_bad", "all_prior_bad", "all_strength"))
-        members = materialize(look_up(sites.groupBy(parent, name).agg(*totals), parents, [parent], name))
+        parents = level.toDF(parent, "all_n", "all_bad", "all_prior_bad", "all_strength")
+        counted = sites.groupBy(parent, name).agg(*totals)
+        members = materialize(look_up(counted, materialize(parents), [parent], spread_by=name))
         # A member's own pages are left out of its prior, so that they do not count twice. The prior
         # is no surer than its members are alike, nor than the other pages are many.
         others = F.col("all_n") - n + F.col("all_strength")
         mean = (F.col("all_bad") - bad + F.col("all_prior_bad")) / others
         likeness = _strength(members)
         strength = likeness * others / (likeness + others + 1)
-        level = members.select(name, n, bad, (mean * strength).alias("prior_bad"), strength.alias("strength"))
+        prior = (mean * strength).alias("prior_bad"), strength.alias("strength")
+        level = members.select(name, n, bad, *prior)
 
     alpha, total = bad + F.col("prior_bad"), n + F.col("strength")
     bound = beta_lower_bound(alpha, total - alpha, policy.confidence)
@@ -153,7 +154,7 @@ def site_reputations(outcomes: DataFrame, policy: Policy = Policy()) -> DataFram
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """The value that a beta variable exceeds with probability `confidence`, to about 0.02.
 
-    The variable is a ratio of gamma variables, whose cube roots are close to normal (Paulson, 1942).
+    The variable is a ratio of gamma variables, whose cube roots are nearly normal (Paulson, 1942).
     That needs shapes of one half at least, which also keeps a few bad pages from being a certainty.
     """
     z = NormalDist().inv_cdf(confidence)
@@ -206,9 +207,10 @@ def _suffix_and_domain(site: Column, long_suffixes: Sequence[str]) -> tuple[Colu
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
+    dotted_host = F.concat(F.lit("."), "host")
     fitting = (
         F.when(
-            F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
+            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
             F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.name))

@@ -49,7 +49,7 @@ def odd_rows() -> list[tuple]:
     """Odd texts, a very long one, a repeated row, a repeated id and a row without an id."""
     long_text = " ".join(prose(random.Random(0), 60_000))
     rows = [(-5 + 3 * place, text) for place, text in enumerate([*ODD_TEXTS, long_text])]
-    return [*rows, (900, "said twice"), (900, "said twice"), (901, "b"), (901, "a"), (None, "no id")]
+    return [*rows, *[(900, "said twice")] * 2, (901, "b"), (901, "a"), (None, "no id")]
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:

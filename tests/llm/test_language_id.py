@@ -27,14 +27,15 @@ def labelled(spark):
 
 
 @pytest.mark.parametrize("max_filter_bits", [1 << 28, 1 << 16])
-def test_short_unseen_texts_are_identified_even_by_crowded_filters(spark, labelled, max_filter_bits):
+def test_short_unseen_texts_are_identified_even_by_full_filters(spark, labelled, max_filter_bits):
     model = LanguageModel.fit(labelled, Profiling(max_filter_bits=max_filter_bits))
     assert model.cells.size * 8 <= max_filter_bits
     assert (model.false_positive_rates.max() > 0.1) == (max_filter_bits == 1 << 16)
     rng, truth = random.Random(1), [*SYLLABLES] * 20
     texts = [sentence(rng, language, 6).upper() for language in truth]
     foreign = " ".join(prose(rng, 3000, "бвгджзклмнпрстфхцчш"))
-    *found, unknown = sorted(model.predict(documents(spark, enumerate([*texts, foreign]))).collect())
+    docs = documents(spark, enumerate([*texts, foreign]))
+    *found, unknown = sorted(model.predict(docs).collect())
     assert [row.lang_pred for row in found] == truth
     assert unknown.score < 0.1 < 0.5 < min(row.score for row in found)
 
@@ -51,5 +52,6 @@ def test_odd_rows_are_judged_one_by_one(spark, labelled):
 
 def test_without_labels_nothing_is_determined(spark, labelled):
     model = LanguageModel.fit(labelled.where("lang IS NULL"))
-    assert_rows(model.predict(documents(spark, [(1, "words"), (2, None)])), [(1, "und", 0.0), (2, "und", 0.0)])
+    docs = documents(spark, [(1, "words"), (2, None)])
+    assert_rows(model.predict(docs), [(1, "und", 0.0), (2, "und", 0.0)])
     assert model.predict(documents(spark, [])).collect() == []

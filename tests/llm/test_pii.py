@@ -13,7 +13,8 @@ from tests.comparing import assert_rows
 from tests.llm import plain
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
-PARTS = [*"a_@.+- (é٣🙂", "b.c", "1", "0255", "256", "1.2.3", "4111 1111 ", "11111111", "+49 30 12345"]
+PARTS = [*"a_@.+- (é٣🙂", "b.c", "1", "0255", "256", "1.2.3"]
+PARTS += ["4111 1111 ", "11111111", "+49 30 12345"]
 
 
 @settings(max_examples=1000, deadline=None)
@@ -51,7 +52,8 @@ def test_the_tagger_adds_unseen_values_wherever_the_windows_fall(spark, tagger):
     decoys = ["2021-03-04", "3.14", "$120.50", "1999", '"04dbebab91ab85687d33eeaaf9ac699e1188f962"']
     rng, texts, planted = random.Random(1), [], []
     for doc_id in range(500):
-        before, value = " ".join(prose(rng, 400))[: 300 + doc_id] + " ", rng.choice([*values, *decoys])
+        before = " ".join(prose(rng, 400))[: 300 + doc_id] + " "
+        value = rng.choice([*values, *decoys])
         texts.append(f"{before}{value} {' '.join(prose(rng, 30))}")
         if value in values:
             planted.append((doc_id, values[value], len(before), len(before + value), True))

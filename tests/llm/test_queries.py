@@ -53,7 +53,7 @@ def checksum(ids: list[int]) -> int:
 
 def test_pack_documents(result, docs):
     expected = [
-        (doc_id, start, len(ids[start : start + 1024]), checksum(ids[start : start + 1024]), len(ids))
+        (doc_id, start, min(len(ids) - start, 1024), checksum(ids[start : start + 1024]), len(ids))
         for doc_id, ids in ((doc_id, plain.token_ids(text)) for doc_id, text in docs)
         for start in range(0, len(ids), 1024)
     ]
@@ -80,10 +80,12 @@ def test_deduplicate_lines(result, docs):
 
 
 def test_filter_urls(result, sample):
-    assert_matches_sql(result.select("page_id", "host", "path", "rule"), sample, queries.URL_RULES_SQL)
+    by_rule = result.select("page_id", "host", "path", "rule")
+    assert_matches_sql(by_rule, sample, queries.URL_RULES_SQL)
     verdicts = {rule.name: rule.verdict for rule in queries.URL_RULES}
     for row in result.collect():
-        assert row.verdict == verdicts.get(row.rule, "block" if row.bad_share_bound > 0.5 else "allow")
+        by_reputation = "block" if row.bad_share_bound > 0.5 else "allow"
+        assert row.verdict == verdicts.get(row.rule, by_reputation)
 
 
 def test_identify_languages(result, labels):
@@ -97,7 +99,8 @@ def test_classify_toxicity(result, labels):
     flags = {None: [], 0: [], 1: []}
     for row in result.collect():
         flags[labels[row.doc_id][1]].append(row.is_toxic)
-    assert np.mean(flags[1]) > 0.8 and np.mean(flags[0]) < 0.01 and 0.05 < np.mean(flags[None]) < 0.15
+    assert np.mean(flags[1]) > 0.8 and np.mean(flags[0]) < 0.01
+    assert 0.05 < np.mean(flags[None]) < 0.15
 
 
 def test_group_near_duplicates(result, docs):
@@ -107,8 +110,8 @@ def test_group_near_duplicates(result, docs):
 def test_store_token_ids(result, docs):
     lists = [plain.token_ids(text) for _, text in docs]
     starts = accumulate(map(len, lists), initial=0)
-    expected = [(d[0], start, len(ids), checksum(ids)) for d, start, ids in zip(docs, starts, lists)]
-    assert_rows(result, expected)
+    doc_ids = [doc_id for doc_id, _ in docs]
+    assert_rows(result, list(zip(doc_ids, starts, map(len, lists), map(checksum, lists))))
 
 
 def test_find_contamination(result, sample):

@@ -18,7 +18,7 @@ def pages(spark, rows):
 
 def test_the_longest_rule_that_fits_decides(spark):
     cases = {
-        "http://A.Example.NET/en/x?q=/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
+        "http://A.Example.NET/en/x?/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "ftp://example.com/de/a://b": ("example.com", "/de/a://b", "example.com/de/", "block"),
@@ -56,7 +56,8 @@ def test_a_host_is_judged_by_its_relatives_until_its_own_pages_outweigh_them(spa
         for page in range(n + 1)
     ]
     found = {row.host: row for row in judge_urls(pages(spark, rows), F.col("bad")).collect()}
-    assert {host: found[host].verdict for host in verdicts} == {h: v[2] for h, v in verdicts.items()}
+    for host, (_, _, verdict) in verdicts.items():
+        assert found[host].verdict == verdict, host
     assert found["unlucky.good0.com"].bad_share < 0.5 < found["new.farm.co.uk"].bad_share < 1
     assert all(0 <= row.bad_share_bound <= row.bad_share <= 1 for row in found.values())
 
@@ -64,9 +65,10 @@ def test_a_host_is_judged_by_its_relatives_until_its_own_pages_outweigh_them(spa
 def test_the_bound_is_close_to_the_quantile_of_many_draws(spark):
     shapes = [(a, b) for a in (0.5, 1.0, 3.0, 40.0, 1e6) for b in (0.5, 1.0, 7.0, 300.0)]
     bound = beta_lower_bound(F.col("a"), F.col("b"), 0.95)
-    found = [value for (value,) in small_table(spark, shapes, "a double, b double").select(bound).collect()]
+    found = small_table(spark, shapes, "a double, b double").select(bound).collect()
     rng = np.random.default_rng(0)
-    assert found == pytest.approx([np.quantile(rng.beta(*s, 100_000), 0.05) for s in shapes], abs=0.02)
+    drawn = [np.quantile(rng.beta(*shape, 100_000), 0.05) for shape in shapes]
+    assert [value for (value,) in found] == pytest.approx(drawn, abs=0.02)
 
 
 def test_rough_labels_come_from_the_address_and_the_visible_text(spark):
