@@ -3,12 +3,15 @@
 From Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of edges
 never grows, and the number of passes grows with the logarithm of a chain's length. Edges are kept
 as (`node`, `neighbour`) with the neighbour the lower of the two.
+
+Each step aggregates first and then looks up only the nodes at which something changes, so the edges
+of a large star never meet in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.skew import with_group_totals
+from cardsieve.operators.skew import look_up
 from cardsieve.runtime import checkpoint
 
 
@@ -19,48 +22,44 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("neighbour"))
         .distinct()
     )
-    while not _forms_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+    while not (tangled := checkpoint(_tangled(edges))).isEmpty():
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges, tangled))))
     centres = edges.select("neighbour").distinct().select("neighbour", "neighbour")
     return edges.union(centres).toDF("node", "component")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.union(edges.select("neighbour", "node"))
-
-
-def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
-    return with_group_totals(edges, ["node"], "neighbour", mins={"lowest": F.col("neighbour")})
+def _tangled(edges: DataFrame) -> DataFrame:
+    """The nodes that are neither a centre nor a leaf of a star, with their `lowest` neighbours."""
+    ends = F.array(F.array("node", "neighbour"), F.array("neighbour", "node"))
+    return (
+        edges.select(F.explode(ends).alias("ends"))
+        .groupBy(F.col("ends")[0].alias("node"))
+        .agg(F.min(F.col("ends")[1]).alias("lowest"), F.count("*").alias("degree"))
+        .where("lowest < node AND degree > 1")
+        .drop("degree")
+    )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tangled: DataFrame) -> DataFrame:
     """Tie each node's higher neighbours to the lowest of the node and all its neighbours."""
-    return (
-        _with_lowest_neighbour(_both_ways(edges))
-        .where(F.col("neighbour") > F.col("node"))
-        .select("neighbour", F.least("node", "lowest"))
-        .toDF("node", "neighbour")
-        .distinct()
-    )
+    onwards = look_up(edges, tangled.toDF("neighbour", "lowest"), ["neighbour"], spread_by="node")
+    return onwards.select("node", F.coalesce("lowest", "neighbour").alias("neighbour"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    is_lowest = F.col("neighbour") == F.col("lowest")
-    return (
-        _with_lowest_neighbour(edges)
-        .select(F.when(is_lowest, F.col("node")).otherwise(F.col("neighbour")), "lowest")
-        .toDF("node", "neighbour")
-        .distinct()
+    forks = checkpoint(
+        edges.groupBy("node")
+        .agg(F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest"))
+        .where("lowest < highest")
+        .drop("highest")
     )
-
-
-def _forms_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
+    moves = F.col("lowest") < F.col("neighbour")
     return (
-        _both_ways(edges)
-        .groupBy("node")
-        .agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
-        .where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1))
-        .isEmpty()
+        look_up(edges, forks, ["node"], spread_by="neighbour")
+        .select(
+            F.when(moves, F.col("neighbour")).otherwise(F.col("node")).alias("node"),
+            F.coalesce("lowest", "neighbour").alias("neighbour"),
+        )
+        .distinct()
     )
