@@ -8,16 +8,18 @@ After Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index
 3. All buckets with the same lowest member form one neighbourhood, so a text is sent to a few
    neighbourhoods rather than to each of its buckets. Tasks join these in blocks of bounded size,
    and return a spanning forest of the links, never the pairs.
-4. A neighbourhood of several blocks is then finished exactly. Members with too many shingles that no
-   other group has can gain no link, which settles texts that merely share a passage. The largest
-   group needs no further look at itself. The rest meet all members, one pair of blocks at a time.
+4. A crowded neighbourhood is first joined in small random blocks that overlap, which ties a family
+   of near copies together at a cost that follows its size.
+5. It is then finished exactly. Counting each member's shingles that occur in another group rules
+   out most pairs, such as those of texts that merely share a passage. Whoever may still be linked
+   meets, one pair of blocks at a time.
 """
 
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import pack
@@ -36,6 +38,15 @@ _SIGNED = "doc_id bigint, n_shingles bigint, weight bigint, digest binary, signa
 _LISTED = "doc_id bigint, label bigint, shingles array<bigint>"
 _TILE = ["hood", "first_block", "second_block"]
 
+# The first look at a crowded neighbourhood takes this many blocks for one, and about this many
+# members of each visit a second block.
+_SMALL_BLOCKS = 4
+_ENVOYS = 8
+
+# The bits of a member's `kind`. Two members need not meet if they have one in common.
+_IN_LARGEST_GROUP, _TOO_UNIQUE = 1, 2
+_N_KINDS = 4
+
 
 def duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
@@ -65,7 +76,7 @@ def duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that `duplicate_groups` keeps, with all columns; one of those alike in id and text."""
+    """The whole rows that `duplicate_groups` keeps; only one of those alike in id and text."""
     groups = duplicate_groups(docs, similarity)
     kept = without_ids(docs, groups.where(~F.col("kept")))
     ids_are_unique = groups.groupBy("doc_id").count().where("count > 1").isEmpty()
@@ -81,9 +92,10 @@ def buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:
     ]
     trusted = combinations(symbols, similarity.chunk_symbols - similarity.chunk_errors)
     keys = [F.xxhash64("chunk", F.lit(choice), *rest) for choice, rest in enumerate(trusted)]
+    content = F.substring("signature", 1 + F.col("chunk") * chunk_bytes, chunk_bytes)
     return (
         signed.withColumn("chunk", F.explode(F.lit(list(range(similarity.n_chunks)))))
-        .withColumn("content", F.substring("signature", 1 + F.col("chunk") * chunk_bytes, chunk_bytes))
+        .withColumn("content", content)
         .withColumn("bucket", F.explode(F.array(*keys)))
         .drop("signature", "chunk", "content")
     )
@@ -113,48 +125,70 @@ def _groups(
     texts: DataFrame, signed: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
     """(`doc_id`, `component`) for every linked document."""
-    lowest_id = {"lowest": F.col("doc_id")}
-    tied = materialize(with_group_totals(signed, ["digest"], "doc_id", mins=lowest_id))
-    distinct = tied.where("doc_id = lowest")
-    members = _neighbourhoods(distinct, similarity)
-
-    block = F.pmod(F.xxhash64("doc_id", "hood"), F.ceil(F.col("hood_weight") / block_bytes))
-    alone = members.withColumns({"label": F.col("doc_id"), "block": block, "other_block": block})
-    links = _links(texts, alone, similarity).union(tied.select("doc_id", "lowest"))
+    copies = materialize(
+        signed.groupBy("digest")
+        .agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n"))
+        .where("n > 1")
+        .drop("n")
+    )
+    tied = materialize(look_up(signed, copies, ["digest"], spread_by="doc_id"))
+    members = _neighbourhoods(tied.where("lowest IS NULL OR lowest = doc_id"), similarity)
+    links = _links(texts, _first_blocks(members, block_bytes), similarity)
+    links = links.union(tied.select("doc_id", "lowest"))
     groups = connected_components(links, *links.columns).toDF("doc_id", "component")
 
     crowded = members.where(F.col("hood_weight") > block_bytes)
     if crowded.isEmpty():
         return groups
     label = F.coalesce("component", "doc_id").alias("label")
-    crowded = materialize(crowded.join(groups, "doc_id", "left").select("hood", "doc_id", "weight", label))
-    unsettled = crowded.join(_may_link(texts, crowded, similarity), "doc_id", "left_semi")
-    links = _links(texts, _block_pairs(materialize(unsettled), block_bytes), similarity)
+    labelled = crowded.join(groups, "doc_id", "left").select("hood", "doc_id", "weight", label)
+    unsettled = materialize(_unsettled(texts, materialize(labelled), similarity))
+    if unsettled.isEmpty():
+        return groups
+    links = _links(texts, _block_pairs(unsettled, block_bytes), similarity)
     merged = connected_components(links, *links.columns).toDF("component", "merged")
-    moved = groups.join(merged, "component", "left")
     return (
-        moved.select("doc_id", F.coalesce("merged", "component").alias("component"))
+        look_up(groups, merged, ["component"], spread_by="doc_id")
+        .select("doc_id", F.coalesce("merged", "component").alias("component"))
         .union(merged)
-        .distinct()
+        .dropDuplicates(["doc_id"])
     )
 
 
 def _neighbourhoods(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """(`hood`, `doc_id`, `weight`, `hood_weight`): two documents that share a bucket share a hood."""
+    """(`hood`, `doc_id`, `weight`, `hood_weight`): documents that share a bucket share a hood."""
     indexed = buckets(signed.select("doc_id", "signature"), similarity)
     members = materialize(
         with_group_totals(indexed, ["bucket"], "doc_id", mins={"hood": F.col("doc_id")})
         .where("hood < doc_id")
         .select("hood", F.explode(F.array("hood", "doc_id")).alias("doc_id"))
-        .distinct()
-        .join(signed.select("doc_id", "digest", "weight").distinct().drop("digest"), "doc_id")
+        # A document has no more hoods than buckets.
+        .groupBy("doc_id")
+        .agg(F.collect_set("hood").alias("hoods"))
+        .join(signed.groupBy("doc_id").agg(F.max("weight").alias("weight")), "doc_id")
+        .select(F.explode("hoods").alias("hood"), "doc_id", "weight")
     )
     weights = materialize(members.groupBy("hood").agg(F.sum("weight").alias("hood_weight")))
-    return materialize(look_up(members, weights, ["hood"], "doc_id"))
+    return materialize(look_up(members, weights, ["hood"], spread_by="doc_id"))
+
 
+def _first_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Each member in a `block` that meets only itself; a neighbourhood that fits is one block."""
+    small_bytes, hood_weight = block_bytes / _SMALL_BLOCKS, F.col("hood_weight")
+    n_blocks = F.when(hood_weight > block_bytes, F.ceil(hood_weight / small_bytes)).otherwise(1)
+    own, visited, lot = (F.xxhash64(F.lit(draw), "doc_id", "hood") for draw in range(3))
+    is_envoy = F.pmod(lot, F.lit(block_bytes)) < _ENVOYS * _SMALL_BLOCKS * F.col("weight")
+    blocks = F.array(F.pmod(own, n_blocks), F.when(is_envoy, F.pmod(visited, n_blocks)))
+    dealt = members.withColumn("block", F.explode(F.array_distinct(F.array_compact(blocks))))
+    return dealt.withColumns({"label": F.col("doc_id"), "other_block": F.col("block")})
 
-def _may_link(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of the members enough of whose shingles occur under another label."""
+
+def _unsettled(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members enough of whose shingles occur under another label.
+
+    Shingles that no other group has count against a link on both its sides. A member that uses up
+    more than half of what a link allows `is_too_unique` to be linked with another such member.
+    """
 
     def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = ShingleSets.of(batch["text"], similarity.shingle_words)
@@ -166,50 +200,54 @@ def _may_link(texts: DataFrame, members: DataFrame, similarity: Similarity) -> D
     shingles = listed.select(
         "doc_id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
-    # The lowest complement is the complement of the highest label.
-    extremes = {"lowest": F.col("label"), "complement": F.bitwise_not("label")}
-    return (
-        with_group_totals(shingles, ["shingle"], "doc_id", mins=extremes)
-        .where(F.col("lowest") != F.bitwise_not("complement"))
+    common = materialize(
+        shingles.groupBy("shingle")
+        .agg((F.min("label") < F.max("label")).alias("is_common"))
+        .where("is_common")
+    )
+    n_common, size, percent = F.col("n_common"), F.col("size").cast("bigint"), similarity.percent
+    hopeful = (
+        look_up(shingles, common, ["shingle"], spread_by="doc_id")
         .groupBy("doc_id", "size")
-        .count()
-        .where(100 * F.col("count") >= similarity.percent * F.col("size").cast("bigint"))
-        .select("doc_id")
+        .agg(F.count("is_common").alias("n_common"))
+        .where(100 * n_common >= percent * size)
+        .select("doc_id", ((100 + percent) * n_common < 2 * percent * size).alias("is_too_unique"))
     )
+    return members.join(hopeful, "doc_id")
 
 
 def _block_pairs(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Each member of a crowded neighbourhood once for every block that its own block must meet.
+    """Each unsettled member once for every block that its own block must meet.
 
-    Neighbourhoods with the same largest group become one. Its blocks are numbered from zero
-    upwards, and the blocks of the other members from minus one downwards.
+    Neighbourhoods with the same largest group become one. A block holds members of one kind, which
+    is the remainder of its number.
     """
-    largest = (
+    largest = materialize(
         members.groupBy("hood", "label")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("hood")
         .agg(F.max_by("label", F.struct("weight", "label")).alias("largest"))
     )
+    in_largest = F.when(F.col("label") == F.col("largest"), _IN_LARGEST_GROUP).otherwise(0)
+    too_unique = F.when(F.col("is_too_unique"), _TOO_UNIQUE).otherwise(0)
     pooled = materialize(
-        members.join(largest, "hood")
-        .select(F.col("largest").alias("hood"), "doc_id", "label", "weight")
+        look_up(members, largest, ["hood"], spread_by="doc_id")
+        .withColumns({"hood": F.col("largest"), "kind": in_largest + too_unique})
+        .select("hood", "kind", "doc_id", "label", "weight")
         .distinct()
     )
-    in_largest = F.col("label") == F.col("hood")
-
-    def n_blocks(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_bytes)
 
-    counts = pooled.groupBy("hood").agg(
-        n_blocks(in_largest).alias("n_largest"), n_blocks(~in_largest).alias("n_rest")
-    )
-    lot = F.xxhash64("doc_id")
-    block = F.when(in_largest, F.pmod(lot, "n_largest")).otherwise(-1 - F.pmod(lot, "n_rest"))
-    last_to_meet = F.when(in_largest, -1).otherwise(F.col("n_largest") - 1)
+    kind, other, n_blocks = F.col("kind"), F.col("other_kind"), F.col("n_blocks")
+    weights = (F.sum(F.when(kind == one, F.col("weight")).otherwise(0)) for one in range(_N_KINDS))
+    by_kind = F.array(*(F.ceil(weight / block_bytes) for weight in weights))
+    counts = materialize(pooled.groupBy("hood").agg(by_kind.alias("n_blocks")))
     return (
-        pooled.join(broadcast_if_small(materialize(counts.where("n_rest > 0"))), "hood")
-        .withColumn("block", block)
-        .withColumn("other_block", F.explode(F.sequence(-F.col("n_rest"), last_to_meet)))
+        look_up(pooled, counts, ["hood"], spread_by="doc_id")
+        .withColumn("other_kind", F.explode(F.lit(list(range(_N_KINDS)))))
+        .where((kind.bitwiseAND(other) == 0) & (n_blocks[other] > 0))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), n_blocks[other] - 1)))
+        .withColumn("block", kind + _N_KINDS * F.pmod(F.xxhash64("doc_id"), n_blocks[kind]))
+        .withColumn("other_block", other + _N_KINDS * F.col("number"))
     )
 
 

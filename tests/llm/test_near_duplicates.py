@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cardsieve.llm import near_duplicates
 from cardsieve.llm.minhash import SYMBOL, ShingleSets, Similarity
 from cardsieve.llm.near_duplicates import BLOCK_BYTES, buckets, duplicate_groups
 from cardsieve.runtime import small_table
@@ -69,6 +70,23 @@ def test_groups_are_those_of_a_comparison_of_all_pairs(spark, block_bytes):
     assert_rows(found, plain.duplicate_groups(rows))
 
 
+def test_large_families_are_settled_without_pairs_of_blocks(spark, monkeypatch):
+    rng, n_placed, block_pairs = random.Random(5), [], near_duplicates._block_pairs
+
+    def counted(*arguments):
+        n_placed.append(block_pairs(*arguments).count())
+        return block_pairs(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "_block_pairs", counted)
+    # Near copies that all lie in the original's neighbourhood, and texts that are 70% alike.
+    original, passage = prose(rng, 300), prose(rng, 74)
+    texts = [original + prose(rng, min(n, 2), "stuvwxyz") for n in range(200)]
+    texts += [passage + [f"tail{n}"] + prose(rng, 14, "stuvwxyz") for n in range(200)]
+    found = duplicate_groups(documents(spark, enumerate(map(" ".join, texts))), block_bytes=150_000)
+    assert_rows(found.select("doc_id", "component_id"), [(n, n * (n >= 200)) for n in range(400)])
+    assert n_placed == [0]
+
+
 def test_repeated_rows_missing_ids_and_other_columns(spark):
     rows = [(1, "a b"), (2, "a b"), (2, "c d"), (3, "c d"), (4, "e"), (4, "e"), (None, "a b")]
     assert_rows(
