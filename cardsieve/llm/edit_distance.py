@@ -2,6 +2,7 @@
 
 import operator
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,35 +83,51 @@ def may_be_within(parities: Column, other_parities: Column, limit: int) -> Colum
     return F.bit_count(parities.bitwiseXOR(other_parities)) <= 4 * limit
 
 
-def segment_keys(text: Column, length: Column, limit: int) -> list[Column]:
-    """Keys for the `limit + 1` even segments of a string, one of which survives any `limit` edits.
+class Segment(NamedTuple):
+    """`size` characters from `start` on. `key` hashes them with a length and a segment's number."""
+
+    key: Column
+    start: Column
+    size: Column
+
+
+class Placement(NamedTuple):
+    """Where a string may have segment `number` of one that is `surplus` characters shorter."""
+
+    surplus: int | Column
+    number: int | Column
+    shift: int | Column
+
+    def segment(self, text: Column, length: Column, limit: int) -> Segment:
+        other_length = (length - self.surplus).cast("bigint")
+        start, end = (F.floor(other_length * (self.number + n) / (limit + 1)) for n in (0, 1))
+        start, size = (start + self.shift + 1).cast("int"), (end - start).cast("int")
+        key = F.xxhash64(other_length, F.lit(self.number), F.substring(text, start, size))
+        return Segment(key, start, size)
+
+
+def own_placements(limit: int) -> list[Placement]:
+    """The `limit + 1` even segments of a string itself, one of which survives any `limit` edits.
 
     From Li, Deng, Wang and Feng, "Pass-Join: A partition-based method for similarity joins" (2011).
-    A key is a hash of the string's `length`, the segment's number and its content.
     """
-    return [_key(text, length, limit, segment, 0) for segment in range(limit + 1)]
+    return [Placement(0, number, 0) for number in range(limit + 1)]
 
 
-def shifted_keys(text: Column, length: Column, limit: int, shorter_only: bool) -> list[Column]:
-    """The further keys under which a string within `limit` edits may have a segment of this one.
+def probe_placements(limit: int, shorter_only: bool = False) -> list[Placement]:
+    """`own_placements`, and then all others at which a string within `limit` edits may match.
 
     Among the surviving segments there is one with no more edits before it than segments before it,
     and likewise after it. That leaves few places to look at for each length.
     """
-    return [
-        _key(text, length - surplus, limit, segment, shift)
+    return own_placements(limit) + [
+        Placement(surplus, number, shift)
         for surplus in range(0 if shorter_only else -limit, limit + 1)
-        for segment in range(limit + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shift - surplus) <= limit - segment and (surplus, shift) != (0, 0)
+        for number in range(limit + 1)
+        for shift in range(-number, number + 1)
+        if abs(shift - surplus) <= limit - number and (surplus, shift) != (0, 0)
     ]
 
 
-def _key(text: Column, indexed_length: Column, limit: int, segment: int, shift: int) -> Column:
-    start, end = (F.floor(indexed_length * float(n) / (limit + 1)) for n in (segment, segment + 1))
-    content = F.substring(text, (start + shift + 1).cast("int"), (end - start).cast("int"))
-    return F.xxhash64(indexed_length, F.lit(segment), content)
-
-
 def _characters(text: Column) -> Column:
     return F.when(text != "", F.split(text, "")).otherwise(F.array().cast("array<string>"))

@@ -5,10 +5,12 @@ Everything runs in Spark's built-in functions:
 1. One scan turns each line into a 128-bit hash and a few segment keys. Equal hashes are copies.
 2. Counting the keys of the remaining lines finds those that share a segment with another.
 3. Only those are read again, joined on their segments, and verified by edit distance.
+4. Where very many lines share a segment, as those of a template do, that segment is cut out and
+   the join is repeated on what is left of them. So no bucket ever gives all its pairs.
 """
 
-import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +18,18 @@ from pyspark.sql import functions as F
 from cardsieve.functions.once import computed_once, let
 from cardsieve.llm import edit_distance
 from cardsieve.llm.documents import ids_and_texts
-from cardsieve.operators.skew import broadcast_if_small
-from cardsieve.runtime import materialize, settle, shuffle_partitions
+from cardsieve.llm.edit_distance import Placement
+from cardsieve.operators.skew import broadcast_if_small, look_up
+from cardsieve.runtime import materialize, settle
 
 # `version` is a hash of the whole text. It tells apart rows that share a `doc_id`.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_number"]
 _DIGEST = ["digest_high", "digest_low"]
+_ROLE = ["place", "is_probe"]
 
-_FIRST_PARTNERS = 256
-_PARTNER_GROWTH = 16
-_LINES_PER_CELL = 4096
-_LOTS = 1 << 62
+# About as many lines as one line meets in a bucket. It shapes the work, and never the result.
+_SHARE_LINES = 512
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ def _repeats_by_document(docs: DataFrame, rule: LineRule) -> DataFrame:
         .select(*_DIGEST, F.xxhash64("first").alias("first"))
     )
     is_copy = F.coalesce(F.col("first") != F.xxhash64(F.struct(*_PLACE)), F.lit(False))
-    judged = lines.join(broadcast_if_small(firsts), _DIGEST, "left")
+    judged = look_up(lines, firsts, _DIGEST, spread_by="doc_id")
     suspects = materialize(_read_lines(texts, _sharing_a_segment(judged.where(~is_copy), rule)))
     return (
         judged.where(is_copy)
@@ -102,14 +104,11 @@ def _repeats_by_document(docs: DataFrame, rule: LineRule) -> DataFrame:
     )
 
 
-def _keys(rule: LineRule, shorter_only: bool) -> Column:
-    """The keys of a line's own segments, followed by the other keys that it looks up."""
-    line = (F.col("line"), F.col("length"), rule.max_edits)
-    shifted = edit_distance.shifted_keys(*line, shorter_only)
-    return F.array(*edit_distance.segment_keys(*line), *shifted)
-
-
 def _hashed_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
+    """Each line's hash, and as `keys` those of its own segments and those that it looks up."""
+    line = (F.col("line"), F.col("length"), rule.max_edits)
+    placements = edit_distance.probe_placements(rule.max_edits, shorter_only=True)
+    keys = F.array(*(placement.segment(*line).key for placement in placements))
     return (
         texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
         .where(F.btrim("line", F.lit(" \t\r")) != "")
@@ -117,7 +116,7 @@ def _hashed_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
         .select(
             *_PLACE,
             *(F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST),
-            F.when(F.col("length") >= rule.min_chars, _keys(rule, shorter_only=True)).alias("keys"),
+            F.when(F.col("length") >= rule.min_chars, keys).alias("keys"),
         )
     )
 
@@ -129,10 +128,11 @@ def _sharing_a_segment(lines: DataFrame, rule: LineRule) -> DataFrame:
         keyed.groupBy("key")
         .agg(F.count("*").alias("n"), F.max(F.col("key_number") <= rule.max_edits).alias("own"))
         .where("n > 1 AND own")
-        .select("key")
+        .drop("n")
     )
     return materialize(
-        keyed.join(broadcast_if_small(shared), "key", "left_semi")
+        look_up(keyed, shared, ["key"], spread_by="doc_id")
+        .where("own")
         .groupBy(*_DOCUMENT)
         .agg(F.collect_set("line_number").alias("line_numbers"))
     )
@@ -141,7 +141,8 @@ def _sharing_a_segment(lines: DataFrame, rule: LineRule) -> DataFrame:
 def _read_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     def numbered(lines: Column) -> Column:
         return F.transform(
-            "line_numbers", lambda n: F.struct(n.alias("line_number"), F.get(lines, n).alias("line"))
+            "line_numbers",
+            lambda n: F.struct(n.alias("line_number"), F.get(lines, n).alias("line")),
         )
 
     return (
@@ -160,53 +161,80 @@ def _read_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def _near_copies(lines: DataFrame, rule: LineRule) -> DataFrame:
     """The `place` of each of some distinct lines that is within the limit of an earlier one.
 
-    One partner settles a line. So the index is opened in growing random portions, and each portion
-    is probed only by the lines that are still unsettled. A large family of similar lines is settled
-    by the first small portions; only a line without a partner meets the whole index.
+    Every line is both an index entry and a probe. In a crowded bucket, a probe meets one share of
+    the entries, and one partner there settles it. The others go on without the bucket's segment:
+    two lines that match through it still match once both have lost it.
     """
-    own_keys = edit_distance.segment_keys(F.col("line"), F.col("length"), rule.max_edits)
-    index = lines.select(
-        F.col("place").alias("earlier"),
-        F.col("parities").alias("earlier_parities"),
-        F.explode(F.array(*own_keys)).alias("key"),
+    rests = lines.withColumnRenamed("line", "rest").select(
+        "*", F.lit(0).alias("bucket"), F.explode(F.lit([False, True])).alias("is_probe")
+    )
+    settled = []
+    while True:
+        segments = _segments(rests, rule)
+        large = materialize(_large_buckets(segments))
+        segments = look_up(segments, large, ["key"], spread_by="place")
+        settled.append(materialize(_verified(_candidates(segments, rule), lines, rule)))
+        if large.where("is_crowded").isEmpty():
+            return reduce(DataFrame.union, settled)
+        unsettled = rests.join(settled[-1].withColumn("is_probe", F.lit(True)), _ROLE, "left_anti")
+        rests = materialize(_cut_out(unsettled, segments.where("is_crowded")))
+
+
+def _segments(rests: DataFrame, rule: LineRule) -> DataFrame:
+    """One row for each `key` under which an entry is filed, or which a probe looks up."""
+
+    def listed(placements: list[Placement]) -> Column:
+        rows = ([F.lit(n).alias(name) for name, n in one._asdict().items()] for one in placements)
+        return F.array(*(F.struct(*row) for row in rows))
+
+    limit, length = rule.max_edits, F.col("length")
+    placements = F.when(F.col("is_probe"), listed(edit_distance.probe_placements(limit)))
+    placements = placements.otherwise(listed(edit_distance.own_placements(limit)))
+    segment = Placement(*map(F.col, Placement._fields)).segment(F.col("rest"), length, limit)
+    return rests.select("*", F.inline(placements)).select(
+        *_ROLE,
+        "bucket",
+        "parities",
+        F.xxhash64("bucket", segment.key).alias("key"),
+        segment.start.alias("start"),
+        segment.size.alias("size"),
+        (length - segment.size > limit).alias("is_divisible"),
     )
-    large = materialize(index.groupBy("key").count().where(F.col("count") > _FIRST_PARTNERS))
-    largest = large.agg(F.max("count")).first()[0] or 1
-    large = broadcast_if_small(large)
-
-    lot = F.pmod(F.xxhash64("earlier"), F.lit(_LOTS))
-    settled = lines.select("place").limit(0)
-    low, high = 0, _LOTS * _FIRST_PARTNERS // largest
-    while low < _LOTS:
-        unsettled = lines.join(broadcast_if_small(settled), "place", "left_anti") if low else lines
-        portion = index.where(lot.between(low, min(high, _LOTS) - 1))
-        pairs = _candidates(unsettled, portion, large, rule)
-        settled = settled.union(materialize(_verified(pairs, lines, rule)))
-        low, high = high, high * _PARTNER_GROWTH
-    return settled
-
-
-def _candidates(lines: DataFrame, index: DataFrame, large: DataFrame, rule: LineRule) -> DataFrame:
-    """Pairs of a line and an earlier one that pass the cheap filters.
-
-    A large bucket is spread over a square of cells: its probes pick a row and its segments a column.
+
+
+def _large_buckets(segments: DataFrame) -> DataFrame:
+    """The keys that need `n_shares` shares, and whether one `is_crowded` or `copies_probes`.
+
+    A bucket is crowded if it has many probes as well as many entries, and enough of those is left
+    to be segmented again. Any other is joined whole: its smaller side is copied to every share.
     """
-    widest = math.isqrt(shuffle_partitions(lines.sparkSession)) + 1
-    side = F.least(F.ceil(F.coalesce("count", F.lit(1)) / _LINES_PER_CELL), F.lit(widest))
-
-    def in_cells(df: DataFrame, place: str, picked: str, every: str) -> DataFrame:
-        return (
-            df.join(large, "key", "left")
-            .withColumn(picked, F.pmod(F.hash(place), side))
-            .withColumn(every, F.explode(F.sequence(F.lit(0), side - 1)))
-            .drop("count")
+    n_probes, n_entries = F.count_if("is_probe"), F.count_if(~F.col("is_probe"))
+    is_divisible = F.bool_and(F.col("is_probe") | F.col("is_divisible"))
+    is_crowded = (F.least(n_probes, n_entries) > _SHARE_LINES) & is_divisible
+    return (
+        segments.groupBy("key")
+        .agg(
+            F.ceil(F.greatest(n_probes, n_entries) / _SHARE_LINES).alias("n_shares"),
+            is_crowded.alias("is_crowded"),
+            F.when(~is_crowded, n_probes <= n_entries).alias("copies_probes"),
         )
+        .where("n_shares > 1")
+    )
+
 
-    keys = F.explode(F.array_distinct(_keys(rule, shorter_only=False))).alias("key")
-    probes = in_cells(lines.select("place", "parities", keys), "place", "row", "column")
+def _candidates(segments: DataFrame, rule: LineRule) -> DataFrame:
+    """Pairs of a line and an earlier one that meet in a share and pass the cheap filter."""
+    n_shares = F.coalesce("n_shares", F.lit(1))
+    shares = F.when(F.col("is_probe") == F.col("copies_probes"), F.sequence(F.lit(0), n_shares - 1))
+    shares = shares.otherwise(F.array(F.pmod(F.xxhash64("place", "key"), n_shares)))
+    dealt = segments.withColumn("share", F.explode(shares))
+    probes, entries = (
+        dealt.where(side).select("key", "share", "place", "parities")
+        for side in ("is_probe", "NOT is_probe")
+    )
     parities = F.col("parities"), F.col("earlier_parities")
     return (
-        probes.join(in_cells(index, "earlier", "column", "row"), ["key", "row", "column"])
+        probes.join(entries.toDF("key", "share", "earlier", "earlier_parities"), ["key", "share"])
         .where(edit_distance.may_be_within(*parities, rule.max_edits))
         .where(F.col("earlier") < F.col("place"))
         .select("place", "earlier")
@@ -214,6 +242,17 @@ def _candidates(lines: DataFrame, index: DataFrame, large: DataFrame, rule: Line
     )
 
 
+def _cut_out(rests: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each rest once without each of its given segments, in that segment's bucket."""
+    rest = F.overlay("rest", F.lit(""), "start", "size")
+    return (
+        rests.join(segments.drop("parities"), [*_ROLE, "bucket"])
+        .select(*_ROLE, "parities", F.col("key").alias("bucket"), rest.alias("rest"))
+        .distinct()
+        .withColumn("length", F.length("rest"))
+    )
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
     texts = lines.select("place", "line")
     distance = edit_distance.bounded_distance(F.col("line"), F.col("earlier_line"), rule.max_edits)

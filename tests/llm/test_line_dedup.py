@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.llm import edit_distance, line_dedup
+from cardsieve.llm.edit_distance import own_placements, probe_placements
 from cardsieve.llm.line_dedup import LineRule, remove_repeated_lines
 from cardsieve.runtime import small_table
 from tests.comparing import assert_rows
@@ -26,9 +27,10 @@ def test_the_distance_is_exact_and_no_filter_loses_a_close_pair(spark, limit):
         text = "".join(rng.choices(letters, k=rng.choice([0, 1, 3, 12, 12, 30, 70])))
         pairs.append((text, mistyped(rng, text, rng.randint(0, limit + 3), letters)))
     a, b = F.col("a"), F.col("b")
-    indexed = F.array(*edit_distance.segment_keys(a, F.length(a), limit))
-    line = (b, F.length(b), limit)
-    probed = F.array(*edit_distance.segment_keys(*line), *edit_distance.shifted_keys(*line, False))
+    indexed, probed = (
+        F.array(*(one.segment(text, F.length(text), limit).key for one in placements(limit)))
+        for text, placements in ((a, own_placements), (b, probe_placements))
+    )
     found = small_table(spark, [*pairs, (None, "")], "a string, b string").select(
         edit_distance.bounded_distance(a, b, limit),
         edit_distance.may_be_within(*map(edit_distance.bigram_parities, (a, b)), limit),
@@ -58,15 +60,25 @@ def test_the_lines_that_go_are_those_of_a_search_through_all_pairs(spark, rule):
     assert_rows(remove_repeated_lines(documents(spark, rows), rule), expected)
 
 
-def test_a_template_on_most_lines_is_settled_in_portions_and_cells(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_FIRST_PARTNERS", 4)
-    monkeypatch.setattr(line_dedup, "_LINES_PER_CELL", 100)
+def test_the_lines_of_a_template_are_joined_exactly_without_meeting_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SHARE_LINES", 24)
     rng = random.Random(3)
     visitors = (rng.randrange(10 ** rng.choice([3, 9])) for _ in range(700))
-    rows = [(n, f"Welcome to our site, dear visitor number {k}") for n, k in enumerate(visitors)]
+    lines = [f"Welcome to our site, dear visitor number {k}" for k in visitors]
+    # These differ from one line only, and only in the part that no other line has.
+    lines += [line[:-9] + mistyped(rng, line[-9:], 2, "0123") for line in lines[:200]]
+    rows = list(enumerate(lines))
     assert_rows(remove_repeated_lines(documents(spark, rows)), plain.without_repeated_lines(rows))
 
 
+def test_lines_that_differ_in_too_little_to_segment_are_joined_whole(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SHARE_LINES", 2)
+    rng = random.Random(4)
+    rows = [(n, "".join(rng.choices("abcdefgh", k=rng.randint(3, 4)))) for n in range(250)]
+    found = remove_repeated_lines(documents(spark, rows), LineRule(max_edits=1, min_chars=3))
+    assert_rows(found, plain.without_repeated_lines(rows, max_edits=1, min_chars=3))
+
+
 def test_repeated_rows_missing_ids_and_other_columns(spark):
     rows = [(1, "a\nb\na"), (1, "a\nb\na"), (2, "b\nc"), (2, "d\ne"), (None, "a"), (3, None)]
     cleaned = remove_repeated_lines(with_clashing_columns(documents(spark, rows)))
