@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.once import let
 from cardsieve.llm.arrays import GOLDEN, offsets_of, sorted_set
-from cardsieve.llm.tasks import supply_library
+from cardsieve.llm.tasks import prepare_tasks
 
 FINGERPRINT_SIZE = 128
 
@@ -38,7 +38,7 @@ def with_fingerprint(
     Equal texts get equal fingerprints, and a null or empty text gets the empty one. All rows and
     columns stay as they are, except that a column called `name` is replaced.
     """
-    supply_library(df.sparkSession)
+    prepare_tasks(df.sparkSession)
 
     @F.arrow_udf("array<int>")
     def fingerprint(texts: pa.Array) -> pa.Array:

@@ -17,6 +17,8 @@ from cardsieve.runtime import lasting_folder
 from cardsieve.sources.folders import Folder
 
 _ARCHIVE = "cardsieve-tasks.zip"
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supply_lock = threading.Lock()
@@ -28,7 +30,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """`mapInArrow` for a function that needs this library on the executors."""
-    supply_library(df.sparkSession)
+    prepare_tasks(df.sparkSession)
     return df.mapInArrow(work, schema)
 
 
@@ -42,8 +44,18 @@ def map_texts(
     return map_batches(df, lambda batches: map(work, text_slices(batches, slice_bytes)), schema)
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Make the library importable in tasks, whether or not the executors have it installed."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make the library importable in tasks, and keep the batches that they are sent small.
+
+    A batch is held several times over outside the heap, and with texts it soon reaches Spark's
+    default of 64 MB. So the session gets a lower limit, unless it has set one of its own.
+    """
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, _BATCH_BYTES)
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     context = spark.sparkContext
     with _supply_lock:
         if context in _supplied:

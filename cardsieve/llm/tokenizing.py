@@ -4,14 +4,17 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cardsieve.llm.arrays import pack, unpack
+from cardsieve.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 END_ID = 0
@@ -60,7 +63,7 @@ class Encoder:
         self._tokenizer = tokenizer
         self._by_word = _encodes_word_by_word(json.loads(tokenizer.to_str()))
         self._model = tokenizer.model
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = _WordMemory()
         self.id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,20 +75,13 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).dictionary_encode()
-        encoded = self._encode_distinct(words.dictionary).take(words.indices)
+        encoded = self._memory.ids_of(words.dictionary, self._id_bytes).take(words.indices)
         ids, word_offsets = unpack(encoded, self.id_type)
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)]
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, word in zip(new, words[new]):
-            encoded[place] = array(self.id_type.char, self._tokenize(word)).tobytes()
-            if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_BYTES:
-                self._remembered[word] = encoded[place]
-        return pa.array(encoded, pa.large_binary())
+    def _id_bytes(self, word: bytes) -> bytes:
+        return array(self.id_type.char, self._tokenize(word)).tobytes()
 
     def _tokenize(self, word: bytes) -> list[int]:
         text = word.decode(errors="replace")
@@ -95,6 +91,38 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+class _WordMemory:
+    """The ids of the first short words that a worker meets.
+
+    A worker lives on into other jobs, so they are kept in flat arrays, in a fifth of the room that
+    a `dict` would take. `_hashes` is ascending, and `_rows` leads from there to a word and its ids.
+    """
+
+    def __init__(self):
+        self._words, self._ids = pa.array([b""]), pa.array([b""], pa.large_binary())
+        self._hashes, self._rows = ~np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[bytes], bytes]) -> pa.Array:
+        """`encode` of each of some distinct words, which is called only for the unknown ones."""
+        hashes = Words.spelt(words).hashes()
+        rows = self._rows[np.searchsorted(self._hashes, hashes)]
+        is_new = pc.not_equal(self._words.take(rows), words)
+        new_words = words.filter(is_new)
+        new_ids = pa.array(list(map(encode, new_words.to_pylist())), self._ids.type)
+        if len(self._words) < _REMEMBERED_WORDS:
+            self._remember(new_words, new_ids, hashes[np.array(is_new)])
+        return pc.replace_with_mask(self._ids.take(rows), is_new, new_ids)
+
+    def _remember(self, words: pa.Array, ids: pa.Array, hashes: np.ndarray) -> None:
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED_BYTES)
+        short = short[np.argsort(hashes[short])]
+        places = np.searchsorted(self._hashes, hashes[short])
+        self._hashes = np.insert(self._hashes, places, hashes[short])
+        self._rows = np.insert(self._rows, places, len(self._words) + np.arange(len(short)))
+        self._words = pa.concat_arrays([self._words, words.take(short)])
+        self._ids = pa.concat_arrays([self._ids, ids.take(short)])
+
+
 def _encodes_word_by_word(config: dict) -> bool:
     splitter = config["pre_tokenizer"] or {}
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardsieve.llm import chain
 from cardsieve.llm.arrays import pack, text_slices, unpack
 from cardsieve.llm.documents import ids_and_texts, lot_of, thinned
-from cardsieve.llm.tasks import map_texts, supply_library
+from cardsieve.llm.tasks import map_texts, prepare_tasks
 from cardsieve.runtime import materialize, scratch_scope
 
 MAX_TRAINING_DOCS = 20_000
@@ -85,7 +85,7 @@ class ToxicityModel:
     def _verdict(self, docs: DataFrame, harmful: Sequence[str] | None, threshold: float) -> Column:
         names = [f"p_{name}" for name in self.categories]
         deciding = [self.categories.index(name) for name in harmful or self.categories]
-        supply_library(docs.sparkSession)
+        prepare_tasks(docs.sparkSession)
 
         @F.arrow_udf(", ".join([*(f"`{name}` double" for name in names), "is_toxic boolean"]))
         def verdict(texts: pa.Array) -> pa.Array:

@@ -47,6 +47,13 @@ class Words:
         starts = edges[::2].copy()
         return cls(data, starts, edges[1::2] - starts, np.searchsorted(starts, text_offsets))
 
+    @classmethod
+    def spelt(cls, spellings: pa.Array) -> Self:
+        """The values of a binary column, as they are, as the words of one text."""
+        data, offsets = unpack(spellings)
+        one_text = np.array([0, len(spellings)])
+        return cls(np.pad(data, (0, 8)), offsets[:-1], np.diff(offsets), one_text)
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""

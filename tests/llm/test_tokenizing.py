@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cardsieve.llm.tokenizing import Encoder, default_tokenizer_file
+from cardsieve.llm.words import Words
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS
 
@@ -29,6 +31,13 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, texts):
     assert encoded(encoder, texts) == list(map(plain.token_ids, texts))
 
 
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(Words, "hashes", lambda words: words.lengths.astype(np.uint64))
+    encoder, texts = Encoder(plain.tokenizer()), ["one two six", "six ten two", *ODD_TEXTS]
+    for _ in range(2):
+        assert encoded(encoder, texts) == list(map(plain.token_ids, texts))
+
+
 def test_another_kind_of_tokenizer_is_given_whole_texts():
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     expected = [[*other.encode(text or "", add_special_tokens=False).ids, 0] for text in ODD_TEXTS]
