@@ -162,7 +162,7 @@ def _model(spark: SparkSession, args: Args) -> Store:
 
 
 def _explain(spark: SparkSession, args: Args) -> None:
-    """Save each feature's contribution to the score of every row in a Parquet table of deliveries."""
+    """Save each feature's contribution to each row's score, for a Parquet table of deliveries."""
     incoming = distinct_deliveries(spark.read.parquet(args.feed))
     models.explain_incoming(incoming, _model(spark, args), Store(spark, args.store))
 
@@ -290,7 +290,7 @@ def _parser() -> argparse.ArgumentParser:
     running = command("run", _run, "archives", "workspace")
     running.add_argument("--until", choices=stages.STAGES, default=stages.STAGES[-1])
     publishing = command("publish", _publish, "workspace", "store")
-    publishing.add_argument("--embed", action="store_true", help="add merchant and category vectors")
+    publishing.add_argument("--embed", action="store_true", help="embed merchant and category")
     for sub in (featuring, running):
         sub.add_argument("--periods", choices=_PERIODS, help="'true' also adds the hour of the day")
     for sub in (training, running, publishing):

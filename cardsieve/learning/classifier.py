@@ -32,7 +32,7 @@ _ROUNDING_NOISE = 1e-12
 
 # Each level of each tree is a Spark job, whose overhead grows with its tasks as its work per task
 # shrinks. The best count so grows with the root of the rows, until a task's cached rows would
-# outgrow its share of memory. It must not depend on the cluster: MLlib draws its bin edges per task.
+# outgrow its share of memory. It must not depend on the cluster: MLlib draws bin edges per task.
 _ROWS_WORTH_A_TASK = 4_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
@@ -88,7 +88,8 @@ def training_set(features: DataFrame, names: Sequence[str], n_rows: int | None =
     """
     rows = labelled(features)
     n_rows = rows.count() if n_rows is None else n_rows
-    n_tasks = max(1, math.isqrt(n_rows // _ROWS_WORTH_A_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    fastest = math.isqrt(n_rows // _ROWS_WORTH_A_TASK)
+    n_tasks = max(1, fastest, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
     even = rows.repartition(n_tasks, TXN_ID).sortWithinPartitions(TXN_ID)
     return checkpoint(even.select(label_number(), feature_vector(rows, names).alias("features")))
 

@@ -41,8 +41,8 @@ def feature_correlations(features: DataFrame) -> DataFrame:
 
     n, pair = F.col("n_a"), Window.partitionBy("a", "b")
     shifts = {
-        f"shift_{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair)
-        for side in "ab"
+        f"shift_{side}": mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair)
+        for side, mean in (("a", F.col("mean_a")), ("b", F.col("mean_b")))
     }
     spread_a, spread_b = (
         F.when(
@@ -52,7 +52,8 @@ def feature_correlations(features: DataFrame) -> DataFrame:
         for side in "ab"
     )
     products = F.sum(F.col("products_a") + n * F.col("shift_a") * F.col("shift_b"))
-    correlation = F.round(finite(F.try_divide(products, finite(spread_a * spread_b))), DECIMALS) + 0.0
+    exact = finite(F.try_divide(products, finite(spread_a * spread_b)))
+    correlation = F.round(exact, DECIMALS) + 0.0
     found = (
         partial.withColumns(shifts)
         .groupBy("a", "b")

@@ -19,23 +19,23 @@ from cardsieve.sources.store import Version
 def explain_scores(df: DataFrame, saved: Version, name: str = DEFAULT_NAME) -> DataFrame:
     """Score and explain each row that has no malformed time or date, without a shuffle.
 
-    Returns `txn_id`, `fraud_probability`, the `base_log_odds` of all rows, the `contributions` to the
-    log-odds in the order of the model's features, and the `top_feature` with the highest of them:
-    the first of equals, and null if none is positive.
+    Returns `txn_id`, `fraud_probability`, the `base_log_odds` of all rows, the `contributions` to
+    the log-odds in the order of the model's features, and the `top_feature` with the highest of
+    them: the first of equals, and null if none is positive.
     """
     model = FraudModel.of_version(saved, name)
     names, trees = model.classifier.feature_names, model.classifier.trees
     scored = predict(model.classifier, model.features(df))
     base, contributions = 0.0, F.array_repeat(F.lit(0.0), len(names))
     if trees is not None:
-        nodes = _saved_nodes(saved.spark, saved.folder(name))
-        base, contributions = _credits(nodes, trees.treeWeights, feature_array(scored, names), len(names))
+        nodes, values = _saved_nodes(saved.spark, saved.folder(name)), feature_array(scored, names)
+        base, contributions = _credits(nodes, trees.treeWeights, values, len(names))
 
     highest = F.array_max("contributions")
     top = F.lit(list(names))[F.array_position("contributions", highest).cast("int") - 1]
-    return scored.select(
-        TXN_ID, PROBABILITY, F.lit(base).alias("base_log_odds"), contributions.alias("contributions")
-    ).withColumn("top_feature", F.when(highest > 0, top))
+    parts = F.lit(base).alias("base_log_odds"), contributions.alias("contributions")
+    explained = scored.select(TXN_ID, PROBABILITY, *parts)
+    return explained.withColumn("top_feature", F.when(highest > 0, top))
 
 
 def _saved_nodes(spark: SparkSession, folder: str) -> pa.Table:

@@ -109,7 +109,7 @@ class FraudModel:
 def _encode_with_texts(
     encoding: FeatureEncoding, df: DataFrame, also_keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The feature table with copies of the `EMBEDDED` columns, whatever the encoding does to them."""
+    """The feature table with copies of the `EMBEDDED` columns, which the encoding leaves alone."""
     copies = {name: F.col(column) for name, column in EMBEDDED.items()}
     return encoding.transform(df.withColumns(copies), (*copies, *also_keep))
 

@@ -34,14 +34,16 @@ def account_history_features(df: DataFrame) -> DataFrame:
 
     A row without an account or a time gets nulls, and is in no history.
     """
-    rows = materialize(df.select(TXN_ID, ACCOUNT, MERCHANT, AMOUNT, transaction_second(df).alias(SECOND)))
+    second = transaction_second(df).alias(SECOND)
+    rows = materialize(df.select(TXN_ID, ACCOUNT, MERCHANT, AMOUNT, second))
     is_placed = F.col(ACCOUNT).isNotNull() & F.col(SECOND).isNotNull()
     described = _by_account(materialize(_by_merchant(rows.where(is_placed))))
     return described.unionByName(rows.where(~is_placed).select(TXN_ID), allowMissingColumns=True)
 
 
 def _events(times: dict[int, Column]) -> Column:
-    return F.array(*(F.struct(at.alias("at"), F.lit(kind).alias("event")) for kind, at in times.items()))
+    events = (F.struct(at.alias("at"), F.lit(kind).alias("event")) for kind, at in times.items())
+    return F.array(*events)
 
 
 def _is(kind: int) -> Column:
@@ -64,7 +66,7 @@ def _by_account(rows: DataFrame) -> DataFrame:
     second, has_merchant = F.col(SECOND), F.col(MERCHANT).isNotNull()
     changes = {
         _ENTERS: second + 1,
-        # A merchant counts once: a visit stands for it only after the visit before has left the day.
+        # A merchant counts once: a visit stands for it only after the one before has left the day.
         _SHOWS_MERCHANT: F.greatest(second, F.col("last_visit") + DAY_S) + 1,
         _LEAVES_HOUR: second + HOUR_S + 1,
         _LEAVES_DAY: second + DAY_S + 1,

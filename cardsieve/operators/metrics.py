@@ -167,7 +167,8 @@ def with_curve_point(df: DataFrame, label: str = LABEL, score: str = RISK_SCORE)
     threshold that `best_threshold` picks.
     """
     measures = ("n_flagged", "tp", "precision", "recall", "fpr", "f1")
-    points = checkpoint(_thresholds(df, label, score).select(F.col("threshold").alias(score), *measures))
+    thresholds = _thresholds(df, label, score)
+    points = checkpoint(thresholds.select(F.col("threshold").alias(score), *measures))
     best = points.where("tp > 0").agg(F.max_by(score, F.struct("f1", score))).first()[0]
     is_best = F.coalesce(F.col(score) == F.lit(best), F.lit(False))
     return look_up(df, points, [score], TXN_ID).withColumn("is_best", is_best)

@@ -56,11 +56,13 @@ def approx_column_cardinality(df: DataFrame, max_levels: int = MAX_ONE_HOT_LEVEL
     return small_table(df.sparkSession, rows, schema)
 
 
-def quantile_table(df: DataFrame, values: Mapping[str, Column], bins: int, accuracy: int) -> DataFrame:
+def quantile_table(
+    df: DataFrame, values: Mapping[str, Column], bins: int, accuracy: int
+) -> DataFrame:
     """For each named expression, the `bins - 1` values that cut its `n` values into equal shares.
 
     Each `cut_value` occurs in the data, at a rank within `n / accuracy` of the ideal one. Half of
-    that is the error of a group's sketch, and half comes from summing it up as evenly spaced points.
+    that is the error of a group's sketch, and half comes from reducing it to evenly spaced points.
     """
     middles = " ".join(str((point + 0.5) / accuracy) for point in range(accuracy))
     shares = F.split(F.lit(middles), " ").cast("array<double>")
@@ -94,7 +96,8 @@ def quantile_table(df: DataFrame, values: Mapping[str, Column], bins: int, accur
 
 def quantile_cuts(df: DataFrame, value: Column, bins: int, accuracy: int) -> list:
     """The ascending cuts of `quantile_table` for one expression; none if it has no values."""
-    return sorted(row.cut_value for row in quantile_table(df, {"": value}, bins, accuracy).collect())
+    cuts = quantile_table(df, {"": value}, bins, accuracy).collect()
+    return sorted(row.cut_value for row in cuts)
 
 
 def approx_numeric_quantiles(

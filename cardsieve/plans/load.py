@@ -54,7 +54,7 @@ def _fill_cache(cache: Store, archive_folder: str, infer_schema: bool) -> None:
 
 
 def number_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ordered `Archives.records` into the accepted, with a `txn_id` from 1, and the rejected."""
+    """Split ordered `Archives.records` into the accepted, numbered from 1, and the rejected."""
     if TXN_ID in parsed.columns:
         raise ValueError("The records have a txn_id of their own; import them as a table instead.")
     origin, is_rejected = (ARCHIVE_ID, LINE_NUMBER), F.col(REASON).isNotNull()

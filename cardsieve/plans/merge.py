@@ -66,7 +66,8 @@ class Layout:
         return cls(min(days, _LONGEST_PERIOD_DAYS), ids)
 
     def period(self, second: Column) -> Column:
-        return F.coalesce(time_slice(second, self.days_per_period * SECONDS_PER_DAY), F.lit(_NO_PERIOD))
+        width_s = self.days_per_period * SECONDS_PER_DAY
+        return F.coalesce(time_slice(second, width_s), F.lit(_NO_PERIOD))
 
     def with_period(self, df: DataFrame) -> DataFrame:
         return df.withColumn(_PERIOD, self.period(transaction_second(df)))
@@ -162,7 +163,8 @@ def _current(copies: DataFrame, version: Version, periods: set[str]) -> DataFram
     # A struct lets the missing receipts of loaded rows match each other.
     copy = F.struct(TXN_ID, RECEIVED_AT).alias("copy")
     verdicts = version.read(VERDICTS, periods).groupBy(copy)
-    latest = checkpoint(verdicts.agg(F.max_by(OUTCOME, "version").alias("verdict")).select("copy.*", "verdict"))
+    verdict = F.max_by(OUTCOME, "version").alias("verdict")
+    latest = checkpoint(verdicts.agg(verdict).select("copy.*", "verdict"))
     return (
         copies.select("*", copy)
         .join(broadcast_if_small(latest).select(copy, "verdict"), "copy", "left")
@@ -190,7 +192,8 @@ def _apply(incoming: DataFrame, update: Update) -> None:
     judged_by = list(dict.fromkeys([*_COPY, *rule.keys, TIME, TYPE]))
     added = _layout(update).with_period(to_clean_layout(arrived))
     outdated = broadcast_if_small(incoming.where("stored IS NOT NULL").select("stored.*"))
-    replaced = update.read(ROWS, labels_of(outdated, F.col(_PERIOD))).join(outdated, TXN_ID, "left_semi")
+    in_their_periods = update.read(ROWS, labels_of(outdated, F.col(_PERIOD)))
+    replaced = in_their_periods.join(outdated, TXN_ID, "left_semi")
 
     changed = added.select(judged_by).union(replaced.select(judged_by))
     neighbours = _neighbours(changed, update, rule).join(outdated, TXN_ID, "left_anti")
@@ -208,14 +211,15 @@ def _apply(incoming: DataFrame, update: Update) -> None:
     _append(update, arrived, update.read(ROWS, ()).unionByName(judged, allowMissingColumns=True))
     revisions = verdicts.where("old_outcome IS NOT NULL").select(*_COPY, OUTCOME)
     revisions = revisions.union(outdated.select(*_COPY, F.lit(_REPLACED)))
-    update.append_parts(VERDICTS, revisions.withColumn("version", F.lit(update.number)), F.col(_PERIOD))
+    revisions = revisions.withColumn("version", F.lit(update.number))
+    update.append_parts(VERDICTS, revisions, F.col(_PERIOD))
 
 
 def _neighbours(changed: DataFrame, version: Version, rule: SwipeRule) -> DataFrame:
     """The stored rows whose outcome is `in_doubt` when rows come or go, and those they follow.
 
-    Time is cut into cells as long as the multi-swipe limit. A row can only change rows of its key in
-    its own cell and the next, and judging those needs the cell before as well.
+    Time is cut into cells as long as the multi-swipe limit. A row can only change rows of its key
+    in its own cell and the next, and judging those needs the cell before as well.
     """
     width_s, layout = max(rule.max_gap_s, 1), _layout(version)
     cell = time_slice(transaction_second(changed), width_s)

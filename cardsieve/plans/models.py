@@ -51,7 +51,7 @@ def score_incoming(incoming: DataFrame, models: Store, output: Store) -> None:
 
 
 def explain_incoming(incoming: DataFrame, models: Store, output: Store) -> None:
-    """Save the saved model's `explanations` and a `quarantine`. The notes name the features in order."""
+    """Explain the saved model's scores. Saves `explanations`, `quarantine` and feature names."""
     saved = models.latest()
     with output.update() as update:
         update.replace(EXPLANATIONS, explain_scores(incoming, saved))

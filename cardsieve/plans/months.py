@@ -55,7 +55,9 @@ def _needed_for(loaded: DataFrame, month: str, max_gap_s: int) -> Column:
     return time.between(*bounds)
 
 
-def rebuild_month(loaded: DataFrame, store: Store, month: str, rule: SwipeRule | None = None) -> None:
+def rebuild_month(
+    loaded: DataFrame, store: Store, month: str, rule: SwipeRule | None = None
+) -> None:
     """Replace one month (`yyyy-MM` or `unknown`) by what a full cleaning would give for it.
 
     The rule is the table's. A malformed time lies in no month, so the quarantine is renewed whole.
@@ -63,7 +65,8 @@ def rebuild_month(loaded: DataFrame, store: Store, month: str, rule: SwipeRule |
     with store.update() as update:
         update.require(TRANSACTIONS)
         rule = settled_rule(update, rule)
-        rows = _with_month(deduplicate(loaded.where(_needed_for(loaded, month, rule.max_gap_s)), rule))
+        needed = loaded.where(_needed_for(loaded, month, rule.max_gap_s))
+        rows = _with_month(deduplicate(needed, rule))
         update.replace_parts(TRANSACTIONS, rows.where(F.col(MONTH) == month), MONTH, only=[month])
         update.replace(QUARANTINE, malformed_rows(loaded, TIME_FORMATS))
 

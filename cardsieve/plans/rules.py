@@ -19,8 +19,9 @@ def saved_rule(version: Version) -> SwipeRule:
 
 
 def settled_rule(version: Version, wanted: SwipeRule | None) -> SwipeRule:
-    """The rule for a job that changes only part of a table. Raises if another than the saved is wanted."""
+    """The rule for a job that changes only part of a table. It must be the saved one, if any."""
     rule = wanted or saved_rule(version)
     if _RULE in version.notes and rule != saved_rule(version):
-        raise ValueError(f"{version.root.path()} was cleaned by {saved_rule(version)}, not by {rule}.")
+        folder = version.root.path()
+        raise ValueError(f"{folder} was cleaned by {saved_rule(version)}, not by {rule}.")
     return rule

@@ -42,7 +42,7 @@ def run_training(workspace: Workspace, boosting: Boosting | None = None) -> None
 
 
 def saved_boosting(version: Version) -> Boosting:
-    """The settings that the training stage last ran with; the standard ones before its first run."""
+    """The settings that the training stage last ran with, or else the standard ones."""
     return Boosting(**version.notes[_BOOSTING]) if _BOOSTING in version.notes else STANDARD
 
 

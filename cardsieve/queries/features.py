@@ -175,7 +175,7 @@ SELECT txn_id, {_TRUE_POINTS} FROM ({sql.timed("card_txns")})
 def rebuild_with_new_settings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rerun the stages with a two-minute limit, then with true periods; rebuild only what changes."""
+    """Rerun the stages with a two-minute limit, then true periods; rebuild only what changes."""
     workspace = Workspace(spark, output_folder(spark, out_dir))
     load = partial(import_table, transactions=card_txns(spark, data_dir))
     changes = ({}, {"rule": SwipeRule(max_gap_s=120)}, {"periods": TRUE_PERIODS})
@@ -198,7 +198,7 @@ FROM rows LEFT JOIN marks USING (txn_id)
 
 
 def account_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each clean transaction by what its account did before, and never by what came after."""
+    """Describe each clean transaction by what its account did before, never by what came after."""
     return history.account_history_features(deduplicate(card_txns(spark, data_dir)))
 
 

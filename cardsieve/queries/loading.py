@@ -66,7 +66,9 @@ def archives_to_model_report(
     return model_report(workspace)
 
 
-def report_saved_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_saved_stages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load and clean the archives, then give each saved table's shape and its two histograms."""
     folder = output_folder(spark, out_dir)
     with scratch_scope(spark):
@@ -95,7 +97,13 @@ def ingest_new_archives(
             landed.root.rename(draft, name)
         ingest.ingest_archives(landed.root.path("inbox"), store)
     return ingest.loaded_with_verdicts(store.latest()).select(
-        TXN_ID, number_of_path(number).alias("archive_id"), ACCOUNT, TIME, AMOUNT, MERCHANT, "is_clean"
+        TXN_ID,
+        number_of_path(number).alias("archive_id"),
+        ACCOUNT,
+        TIME,
+        AMOUNT,
+        MERCHANT,
+        "is_clean",
     )
 
 

@@ -54,17 +54,19 @@ class Archives:
         whole_archive_bytes: int = WHOLE_ARCHIVE_BYTES,
         handled: DataFrame | None = None,
     ) -> Self:
-        """The `.zip` files in and below a folder, with their paths as ids, but for those `handled`."""
+        """The `.zip` files in and below a folder but for those `handled`. Paths are the ids."""
         files = small_file_reader(spark).load(
             folder, "binaryFile", pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True
         )
-        # Spark lists files of no bytes but does not scan them. They are failed uploads, to be reported.
-        empty = listed_files(files).join(files.select("path"), "path", "left_anti").hint("rebalance")
+        # Spark lists files of no bytes but does not scan them. They are failed uploads to report.
+        scanned = files.select("path")
+        empty = listed_files(files).join(scanned, "path", "left_anti").hint("rebalance")
         if handled is not None:
             # This filter is applied to the list of files, so that older ones are not even opened.
             modified = F.unix_micros("_metadata.file_modification_time")
             listing = files.select(F.col("path").alias(ARCHIVE_ID), modified.alias("modified"))
-            oldest = listing.join(handled, ARCHIVE_ID, "left_anti").agg(F.min("modified")).first()[0]
+            new = listing.join(handled, ARCHIVE_ID, "left_anti")
+            oldest = new.agg(F.min("modified")).first()[0]
             files = files.where(modified >= F.lit(oldest))
 
         is_large = F.col("length") > whole_archive_bytes
@@ -106,7 +108,7 @@ class Archives:
         """One row of `records.type_records` per non-blank line and per unreadable archive.
 
         `types=None` infers the types first. With `in_order`, the result is partitioned into even
-        ranges of (`archive_id`, `line_number`). Both read the lines twice, so those are saved first.
+        ranges of (`archive_id`, `line_number`). Both read the lines twice, and so save them first.
         """
         lines = self.lines().where((F.col(LINE_NUMBER) > 0) | F.col(REASON).isNotNull())
         lines = lines.drop("n_files")

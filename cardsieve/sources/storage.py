@@ -22,7 +22,7 @@ STORAGE_ROOT = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?/"
 
 
 def arrow_storage(spark: SparkSession, folder: str) -> fs.FileSystem | None:
-    """The storage of an existing folder under the session's settings; None if PyArrow cannot see it.
+    """An existing folder's storage under the session's settings; None if PyArrow cannot see it.
 
     It takes the paths that `within_storage` gives, and can be sent to tasks.
     """

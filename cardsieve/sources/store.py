@@ -227,7 +227,7 @@ class Store:
             update.replace(table, update.read(table))
 
     def unused_folders(self) -> list[str]:
-        """The tables' folders that the last version does not need: replaced or half-written ones."""
+        """The folders that the last version does not need: replaced or half-written ones."""
         tables = self.latest().tables
         parts = (folder for entry in tables.values() for folder in entry["parts"].values())
         used = {"/".join(folder.split("/")[:2]) for folder in parts}

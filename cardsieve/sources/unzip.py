@@ -130,7 +130,8 @@ def archive_lines(content: bytes | None, room: int = _HELD_CHARACTERS) -> Iterat
     file, everything = io.BytesIO(content), slice(None)
     n_lines, verdict, held = _check(file, everything, room)
     yield 0, None, *verdict
-    yield from _numbered(held if len(held) == n_lines else _lines(zipfile.ZipFile(file), everything), 0)
+    lines = held if len(held) == n_lines else _lines(zipfile.ZipFile(file), everything)
+    yield from _numbered(lines, 0)
 
 
 def entry_runs(storage: FileSystem, path: str, run_bytes: int) -> Iterator[tuple]:
@@ -159,7 +160,9 @@ def checked_run(storage: FileSystem, path: str, first: int, end: int) -> Iterato
     yield first, end, n_lines, *verdict
 
 
-def run_lines(storage: FileSystem, path: str, first: int, end: int, lines_before: int) -> Iterator[tuple]:
+def run_lines(
+    storage: FileSystem, path: str, first: int, end: int, lines_before: int
+) -> Iterator[tuple]:
     """`LINE_COLUMNS` of a run that `checked_run` found sound."""
     with _open(storage, path) as file:
         yield from _numbered(_lines(zipfile.ZipFile(file), slice(first, end)), lines_before)

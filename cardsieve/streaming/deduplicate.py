@@ -59,11 +59,13 @@ def _apply(batch: DataFrame, update: Update, rule: SwipeRule) -> None:
     save_rule(update, rule)
     batch = first_deliveries(batch, update)
     horizon, last_second = batch.agg(next_horizon(update), F.max(transaction_second(batch))).first()
-    reason = F.coalesce(lateness(batch, update), F.when(is_malformed(batch, TIME_FORMATS), MALFORMED_TIME))
+    malformed = F.when(is_malformed(batch, TIME_FORMATS), MALFORMED_TIME)
+    reason = F.coalesce(lateness(batch, update), malformed)
     refused = batch.withColumn("reason", reason).where(reason.isNotNull())
     # A row that can match no other has no `clock_second`, and need not wait.
     timely = to_clean_layout(batch.where(reason.isNull()))
-    timely = timely.withColumn(SECOND, F.when(has_key(timely, rule.keys), transaction_second(timely)))
+    second = F.when(has_key(timely, rule.keys), transaction_second(timely))
+    timely = timely.withColumn(SECOND, second)
 
     pool = timely.withColumn("is_open", F.lit(True))
     if WAITING in update.tables:

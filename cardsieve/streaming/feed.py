@@ -51,7 +51,7 @@ def first_deliveries(batch: DataFrame, update: Update) -> DataFrame:
 
 
 def lateness(df: DataFrame, version: Version) -> Column:
-    """`late` if `is_late`, or else `delayed` for a time that the horizon has passed, or else null."""
+    """`late` if `is_late`, `delayed` for a time that the horizon has passed, or else null."""
     is_settled = transaction_second(df) < version.notes.get(HORIZON, 0)
     return F.when(is_late(df), LATE).when(is_settled, DELAYED)
 

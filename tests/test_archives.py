@@ -201,7 +201,9 @@ def test_a_byte_order_mark_is_ignored_in_plain_and_zipped_files_alike(spark, tmp
         assert_rows(records.select("a", "b", "reason"), [(1, None, None), (None, 2, None)])
 
 
-def test_only_new_archives_are_ingested_and_a_stop_loses_none(spark, tmp_path, unpacked, monkeypatch):
+def test_only_new_archives_are_ingested_and_a_stop_loses_none(
+    spark, tmp_path, unpacked, monkeypatch
+):
     def export(*rows: dict) -> bytes:
         return zipped(("rows", "\n".join(map(json.dumps, rows)).encode()))
 
