@@ -71,8 +71,9 @@ def _apply(batch: DataFrame, update: Update, rule: SwipeRule) -> None:
     if WAITING in update.tables:
         pool = _waiting(update).unionByName(pool)
     update.append(QUARANTINE, refused)
-    update.append(WAITING, timely.where(F.col(SECOND) >= horizon - rule.max_gap_s))
-    update.notes.setdefault(_LAST_SECONDS, {})[str(update.number)] = last_second or 0
+    part = str(update.number)
+    update.append(WAITING, timely.where(F.col(SECOND) >= horizon - rule.max_gap_s), label=part)
+    update.notes.setdefault(_LAST_SECONDS, {})[part] = last_second or 0
     _settle(update, pool, horizon, refused.select(TXN_ID, "reason", F.lit(None).cast("bigint")))
 
 
