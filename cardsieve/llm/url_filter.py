@@ -34,6 +34,8 @@ SPAM_WORDS = tuple("adult bets betting casino jackpot pills poker porn spam viag
 
 # The pages' worth of belief that a prior may carry, and what it carries if nothing can be measured.
 _MIN_STRENGTH, _MAX_STRENGTH, _UNMEASURED_STRENGTH = 1.0, 1000.0, 2.0
+# The most pages' worth of belief that one relative adds to a prior.
+_PAGES_PER_RELATIVE = 2
 _LEVELS = ("suffix", "domain", "site")
 
 
@@ -136,13 +138,18 @@ def site_reputations(outcomes: DataFrame, policy: Policy = Policy()) -> DataFram
     for parent, name in zip(("corpus", *_LEVELS), _LEVELS):
         parents = level.toDF(parent, "all_n", "all_bad", "all_prior_bad", "all_strength")
         counted = sites.groupBy(parent, name).agg(*totals)
-        members = materialize(look_up(counted, materialize(parents), [parent], spread_by=name))
+        families = counted.groupBy(parent).agg(F.count_if(n > 0).alias("n_labelled"))
+        parents = materialize(parents.join(families, parent))
+        members = materialize(look_up(counted, parents, [parent], spread_by=name))
         # A member's own pages are left out of its prior, so that they do not count twice. The prior
-        # is no surer than its members are alike, nor than the other pages are many.
+        # is no surer than its members are alike, nor than its labelled relatives are many, so one
+        # large bad domain cannot condemn a whole suffix.
         others = F.col("all_n") - n + F.col("all_strength")
         mean = (F.col("all_bad") - bad + F.col("all_prior_bad")) / others
         likeness = _strength(members)
-        strength = likeness * others / (likeness + others + 1)
+        n_relatives = F.col("n_labelled") - (n > 0).cast("int")
+        evidence = F.least(others, _PAGES_PER_RELATIVE * n_relatives + F.col("all_strength"))
+        strength = likeness * evidence / (likeness + evidence + 1)
         prior = (mean * strength).alias("prior_bad"), strength.alias("strength")
         level = members.select(name, n, bad, *prior)
 
