@@ -79,6 +79,16 @@ def test_lines_that_differ_in_too_little_to_segment_are_joined_whole(spark, monk
     assert_rows(found, plain.without_repeated_lines(rows, max_edits=1, min_chars=3))
 
 
+@pytest.mark.usefixtures("nothing_is_broadcast")
+def test_a_line_in_every_document_is_cut_exactly_by_shuffle_joins(spark):
+    rng, footer = random.Random(5), "Subscribe to our newsletter today."
+    rows = [
+        (n, "\n".join([" ".join(prose(rng, 8)), footer, mistyped(rng, footer, n % 6, "xyz")]))
+        for n in range(150)
+    ]
+    assert_rows(remove_repeated_lines(documents(spark, rows)), plain.without_repeated_lines(rows))
+
+
 def test_repeated_rows_missing_ids_and_other_columns(spark):
     rows = [(1, "a\nb\na"), (1, "a\nb\na"), (2, "b\nc"), (2, "d\ne"), (None, "a"), (3, None)]
     cleaned = remove_repeated_lines(with_clashing_columns(documents(spark, rows)))

@@ -70,6 +70,12 @@ def test_groups_are_those_of_a_comparison_of_all_pairs(spark, block_bytes):
     assert_rows(found, plain.duplicate_groups(rows))
 
 
+@pytest.mark.usefixtures("nothing_is_broadcast")
+def test_shuffle_joins_give_the_same_groups(spark):
+    rows = crowded_corpus()
+    assert_rows(duplicate_groups(documents(spark, rows)), plain.duplicate_groups(rows))
+
+
 def test_large_families_are_settled_without_pairs_of_blocks(spark, monkeypatch):
     rng, n_placed, block_pairs = random.Random(5), [], near_duplicates._block_pairs
 
