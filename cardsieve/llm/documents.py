@@ -7,6 +7,7 @@ from cardsieve.operators.skew import broadcast_if_small
 from cardsieve.runtime import materialize
 
 _LOTS = 1 << 52
+_FREQUENT_ID_ROWS = 256
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -14,6 +15,23 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
+def with_copy_numbers(texts: DataFrame) -> DataFrame:
+    """Add `copy`, which tells apart the rows under a very frequent or null id, and is otherwise 0.
+
+    Identical rows hash and sort alike, so only such a number can spread them over tasks. The
+    numbered rows are saved, because a task that is run again must find the same numbers.
+    """
+    keyed = texts.withColumns({"id_hash": F.xxhash64("doc_id"), "copy": F.lit(0).cast("bigint")})
+    counts = keyed.groupBy("id_hash").count()
+    frequent = materialize(counts.where(F.col("count") > _FREQUENT_ID_ROWS).drop("count"))
+    if frequent.isEmpty():
+        return keyed.drop("id_hash")
+    frequent = broadcast_if_small(frequent)
+    crowds, others = (keyed.join(frequent, "id_hash", how) for how in ("left_semi", "left_anti"))
+    numbered = materialize(crowds.withColumn("copy", F.monotonically_increasing_id()))
+    return others.unionByName(numbered).drop("id_hash")
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame, doc_id: Column | None = None) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `doc_id` is not one of `unwanted`."""
     ids = broadcast_if_small(materialize(unwanted.select("doc_id")))

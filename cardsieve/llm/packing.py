@@ -15,16 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import offsets_of, pack, ranges, run_starts, unpack
-from cardsieve.llm.documents import ids_and_texts
+from cardsieve.llm.documents import ids_and_texts, with_copy_numbers
 from cardsieve.llm.tasks import map_texts
-from cardsieve.llm.tokenizing import END_ID, ID_TYPE, default_tokenizer_file, load_encoder
+from cardsieve.llm.tokenizing import END_ID, ID_TYPE, Encoder, share_encoder
 from cardsieve.runtime import shuffle_partitions
 
 _PIECE_FIELDS = ["doc_id", "start", "length", "doc_tokens"]
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, copy bigint, ids binary"
 _SEQUENCES = """sequence_id bigint, n_tokens bigint, ids binary, pieces array<struct<
     doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"""
 _SEQUENCE_BITS = 32
+# What a row weighs besides its text. It keeps a group of empty texts to 131,072 pieces.
+_ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -56,22 +58,23 @@ def pack_sequences(
 
     Every document ends in `end_id`, so a null or empty text is that one id. Every row is packed,
     also a repeated one or one without a `doc_id`; other columns are ignored. Pieces of equal length
-    are placed in order of `doc_id`, so the result does not depend on partitioning. An empty table
+    are placed in order of `doc_id`, so the result does not depend on partitioning. The exception is
+    hundreds of rows under one id, which are dealt to the groups by where they lie. An empty table
     gives no sequences.
     """
-    tokenizer_file = tokenizer_file or default_tokenizer_file()
-    texts = ids_and_texts(docs)
-    n_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
-    n_groups = math.ceil((n_bytes or 1) / packing.group_bytes)
+    encoder = share_encoder(docs.sparkSession, tokenizer_file)
+    texts = with_copy_numbers(ids_and_texts(docs))
+    weight = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    n_groups = math.ceil((texts.agg(F.sum(weight)).first()[0] or 1) / packing.group_bytes)
 
     def pack_group(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         return _pack_group(key[0].as_py(), pieces, packing)
 
-    pieces = map_texts(texts, lambda batch: _cut(batch, packing, tokenizer_file), _PIECES)
+    pieces = map_texts(texts, lambda batch: _cut(batch, packing, encoder()), _PIECES)
     # Full pieces pair with nothing, so a very long document need not stay in one group.
-    lot = F.xxhash64(F.lit(packing.seed), "doc_id", "start", "ids")
+    lot = F.xxhash64(F.lit(packing.seed), "doc_id", "copy", "start", "ids")
     # Groups go to the tasks in turn. Hashing would give some tasks several and others none.
-    grouped = pieces.withColumn("group", F.pmod(lot, F.lit(n_groups)).cast("int"))
+    grouped = pieces.withColumn("group", F.pmod(lot, F.lit(n_groups)).cast("int")).drop("copy")
     dealt = grouped.repartitionById(shuffle_partitions(docs.sparkSession), "group")
     return dealt.groupBy("group").applyInArrow(pack_group, _SEQUENCES)
 
@@ -111,15 +114,23 @@ def first_fit(lengths: list[int], capacity: int) -> list[int]:
     return bins
 
 
-def _cut(batch: pa.RecordBatch, packing: Packing, tokenizer_file: str) -> pa.RecordBatch:
-    ids, offsets = load_encoder(tokenizer_file).encode(batch["text"], packing.end_id)
+def _cut(batch: pa.RecordBatch, packing: Packing, encoder: Encoder) -> pa.RecordBatch:
+    ids, offsets = encoder.encode(batch["text"], packing.end_id)
     doc_tokens = np.diff(offsets)
     n_pieces = -(-doc_tokens // packing.sequence_length)
     row = np.repeat(np.arange(len(batch)), n_pieces)
     start = ranges(0, n_pieces) * packing.sequence_length
     length = np.minimum(doc_tokens[row] - start, packing.sequence_length)
-    columns = [batch["doc_id"].take(row), start, length, doc_tokens[row]]
-    return pa.record_batch([*columns, pack(ids, offsets_of(length))], [*_PIECE_FIELDS, "ids"])
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(row),
+            "start": start,
+            "length": length,
+            "doc_tokens": doc_tokens[row],
+            "copy": batch["copy"].take(row),
+            "ids": pack(ids, offsets_of(length)),
+        }
+    )
 
 
 def _pack_group(group: int, pieces: pa.Table, packing: Packing) -> pa.Table:

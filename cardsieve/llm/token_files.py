@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm import addressable
 from cardsieve.llm.arrays import bounded_runs, offsets_of, pack, text_slices
-from cardsieve.llm.documents import ids_and_texts
+from cardsieve.llm.documents import ids_and_texts, with_copy_numbers
 from cardsieve.llm.tasks import map_batches
-from cardsieve.llm.tokenizing import END_ID, ID_TYPE, default_tokenizer_file, load_encoder
+from cardsieve.llm.tokenizing import END_ID, ID_TYPE, Encoder, share_encoder
 from cardsieve.operators.skew import broadcast_if_small
 from cardsieve.runtime import small_table
 
@@ -78,21 +78,23 @@ def write_tokens(
 
     A shard is closed once it has `shard_tokens` ids, and no document spans two. Every document ends
     in `end_id`, so a null or empty text is that one id. Every row is written: those without a
-    `doc_id` first, and those that share one in order of their texts. Other columns are ignored.
-    An empty table gives a corpus without shards. An existing corpus is never overwritten.
+    `doc_id` first, and those that share one in order of how their texts begin, and then of a hash.
+    Other columns are ignored. An empty table gives a corpus without shards. An existing corpus is
+    never overwritten.
     """
-    tokenizer_file = tokenizer_file or default_tokenizer_file()
+    encoder = share_encoder(docs.sparkSession, tokenizer_file)
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = pa.array([TaskContext.get().partitionId()], pa.int32())
-        shards = _fill_shards(batches, tokenizer_file, end_id, shard_tokens)
+        shards = _fill_shards(batches, encoder(), end_id, shard_tokens)
         for number, (n_tokens, content) in enumerate(shards):
             columns = [part, pa.array([number], pa.int32()), [n_tokens], [content]]
             yield pa.record_batch(columns, [*_SHARD, "n_tokens", "content"])
 
-    # The beginning of the text lets the ranges cut through rows that share an id, or have none.
-    ranges = ids_and_texts(docs).repartitionByRange("doc_id", F.substring("text", 1, _TIE_CHARS))
-    shards = map_batches(ranges.sortWithinPartitions("doc_id", "text"), encode_part, _SHARDS)
+    # The further keys let the ranges cut through rows that share an id, even identical ones.
+    order = ["doc_id", F.substring("text", 1, _TIE_CHARS), F.xxhash64("text"), "copy"]
+    ranges = with_copy_numbers(ids_and_texts(docs)).repartitionByRange(*order)
+    shards = map_batches(ranges.sortWithinPartitions(*order), encode_part, _SHARDS)
     as_text = shards.withColumn("content", F.col("content").cast("string"))
     as_text.write.partitionBy(*_SHARD, "n_tokens").text(f"{folder}/shards", compression="none")
     _index(_shard_files(docs.sparkSession, folder)).write.parquet(f"{folder}/index")
@@ -133,11 +135,11 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
 
 
 def _fill_shards(
-    batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, shard_tokens: int
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, shard_tokens: int
 ) -> Iterator[tuple[int, bytes]]:
     held, n_held = [], 0
     for batch in text_slices(batches, min(shard_tokens, _TOKENS_PER_BATCH)):
-        ids, offsets = load_encoder(tokenizer_file).encode(batch["text"], end_id)
+        ids, offsets = encoder.encode(batch["text"], end_id)
         sign = np.where(batch["doc_id"].is_null(), -1, 1)
         held.append((np.array(batch["doc_id"].fill_null(0)), sign * np.diff(offsets), ids))
         n_held += len(ids)

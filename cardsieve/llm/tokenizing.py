@@ -6,10 +6,12 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -18,6 +20,7 @@ from cardsieve.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 END_ID = 0
+MAX_VOCABULARY_BYTES = 256 << 20
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_BYTES = 32
@@ -43,10 +46,18 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def share_encoder(spark: SparkSession, tokenizer_file: str | None) -> Callable[[], "Encoder"]:
+    """Send a local vocabulary file to the executors. In a task, the result gives its encoder."""
+    file = Path(tokenizer_file or default_tokenizer_file())
+    if file.stat().st_size > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{file} is too large to be a vocabulary.")
+    vocabulary = spark.sparkContext.broadcast(file.read_bytes())
+    return lambda: _worker_encoder(vocabulary.value)
+
+
 @lru_cache(maxsize=1)
-def load_encoder(tokenizer_file: str) -> "Encoder":
-    """The worker's encoder for a file that every executor has at this path."""
-    return Encoder(Tokenizer.from_file(tokenizer_file))
+def _worker_encoder(vocabulary: bytes) -> "Encoder":
+    return Encoder(Tokenizer.from_buffer(vocabulary))
 
 
 class Encoder:

@@ -1,10 +1,13 @@
 import random
+import shutil
+from collections import Counter
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
 from cardsieve.llm.packing import Packing, first_fit, pack_sequences, pieces_of
+from cardsieve.llm.tokenizing import default_tokenizer_file
 from tests.comparing import assert_rows
 from tests.llm import plain
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, with_clashing_columns
@@ -50,5 +53,21 @@ def test_groups_are_packed_tightly_whatever_the_partitioning(spark):
     assert_rows(pack_sequences(docs.repartition(2), SMALL), found)
 
 
+def test_very_many_identical_rows_are_dealt_to_all_groups(spark):
+    rows = [(7, "the same row")] * 2000 + [(None, None)] * 2000 + [(8, "another row")]
+    pieces = pieces_of(pack_sequences(documents(spark, rows), SMALL)).collect()
+    expected = Counter((doc_id, len(plain.token_ids(text))) for doc_id, text in rows)
+    assert Counter((piece.doc_id, piece.length) for piece in pieces) == expected
+    by_group = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert max(by_group.values()) < len(rows) / 6
+
+
+def test_tasks_do_not_need_the_vocabulary_file(spark, tmp_path):
+    file = shutil.copy(default_tokenizer_file(), tmp_path / "vocabulary.json")
+    sequences = pack_sequences(documents(spark, [(1, "a few words")]), tokenizer_file=str(file))
+    file.write_bytes(b"")
+    assert sequences.first().n_tokens == len(plain.token_ids("a few words"))
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert pack_sequences(documents(spark, [])).collect() == []

@@ -73,6 +73,15 @@ def test_single_tokens_are_read_by_spark_and_from_mapped_files(spark, corpus, in
         ]
 
 
+def test_very_many_identical_rows_are_written_by_several_tasks(spark, tmp_path):
+    n_tokens, n_rows = len(plain.token_ids("the same row")), 3000
+    write_tokens(documents(spark, [(7, "the same row")] * n_rows), str(tmp_path))
+    expected = [(7, n * n_tokens, n_tokens) for n in range(n_rows)]
+    assert_rows(read_tokens(spark, str(tmp_path)).drop("ids"), expected)
+    shards = spark.read.parquet(str(tmp_path / "index")).collect()
+    assert max(shard.n_tokens for shard in shards) < n_tokens * n_rows / 2
+
+
 def test_a_corpus_is_never_overwritten_and_other_files_are_refused(spark, corpus):
     with pytest.raises(AnalysisException, match="already exists"):
         write_tokens(documents(spark, [(1, "new")]), str(corpus))
