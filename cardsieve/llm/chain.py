@@ -31,10 +31,15 @@ _SIEVE_BITS = 20
 
 @dataclass(frozen=True)
 class Learning:
-    """Each model screens `max_terms` terms, and fits their weights under an L1 `penalty`."""
+    """Each model screens `max_terms` terms, and fits their weights under an L1 `penalty`.
+
+    That alone would keep only a few of the terms that tend to come together. The L2 penalty `ridge`
+    shares the weight among them, so that each also counts when it comes without the others.
+    """
 
     max_terms: int = 2000
     penalty: float = 0.1
+    ridge: float = 0.1
     steps: int = 600
     n_folds: int = 4
 
@@ -111,13 +116,14 @@ class Link:
         # Each weight steps by the inverse of a bound on the curvature along it.
         row_sizes = np.bincount(rows, values, n_rows) + np.abs(dense).sum(axis=1)
         n_terms = len(vocabulary)
-        along_terms = np.bincount(places, values * row_sizes[rows], n_terms)
+        along_terms = np.bincount(places, values * row_sizes[rows], n_terms) + 4 * learning.ridge
         step_sizes = 4 / (np.append(along_terms, row_sizes @ np.abs(dense)) + 4)
         weights = ahead = np.zeros(n_terms + dense.shape[1])
         for step in range(learning.steps):
             margins = np.bincount(rows, values * ahead[places], n_rows) + dense @ ahead[n_terms:]
             errors = _logistic(margins) - labels
             by_term = np.bincount(places, values * errors[rows], n_terms) + learning.penalty * doubt
+            by_term += learning.ridge * ahead[:n_terms]
             by_dense = errors @ dense + np.append(ahead[n_terms:-1], 0)
             moved = ahead - step_sizes * np.append(by_term, by_dense)
             moved[:n_terms] = np.maximum(moved[:n_terms], 0)
