@@ -79,8 +79,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The whole rows that `duplicate_groups` keeps; only one of those alike in id and text."""
     groups = duplicate_groups(docs, similarity)
     kept = without_ids(docs, groups.where(~F.col("kept")))
-    ids_are_unique = groups.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
+    repeated = materialize(groups.groupBy("doc_id").count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_small(repeated)
+    same_id = kept["doc_id"].eqNullSafe(repeated["doc_id"])
+    shared, unique = (kept.join(repeated, same_id, how) for how in ("left_semi", "left_anti"))
+    return unique.union(shared.dropDuplicates(["doc_id", "text"]))
 
 
 def buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:
