@@ -6,6 +6,7 @@ training those probabilities come from models that did not see the row, as they
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cardsieve.llm.arrays import mix, offsets_of, run_starts, run_sums, unpack
+from cardsieve.llm.arrays import bounded_runs, mix, run_starts, run_sums, unpack
 from cardsieve.llm.words import ALPHANUMERIC, Words
 
 TERM = np.dtype("<u4")
@@ -27,6 +28,7 @@ _IS_CAPITAL = bytes(chr(code) in string.ascii_uppercase for code in range(256))
 _IS_SIGN = bytes(chr(code) in set(string.punctuation) - set(".,") for code in range(256))
 _LONGEST_WORD_BYTES = 20
 _SIEVE_BITS = 20
+_TERMS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,13 @@ class Features:
     def with_column(self, values: np.ndarray) -> Self:
         return replace(self, dense=np.column_stack([self.dense, values]))
 
+    def terms_of(self, is_chosen: np.ndarray) -> Iterator[np.ndarray]:
+        """The terms of the chosen texts, a bounded number at a time."""
+        sizes = np.diff(self.offsets)
+        for run in bounded_runs(sizes, _TERMS_AT_ONCE):
+            terms = self.terms[self.offsets[run.start] : self.offsets[run.stop]]
+            yield terms[np.repeat(is_chosen[run], sizes[run])]
+
     def occurrences(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows, the places in an ascending `vocabulary`, and the values of its terms.
 
@@ -78,7 +87,8 @@ class Features:
         """
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[vocabulary >> (32 - _SIEVE_BITS)] = True
-        found = np.flatnonzero(sieve[self.terms >> (32 - _SIEVE_BITS)])
+        parts = np.array_split(self.terms, 1 + len(self.terms) // _TERMS_AT_ONCE)
+        found = np.flatnonzero(np.hstack([sieve[part >> (32 - _SIEVE_BITS)] for part in parts]))
         places = np.searchsorted(vocabulary[:-1], self.terms[found])
         is_known = vocabulary[places] == self.terms[found]
         found, places = found[is_known], places[is_known]
@@ -182,13 +192,15 @@ def _telling_terms(
 
     The measure is a term's log-likelihood ratio. Weakly attested terms get a higher penalty.
     """
-    is_positive = np.repeat(labels == 1, np.diff(features.offsets))
-    positive = np.sort(features.terms[is_positive])
-    negative = np.sort(features.terms[np.repeat(labels == 0, np.diff(features.offsets))])
+    positive = np.concatenate(list(features.terms_of(labels == 1)))
+    positive.sort()
     starts = run_starts(positive)
     terms, hits = positive[starts], np.diff(starts, append=len(positive))
     terms, hits = terms[hits > 1], hits[hits > 1]
-    misses = np.searchsorted(negative, terms, "right") - np.searchsorted(negative, terms)
+    misses = sum(
+        np.searchsorted(negative, terms, "right") - np.searchsorted(negative, terms)
+        for negative in map(np.sort, features.terms_of(labels == 0))
+    )
     base, share = np.nanmean(labels), hits / (hits + misses + 0.5)
     evidence = hits * np.log(share / base) + misses * np.log((1 - share) / (1 - base))
     evidence[share / (1 - share) < 4 * base / (1 - base)] = 0

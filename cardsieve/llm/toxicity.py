@@ -6,6 +6,7 @@ texts, without a shuffle.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm import chain
-from cardsieve.llm.arrays import pack, text_slices, unpack
+from cardsieve.llm.arrays import offsets_of, pack, text_slices, unpack
 from cardsieve.llm.documents import ids_and_texts, lot_of, thinned
 from cardsieve.llm.tasks import map_texts, prepare_tasks
 from cardsieve.runtime import materialize, scratch_scope
@@ -53,16 +54,9 @@ class ToxicityModel:
         categories = [name for name in labels.columns if name != "doc_id"]
         with scratch_scope(docs.sparkSession):
             examples = _examples(ids_and_texts(docs), labels, categories, max_docs)
-            table = _within_bounds(examples, max_docs, max_terms).toArrow()
-
-        table = table.sort_by([("doc_id", "ascending"), ("lot", "ascending")])
-        columns = {name: table[name].combine_chunks() for name in table.column_names}
-        terms, offsets = unpack(columns["terms"], chain.TERM)
-        styles = unpack(columns["styles"], float)[0].reshape(-1, chain.N_STYLES)
-        features = chain.Features(terms, unpack(columns["counts"])[0], offsets, styles)
-        targets = np.array(columns["labels"].flatten()).reshape(-1, len(categories))
-        links = chain.fit_chain(features, targets, np.array(columns["lot"]), learning)
-        return cls(categories, links)
+            features, targets, lots = _fetch(_within_bounds(examples, max_docs, max_terms))
+        targets = targets.reshape(-1, len(categories))
+        return cls(categories, chain.fit_chain(features, targets, lots, learning))
 
     def score(
         self, docs: DataFrame, harmful: Sequence[str] | None = None, threshold: float = THRESHOLD
@@ -134,6 +128,28 @@ def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _fetch(examples: DataFrame) -> tuple[chain.Features, np.ndarray, np.ndarray]:
+    """The features, labels and lots of bounded examples, in order of their ids.
+
+    The terms are most of what training holds, so they are put in order in a single copy.
+    """
+    table = examples.toArrow()
+    lots = table["lot"].to_numpy()
+    order = np.lexsort([lots, table["doc_id"].to_numpy()])
+
+    def in_order(name: str, dtype) -> tuple[np.ndarray, np.ndarray]:
+        chunks = (unpack(chunk, dtype) for chunk in table[name].chunks)
+        rows = [data[start:end] for data, offsets in chunks for start, end in pairwise(offsets)]
+        rows = [rows[place] for place in order]
+        return np.concatenate([np.empty(0, dtype), *rows]), offsets_of(list(map(len, rows)))
+
+    terms, offsets = in_order("terms", chain.TERM)
+    counts, _ = in_order("counts", np.uint8)
+    styles, _ = in_order("styles", float)
+    features = chain.Features(terms, counts, offsets, styles.reshape(-1, chain.N_STYLES))
+    return features, np.array(table["labels"].to_pylist(), float)[order], lots[order]
+
+
 def _within_bounds(examples: DataFrame, max_docs: int, max_terms: int) -> DataFrame:
     """The longest run of distinct examples, in order of a hash, that stays within both bounds."""
     draw = F.xxhash64("doc_id", "lot")
