@@ -25,7 +25,8 @@ ODD_TEXTS = [
 CLASHING = (
     "row line line_number line_numbers version key keys length n_lines n_copies lot weight digest "
     "signature label block hood group ids start segment slot spans n_words item_id kept component "
-    "fingerprint score lang_pred is_toxic p_toxic host path rule verdict site mark first count a.b"
+    "fingerprint score lang_pred is_toxic p_toxic host path rule verdict site mark first count a.b "
+    "copy id_hash"
 ).split()
 
 
