@@ -7,6 +7,8 @@ Everything runs in Spark's built-in functions:
 3. Only those are read again, joined on their segments, and verified by edit distance.
 4. Where very many lines share a segment, as those of a template do, that segment is cut out and
    the join is repeated on what is left of them. So no bucket ever gives all its pairs.
+
+Steps 2 to 4 serve the short lines, which all have one limit. `long_lines` joins the others.
 """
 
 from dataclasses import dataclass
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.once import computed_once, let
-from cardsieve.llm import edit_distance
+from cardsieve.llm import edit_distance, long_lines
 from cardsieve.llm.documents import ids_and_texts
 from cardsieve.llm.edit_distance import Placement
 from cardsieve.operators.skew import broadcast_if_small, look_up
@@ -34,14 +36,26 @@ _SHARE_LINES = 512
 
 @dataclass(frozen=True)
 class LineRule:
-    """Lines match if they are equal, or have `min_chars` each and are within `max_edits` edits."""
+    """Lines match if they are equal, or have `min_chars` each and are within the edit limit.
+
+    The limit is one edit per `chars_per_edit` characters of the longer line, or `max_edits` if that
+    is more. So by default all lines that are 95% identical match, however long they are.
+    """
 
     max_edits: int = 2
     min_chars: int = 20
+    chars_per_edit: int = 20
 
     def __post_init__(self):
         if not 0 <= 2 * self.max_edits < self.min_chars:
             raise ValueError("min_chars must be more than twice max_edits.")
+        if self.chars_per_edit < 3:
+            raise ValueError("chars_per_edit must be at least 3.")
+
+    @property
+    def long_chars(self) -> int:
+        """The length from which a line's limit is more than `max_edits`."""
+        return (self.max_edits + 1) * self.chars_per_edit
 
 
 def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -91,11 +105,15 @@ def _repeats_by_document(docs: DataFrame, rule: LineRule) -> DataFrame:
     )
     is_copy = F.coalesce(F.col("first") != F.xxhash64(F.struct(*_PLACE)), F.lit(False))
     judged = look_up(lines, firsts, _DIGEST, spread_by="doc_id")
-    suspects = materialize(_read_lines(texts, _sharing_a_segment(judged.where(~is_copy), rule)))
+    suspects = _read_lines(texts, _sharing_a_segment(judged.where(~is_copy), rule))
+    parities = edit_distance.bigram_parities(F.col("line"))
+    suspects = materialize(suspects.withColumn("parities", parities))
+    copies = _by_document(judged.where(is_copy))
+    near_copies = _near_copies(suspects, rule).union(_long_near_copies(texts, copies, rule))
     return (
-        judged.where(is_copy)
-        .select(*_PLACE, F.lit(True).alias("is_copy"))
-        .union(_near_copies(suspects, rule).select("place.*", F.lit(False)))
+        copies.select(*_DOCUMENT, F.explode("line_numbers").alias("line_number"))
+        .withColumn("is_copy", F.lit(True))
+        .union(near_copies.select("place.*", F.lit(False)))
         .groupBy(*_DOCUMENT)
         .agg(
             F.collect_set("line_number").alias("line_numbers"),
@@ -104,19 +122,45 @@ def _repeats_by_document(docs: DataFrame, rule: LineRule) -> DataFrame:
     )
 
 
+def _long_near_copies(texts: DataFrame, copies: DataFrame, rule: LineRule) -> DataFrame:
+    """The `place` of each line, but for `copies`, that matches under a limit above `max_edits`."""
+
+    def read(places: DataFrame) -> DataFrame:
+        return _read_lines(texts, _by_document(places.select("place.*")))
+
+    def uncopied(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
+        return _numbered(lines, F.array_except(numbers, F.coalesce("line_numbers", F.array())))
+
+    lines = (
+        texts.join(broadcast_if_small(copies), _DOCUMENT, "left")
+        .select(*_DOCUMENT, F.inline(let(F.split("text", "\n"), uncopied)))
+        .withColumn("length", computed_once(F.length("line")))
+        .where((F.col("length") >= rule.min_chars) & ~_is_blank("line"))
+        .select(F.struct(*_PLACE).alias("place"), "line", "length")
+    )
+    limit = long_lines.GrowingLimit(rule.chars_per_edit, least=rule.max_edits + 1)
+    return settle(texts.sparkSession, lambda: long_lines.near_copies(lines, read, limit))
+
+
+def _is_blank(line: str) -> Column:
+    return F.btrim(line, F.lit(" \t\r")) == ""
+
+
 def _hashed_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
-    """Each line's hash, and as `keys` those of its own segments and those that it looks up."""
+    """Each line's hash, and as `keys` those of a short one's segments and of its look-ups."""
     line = (F.col("line"), F.col("length"), rule.max_edits)
     placements = edit_distance.probe_placements(rule.max_edits, shorter_only=True)
     keys = F.array(*(placement.segment(*line).key for placement in placements))
+    is_short = F.col("length").between(rule.min_chars, rule.long_chars - 1)
     return (
         texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-        .where(F.btrim("line", F.lit(" \t\r")) != "")
+        .where(~_is_blank("line"))
         .withColumn("length", computed_once(F.length("line")))
         .select(
             *_PLACE,
             *(F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST),
-            F.when(F.col("length") >= rule.min_chars, keys).alias("keys"),
+            F.when(is_short, keys).alias("keys"),
         )
     )
 
@@ -130,31 +174,27 @@ def _sharing_a_segment(lines: DataFrame, rule: LineRule) -> DataFrame:
         .where("n > 1 AND own")
         .drop("n")
     )
-    return materialize(
-        look_up(keyed, shared, ["key"], spread_by="doc_id")
-        .where("own")
-        .groupBy(*_DOCUMENT)
-        .agg(F.collect_set("line_number").alias("line_numbers"))
+    return _by_document(look_up(keyed, shared, ["key"], spread_by="doc_id").where("own"))
+
+
+def _by_document(places: DataFrame) -> DataFrame:
+    numbers = F.collect_set("line_number").alias("line_numbers")
+    return materialize(places.groupBy(*_DOCUMENT).agg(numbers))
+
+
+def _numbered(lines: Column, numbers: Column) -> Column:
+    return F.transform(
+        numbers, lambda n: F.struct(n.alias("line_number"), F.get(lines, n).alias("line"))
     )
 
 
 def _read_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    def numbered(lines: Column) -> Column:
-        return F.transform(
-            "line_numbers",
-            lambda n: F.struct(n.alias("line_number"), F.get(lines, n).alias("line")),
-        )
-
+    numbered = let(F.split("text", "\n"), lambda lines: _numbered(lines, F.col("line_numbers")))
     return (
         texts.join(broadcast_if_small(wanted), _DOCUMENT)
-        .select(*_DOCUMENT, F.inline(let(F.split("text", "\n"), numbered)))
+        .select(*_DOCUMENT, F.inline(numbered))
         .distinct()
-        .select(
-            F.struct(*_PLACE).alias("place"),
-            "line",
-            F.length("line").alias("length"),
-            edit_distance.bigram_parities(F.col("line")).alias("parities"),
-        )
+        .select(F.struct(*_PLACE).alias("place"), "line", F.length("line").alias("length"))
     )
 
 

@@ -63,7 +63,7 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that repeat an earlier one within two edits."""
+    """Each document's text without the lines within two edits, or 5%, of an earlier one."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

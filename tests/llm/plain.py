@@ -3,7 +3,7 @@
 import re
 import string
 from functools import cache
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from tokenizers import Tokenizer
 
@@ -31,14 +31,34 @@ def edit_distance(left: str, right: str) -> int:
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
-    same = next((n for n, (a, b) in enumerate(zip(left, right)) if a != b), None)
-    if same is None or abs(len(left) - len(right)) > limit:
-        return abs(len(left) - len(right)) <= limit
-    rests = ((left[same + a :], right[same + b :]) for a, b in ((1, 1), (1, 0), (0, 1)))
-    return limit > 0 and any(within_edits(*rest, limit - 1) for rest in rests)
+    if abs(len(left) - len(right)) > limit:
+        return False
+    cuts = [len(left) * n // (limit + 1) for n in range(limit + 2)]
+    if not any(left[start:end] in right for start, end in pairwise(cuts)):
+        return False
+    # How far into `left` the edits so far lead, by how far `right` is ahead there.
+    reached = {0: 0}
+    for _ in range(limit + 1):
+        before, reached = reached, {}
+        for ahead, i in before.items():
+            j = i + ahead
+            while i < len(left) and j < len(right) and left[i] == right[j]:
+                i, j = i + 1, j + 1
+            if (i, j) == (len(left), len(right)):
+                return True
+            for a, b in ((i + 1, j + 1), (i + 1, j), (i, j + 1)):
+                if a <= len(left) and b <= len(right):
+                    reached[b - a] = max(a, reached.get(b - a, 0))
+    return False
+
+
+def without_repeated_lines(
+    rows: list[tuple], max_edits: int = 2, min_chars: int = 20, chars_per_edit: int = 20
+) -> list:
+    def is_near(line: str, other: str) -> bool:
+        limit = max(max_edits, max(len(line), len(other)) // chars_per_edit)
+        return within_edits(line, other, limit)
 
-
-def without_repeated_lines(rows: list[tuple], max_edits: int = 2, min_chars: int = 20) -> list:
     seen, result = set(), []
     for doc_id, text in sorted(rows):
         lines, kept, n_copies, n_near = text.split("\n") if text else [], [], 0, 0
@@ -49,7 +69,7 @@ def without_repeated_lines(rows: list[tuple], max_edits: int = 2, min_chars: int
                 continue
             if line in seen:
                 n_copies += 1
-            elif any(within_edits(line, other, max_edits) for other in partners):
+            elif any(is_near(line, other) for other in partners):
                 n_near += 1
             else:
                 kept.append(line)

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.llm import edit_distance, line_dedup
+from cardsieve.llm import edit_distance, line_dedup, long_lines
 from cardsieve.llm.edit_distance import own_placements, probe_placements
 from cardsieve.llm.line_dedup import LineRule, remove_repeated_lines
 from cardsieve.runtime import small_table
@@ -40,6 +40,7 @@ def test_the_distance_is_exact_and_no_filter_loses_a_close_pair(spark, limit):
     assert of_null[0] is None
     for pair, (distance, may_be_close, shares_segment) in zip(pairs, rows):
         assert distance == min(plain.edit_distance(*pair), limit + 1), pair
+        assert plain.within_edits(*pair, limit) == (distance <= limit), pair
         if distance <= limit:
             assert may_be_close and (shares_segment or min(map(len, pair)) <= 2 * limit), pair
 
@@ -60,6 +61,43 @@ def test_the_lines_that_go_are_those_of_a_search_through_all_pairs(spark, rule):
     assert_rows(remove_repeated_lines(documents(spark, rows), rule), expected)
 
 
+def test_a_long_line_goes_with_a_word_swapped_or_up_to_a_twentieth_changed(spark):
+    # The lines and their corruptions are made up for the test.
+    rng = random.Random(6)
+    words, line = prose(rng, 158), " ".join(prose(rng, 400))[:1900]
+
+    def with_insertions(n: int, mark: str) -> str:
+        return "".join(line[18 * k : 18 * k + 18] + mark for k in range(n)) + line[18 * n :]
+
+    texts = [" ".join([*words[:80], word, *words[80:]]) for word in ("that", "ornt")]
+    texts += [line, with_insertions(100, "x"), with_insertions(101, "y")]
+    cleaned = remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert_rows(cleaned.select("doc_id", "n_near_copies"), list(enumerate([0, 1, 0, 1, 0])))
+
+
+@pytest.mark.parametrize(("common_lines", "chars_per_edit"), [(64, 20), (2, 20), (8, 7)])
+def test_long_lines_are_joined_exactly_with_or_without_spaces(
+    spark, monkeypatch, common_lines, chars_per_edit
+):
+    monkeypatch.setattr(long_lines, "_COMMON_LINES", common_lines)
+    monkeypatch.setattr(long_lines, "_SHARE_LINES", 5)
+    # The lines and their corruptions are made up for the test.
+    rng, lines = random.Random(common_lines), ["x" * 200, "x" * 210, "x" * 222, " " * 90, " " * 91]
+    template = " ".join(prose(rng, 14))
+    for _ in range(250):
+        gaps = rng.choice([[" "], [" "], [" ", ""], [""]])
+        line = "".join(word + rng.choice(gaps) for word in prose(rng, 200, "abcdéè日🙂\r"))
+        line = (rng.choice(["", "", template]) + line)[: rng.choice([57, 59, 60, 76, 95, 135, 700])]
+        limit = len(line) // chars_per_edit
+        lines += [line, mistyped(rng, line, rng.randint(limit, limit * 3 // 2 + 1), "é ")]
+        lines.append(line + " " * rng.randint(limit, limit + 2))
+    rng.shuffle(lines)
+    rows, rule = list(enumerate(lines)), LineRule(chars_per_edit=chars_per_edit)
+    expected = plain.without_repeated_lines(rows, chars_per_edit=chars_per_edit)
+    assert sum(row[4] for row in expected) > 100
+    assert_rows(remove_repeated_lines(documents(spark, rows), rule), expected)
+
+
 def test_the_lines_of_a_template_are_joined_exactly_without_meeting_in_pairs(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_SHARE_LINES", 24)
     rng = random.Random(3)
