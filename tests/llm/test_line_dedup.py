@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.llm import edit_distance, line_dedup, long_lines
+from cardsieve.llm import edit_distance, line_dedup, line_screen, long_lines
 from cardsieve.llm.edit_distance import own_placements, probe_placements
 from cardsieve.llm.line_dedup import LineRule, remove_repeated_lines
 from cardsieve.runtime import small_table
@@ -98,6 +98,32 @@ def test_long_lines_are_joined_exactly_with_or_without_spaces(
     assert_rows(remove_repeated_lines(documents(spark, rows), rule), expected)
 
 
+def test_only_lines_with_a_possible_partner_reach_the_join_by_words(spark, monkeypatch):
+    monkeypatch.setattr(line_screen, "_CELL_SEGMENTS", 50)
+    monkeypatch.setattr(line_screen, "_SHARE_SEGMENTS", 1000)
+    # The lines and their corruptions are made up for the test.
+    rng, pairs, loners, joined = random.Random(7), [], [], set()
+    for length in [57, 60, 76, 95, 133, 304] * 40:
+        line, loner = ("".join(rng.choices("abcdefgé日🙂 ", k=length)) for _ in range(2))
+        # One insertion into each segment in turn leaves the fewest intact, and moves them furthest.
+        longer, step = list(line), rng.choice([0, 15, 16, 17])
+        for number in range(length // 19):
+            longer.insert(5 + number * step, "x")
+        way = rng.choice([1, -1])
+        pairs += rng.sample([line[::way], "".join(longer)[::way]], 2)
+        loners.append(loner)
+
+    def near_copies(lines, *others, join=long_lines.near_copies):
+        joined.update(row.line for row in lines.collect())
+        return join(lines, *others)
+
+    monkeypatch.setattr(long_lines, "near_copies", near_copies)
+    cleaned = remove_repeated_lines(documents(spark, enumerate(pairs + loners)))
+    gone = cleaned.where("n_near_copies = 1").select("doc_id")
+    assert_rows(gone, [(doc_id,) for doc_id in range(1, len(pairs), 2)])
+    assert joined == set(pairs)
+
+
 def test_the_lines_of_a_template_are_joined_exactly_without_meeting_in_pairs(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_SHARE_LINES", 24)
     rng = random.Random(3)
