@@ -5,15 +5,20 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.learning.binned import BinnedRows
+from cardsieve.learning.blocks import N_CODES
 from cardsieve.learning.inputs import feature_names, feature_values, label_number, labelled
 from cardsieve.operators.calendar import CALENDAR_COLUMNS
+from cardsieve.operators.columns import require_columns
 from cardsieve.operators.metrics import is_flagged
-from cardsieve.operators.splits import SEED
+from cardsieve.operators.splits import SEED, shuffled_order
 from cardsieve.runtime import checkpoint, small_table
 from cardsieve.schema import TXN_ID
 
@@ -36,6 +41,10 @@ _ROUNDING_NOISE = 1e-12
 _ROWS_WORTH_A_TASK = 4_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
+# Binned rows take far less work each, but a job over them has more overhead than one of MLlib's.
+_ROWS_WORTH_BINNING = 500_000
+_LEAST_SAMPLED_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -81,21 +90,55 @@ def feature_vector(features: DataFrame, names: Sequence[str]) -> Column:
     return array_to_vector(feature_array(features, names))
 
 
-def training_set(features: DataFrame, names: Sequence[str], n_rows: int | None = None) -> DataFrame:
+def training_set(
+    features: DataFrame,
+    names: Sequence[str],
+    n_rows: int | None = None,
+    boosting: Boosting = STANDARD,
+) -> DataFrame | BinnedRows:
     """The labelled rows as (`label`, `features`), checkpointed in even, repeatable partitions.
 
-    `n_rows` is their number, if the caller knows it.
+    `n_rows` is their number, if the caller knows it. Those of a large table are binned instead,
+    under the `max_bins` and `seed` of `boosting`.
     """
     rows = labelled(features)
     n_rows = rows.count() if n_rows is None else n_rows
+    if n_rows >= _ROWS_WORTH_BINNING and boosting.max_bins <= N_CODES:
+        return _binned(rows, names, n_rows, boosting)
     fastest = math.isqrt(n_rows // _ROWS_WORTH_A_TASK)
     n_tasks = max(1, fastest, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
     even = rows.repartition(n_tasks, TXN_ID).sortWithinPartitions(TXN_ID)
     return checkpoint(even.select(label_number(), feature_vector(rows, names).alias("features")))
 
 
-def grow_trees(training: DataFrame, boosting: Boosting) -> GBTClassificationModel | None:
+def _binned(rows: DataFrame, names: Sequence[str], n_rows: int, boosting: Boosting) -> BinnedRows:
+    """Bin all rows. The edges come from a sample of the size that MLlib takes for them."""
+
+    def bounded(values: pa.Array) -> np.ndarray:
+        clamped = values.to_numpy(zero_copy_only=False).astype(float).clip(-_LARGEST, _LARGEST)
+        return np.where(np.isnan(clamped), _MISSING, clamped)
+
+    require_columns(rows, names)
+    columns = [label_number(), *(F.col(name).cast("double") for name in names)]
+    lot = F.pmod(F.xxhash64(shuffled_order(boosting.seed)), n_rows)
+    sample = rows.where(lot < max(boosting.max_bins**2, _LEAST_SAMPLED_ROWS))
+    return BinnedRows.of(
+        rows.select(columns), sample.select(columns), n_rows, boosting.max_bins, bounded
+    )
+
+
+def grow_trees(
+    training: DataFrame | BinnedRows, boosting: Boosting
+) -> GBTClassificationModel | None:
     """Fit trees on a `training_set`; None if it is empty."""
+    if isinstance(training, BinnedRows):
+        return training.boost(
+            boosting.n_trees,
+            boosting.max_depth,
+            boosting.learning_rate,
+            boosting.min_leaf_rows,
+            _ROUNDING_NOISE,
+        )
     if training.isEmpty():
         log.warning("There are no labelled rows to train on. The classifier will flag nothing.")
         return None

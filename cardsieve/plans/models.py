@@ -18,7 +18,7 @@ from cardsieve.operators.splits import latest_split, train_test_split
 from cardsieve.operators.target_encoding import fit_target_codes, with_target_codes
 from cardsieve.plans.merge import FROM_FEED
 from cardsieve.plans.workspace import QUARANTINE
-from cardsieve.runtime import checkpoint, concurrently
+from cardsieve.runtime import checkpoint, concurrently, materialize
 from cardsieve.schema import CATEGORY, MERCHANT, RECEIVED_AT, TXN_ID
 from cardsieve.sources.store import Store
 
@@ -110,7 +110,11 @@ def retrain_after_merge(
     ids are new. Saves the models `stored` and `retrained` side by side, with their `comparison`.
     """
     known_ids = loaded.select(TXN_ID, F.lit(True).alias("was_loaded"))
-    rows = checkpoint(labelled(parse_columns(merged)).join(known_ids, TXN_ID, "left"))
+    rows = materialize(labelled(parse_columns(merged)))
+    # Only a row from the feed can have a new id, so the others need no join.
+    delivered = materialize(rows.where(FROM_FEED).join(known_ids, TXN_ID, "left"))
+    unchanged = rows.where(~F.col(FROM_FEED)).withColumn("was_loaded", F.lit(True))
+    rows = delivered.unionByName(unchanged)
     is_new = F.col("was_loaded").isNull()
     split = latest_split(rows.where(is_new), RECEIVED_AT)
     bookkeeping = (FROM_FEED, RECEIVED_AT, "was_loaded")
