@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 
-from cardsieve.learning import binned, classifier
+from cardsieve.learning import binned, classifier, validation
 from cardsieve.learning.classifier import Boosting, Classifier, fit_classifier, predict
 
 BOOSTING = Boosting(n_trees=4, max_depth=3, min_leaf_rows=40)
@@ -56,3 +56,9 @@ def test_binned_rows_of_one_class_or_one_value_give_no_splits(table, monkeypatch
     take_every_table_for_large(monkeypatch)
     assert fit_classifier(table.where("is_fraud"), BOOSTING).trees.totalNumNodes == 4
     assert fit_classifier(table, BOOSTING, ["constant"]).trees.totalNumNodes == 4
+
+
+def test_candidates_are_tuned_side_by_side_on_binned_folds(table, monkeypatch):
+    take_every_table_for_large(monkeypatch)
+    shallow, deep = validation.tune_classifier(table, (1, 3), (30,), 2, BOOSTING).collect()
+    assert deep.is_best and deep.mean_roc_auc > max(shallow.mean_roc_auc, 0.8)
