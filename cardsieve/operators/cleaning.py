@@ -18,7 +18,8 @@ from cardsieve.operators.columns import nans_to_nulls
 from cardsieve.operators.gaps import GAP, SECOND, with_previous_charge
 from cardsieve.operators.parsing import is_malformed, parse_transaction_time, transaction_time
 from cardsieve.operators.profile import preview
-from cardsieve.runtime import small_table
+from cardsieve.operators.skew import is_small
+from cardsieve.runtime import checkpoint, small_table
 from cardsieve.schema import ACCOUNT, AMOUNT, LABEL, MERCHANT, REPEAT_KEY, TIME, TXN_ID
 
 MULTI_SWIPE_LIMIT_S = 180
@@ -104,13 +105,33 @@ def _has_malformed_time(gapped: DataFrame) -> Column:
 def with_outcome(df: DataFrame, rule: SwipeRule = STANDARD_RULE) -> DataFrame:
     """Add `outcome`: the first of `malformed_time`, `reversal`, `multi_swipe`, `kept` to apply."""
     gapped = with_previous_charge(df, rule.max_gap_s, rule.keys)
-    outcome = (
-        F.when(_has_malformed_time(gapped), MALFORMED_TIME)
+    return gapped.select(*df.columns, _outcome(_has_malformed_time(gapped), rule.is_multi_swipe()))
+
+
+def with_outcome_in_place(df: DataFrame, rule: SwipeRule = STANDARD_RULE) -> DataFrame:
+    """`with_outcome` for a saved table, which shuffles only the columns that the rule needs.
+
+    Whole rows move only if the multi-swipes' ids are too many to broadcast, or name other rows too.
+    """
+    id_hash, swipe = F.xxhash64(TXN_ID), F.col("_swipe")
+    swipes = mark_multi_swipes(df, rule).where(_IS_REPEAT)
+    swipes = checkpoint(swipes.select(id_hash.alias("_swipe")))
+    if is_small(swipes):
+        marked = df.join(F.broadcast(swipes.distinct()), id_hash == swipe, "left")
+        if marked.where(swipe.isNotNull()).count() == swipes.count():
+            outcome = _outcome(is_malformed(df, TIME_FORMATS), swipe.isNotNull())
+            return marked.select(*df.columns, outcome)
+    return with_outcome(df, rule)
+
+
+def _outcome(has_malformed_time: Column, is_multi_swipe: Column) -> Column:
+    return (
+        F.when(has_malformed_time, MALFORMED_TIME)
         .when(is_reversal(), REVERSAL)
-        .when(rule.is_multi_swipe(), MULTI_SWIPE)
+        .when(is_multi_swipe, MULTI_SWIPE)
         .otherwise(KEPT)
+        .alias(OUTCOME)
     )
-    return gapped.select(*df.columns, outcome.alias(OUTCOME))
 
 
 def dedupe_audit(df: DataFrame, removed: DataFrame) -> DataFrame:

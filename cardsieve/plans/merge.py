@@ -22,14 +22,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import SECONDS_PER_DAY, TIME_FORMATS, time_slice
-from cardsieve.operators.cleaning import KEPT, OUTCOME, SwipeRule, to_clean_layout, with_outcome
+from cardsieve.operators.cleaning import (
+    KEPT,
+    OUTCOME,
+    SwipeRule,
+    to_clean_layout,
+    with_outcome,
+    with_outcome_in_place,
+)
 from cardsieve.operators.deliveries import distinct_deliveries, receipt_batch
 from cardsieve.operators.gaps import can_repeat, transaction_second
 from cardsieve.operators.parsing import malformed_rows
-from cardsieve.operators.skew import broadcast_if_small, look_up
+from cardsieve.operators.skew import broadcast_if_small, is_small, look_up, probably_among
 from cardsieve.plans.rules import save_rule, saved_rule, settled_rule
 from cardsieve.plans.workspace import QUARANTINE
-from cardsieve.runtime import checkpoint
+from cardsieve.runtime import checkpoint, materialize, scratch_scope
 from cardsieve.schema import RECEIVED_AT, TIME, TXN_ID, TYPE
 from cardsieve.sources.store import Store, Update, Version, labels_of
 
@@ -101,7 +108,8 @@ def add_loaded_rows(
     layout = layout or Layout.suiting(loaded)
     update.notes["layout"] = asdict(layout)
     save_rule(update, rule)
-    _append(update, loaded, layout.with_period(to_clean_layout(with_outcome(loaded, rule))))
+    judged = to_clean_layout(with_outcome_in_place(loaded, rule))
+    _append(update, loaded, layout.with_period(judged))
 
 
 def apply_batch(batch: DataFrame, store: Store) -> None:
@@ -111,10 +119,11 @@ def apply_batch(batch: DataFrame, store: Store) -> None:
     was received after all that were applied for that id, so a repeated batch changes nothing.
     Afterwards the table is what cleaning all the merged rows afresh would give.
     """
-    incoming = _not_yet_applied(checkpoint(distinct_deliveries(batch)), store.latest())
-    if not incoming.isEmpty():
-        with store.update() as update:
-            _apply(incoming, update)
+    with scratch_scope(batch.sparkSession):
+        incoming = _not_yet_applied(materialize(distinct_deliveries(batch)), store.latest())
+        if not incoming.isEmpty():
+            with store.update() as update:
+                _apply(incoming, update)
 
 
 def merge_feed(feed: DataFrame, store: Store, n_batches: int = 3) -> None:
@@ -176,14 +185,17 @@ def _current(copies: DataFrame, version: Version, periods: set[str]) -> DataFram
 
 def _not_yet_applied(batch: DataFrame, version: Version) -> DataFrame:
     """The rows that are newer than their `stored` copy, which is null for a new id."""
-    stored = (
+    stored = checkpoint(
         version.read(INDEX, labels_of(batch, _layout(version).block()))
         .join(broadcast_if_small(batch.select(TXN_ID)), TXN_ID, "left_semi")
         .groupBy(TXN_ID)
         .agg(F.max(F.struct(*_COPY)).alias("stored"))
+        .select("stored.*")
     )
+    stored = broadcast_if_small(stored).select(TXN_ID, F.struct(*_COPY).alias("stored"))
     is_newer = F.struct(RECEIVED_AT) > F.struct(f"stored.{RECEIVED_AT}")
-    return checkpoint(batch.join(stored, TXN_ID, "left").where(F.col("stored").isNull() | is_newer))
+    is_due = F.col("stored").isNull() | is_newer
+    return materialize(batch.join(stored, TXN_ID, "left").where(is_due))
 
 
 def _apply(incoming: DataFrame, update: Update) -> None:
@@ -197,7 +209,7 @@ def _apply(incoming: DataFrame, update: Update) -> None:
 
     changed = added.select(judged_by).union(replaced.select(judged_by))
     neighbours = _neighbours(changed, update, rule).join(outdated, TXN_ID, "left_anti")
-    pool = checkpoint(
+    pool = materialize(
         neighbours.withColumnRenamed(OUTCOME, "old_outcome").unionByName(
             added.select(*judged_by, F.lit(True).alias("in_doubt")), allowMissingColumns=True
         )
@@ -223,7 +235,7 @@ def _neighbours(changed: DataFrame, version: Version, rule: SwipeRule) -> DataFr
     """
     width_s, layout = max(rule.max_gap_s, 1), _layout(version)
     cell = time_slice(transaction_second(changed), width_s)
-    cells = checkpoint(
+    cells = materialize(
         changed.where(can_repeat(changed, rule.keys))
         .withColumn("step", F.explode(F.lit([-1, 0, 1])))
         .groupBy(*rule.keys, (cell + F.col("step")).alias("cell"))
@@ -232,5 +244,8 @@ def _neighbours(changed: DataFrame, version: Version, rule: SwipeRule) -> DataFr
     ends = (layout.period(F.col("cell") * width_s + offset) for offset in (0, width_s - 1))
     periods = labels_of(cells.select(F.explode(F.sequence(*ends)).alias(_PERIOD)), F.col(_PERIOD))
     placed = version.read(ROWS, periods).select(*changed.columns, OUTCOME, cell.alias("cell"))
-    nearby = look_up(placed, cells, [*rule.keys, "cell"], TXN_ID).where("in_doubt IS NOT NULL")
+    keys = [*rule.keys, "cell"]
+    if not is_small(cells) and placed.select(keys).dtypes == cells.select(keys).dtypes:
+        placed = probably_among(placed, cells, keys)
+    nearby = look_up(placed, cells, keys, TXN_ID).where("in_doubt IS NOT NULL")
     return _current(nearby, version, periods)
