@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.llm import edit_distance, line_dedup, line_screen, long_lines
+from cardsieve.llm import edit_distance, key_filters, line_dedup, line_screen, long_lines
 from cardsieve.llm.edit_distance import own_placements, probe_placements
 from cardsieve.llm.line_dedup import LineRule, remove_repeated_lines
 from cardsieve.runtime import small_table
@@ -11,6 +11,8 @@ from tests.comparing import assert_rows
 from tests.llm import plain
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns
 
+LIMIT = long_lines.GrowingLimit(chars_per_edit=20, least=3)
+
 
 def mistyped(rng: random.Random, text: str, n_edits: int, letters: str) -> str:
     for _ in range(n_edits):
@@ -124,6 +126,64 @@ def test_only_lines_with_a_possible_partner_reach_the_join_by_words(spark, monke
     assert joined == set(pairs)
 
 
+def test_the_screen_reads_a_band_equally_often_however_full_its_filter_is(spark, monkeypatch):
+    # The lines and their corruptions are made up for the test.
+    rng, n_passes = random.Random(8), []
+    texts = ["".join(rng.choices("abcdefgé日🙂 ", k=100)) for _ in range(60)]
+    rows = [(n, line, len(line)) for n, line in enumerate([*texts, f"é{texts[0]}"])]
+    lines = small_table(spark, rows, "place int, line string, length int")
+
+    def materialize(df, save=line_screen.materialize):
+        n_passes.append(df._jdf.queryExecution().optimizedPlan().toString().count("Generate"))
+        return save(df)
+
+    monkeypatch.setattr(line_screen, "materialize", materialize)
+    for n_segments in (1000, 100):
+        monkeypatch.setattr(line_screen, "_SHARE_SEGMENTS", n_segments)
+        assert_rows(line_screen.suspects(lines, lines, LIMIT), [(0,), (60,)])
+    assert n_passes[0] == n_passes[1]
+
+
+def test_edits_counted_by_parts_prove_a_near_copy_and_never_a_false_one(spark):
+    # The lines and their corruptions are made up for the test.
+    rng, pairs = random.Random(9), []
+    for letters in ["ab", "aaaaaaab", "abcdé日🙂 "] * 30:
+        text = "".join(rng.choices(letters, k=rng.choice([1, 41, 130])))
+        pairs.append((text, mistyped(rng, text, rng.randint(0, 14), letters)))
+    line = " ".join(prose(rng, 900))
+    edited = f"!{line[:999]}{line[1001:]}!"
+    table = small_table(spark, [*pairs, (line, edited)], "a string, b string")
+    bound = long_lines._edits_by_parts(F.col("a"), F.col("b"), F.lit(6))
+    *bounds, of_long_line = (row[0] for row in table.select(bound).collect())
+    assert of_long_line == 4
+    assert all(n >= min(plain.edit_distance(*pair), 7) for n, pair in zip(bounds, pairs))
+
+
+def test_two_lines_of_a_crowd_are_compared_once_at_most(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "_COMMON_LINES", 2)
+    # The lines are made up for the test.
+    rng, compared = random.Random(10), []
+    template = " ".join(prose(rng, 100))[:300]
+    rows = [(n, template + "".join(rng.choices("0123456789", k=30)), 330) for n in range(6)]
+
+    def verified(pairs, *others, verify=long_lines._verified):
+        compared.extend(pairs.collect())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(long_lines, "_verified", verified)
+    lines = small_table(spark, rows, "place int, line string, length int")
+    assert long_lines.near_copies(lines, LIMIT).collect() == []
+    assert len(compared) == len(set(compared)) > 0
+
+
+@pytest.mark.parametrize("n_words", [100, 100_000])
+def test_a_key_filter_holds_all_its_keys_and_few_others(spark, n_words):
+    keys = spark.range(5000).withColumns({"key": F.xxhash64("id"), "n_words": F.lit(n_words)})
+    words = key_filters.filters_of(keys.where("id < 300"))
+    passed = {row.id for row in keys.join(words, key_filters.may_hold_key(), "semi").collect()}
+    assert passed >= set(range(300)) and len(passed) < 350
+
+
 def test_the_lines_of_a_template_are_joined_exactly_without_meeting_in_pairs(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_SHARE_LINES", 24)
     rng = random.Random(3)
