@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsieve.learning import blocks
-from cardsieve.learning.blocks import N_CODES, Binning
+from cardsieve.learning.blocks import N_CODES, Binning, Request
 from cardsieve.runtime import checkpoint, scratch_folder, scratch_scope, small_table
 
 _BLOCK_ROWS = 1 << 17
@@ -93,34 +93,48 @@ class BinnedRows:
         table = rows.mapInArrow(in_blocks, "block binary").repartition(n_tasks)
         return cls(checkpoint(table), binnings, n_rows)
 
-    def boost(
-        self, n_trees: int, max_depth: int, rate: float, min_leaf_rows: int, min_gain: float
-    ) -> GBTClassificationModel:
-        """Fit the first tree to the labels, and each further one to the logistic loss's slope."""
-        height = 2 + max(one.lane for one in self.binnings)
-
-        def unpacked(row: Sequence[bytes]) -> tuple:
-            lanes = np.frombuffer(row[0], np.uint8).reshape(height, -1)
-            return lanes[1:], 2 * lanes[0].astype(np.int8) - 1, None
+    @property
+    def n_lanes(self) -> int:
+        return 1 + max(one.lane for one in self.binnings)
 
-        weights, trees = [1.0] + [rate] * (n_trees - 1), []
+    def boost(
+        self,
+        feature_sets: Sequence[Sequence[int]],
+        n_trees: int,
+        max_depth: int,
+        rate: float,
+        min_leaf_rows: int,
+        min_gain: float,
+    ) -> list[GBTClassificationModel]:
+        """Fit the first tree to the labels, and each further one to the logistic loss's slope.
+
+        Each set of feature numbers gets a model of its own. They share every pass over the rows.
+        """
+        weights, forests = [1.0] + [rate] * (n_trees - 1), [[] for _ in feature_sets]
+        unpacked = partial(blocks.unpacked, n_lanes=self.n_lanes, n_models=len(feature_sets))
         rows, held = self.table.rdd.map(unpacked), []
         try:
-            for weight in weights:
-                held.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
-                if trees and len(trees) % _TREES_PER_CHECKPOINT == 0:
+            for number, weight in enumerate(weights):
+                # Any other level would inflate the rows again for each level of each tree.
+                held.append(rows.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+                if number and number % _TREES_PER_CHECKPOINT == 0:
                     rows.checkpoint()
-                tree = self._grow(rows, max_depth, min_leaf_rows, min_gain)
-                trees.append(tree)
+                trees = self._grow(rows, feature_sets, max_depth, min_leaf_rows, min_gain)
                 if len(held) > 1:
                     held.pop(0).unpersist()
-                leaves = {n: weight * node.value for n, node in tree.items() if node.feature < 0}
-                asked = self._questions(tree)
-                rows = rows.map(partial(blocks.with_tree, questions=asked, leaves=leaves))
+                added = []
+                for forest, tree in zip(forests, trees):
+                    forest.append(tree)
+                    leaves = {n: weight * one.value for n, one in tree.items() if one.feature < 0}
+                    added.append((self._questions(tree), leaves))
+                rows = rows.map(partial(blocks.with_trees, trees=added))
         finally:
             for cached in held:
                 cached.unpersist()
-        return _as_model(self.table.sparkSession, trees, weights, self.binnings)
+        return [
+            _as_model(self.table.sparkSession, forest, weights, self.binnings, features)
+            for forest, features in zip(forests, feature_sets)
+        ]
 
     def _questions(self, tree: dict[int, _Node]) -> blocks.Questions:
         questions = {}
@@ -131,43 +145,67 @@ class BinnedRows:
         return questions
 
     def _grow(
-        self, rows: RDD, max_depth: int, min_leaf_rows: int, min_gain: float
-    ) -> dict[int, _Node]:
-        """One tree by the numbers of its nodes, in one pass over the rows per level."""
+        self,
+        rows: RDD,
+        feature_sets: Sequence[Sequence[int]],
+        max_depth: int,
+        min_leaf_rows: int,
+        min_gain: float,
+    ) -> list[dict[int, _Node]]:
+        """One tree per set, by the numbers of its nodes, in one pass over the rows per level."""
         # A residual is at most 4, and the sum of all must fit into 63 bits.
         scale = 2.0 ** min(32, 60 - self.n_rows.bit_length())
-        n_lanes, tree = 1 + max(one.lane for one in self.binnings), {}
-
-        def summed(nodes: list[int]) -> dict[int, np.ndarray]:
-            asked = {"questions": self._questions(tree), "nodes": nodes}
+        growths = [_Growth(features, self.binnings, scale) for features in feature_sets]
+        for _ in range(max(max_depth, 1)):
+            requests = [Request(self._questions(one.tree), one.due, one.lanes) for one in growths]
             parts = rows.mapPartitions(
-                partial(blocks.histograms, **asked, n_lanes=n_lanes, scale=scale)
+                partial(blocks.histograms, requests=requests, n_lanes=self.n_lanes, scale=scale)
             )
             is_few = rows.getNumPartitions() <= _HISTOGRAMS_PER_MERGE
-            return dict(zip(nodes, parts.reduce(np.add) if is_few else parts.treeReduce(np.add)))
-
-        def node_of(totals: np.ndarray) -> _Node:
-            return _Node(int(totals[0]), float(totals[1] / scale / totals[0]))
-
-        level = summed([1])
-        tree[1] = node_of(level[1][0].sum(axis=0))
-        splits = [(f, e) for f, one in enumerate(self.binnings) for e in range(len(one.edges))]
-        for depth in range(1, max_depth + 1 if splits else 1):
-            smaller = []
-            sides = _sides(np.stack(list(level.values())), self.binnings)
-            for number, left, right in zip(level, *sides):
-                gains = _gains(left, right, min_leaf_rows) / scale**2
-                best, node = gains.argmax(), tree[number]
-                if gains[best] >= min_gain:
-                    node.gain, (node.feature, node.edge) = float(gains[best]), splits[best]
-                    tree[2 * number] = node_of(left[best])
-                    tree[2 * number + 1] = node_of(right[best])
-                    smaller.append(2 * number + int(right[best, 0] < left[best, 0]))
-            if depth == max_depth or not smaller:
+            summed = iter(parts.reduce(np.add) if is_few else parts.treeReduce(np.add))
+            for growth in growths:
+                growth.receive({number: next(summed) for number in growth.due})
+                if max_depth:
+                    growth.split(min_leaf_rows, min_gain)
+            if not any(growth.due for growth in growths):
                 break
-            found = summed(smaller)
-            level = found | {n ^ 1: level[n // 2] - own for n, own in found.items()}
-        return tree
+        return [growth.tree for growth in growths]
+
+
+class _Growth:
+    """A growing `tree`, the histograms of its last `level`, and the nodes that are `due` next."""
+
+    def __init__(self, features: Sequence[int], binnings: list[Binning], scale: float):
+        self.binnings, self.scale = [binnings[feature] for feature in features], scale
+        self.lanes = sorted({0, *(one.lane for one in self.binnings)})
+        self.splits = [(f, edge) for f in features for edge in range(len(binnings[f].edges))]
+        self.tree: dict[int, _Node] = {}
+        self.level: dict[int, np.ndarray] = {}
+        self.due = [1]
+
+    def receive(self, found: dict[int, np.ndarray]) -> None:
+        """Take the histograms of the due nodes, and work out those of their siblings."""
+        if not self.tree:
+            self.tree[1] = self._node(found[1][0].sum(axis=0))
+        siblings = {n ^ 1: self.level[n // 2] - own for n, own in found.items() if n > 1}
+        self.level, self.due = found | siblings, []
+
+    def split(self, min_leaf_rows: int, min_gain: float) -> None:
+        """Split each node of the level that gains enough. Its smaller child becomes due."""
+        if not self.level or not self.splits:
+            return
+        sides = _sides(np.stack(list(self.level.values())), self.binnings)
+        for number, left, right in zip(self.level, *sides):
+            gains = _gains(left, right, min_leaf_rows) / self.scale**2
+            best, node = gains.argmax(), self.tree[number]
+            if gains[best] >= min_gain:
+                node.gain, (node.feature, node.edge) = float(gains[best]), self.splits[best]
+                self.tree[2 * number] = self._node(left[best])
+                self.tree[2 * number + 1] = self._node(right[best])
+                self.due.append(2 * number + int(right[best, 0] < left[best, 0]))
+
+    def _node(self, totals: np.ndarray) -> _Node:
+        return _Node(int(totals[0]), float(totals[1] / self.scale / totals[0]))
 
 
 def _edges(sample: np.ndarray, max_bins: int) -> np.ndarray:
@@ -221,6 +259,7 @@ def _as_model(
     trees: list[dict[int, _Node]],
     weights: list[float],
     binnings: list[Binning],
+    features: Sequence[int],
 ) -> GBTClassificationModel:
     """Write the trees as MLlib saves them, and load that. A node's own variance stays unknown."""
 
@@ -229,7 +268,7 @@ def _as_model(
         settings = {"paramMap": {}, "defaultParamMap": {"impurity": "variance"}}
         return json.dumps({**header, "sparkVersion": spark.version, **settings, **more})
 
-    nodes = []
+    nodes, places = [], {-1: -1} | {feature: place for place, feature in enumerate(features)}
     for tree_id, tree in enumerate(trees):
         ids = {number: place for place, number in enumerate(sorted(tree, key=bin))}
         for number, node in tree.items():
@@ -237,9 +276,9 @@ def _as_model(
             sums = [node.n_rows, node.n_rows * node.value, np.nan]
             own = ids[number], node.value, np.nan, sums, node.n_rows, node.gain
             children = ids.get(2 * number, -1), ids.get(2 * number + 1, -1)
-            nodes.append((tree_id, (*own, *children, (node.feature, cut, -1))))
+            nodes.append((tree_id, (*own, *children, (places[node.feature], cut, -1))))
     of_tree = described("regression.DecisionTreeRegressionModel")
-    sizes = {"numFeatures": len(binnings), "numTrees": len(trees)}
+    sizes = {"numFeatures": len(features), "numTrees": len(trees)}
     header = [(described("classification.GBTClassificationModel", **sizes),)]
     listed = [(tree_id, of_tree, weight) for tree_id, weight in enumerate(weights)]
     schema = to_arrow_schema(StructType.fromDDL(_NODE_SCHEMA))

@@ -1,5 +1,6 @@
 """What a task does with a block of binned training rows. This module travels with the tasks."""
 
+import gc
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -11,9 +12,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 N_CODES = 256
 
-# Rows of byte `codes`, each holding the bins of several features; labels as -1 or 1; and the sum of
-# the trees so far, which is None before the first.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray | None]
+# A count and a sum of residuals share 64 bits, which leaves room for this many rows at a time.
+_COUNT_BITS = 14
+_SLICE_ROWS = (1 << _COUNT_BITS) - 1
+
+# Rows of byte `codes`, each holding the bins of several features; labels as -1 or 1; and for each
+# model the sum of its trees so far, which is None before the first.
+Block = tuple[np.ndarray, np.ndarray, list[np.ndarray | None]]
 
 # A row goes left if its code in `lane`, modulo `span`, is below `cut`. Node n has the children 2n
 # and 2n + 1, and the root is 1.
@@ -28,6 +33,24 @@ class Binning(NamedTuple):
     stride: int
 
 
+class Request(NamedTuple):
+    """The `nodes` and `lanes` of which a growing tree needs histograms."""
+
+    questions: Questions
+    nodes: list[int]
+    lanes: list[int]
+
+
+def unpacked(row: Sequence[bytes], n_lanes: int, n_models: int) -> Block:
+    """A saved block before the first tree."""
+    # A worker collects its garbage after each task. This spares hundreds of short tasks a walk
+    # through all the imported libraries.
+    gc.collect()
+    gc.freeze()
+    lanes = np.frombuffer(row[0], np.uint8).reshape(1 + n_lanes, -1)
+    return lanes[1:], 2 * lanes[0].astype(np.int8) - 1, [None] * n_models
+
+
 def encode(columns: Sequence[np.ndarray], binnings: Sequence[Binning]) -> np.ndarray:
     """The codes of some rows, lane by lane."""
     codes = np.zeros((1 + max(one.lane for one in binnings), len(columns[0])), np.uint8)
@@ -38,7 +61,7 @@ def encode(columns: Sequence[np.ndarray], binnings: Sequence[Binning]) -> np.nda
 
 def _members(
     codes: np.ndarray, questions: Questions, nodes: Sequence[int]
-) -> Iterator[tuple[int, np.ndarray | slice]]:
+) -> Iterator[tuple[int, np.ndarray]]:
     """Each of some nodes without children, and the rows that reach it."""
     waiting = [(1, np.ones(codes.shape[1], bool))]
     while waiting:
@@ -49,35 +72,64 @@ def _members(
             goes_left = (digits < cut) & is_here
             waiting += [(2 * node, goes_left), (2 * node + 1, is_here ^ goes_left)]
         elif node in nodes:
-            yield node, np.flatnonzero(is_here) if node > 1 else slice(None)
+            yield node, np.flatnonzero(is_here)
 
 
 def histograms(
-    blocks: Iterator[Block], questions: Questions, nodes: list[int], n_lanes: int, scale: float
+    blocks: Iterator[Block], requests: Sequence[Request], n_lanes: int, scale: float
 ) -> list[np.ndarray]:
     """By node, lane and code: the number of rows, and their residuals in units of 1 / `scale`.
 
-    Whole numbers add up alike in any order, so the trees do not depend on where a row lies.
+    There is one request per model, and their nodes follow each other. Whole numbers add up alike in
+    any order, so the trees do not depend on where a row lies. `scale` is at most 2 ** 32.
     """
-    totals = np.zeros((len(nodes), n_lanes, N_CODES, 2), np.int64)
+    ends = np.cumsum([len(request.nodes) for request in requests])
+    totals = np.zeros((2, n_lanes, ends[-1], N_CODES), np.int64)
     for codes, labels, margins in blocks:
-        for node, rows in _members(codes, questions, nodes):
-            residuals = labels[rows].astype(np.float64)
-            if margins is not None:
-                with np.errstate(over="ignore"):
-                    residuals *= 4 / (1 + np.exp(2 * residuals * margins[rows]))
-            residuals = np.rint(residuals * scale)
-            for total, lane in zip(totals[nodes.index(node)], codes):
-                own = lane[rows].astype(np.intp)
-                total[:, 0] += np.bincount(own, minlength=N_CODES)
-                total[:, 1] += np.bincount(own, residuals, N_CODES).astype(np.int64)
-    return [totals]
-
-
-def with_tree(block: Block, questions: Questions, leaves: Mapping[int, float]) -> Block:
-    """The block with the value of each row's leaf added to its margin."""
+        for request, own, total in zip(requests, margins, np.split(totals, ends[:-1], axis=2)):
+            if request.nodes:
+                _add_block(total, codes, labels, own, request, scale)
+    return [totals.transpose(2, 1, 3, 0)]
+
+
+def _add_block(
+    totals: np.ndarray,
+    codes: np.ndarray,
+    labels: np.ndarray,
+    margins: np.ndarray | None,
+    request: Request,
+    scale: float,
+) -> None:
+    questions, nodes, lanes = request
+    members = dict(_members(codes, questions, nodes))
+    chosen = np.concatenate([members[node] for node in nodes])
+    firsts = np.repeat(N_CODES * np.arange(len(nodes)), [len(members[node]) for node in nodes])
+    for start in range(0, len(chosen), _SLICE_ROWS):
+        part = slice(start, start + _SLICE_ROWS)
+        rows, first = chosen[part] if questions else part, firsts[part]
+        residuals = labels[rows].astype(np.float64)
+        if margins is not None:
+            with np.errstate(over="ignore"):
+                residuals *= 4 / (1 + np.exp(2 * residuals * margins[rows]))
+        values = (np.rint(residuals * scale).astype(np.int64) << _COUNT_BITS) + 1
+        own = codes.take(rows, axis=1) if questions else codes[:, rows]
+        both = np.zeros(totals.shape[1:], np.int64)
+        for lane in lanes:
+            places = own[lane].astype(np.intp)
+            if len(nodes) > 1:
+                places += first
+            np.add.at(both[lane].reshape(-1), places, values)
+        totals[0] += both & _SLICE_ROWS
+        totals[1] += both >> _COUNT_BITS
+
+
+def with_trees(block: Block, trees: Sequence[tuple[Questions, Mapping[int, float]]]) -> Block:
+    """The block with the value of each row's leaf added to its margin, model by model."""
     codes, labels, margins = block
-    added = np.empty(len(labels))
-    for node, rows in _members(codes, questions, list(leaves)):
-        added[rows] = leaves[node]
-    return codes, labels, added if margins is None else added + margins
+    added = [np.empty(len(labels)) for _ in trees]
+    for own, before, (questions, leaves) in zip(added, margins, trees):
+        for node, rows in _members(codes, questions, list(leaves)):
+            own[rows] = leaves[node]
+        if before is not None:
+            own += before
+    return codes, labels, added

@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from cardsieve.operators.calendar import CALENDAR_COLUMNS
 from cardsieve.operators.columns import require_columns
 from cardsieve.operators.metrics import is_flagged
 from cardsieve.operators.splits import SEED, shuffled_order
-from cardsieve.runtime import checkpoint, small_table
+from cardsieve.runtime import checkpoint, concurrently, small_table
 from cardsieve.schema import TXN_ID
 
 log = logging.getLogger(__name__)
@@ -103,7 +104,7 @@ def training_set(
     """
     rows = labelled(features)
     n_rows = rows.count() if n_rows is None else n_rows
-    if n_rows >= _ROWS_WORTH_BINNING and boosting.max_bins <= N_CODES:
+    if _is_worth_binning(n_rows, boosting):
         return _binned(rows, names, n_rows, boosting)
     fastest = math.isqrt(n_rows // _ROWS_WORTH_A_TASK)
     n_tasks = max(1, fastest, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
@@ -111,6 +112,10 @@ def training_set(
     return checkpoint(even.select(label_number(), feature_vector(rows, names).alias("features")))
 
 
+def _is_worth_binning(n_rows: int, boosting: Boosting) -> bool:
+    return n_rows >= _ROWS_WORTH_BINNING and boosting.max_bins <= N_CODES
+
+
 def _binned(rows: DataFrame, names: Sequence[str], n_rows: int, boosting: Boosting) -> BinnedRows:
     """Bin all rows. The edges come from a sample of the size that MLlib takes for them."""
 
@@ -127,18 +132,25 @@ def _binned(rows: DataFrame, names: Sequence[str], n_rows: int, boosting: Boosti
     )
 
 
+def _boosted(
+    training: BinnedRows, feature_sets: Sequence[Sequence[int]], boosting: Boosting
+) -> list[GBTClassificationModel]:
+    return training.boost(
+        feature_sets,
+        boosting.n_trees,
+        boosting.max_depth,
+        boosting.learning_rate,
+        boosting.min_leaf_rows,
+        _ROUNDING_NOISE,
+    )
+
+
 def grow_trees(
     training: DataFrame | BinnedRows, boosting: Boosting
 ) -> GBTClassificationModel | None:
     """Fit trees on a `training_set`; None if it is empty."""
     if isinstance(training, BinnedRows):
-        return training.boost(
-            boosting.n_trees,
-            boosting.max_depth,
-            boosting.learning_rate,
-            boosting.min_leaf_rows,
-            _ROUNDING_NOISE,
-        )
+        return _boosted(training, [range(len(training.binnings))], boosting)[0]
     if training.isEmpty():
         log.warning("There are no labelled rows to train on. The classifier will flag nothing.")
         return None
@@ -165,6 +177,19 @@ def fit_classifier(
     return Classifier(names, grow_trees(training_set(features, names, n_rows), boosting))
 
 
+def fit_classifiers(
+    features: DataFrame, boosting: Boosting, name_sets: Sequence[Sequence[str]], n_rows: int
+) -> list[Classifier]:
+    """`fit_classifier` for each set of names. A large table is binned and read once for all."""
+    if not _is_worth_binning(n_rows, boosting):
+        fits = (partial(fit_classifier, features, boosting, names, n_rows) for names in name_sets)
+        return concurrently(features.sparkSession, fits)
+    union = sorted(set().union(*name_sets))
+    numbers = [[union.index(name) for name in names] for names in name_sets]
+    models = _boosted(_binned(labelled(features), union, n_rows, boosting), numbers, boosting)
+    return [Classifier(tuple(names), trees) for names, trees in zip(name_sets, models)]
+
+
 def predict(classifier: Classifier, features: DataFrame) -> DataFrame:
     """Add `fraud_probability`, and `prediction`, which is 1 if that is above one half."""
     if classifier.trees is None:

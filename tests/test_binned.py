@@ -1,9 +1,10 @@
 """Boosting on binned rows, against MLlib, on made-up rows with a planted signal."""
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 
-from cardsieve.learning import binned, classifier, validation
+from cardsieve.learning import binned, blocks, classifier, validation
 from cardsieve.learning.classifier import Boosting, Classifier, fit_classifier, predict
 
 BOOSTING = Boosting(n_trees=4, max_depth=3, min_leaf_rows=40)
@@ -58,6 +59,17 @@ def test_binned_rows_of_one_class_or_one_value_give_no_splits(table, monkeypatch
     assert fit_classifier(table, BOOSTING, ["constant"]).trees.totalNumNodes == 4
 
 
+def test_histograms_are_exact_for_the_largest_residuals_in_one_bin():
+    n_rows = 50_000
+    codes, labels = np.full((1, n_rows), 255, np.uint8), np.ones(n_rows, np.int8)
+    root = blocks.Request(questions={}, nodes=[1], lanes=[0])
+    for sign in (1, -1):
+        block = codes, sign * labels, [np.full(n_rows, -sign * 99.0)]
+        [totals] = blocks.histograms([block], [root], n_lanes=1, scale=2.0**32)
+        assert totals[0, 0, 255].tolist() == [n_rows, sign * n_rows * 2**34]
+        assert not totals[0, 0, :255].any()
+
+
 def test_candidates_are_tuned_side_by_side_on_binned_folds(table, monkeypatch):
     take_every_table_for_large(monkeypatch)
     shallow, deep = validation.tune_classifier(table, (1, 3), (30,), 2, BOOSTING).collect()
