@@ -74,3 +74,20 @@ def test_candidates_are_tuned_side_by_side_on_binned_folds(table, monkeypatch):
     take_every_table_for_large(monkeypatch)
     shallow, deep = validation.tune_classifier(table, (1, 3), (30,), 2, BOOSTING).collect()
     assert deep.is_best and deep.mean_roc_auc > max(shallow.mean_roc_auc, 0.8)
+
+
+def test_feature_sets_share_their_passes_and_get_the_trees_of_separate_fits(table, monkeypatch):
+    take_every_table_for_large(monkeypatch)
+    name_sets, grown = [["weekday", "amount"], ["constant"], ["amount", "day", "present"]], []
+    separate = [fit_classifier(table, BOOSTING, names) for names in name_sets]
+
+    def counted(*arguments, grow=binned.BinnedRows._grow):
+        grown.append(grow(*arguments))
+        return grown[-1]
+
+    monkeypatch.setattr(binned.BinnedRows, "_grow", counted)
+    together = classifier.fit_classifiers(table, BOOSTING, name_sets, table.count())
+    assert len(grown) == BOOSTING.n_trees
+    for found, expected in zip(together, separate, strict=True):
+        assert found.feature_names == expected.feature_names
+        assert found.trees.toDebugString == expected.trees.toDebugString
