@@ -2,12 +2,15 @@
 
 Loss, gains and stopping rules are those of `GBTClassifier`, and the result is its model. But a level
 of a tree sums up only the smaller child of each split, since the other one is what remains of the
-parent, and features with few values share one byte and are counted together. The rows stay cached on
-the executors; only a bounded sample for the bin edges and the histograms are collected.
+parent. Features that occur in few combinations, such as a weekday and its sine, share one byte and
+are counted together. The rows stay cached on the executors; only a bounded sample for the bin edges,
+those combinations and the histograms are collected.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+import math
+from bisect import bisect_right
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -21,10 +24,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsieve.learning import blocks
-from cardsieve.learning.blocks import N_CODES, Binning, Request
+from cardsieve.learning.blocks import N_CODES, Binning, Lane, Request
 from cardsieve.runtime import checkpoint, scratch_folder, scratch_scope, small_table
 
 _BLOCK_ROWS = 1 << 17
+_PIECES_PER_BLOCK = 32
 _TASK_ROWS = 16_000_000
 _HISTOGRAMS_PER_MERGE = 32
 _TREES_PER_CHECKPOINT = 25
@@ -52,9 +56,11 @@ class _Node:
 
 @dataclass(frozen=True)
 class BinnedRows:
-    """Training rows as saved blocks of codes, and the binning of each feature."""
+    """Training rows as pieces with the codes of `saved` lanes, and the `lanes` to count them in."""
 
     table: DataFrame
+    saved: list[Lane]
+    lanes: list[Lane]
     binnings: list[Binning]
     n_rows: int
 
@@ -68,34 +74,36 @@ class BinnedRows:
         to_numbers: Callable[[pa.Array], np.ndarray],
     ) -> Self:
         """Bin a table of a 0/1 label and then the features, at the quantiles of a `sample` of it."""
-        columns = sample.toArrow().columns[1:]
-        binnings = _packed([_edges(to_numbers(column), max_bins) for column in columns])
-        encode, block_rows = blocks.encode, _BLOCK_ROWS
-
-        def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            def joined(parts: list[np.ndarray]) -> pa.RecordBatch:
-                return pa.record_batch({"block": [np.hstack(parts).tobytes()]})
-
-            parts, n_waiting = [], 0
+        columns = [to_numbers(column) for column in sample.toArrow().columns[1:]]
+        edges = [_edges(column, max_bins) for column in columns]
+        n_bins = {feature: len(own) + 1 for feature, own in enumerate(edges)}
+        saved, packed = _full_lanes(n_bins), blocks.packed
+        piece_rows = -(-_BLOCK_ROWS // _PIECES_PER_BLOCK)
+
+        # Each pass waits for the fullest task, so rows are dealt in pieces far smaller than blocks.
+        def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 label, *features = map(to_numbers, batch.columns)
-                parts.append(np.vstack([label.astype(np.uint8), encode(features, binnings)]))
-                n_waiting += len(batch)
-                if n_waiting >= block_rows:
-                    yield joined(parts)
-                    parts, n_waiting = [], 0
-            if n_waiting:
-                yield joined(parts)
+                codes = packed(label, list(map(np.searchsorted, edges, features)), saved)
+                pieces = np.hsplit(codes, range(piece_rows, len(batch), piece_rows))
+                yield pa.record_batch({"piece": [piece.tobytes() for piece in pieces]})
 
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
         n_tasks = n_cores * -(-n_rows // (n_cores * _TASK_ROWS))
-        n_tasks = min(n_tasks, -(-n_rows // (2 * block_rows)))
-        table = rows.mapInArrow(in_blocks, "block binary").repartition(n_tasks)
-        return cls(checkpoint(table), binnings, n_rows)
+        n_tasks = min(n_tasks, -(-n_rows // (2 * _BLOCK_ROWS)))
+        table = checkpoint(rows.mapInArrow(in_pieces, "piece binary").repartition(n_tasks))
+        proposed = _shared_lanes(n_bins, list(map(np.searchsorted, edges, columns)))
+        lanes = min(saved, _completed(proposed, table, saved), key=len)
+        binnings = {
+            feature: Binning(edges[feature], number, bins)
+            for number, lane in enumerate(lanes)
+            for feature, bins in lane.tables()
+        }
+        return cls(table, saved, lanes, [binnings[feature] for feature in n_bins], n_rows)
 
     @property
     def n_lanes(self) -> int:
-        return 1 + max(one.lane for one in self.binnings)
+        return len(self.lanes)
 
     def boost(
         self,
@@ -111,8 +119,9 @@ class BinnedRows:
         Each set of feature numbers gets a model of its own. They share every pass over the rows.
         """
         weights, forests = [1.0] + [rate] * (n_trees - 1), [[] for _ in feature_sets]
-        unpacked = partial(blocks.unpacked, n_lanes=self.n_lanes, n_models=len(feature_sets))
-        rows, held = self.table.rdd.map(unpacked), []
+        layout = {"saved": self.saved, "lanes": self.lanes, "block_rows": _BLOCK_ROWS}
+        unpacked = partial(blocks.unpacked, **layout, n_models=len(feature_sets))
+        rows, held = self.table.rdd.mapPartitions(unpacked), []
         try:
             for number, weight in enumerate(weights):
                 # Any other level would inflate the rows again for each level of each tree.
@@ -140,8 +149,11 @@ class BinnedRows:
         questions = {}
         for number, node in tree.items():
             if node.feature >= 0:
-                edges, lane, stride = self.binnings[node.feature]
-                questions[number] = lane, stride * (len(edges) + 1), stride * (node.edge + 1)
+                _, lane, table = self.binnings[node.feature]
+                if list(table) == sorted(table):
+                    questions[number] = lane, None, bisect_right(table, node.edge)
+                else:
+                    questions[number] = lane, table, node.edge + 1
         return questions
 
     def _grow(
@@ -223,25 +235,60 @@ def _edges(sample: np.ndarray, max_bins: int) -> np.ndarray:
     return midpoints[chosen]
 
 
-def _packed(edges: list[np.ndarray]) -> list[Binning]:
-    """Give each feature a place in the first byte with room for it, the most varied ones first."""
-    used, binnings = [1] * len(edges), {}
-    for feature in sorted(range(len(edges)), key=lambda feature: -len(edges[feature])):
-        n_bins = len(edges[feature]) + 1
-        lane = next(lane for lane, n_codes in enumerate(used) if n_codes * n_bins <= N_CODES)
-        binnings[feature] = Binning(edges[feature], lane, used[lane])
-        used[lane] *= n_bins
-    return [binnings[feature] for feature in range(len(edges))]
+def _full_lanes(n_bins: Mapping[int, int]) -> list[Lane]:
+    """Lanes with a code for every combination. The most varied features take their places first."""
+    groups: list[dict[int, int]] = []
+    for feature in sorted(n_bins, key=n_bins.get, reverse=True):
+        roomy = [one for one in groups if math.prod(one.values()) * n_bins[feature] <= N_CODES]
+        if roomy:
+            roomy[0][feature] = n_bins[feature]
+        else:
+            groups.append({feature: n_bins[feature]})
+    return [Lane([*one], [*one.values()], np.arange(math.prod(one.values()))) for one in groups]
+
+
+def _shared_lanes(n_bins: Mapping[int, int], sample: Sequence[np.ndarray]) -> list[Lane]:
+    """Lanes for the combinations in a sample's bins. A feature joins the one it swells least."""
+    lanes: list[Lane] = []
+    sampled_keys: dict[int, np.ndarray] = {}
+    for feature in sorted(n_bins, key=n_bins.get, reverse=True):
+        size, bins, growths = n_bins[feature], sample[feature], {}
+        for number, lane in enumerate(lanes):
+            if math.prod(lane.n_bins) * size < 1 << 63:
+                counts = np.unique(sampled_keys[number] * size + bins, return_counts=True)[1]
+                # Combinations that were drawn only once hint at others that were not drawn.
+                n_expected = len(counts) + 2 * np.count_nonzero(counts == 1)
+                if n_expected <= N_CODES or len(counts) == len(lane.keys):
+                    growths[number] = len(counts) / max(len(lane.keys), 1)
+        if not growths:
+            lanes.append(Lane([], [], np.arange(1)))
+        number = min(growths, key=growths.get, default=len(lanes) - 1)
+        keys = sampled_keys[number] = sampled_keys.get(number, 0) * size + bins
+        features, sizes, _ = lanes[number]
+        lanes[number] = Lane([*features, feature], [*sizes, size], np.unique(keys))
+    return lanes
+
+
+def _completed(lanes: list[Lane], table: DataFrame, saved: list[Lane]) -> list[Lane]:
+    """The lanes with the combinations of all rows. Those that overflow are made `_full_lanes`."""
+    find = partial(blocks.occurring_keys, saved=saved, lanes=lanes, block_rows=_BLOCK_ROWS)
+    kept, others = [], {}
+    for lane, keys in zip(lanes, table.rdd.mapPartitions(find).reduce(blocks.united)):
+        if len(keys) <= N_CODES:
+            kept.append(lane._replace(keys=keys))
+        else:
+            others.update(zip(lane.features, lane.n_bins))
+    return kept + _full_lanes(others)
 
 
 def _sides(histograms: np.ndarray, binnings: list[Binning]) -> tuple[np.ndarray, np.ndarray]:
     """By node, the count and the sum on the left and on the right of each feature's each edge."""
     lefts = []
-    for edges, lane, stride in binnings:
-        span = stride * (len(edges) + 1)
-        own = histograms[:, lane, : N_CODES // span * span]
-        by_bin = own.reshape(len(own), -1, len(edges) + 1, stride, 2).sum(axis=(1, 3))
-        lefts.append(by_bin.cumsum(axis=1)[:, :-1])
+    for edges, lane, table in binnings:
+        bins = np.frombuffer(table, np.uint8)
+        running = np.zeros((len(histograms), len(bins) + 1, 2), np.int64)
+        histograms[:, lane, bins.argsort()].cumsum(axis=1, out=running[:, 1:])
+        lefts.append(running[:, np.sort(bins).searchsorted(np.arange(len(edges)), "right")])
     left = np.concatenate(lefts, axis=1)
     return left, histograms[:, 0].sum(axis=1, keepdims=True) - left
 

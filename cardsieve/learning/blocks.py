@@ -1,8 +1,10 @@
 """What a task does with a block of binned training rows. This module travels with the tasks."""
 
 import gc
+import math
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,17 +22,44 @@ _SLICE_ROWS = (1 << _COUNT_BITS) - 1
 # model the sum of its trees so far, which is None before the first.
 Block = tuple[np.ndarray, np.ndarray, list[np.ndarray | None]]
 
-# A row goes left if its code in `lane`, modulo `span`, is below `cut`. Node n has the children 2n
-# and 2n + 1, and the root is 1.
-Questions = Mapping[int, tuple[int, int, int]]
+# A row goes left if its code in `lane`, or the bin that a table gives for it, is below `cut`. Node n
+# has the children 2n and 2n + 1, and the root is 1.
+Question = tuple[int, bytes | None, int]
+Questions = Mapping[int, Question]
+Answers = Callable[[Question], np.ndarray]
+
+
+class Lane(NamedTuple):
+    """One byte of a row. Its codes number the `keys`: combinations of the bins of some features."""
+
+    features: list[int]
+    n_bins: list[int]
+    keys: np.ndarray
+
+    def keys_of(self, bins: Sequence[np.ndarray]) -> np.ndarray:
+        keys = np.zeros(len(bins[0]), np.int64)
+        for feature, n_bins in zip(self.features, self.n_bins):
+            keys = keys * n_bins + bins[feature]
+        return keys
+
+    def codes_of(self, bins: Sequence[np.ndarray]) -> np.ndarray:
+        keys, has_all = self.keys_of(bins), len(self.keys) == math.prod(self.n_bins)
+        return (keys if has_all else self.keys.searchsorted(keys)).astype(np.uint8)
+
+    def tables(self) -> Iterator[tuple[int, bytes]]:
+        """Each feature, and its bin for each code."""
+        rest = self.keys
+        for feature, n_bins in zip(self.features[::-1], self.n_bins[::-1]):
+            rest, bins = np.divmod(rest, n_bins)
+            yield feature, bins.astype(np.uint8).tobytes()
 
 
 class Binning(NamedTuple):
-    """A feature's bin is the number of `edges` below it. It counts `stride` times in its `lane`."""
+    """A feature's bin is the number of `edges` below it. `table` has it for each code in `lane`."""
 
     edges: np.ndarray
     lane: int
-    stride: int
+    table: bytes
 
 
 class Request(NamedTuple):
@@ -41,38 +70,95 @@ class Request(NamedTuple):
     lanes: list[int]
 
 
-def unpacked(row: Sequence[bytes], n_lanes: int, n_models: int) -> Block:
-    """A saved block before the first tree."""
+def packed(labels: np.ndarray, bins: Sequence[np.ndarray], lanes: Sequence[Lane]) -> np.ndarray:
+    """The 0/1 labels of some rows, and then their codes lane by lane."""
+    return np.vstack([labels.astype(np.uint8), *(lane.codes_of(bins) for lane in lanes)])
+
+
+def _looked_up(codes: np.ndarray, table: bytes) -> np.ndarray:
+    return np.frombuffer(bytearray(codes).translate(table.ljust(N_CODES)), np.uint8)
+
+
+def _saved_blocks(
+    pieces: Iterator[Sequence[bytes]], saved: Sequence[Lane], block_rows: int
+) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The labels and each feature's bins, from `packed` pieces that are joined into blocks."""
+
+    def joined(parts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+        labels, *codes = np.hstack(parts)
+        bins = {
+            feature: _looked_up(own, table)
+            for lane, own in zip(saved, codes)
+            for feature, table in lane.tables()
+        }
+        return labels, [bins[feature] for feature in sorted(bins)]
+
+    parts, n_waiting = [], 0
+    for (piece,) in pieces:
+        parts.append(np.frombuffer(piece, np.uint8).reshape(1 + len(saved), -1))
+        n_waiting += parts[-1].shape[1]
+        if n_waiting >= block_rows:
+            yield joined(parts)
+            parts, n_waiting = [], 0
+    if n_waiting:
+        yield joined(parts)
+
+
+def united(keys: Sequence[np.ndarray], more: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """By lane, the distinct keys of both. One beyond its room shows that they do not fit."""
+    return [np.union1d(*both)[: N_CODES + 1] for both in zip(keys, more)]
+
+
+def occurring_keys(
+    pieces: Iterator[Sequence[bytes]], saved: Sequence[Lane], lanes: Sequence[Lane], block_rows: int
+) -> list[list[np.ndarray]]:
+    """The keys of `lanes`, `united` with those of the saved rows."""
+    keys = [lane.keys for lane in lanes]
+    for _, bins in _saved_blocks(pieces, saved, block_rows):
+        keys = united(keys, [lane.keys_of(bins) for lane in lanes])
+    return [keys]
+
+
+def unpacked(
+    pieces: Iterator[Sequence[bytes]],
+    saved: Sequence[Lane],
+    lanes: Sequence[Lane],
+    block_rows: int,
+    n_models: int,
+) -> Iterator[Block]:
+    """The saved rows as blocks with the codes of `lanes`, before the first tree."""
     # A worker collects its garbage after each task. This spares hundreds of short tasks a walk
     # through all the imported libraries.
     gc.collect()
     gc.freeze()
-    lanes = np.frombuffer(row[0], np.uint8).reshape(1 + n_lanes, -1)
-    return lanes[1:], 2 * lanes[0].astype(np.int8) - 1, [None] * n_models
-
-
-def encode(columns: Sequence[np.ndarray], binnings: Sequence[Binning]) -> np.ndarray:
-    """The codes of some rows, lane by lane."""
-    codes = np.zeros((1 + max(one.lane for one in binnings), len(columns[0])), np.uint8)
-    for values, (edges, lane, stride) in zip(columns, binnings):
-        codes[lane] += (edges.searchsorted(values) * stride).astype(np.uint8)
-    return codes
-
-
-def _members(
-    codes: np.ndarray, questions: Questions, nodes: Sequence[int]
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each of some nodes without children, and the rows that reach it."""
-    waiting = [(1, np.ones(codes.shape[1], bool))]
-    while waiting:
-        node, is_here = waiting.pop()
-        if node in questions:
-            lane, span, cut = questions[node]
-            digits = codes[lane] - codes[lane] // span * span if span < N_CODES else codes[lane]
-            goes_left = (digits < cut) & is_here
-            waiting += [(2 * node, goes_left), (2 * node + 1, is_here ^ goes_left)]
-        elif node in nodes:
-            yield node, np.flatnonzero(is_here)
+    for labels, bins in _saved_blocks(pieces, saved, block_rows):
+        yield packed(labels, bins, lanes)[1:], 2 * labels.astype(np.int8) - 1, [None] * n_models
+
+
+def _answers(codes: np.ndarray) -> Answers:
+    """Tells which rows of a block go left at a question."""
+
+    @cache
+    def digits(lane: int, table: bytes | None) -> np.ndarray:
+        return codes[lane] if table is None else _looked_up(codes[lane], table)
+
+    return lambda question: digits(*question[:2]) < question[2]
+
+
+def _members(answers: Answers, request: Request) -> list[np.ndarray]:
+    """The rows that reach each of the wanted nodes, none of which is the root."""
+    reached = {}
+    for node in sorted({n >> up for n in request.nodes for up in range(n.bit_length() - 1)}):
+        if node ^ 1 in reached:
+            is_here = ~reached[node ^ 1]
+        else:
+            is_here = answers(request.questions[node // 2])
+            if node % 2:
+                np.logical_not(is_here, out=is_here)
+        if node > 3:
+            is_here &= reached[node // 2]
+        reached[node] = is_here
+    return [reached[node].nonzero()[0] for node in request.nodes]
 
 
 def histograms(
@@ -86,9 +172,10 @@ def histograms(
     ends = np.cumsum([len(request.nodes) for request in requests])
     totals = np.zeros((2, n_lanes, ends[-1], N_CODES), np.int64)
     for codes, labels, margins in blocks:
+        answers = _answers(codes)
         for request, own, total in zip(requests, margins, np.split(totals, ends[:-1], axis=2)):
             if request.nodes:
-                _add_block(total, codes, labels, own, request, scale)
+                _add_block(total, codes, labels, own, request, answers, scale)
     return [totals.transpose(2, 1, 3, 0)]
 
 
@@ -98,38 +185,73 @@ def _add_block(
     labels: np.ndarray,
     margins: np.ndarray | None,
     request: Request,
+    answers: Answers,
     scale: float,
 ) -> None:
-    questions, nodes, lanes = request
-    members = dict(_members(codes, questions, nodes))
-    chosen = np.concatenate([members[node] for node in nodes])
-    firsts = np.repeat(N_CODES * np.arange(len(nodes)), [len(members[node]) for node in nodes])
-    for start in range(0, len(chosen), _SLICE_ROWS):
-        part = slice(start, start + _SLICE_ROWS)
-        rows, first = chosen[part] if questions else part, firsts[part]
-        residuals = labels[rows].astype(np.float64)
-        if margins is not None:
-            with np.errstate(over="ignore"):
-                residuals *= 4 / (1 + np.exp(2 * residuals * margins[rows]))
-        values = (np.rint(residuals * scale).astype(np.int64) << _COUNT_BITS) + 1
-        own = codes.take(rows, axis=1) if questions else codes[:, rows]
-        both = np.zeros(totals.shape[1:], np.int64)
-        for lane in lanes:
-            places = own[lane].astype(np.intp)
-            if len(nodes) > 1:
+    chosen = None
+    if request.questions:
+        members = _members(answers, request)
+        chosen = np.concatenate(members)
+        firsts = np.repeat(N_CODES * np.arange(len(members)), list(map(len, members)))
+    for start in range(0, len(labels if chosen is None else chosen), _SLICE_ROWS):
+        rows, low, high = slice(start, start + _SLICE_ROWS), 0, 1
+        if chosen is not None:
+            rows, first = chosen[rows], firsts[rows]
+            low, high, first = first[0] // N_CODES, first[-1] // N_CODES + 1, first - first[0]
+        own_margins = None if margins is None else _taken(margins, rows)
+        values = _counted_residuals(_taken(labels, rows), own_margins, scale)
+        both = np.zeros((len(codes), high - low, N_CODES), np.int64)
+        for lane in request.lanes:
+            places = _taken(codes[lane], rows).astype(np.intp)
+            if high - low > 1:
                 places += first
             np.add.at(both[lane].reshape(-1), places, values)
-        totals[0] += both & _SLICE_ROWS
-        totals[1] += both >> _COUNT_BITS
+        totals[0, :, low:high] += both & _SLICE_ROWS
+        totals[1, :, low:high] += both >> _COUNT_BITS
+
+
+def _taken(values: np.ndarray, rows: slice | np.ndarray) -> np.ndarray:
+    return values[rows] if isinstance(rows, slice) else values.take(rows, mode="wrap")
+
+
+def _counted_residuals(labels: np.ndarray, margins: np.ndarray | None, scale: float) -> np.ndarray:
+    """Each row's residual as a whole number, with a count of 1 in the bits below it."""
+    residuals = labels.astype(np.float64)
+    if margins is None:
+        residuals *= scale
+    else:
+        slopes = residuals * margins
+        slopes *= 2
+        with np.errstate(over="ignore"):
+            np.exp(slopes, out=slopes)
+        slopes += 1
+        residuals *= np.divide(4 * scale, slopes, out=slopes)
+    values = np.rint(residuals, out=residuals).astype(np.int64)
+    values <<= _COUNT_BITS
+    values += 1
+    return values
+
+
+def _leaf_places(
+    answers: Answers, questions: Questions, places: Mapping[int, np.unsignedinteger], node: int = 1
+) -> np.ndarray:
+    """The place of the leaf that each row would reach from a node."""
+    if node in places:
+        return places[node]
+    left, right = (_leaf_places(answers, questions, places, 2 * node + side) for side in (0, 1))
+    found = answers(questions[node]).view(np.uint8) * (left ^ right)
+    found ^= right
+    return found
 
 
 def with_trees(block: Block, trees: Sequence[tuple[Questions, Mapping[int, float]]]) -> Block:
     """The block with the value of each row's leaf added to its margin, model by model."""
     codes, labels, margins = block
-    added = [np.empty(len(labels)) for _ in trees]
-    for own, before, (questions, leaves) in zip(added, margins, trees):
-        for node, rows in _members(codes, questions, list(leaves)):
-            own[rows] = leaves[node]
+    answers, added = _answers(codes), []
+    for before, (questions, leaves) in zip(margins, trees):
+        places = np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves)))
+        found = _leaf_places(answers, questions, dict(zip(leaves, places)))
+        added.append(_taken(np.array(list(leaves.values())), np.broadcast_to(found, len(labels))))
         if before is not None:
-            own += before
+            added[-1] += before
     return codes, labels, added

@@ -91,3 +91,27 @@ def test_feature_sets_share_their_passes_and_get_the_trees_of_separate_fits(tabl
     for found, expected in zip(together, separate, strict=True):
         assert found.feature_names == expected.feature_names
         assert found.trees.toDebugString == expected.trees.toDebugString
+
+
+def test_features_that_follow_from_each_other_are_counted_as_one(table, monkeypatch):
+    take_every_table_for_large(monkeypatch)
+    days = table.selectExpr("*", "sin(txn_id % 31) AS sine", "cos(txn_id % 31) AS cosine")
+    assert classifier.training_set(days, ["sine", "cosine", "weekday"]).n_lanes == 1
+
+
+@pytest.mark.parametrize(("sampled", "n_lanes"), [("a = b", 2), ("a = b AND a < 3", 1), ("true", 2)])
+def test_combinations_that_the_sample_lacks_keep_their_bins(spark, sampled, n_lanes):
+    rows = spark.range(900).selectExpr("id % 2 AS label", "id % 30 AS a", "id div 30 AS b")
+    found = binned.BinnedRows.of(rows, rows.where(sampled), 900, 256, np.array)
+    [(codes, _, _)] = blocks.unpacked(found.table.collect(), found.saved, found.lanes, 900, 1)
+    bins = ([table[code] for code in codes[lane]] for _, lane, table in found.binnings)
+    expected = [min(value, len(found.binnings[0].edges)) for value in range(30)]
+    assert sorted(zip(*bins)) == sorted((a, b) for a in expected for b in expected)
+    assert found.n_lanes == n_lanes
+
+
+def test_tasks_get_about_as_many_binned_rows_each(table, monkeypatch):
+    take_every_table_for_large(monkeypatch)
+    pieces = classifier.training_set(table, ["amount"]).table.rdd
+    sizes = pieces.mapPartitions(lambda rows: [sum(len(row[0]) for row in rows)]).collect()
+    assert len(sizes) > 1 and max(sizes) < 1.1 * min(sizes)
