@@ -176,6 +176,24 @@ def test_two_lines_of_a_crowd_are_compared_once_at_most(spark, monkeypatch):
     assert len(compared) == len(set(compared)) > 0
 
 
+def test_lines_that_share_a_passage_do_not_meet_again_for_each_of_its_segments(spark, monkeypatch):
+    # The lines and their corruptions are made up for the test.
+    rng, n_meetings = random.Random(11), []
+    passage = " ".join(prose(rng, 200))[:500]
+    texts = [passage + "".join(rng.choices("0123456789", k=80)) for _ in range(90)]
+    texts += [passage + mistyped(rng, text[500:], 20, "xy") for text in texts[:10]]
+
+    def meetings(*arguments, meet=long_lines._meetings):
+        n_meetings.append(meet(*arguments).count())
+        return meet(*arguments)
+
+    monkeypatch.setattr(long_lines, "_meetings", meetings)
+    rows = [(n, line, len(line)) for n, line in enumerate(texts)]
+    lines = small_table(spark, rows, "place int, line string, length int")
+    assert_rows(long_lines.near_copies(lines, LIMIT), [(n,) for n in range(90, 100)])
+    assert sum(n_meetings) < len(texts) ** 2
+
+
 @pytest.mark.parametrize("n_words", [100, 100_000])
 def test_a_key_filter_holds_all_its_keys_and_few_others(spark, n_words):
     keys = spark.range(5000).withColumns({"key": F.xxhash64("id"), "n_words": F.lit(n_words)})
