@@ -194,6 +194,21 @@ def test_lines_that_share_a_passage_do_not_meet_again_for_each_of_its_segments(s
     assert sum(n_meetings) < len(texts) ** 2
 
 
+def test_only_the_part_between_their_common_ends_decides_if_texts_match(spark):
+    # The lines and their corruptions are made up for the test.
+    rng, pairs = random.Random(12), []
+    for letters in ["ab", "aaaaaaab", "abcdé日🙂 "] * 100:
+        text = "".join(rng.choices(letters, k=rng.choice([0, 1, 8, 41, 130])))
+        pairs.append((text, mistyped(rng, text, rng.randint(0, 9), letters)))
+    expected = [plain.edit_distance(*pair) <= 3 for pair in pairs]
+    # Compared whole, these two would take minutes.
+    end = " ".join(prose(rng, 100_000))
+    pairs.append((f"{end}1234{end}", f"{end}5678{end}"))
+    is_within = long_lines._is_within(F.col("a"), F.col("b"), F.lit(3))
+    found = small_table(spark, pairs, "a string, b string").select(is_within).collect()
+    assert [row[0] for row in found] == [*expected, False]
+
+
 @pytest.mark.parametrize("n_words", [100, 100_000])
 def test_a_key_filter_holds_all_its_keys_and_few_others(spark, n_words):
     keys = spark.range(5000).withColumns({"key": F.xxhash64("id"), "n_words": F.lit(n_words)})
