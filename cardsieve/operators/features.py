@@ -4,10 +4,11 @@
 so stored, incoming and streaming rows all get the same features without a shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from typing import Any, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.cards import cvv_matches
@@ -25,10 +26,11 @@ from cardsieve.operators.one_hot import (
     fit_vocabulary,
     level_estimates,
     one_hot_encode,
+    possibly_encoded,
 )
 from cardsieve.operators.parsing import parse_columns
 from cardsieve.operators.profile import MAX_ONE_HOT_LEVELS
-from cardsieve.runtime import small_table
+from cardsieve.runtime import checkpoint, small_table
 from cardsieve.schema import LABEL, LEAKAGE_COLUMNS, TXN_ID
 
 CVV_MATCH = "entered_cvv_match"
@@ -39,6 +41,11 @@ def with_cvv_match(df: DataFrame) -> DataFrame:
     return df.withColumn(CVV_MATCH, cvv_matches())
 
 
+def _by_field(aggregate: Callable[[Column], Column], df: DataFrame, struct: str) -> Column:
+    names = df.schema[struct].dataType.names
+    return F.struct(*(aggregate(F.col(struct)[name]).alias(name) for name in names))
+
+
 @dataclass(frozen=True)
 class FeatureEncoding:
     """All that the feature table's layout and values owe to the rows it was fitted on."""
@@ -52,23 +59,32 @@ class FeatureEncoding:
     def fit(
         cls, df: DataFrame, max_levels: int = MAX_ONE_HOT_LEVELS, periods: Periods | None = None
     ) -> Self:
-        """Learn the encoding from the rows that have no malformed time or date, in two scans.
+        """Learn the encoding from the rows that have no malformed time or date, in one full scan.
 
         Columns without any value are dropped, apart from the id and the label; constant ones stay.
         The calendar periods are the observed maxima unless `periods` gives others.
         """
         rows = drop_leakage(parse_columns(df))
-        n_values, maxima, estimates = rows.agg(
-            F.struct(*(F.count(present(rows, name)).alias(name) for name in rows.columns)),
-            calendar_maxima(rows),
-            level_estimates(rows),
+        counts = (F.count(present(rows, name)).alias(name) for name in rows.columns)
+        groups = checkpoint(
+            rows.groupBy(possibly_encoded(rows.drop(TXN_ID), max_levels)).agg(
+                F.min(TXN_ID).alias(TXN_ID),
+                F.count("*").alias("_n_rows"),
+                F.struct(*counts).alias("_n_values"),
+                calendar_maxima(rows).alias("_maxima"),
+            )
+        )
+        n_values, maxima, estimates = groups.agg(
+            _by_field(F.sum, groups, "_n_values"),
+            _by_field(F.max, groups, "_maxima"),
+            level_estimates(groups.drop(TXN_ID)),
         ).first()
         kept = tuple(name for name in rows.columns if n_values[name] or name in (TXN_ID, LABEL))
         return cls(
             kept_columns=kept,
             empty_columns=tuple(name for name in rows.columns if name not in kept),
             periods=dict(periods or maxima.asDict()),
-            vocabulary=fit_vocabulary(rows, max_levels, estimates),
+            vocabulary=fit_vocabulary(groups, max_levels, estimates, weight="_n_rows"),
         )
 
     def transform(self, df: DataFrame, also_keep: tuple[str, ...] = ()) -> DataFrame:

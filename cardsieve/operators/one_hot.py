@@ -18,6 +18,7 @@ from cardsieve.schema import TXN_ID
 
 # The screen only has to tell a handful of values from many, so a tiny sketch will do.
 _SCREEN_ERROR = 0.1
+_SCREEN_ROWS = 10_000
 
 
 class Level(NamedTuple):
@@ -42,24 +43,37 @@ def level_estimates(df: DataFrame) -> Column:
     return F.create_map(*(part for pair in pairs for part in pair))
 
 
+def possibly_encoded(df: DataFrame, max_levels: int) -> list[str]:
+    """The text columns, but for those that have too many values in the first rows alone."""
+    names = categorical_columns(df)
+    digests = (F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in names)
+    columns = zip(*df.select(*digests).take(_SCREEN_ROWS))
+    return [name for name, values in zip(names, columns) if len({*values} - {None}) <= max_levels]
+
+
 def fit_vocabulary(
-    df: DataFrame, max_levels: int = MAX_ONE_HOT_LEVELS, estimates: Mapping[str, int] | None = None
+    df: DataFrame,
+    max_levels: int = MAX_ONE_HOT_LEVELS,
+    estimates: Mapping[str, int] | None = None,
+    weight: str | None = None,
 ) -> Vocabulary:
     """The levels of each text column that has 1 to `max_levels` values.
 
     Values are numbered by their lowest `txn_id`. Null does not count toward the limit; it takes the
     last number. A first scan, unless its `level_estimates` are passed in, rules out the clearly
-    varied columns, so only a few values per column are ever shuffled and collected.
+    varied columns, so only a few values per column are ever shuffled and collected. `weight` names
+    a column that tells how many rows each one stands for.
     """
     if estimates is None:
         estimates = df.agg(level_estimates(df)).first()[0]
     candidates = [name for name in df.columns if 0 < estimates.get(name, 0) <= 2 * max_levels]
     if not candidates:
         return ()
+    kept, n_ones = ([TXN_ID, weight], F.sum(weight)) if weight else ([TXN_ID], F.count("*"))
     found = (
-        df.unpivot(TXN_ID, candidates, "column_name", "level_value")
+        df.unpivot(kept, candidates, "column_name", "level_value")
         .groupBy("column_name", "level_value")
-        .agg(F.min(TXN_ID).alias("first_txn_id"), F.count("*").alias("n_ones"))
+        .agg(F.min(TXN_ID).alias("first_txn_id"), n_ones.alias("n_ones"))
         .collect()
     )
     found.sort(key=lambda row: (row.level_value is None, row.first_txn_id))

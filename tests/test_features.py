@@ -118,3 +118,20 @@ def test_model_inputs_query_matches_lists_built_by_hand(spark, tiny_tables, tmp_
     notes = Store(spark, str(tmp_path / "out")).latest().notes
     assert notes["feature_names"] == names
     assert {"merchant_name", "terminal_kind"} <= set(notes["leftover_text"])
+
+
+def test_levels_are_found_from_group_counts_whatever_the_first_rows_show(spark, monkeypatch):
+    monkeypatch.setattr(one_hot, "_SCREEN_ROWS", 3)
+    rows = [txn(n, transaction_type=None if n % 2 else "PURCHASE") for n in range(50)]
+    rows += [txn(n, DAY, merchant_name=f"Shop {n}", transaction_type="X") for n in range(50, 56)]
+    table, n_read = frame(spark, rows), []
+
+    def fit_vocabulary(df, *others, **named):
+        n_read.append(df.count())
+        return one_hot.fit_vocabulary(df, *others, **named)
+
+    monkeypatch.setattr("cardsieve.operators.features.fit_vocabulary", fit_vocabulary)
+    fitted = FeatureEncoding.fit(table)
+    assert fitted.vocabulary == one_hot.fit_vocabulary(parsing.parse_columns(table))
+    assert fitted.periods == calendar.observed_periods(table)
+    assert n_read == [8]
