@@ -115,3 +115,16 @@ def test_tasks_get_about_as_many_binned_rows_each(table, monkeypatch):
     pieces = classifier.training_set(table, ["amount"]).table.rdd
     sizes = pieces.mapPartitions(lambda rows: [sum(len(row[0]) for row in rows)]).collect()
     assert len(sizes) > 1 and max(sizes) < 1.1 * min(sizes)
+
+
+def test_only_held_out_rows_go_through_the_trees(table, monkeypatch):
+    holdout, n_scored = validation.fit_holdout(table, BOOSTING), []
+
+    def counted(fitted, rows):
+        n_scored.append(rows.count())
+        return predict(fitted, rows)
+
+    monkeypatch.setattr(validation, "predict", counted)
+    rows = holdout.predictions().collect()
+    assert n_scored == [1800] and sorted(row.txn_id for row in rows) == list(range(6000))
+    assert all(row.is_test == (row.fraud_probability is not None) for row in rows)
