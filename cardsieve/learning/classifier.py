@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.learning.binned import BinnedRows
 from cardsieve.learning.blocks import N_CODES
+from cardsieve.learning.forest import LARGEST, MISSING, finite, forest_of, probabilities
 from cardsieve.learning.inputs import feature_names, feature_values, label_number, labelled
 from cardsieve.operators.calendar import CALENDAR_COLUMNS
 from cardsieve.operators.columns import require_columns
@@ -28,11 +28,6 @@ log = logging.getLogger(__name__)
 PROBABILITY = "fraud_probability"
 PREDICTION = "prediction"
 
-# MLlib takes finite values only. Trees care about order and not about size, so a missing value is
-# put below every real one, where a split can set it apart. No statistics need to be fitted for it.
-_LARGEST = 1e300
-_MISSING = -2 * _LARGEST
-
 # Rows with equal residuals show gains this small from floating-point error alone.
 _ROUNDING_NOISE = 1e-12
 
@@ -81,8 +76,8 @@ def feature_array(features: DataFrame, names: Sequence[str]) -> Column:
     """The named features as the finite numbers that the trees take."""
 
     def bounded(value: Column) -> Column:
-        clamped = F.greatest(F.least(value, F.lit(_LARGEST)), F.lit(-_LARGEST))
-        return F.when(value.isNull(), _MISSING).otherwise(clamped)
+        clamped = F.greatest(F.least(value, F.lit(LARGEST)), F.lit(-LARGEST))
+        return F.when(value.isNull(), MISSING).otherwise(clamped)
 
     return F.transform(F.array(*feature_values(features, names)), bounded)
 
@@ -118,17 +113,12 @@ def _is_worth_binning(n_rows: int, boosting: Boosting) -> bool:
 
 def _binned(rows: DataFrame, names: Sequence[str], n_rows: int, boosting: Boosting) -> BinnedRows:
     """Bin all rows. The edges come from a sample of the size that MLlib takes for them."""
-
-    def bounded(values: pa.Array) -> np.ndarray:
-        clamped = values.to_numpy(zero_copy_only=False).astype(float).clip(-_LARGEST, _LARGEST)
-        return np.where(np.isnan(clamped), _MISSING, clamped)
-
     require_columns(rows, names)
     columns = [label_number(), *(F.col(name).cast("double") for name in names)]
     lot = F.pmod(F.xxhash64(shuffled_order(boosting.seed)), n_rows)
     sample = rows.where(lot < max(boosting.max_bins**2, _LEAST_SAMPLED_ROWS))
     return BinnedRows.of(
-        rows.select(columns), sample.select(columns), n_rows, boosting.max_bins, bounded
+        rows.select(columns), sample.select(columns), n_rows, boosting.max_bins, finite
     )
 
 
@@ -194,13 +184,15 @@ def predict(classifier: Classifier, features: DataFrame) -> DataFrame:
     """Add `fraud_probability`, and `prediction`, which is 1 if that is above one half."""
     if classifier.trees is None:
         return features.withColumns({PROBABILITY: F.lit(0.0), PREDICTION: F.lit(0)})
-    vectors = features.withColumn("features", feature_vector(features, classifier.feature_names))
-    probability = vector_to_array(F.col("probability"))[1]
-    return (
-        classifier.trees.transform(vectors)
-        .select(*features.columns, probability.alias(PROBABILITY))
-        .withColumn(PREDICTION, is_flagged(F.col(PROBABILITY)).cast("int"))
-    )
+    values = feature_values(features, classifier.feature_names)
+    forest, width = forest_of(features.sparkSession, classifier.trees), len(values)
+
+    @F.arrow_udf("double")
+    def probability(rows: pa.Array) -> pa.Array:
+        return pa.array(probabilities(forest.log_odds(finite(rows.flatten()).reshape(-1, width))))
+
+    scored = features.select(*features.columns, probability(F.array(*values)).alias(PROBABILITY))
+    return scored.withColumn(PREDICTION, is_flagged(F.col(PROBABILITY)).cast("int"))
 
 
 def feature_importance(spark: SparkSession, classifier: Classifier) -> DataFrame:
