@@ -7,10 +7,12 @@ about. Over all trees, the credits add up exactly to the row's distance from the
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.learning.classifier import PROBABILITY, feature_array, predict
+from cardsieve.learning.classifier import PROBABILITY
+from cardsieve.learning.forest import Forest, finite, probabilities, saved_forest
+from cardsieve.learning.inputs import feature_values
 from cardsieve.learning.model import DEFAULT_NAME, FraudModel
 from cardsieve.schema import TXN_ID
 from cardsieve.sources.store import Version
@@ -25,54 +27,31 @@ def explain_scores(df: DataFrame, saved: Version, name: str = DEFAULT_NAME) -> D
     """
     model = FraudModel.of_version(saved, name)
     names, trees = model.classifier.feature_names, model.classifier.trees
-    scored = predict(model.classifier, model.features(df))
-    base, contributions = 0.0, F.array_repeat(F.lit(0.0), len(names))
+    features = model.features(df)
+    base, probability, contributions = 0.0, F.lit(0.0), F.array_repeat(F.lit(0.0), len(names))
     if trees is not None:
-        nodes, values = _saved_nodes(saved.spark, saved.folder(name)), feature_array(scored, names)
-        base, contributions = _credits(nodes, trees.treeWeights, values, len(names))
+        forest = saved_forest(saved.spark, saved.folder(name), trees.treeWeights)
+        judged = _judged(forest, feature_values(features, names))
+        base = float(forest.value[forest.roots].sum())
+        probability, contributions = judged["probability"], judged["credits"]
 
     highest = F.array_max("contributions")
     top = F.lit(list(names))[F.array_position("contributions", highest).cast("int") - 1]
     parts = F.lit(base).alias("base_log_odds"), contributions.alias("contributions")
-    explained = scored.select(TXN_ID, PROBABILITY, *parts)
+    explained = features.select(TXN_ID, probability.alias(PROBABILITY), *parts)
     return explained.withColumn("top_feature", F.when(highest > 0, top))
 
 
-def _saved_nodes(spark: SparkSession, folder: str) -> pa.Table:
-    """The nodes of MLlib's saved trees. Within a tree they are numbered from its root, 0."""
-    nodes = spark.read.parquet(f"{folder}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.prediction",
-        "nodeData.leftChild",
-        "nodeData.rightChild",
-        "nodeData.split.featureIndex",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-    )
-    return nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+def _judged(forest: Forest, values: list[Column]) -> Column:
+    """A row's `probability` and `credits`, from one descent of the trees."""
+    width = len(values)
 
+    @F.arrow_udf("probability double, credits array<double>")
+    def judged(rows: pa.Array) -> pa.Array:
+        given = finite(rows.flatten()).reshape(-1, width)
+        credits = np.zeros(given.shape)
+        probability = probabilities(forest.log_odds(given, credits))
+        by_row = pa.ListArray.from_arrays(np.arange(0, given.size + 1, width), credits.ravel())
+        return pa.StructArray.from_arrays([probability, by_row], ["probability", "credits"])
 
-def _credits(
-    nodes: pa.Table, tree_weights: list[float], features: Column, width: int
-) -> tuple[float, Column]:
-    tree, number, prediction, left, right, asked, threshold = map(np.array, nodes.columns)
-    roots = np.flatnonzero(number == 0)
-    is_inner, left, right = left >= 0, roots[tree] + left, roots[tree] + right
-    # MLlib's trees add up to half the log-odds.
-    value = 2 * np.array(tree_weights)[tree] * prediction
-
-    @F.arrow_udf("array<double>")
-    def credit(rows: pa.Array) -> pa.Array:
-        given = rows.flatten().to_numpy()
-        credits, firsts = np.zeros(len(given)), np.arange(0, len(given) + 1, width)
-        for root in roots:
-            first, node = firsts[:-1], np.full(len(rows), root)
-            while (goes_on := is_inner[node]).any():
-                first, node = first[goes_on], node[goes_on]
-                cell = first + asked[node]
-                child = np.where(given[cell] <= threshold[node], left[node], right[node])
-                credits[cell] += value[child] - value[node]
-                node = child
-        return pa.ListArray.from_arrays(firsts, credits)
-
-    return float(value[roots].sum()), credit(features)
+    return judged(F.array(*values))
