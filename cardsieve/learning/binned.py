@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -83,7 +84,8 @@ class BinnedRows:
         # Each pass waits for the fullest task, so rows are dealt in pieces far smaller than blocks.
         def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                label, *features = map(to_numbers, batch.columns)
+                values = to_numbers(batch["values"].flatten()).reshape(-1, 1 + len(edges))
+                label, *features = np.ascontiguousarray(values.T)
                 codes = packed(label, list(map(np.searchsorted, edges, features)), saved)
                 pieces = np.hsplit(codes, range(piece_rows, len(batch), piece_rows))
                 yield pa.record_batch({"piece": [piece.tobytes() for piece in pieces]})
@@ -91,7 +93,9 @@ class BinnedRows:
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
         n_tasks = n_cores * -(-n_rows // (n_cores * _TASK_ROWS))
         n_tasks = min(n_tasks, -(-n_rows // (2 * _BLOCK_ROWS)))
-        table = checkpoint(rows.mapInArrow(in_pieces, "piece binary").repartition(n_tasks))
+        # Spark hands one array to Python much faster than a column for each of its values.
+        arrays = rows.select(F.array("*").alias("values"))
+        table = checkpoint(arrays.mapInArrow(in_pieces, "piece binary").repartition(n_tasks))
         proposed = _shared_lanes(n_bins, list(map(np.searchsorted, edges, columns)))
         lanes = min(saved, _completed(proposed, table, saved), key=len)
         binnings = {

@@ -128,3 +128,16 @@ def test_only_held_out_rows_go_through_the_trees(table, monkeypatch):
     rows = holdout.predictions().collect()
     assert n_scored == [1800] and sorted(row.txn_id for row in rows) == list(range(6000))
     assert all(row.is_test == (row.fraud_probability is not None) for row in rows)
+
+
+def test_rows_are_sent_for_binning_as_one_array_each(table, monkeypatch):
+    take_every_table_for_large(monkeypatch)
+    sent = []
+
+    def map_in_arrow(rows, *others, send=type(table).mapInArrow):
+        sent.extend(kind for _, kind in rows.dtypes)
+        return send(rows, *others)
+
+    monkeypatch.setattr(type(table), "mapInArrow", map_in_arrow)
+    classifier.training_set(table, ["amount", "day", "present"])
+    assert sent == ["array<double>"]
